@@ -1,4 +1,4 @@
-"""Parquet and JSON tables, always read with a declared schema."""
+"""Parquet and JSON tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +22,19 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, f"{data_dir}/{name}.parquet", INPUT_TABLES[name])
 
 
+def read_checked(spark: SparkSession, location: str, required: Schema) -> DataFrame:
+    """Read a table of unknown origin with all its columns, giving the ``required`` ones their declared types.
+
+    A declared schema alone would read a missing column as nulls; this fails instead.
+    """
+    if modified_at(spark, location) is None:
+        raise MissingInputError(f"There is no table at {location}")
+    table = spark.read.parquet(location)
+    if missing := [name for name in required if name not in table.columns]:
+        raise MissingInputError(f"The table at {location} lacks the columns {', '.join(missing)}")
+    return table.withColumns({name: table[name].cast(sql_type) for name, sql_type in required.items()})
+
+
 def write_table(frame: DataFrame, location: str) -> DataFrame:
     """Overwrite a Parquet table and return it as stored."""
     frame.write.mode("overwrite").parquet(location)
