@@ -105,6 +105,23 @@ def test_held_out_quality_is_on_a_par_with_mllib(spark):
     assert our_auc > max(0.8, pairwise_auc([row.probability[1] for row in scored], outcomes) - 0.015)
 
 
+def test_trees_grown_side_by_side_stay_close_to_those_grown_in_turn(spark):
+    values, churn = noisy_problem(1_500)
+    in_turn = BoostingSettings(n_estimators=25, max_depth=2, learning_rate=0.02)
+    trials = [in_turn, replace(in_turn, parallel_trees=10)]
+    ((sequential, parallel),) = fit_many(labeled(spark, values, churn), XYZ, [F.lit(True)], trials)
+    assert len(parallel.trees) == 25
+    assert 0 < np.abs(parallel.predict(values.T) - sequential.predict(values.T)).mean() < 0.02
+
+
+def test_models_that_wait_for_a_later_pass_end_up_the_same(spark, monkeypatch):
+    rows = labeled(spark, *noisy_problem(600))
+    trials = [BoostingSettings(n_estimators=5, max_depth=2, learning_rate=rate) for rate in (0.1, 0.3)]
+    together = fit_many(rows, XYZ, [F.lit(True)], trials)
+    monkeypatch.setattr("tillsight.models.histograms._LEAVES_PER_PASS", 2)
+    assert fit_many(rows, XYZ, [F.lit(True)], trials) == together
+
+
 def test_one_class_cannot_be_fitted(spark):
     with pytest.raises(ValueError, match="both churned and active"):
         fit_boosted_trees(labeled(spark, np.eye(3), [1, 1, 1]), XYZ)

@@ -123,6 +123,18 @@ def test_planted_clusters_are_found_whatever_the_layout(spark):
     np.testing.assert_allclose([row[1:4] for row in sorted(again.collect())], choice.centers)
 
 
+@pytest.mark.parametrize("spread", [1.0, 0.001])
+def test_many_points_are_clustered_as_well_through_the_grid_and_past_it(spark, values, spread):
+    # With the small spread all points share a few cells, so the grid has to be passed over.
+    source = np.random.default_rng(1)
+    many = spread * (np.repeat(values, 26, axis=0) + source.normal(size=(26 * len(values), 3)) * 0.01)
+    rows = segmentation.fit_centroids(points_frame(spark, many), 4).collect()
+    apart = distances(many, np.array([row[1:4] for row in rows]))
+    assert [row.customers for row in rows] == np.bincount(apart.argmin(axis=1)).tolist()
+    assert sum(row.inertia for row in rows) == pytest.approx((apart.min(axis=1) ** 2).sum())
+    assert sum(row.inertia for row in rows) <= 1.05 * 26 * spread**2 * lowest_inertia(values, 4)
+
+
 def test_few_distinct_points_limit_the_number_of_clusters(spark):
     points = points_frame(spark, [[0.1, 0.2, 0.3]] * 50 + [[1.1, 0.7, 0.3]] * 7 + [[9, 9, 9]])
     centroids = segmentation.fit_centroids(points, 4).select("segment", "customers", "inertia")

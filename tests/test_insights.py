@@ -82,6 +82,10 @@ def test_stored_replies_are_parsed_as_duckdb_parses_them(spark, data):
     assert_same_rows(dicts(queries.parse_insights(spark, data).select(*expected[0])), expected)
 
 
+def test_documents_survive_the_json_archive(spark, data):
+    assert keyed(queries.archive_insights(spark, data), "reply_id") == keyed(queries.parse_insights(spark, data), "reply_id")
+
+
 def test_every_reply_has_its_recommendations_or_one_empty_row(spark, data):
     expected = [
         {name: document[name] for name in ("reply_id", "scope", "executive_summary")}

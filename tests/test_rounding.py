@@ -3,7 +3,6 @@ from decimal import Decimal
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.helpers import frame
 from tillsight.functions.rounding import rounded_ratio
@@ -16,7 +15,7 @@ HUGE = [(Decimal("9" * 24 + ".99"), 2)]
 @pytest.mark.parametrize("places", [0, 1, 2, 3])
 def test_ratios_are_rounded_like_exact_fractions(spark, places):
     table = frame(spark, {"total": "decimal(38,2)", "n": "bigint"}, [*SMALL, *JUST_OFF_HALF, *HUGE, (Decimal(1), 0)])
-    ratios = [rounded_ratio(F.col("total"), F.col("n"), places, half_even=even) for even in (False, True)]
+    ratios = [rounded_ratio("total", "n", places, half_even=even) for even in (False, True)]
     for total, count, half_up, half_even in table.select("*", *ratios).collect():
         if count == 0:
             assert half_up is half_even is None

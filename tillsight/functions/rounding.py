@@ -1,38 +1,34 @@
 """Exact money sums and rounded means."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillsight.schemas import MONEY
 
+# A probability as the dashboards see it: rounded half up to four places.
+REPORTED_PROBABILITY = "CAST(churn_probability AS decimal(5,4))"
+
 
 def money_sum(amount: Column | str) -> Column:
     """The exact sum of a decimal column, 0 where there is nothing to add."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY)
 
 
-def rounded_ratio(total: Column, count: Column, places: int, *, half_even: bool = False) -> Column:
-    """``total / count`` as a decimal with ``places`` digits; null when ``count`` is 0.
+def rounded_ratio(total: str, count: str, places: int, *, half_even: bool = False) -> Column:
+    """``total / count``, two SQL expressions, as a decimal with ``places`` digits; null when ``count`` is 0.
 
     ``total`` is a non-negative integer or decimal. The remainder of the division decides the
     direction, so an exact half is always recognised and nothing is rounded twice. Halves go up,
     or to the even digit with ``half_even``.
     """
-    scaled = total * 10**places
-    remainder = F.try_mod(scaled, count)
-    quotient = F.try_divide((scaled - remainder).cast("decimal(32,0)"), count).cast("decimal(30,0)")
-    half_goes_up = quotient % 2 == 1 if half_even else F.lit(True)
-    goes_up = (remainder * 2 > count) | ((remainder * 2 == count) & half_goes_up)
-    return (quotient + goes_up.cast("int")) * F.lit(Decimal(1).scaleb(-places))
-
-
-def rounded_mean(value: Column | str, places: int, *, half_even: bool = False) -> Column:
-    """Aggregate: the mean of the non-null values, rounded as in :func:`rounded_ratio`."""
-    return rounded_ratio(F.sum(value), F.count(value), places, half_even=half_even)
+    scaled, divisor = f"(({total}) * {10**places})", f"({count})"
+    remainder = f"try_mod({scaled}, {divisor})"
+    quotient = f"CAST(try_divide(CAST({scaled} - {remainder} AS decimal(32,0)), {divisor}) AS decimal(30,0))"
+    half_goes_up = f"{quotient} % 2 = 1" if half_even else "true"
+    goes_up = f"2 * {remainder} > {divisor} OR 2 * {remainder} = {divisor} AND {half_goes_up}"
+    return F.expr(f"({quotient} + CAST({goes_up} AS int)) * 1E-{places}BD")
 
 
-def reported_probability(probability: str = "churn_probability") -> Column:
-    """A probability as the dashboards see it: rounded half up to four places."""
-    return F.col(probability).cast("decimal(5,4)")
+def rounded_mean(value: str, places: int, *, half_even: bool = False) -> Column:
+    """Aggregate: the mean of a SQL expression's non-null values, rounded as in :func:`rounded_ratio`."""
+    return rounded_ratio(f"sum({value})", f"count({value})", places, half_even=half_even)

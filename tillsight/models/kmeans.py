@@ -1,11 +1,11 @@
-"""Euclidean k-means for many sets of centres at once.
+"""Euclidean k-means for many sets of centres at once, on standardized coordinates.
 
 Choosing the number of segments takes 80 fits. MLlib would scan the customers separately for every
 step of every fit, and cannot start from given centres. Here each pass over the cached points
 advances all unfinished fits, and returns only a count and a few sums per centre.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -23,11 +23,21 @@ from tillsight.models.passes import (
     squared_distances,
     uniform_draws,
 )
+from tillsight.session import checkpoint
 
 STARTS = 10
 MAX_ROUNDS = 300
 # A fit has converged once its centres' squared moves sum to at most this.
 TOLERANCE = 1e-4
+# Outliers can squeeze all other points into less space than that, so a fresh fit must also move by at
+# most this share of the points' mean squared distance to their centres.
+_RELATIVE_TOLERANCE = 1e-3
+
+# From this many points on, starts are compared on grid cells, which are this wide near the mean
+# and may hide at most this share of a fit's inertia.
+_GRID_FROM_ROWS = 50_000
+_GRID_STEP = 0.02
+_MAX_HIDDEN_INERTIA = 0.01
 
 
 @dataclass(frozen=True)
@@ -46,6 +56,8 @@ class Clustering:
 
 @dataclass(frozen=True)
 class _Points:
+    """Cached rows of ``coordinates``, the ``weight`` of points that each stands for, and a random ``key``."""
+
     frame: DataFrame
     partitions: int
     coordinates: Sequence[str]
@@ -57,13 +69,23 @@ def fit_kmeans(
     """For each k, the lowest-inertia fit from ``starts`` k-means++ seedings. Rows need a ``customer_id``.
 
     With at most k distinct points, each of them is a centre. Without points there are no fits.
+    Many points are first pooled in fine grid cells, on which all starts run. Only each k's winner
+    is then refined on the points themselves, unless the cells prove too coarse to tell the winner.
     """
-    with _cached(points, coordinates, seed) as cached:
-        seedings = _draw_seeds(cached, max(ks), starts)
-        if not len(seedings[0]):
-            return {}
-        fits = _converge(cached, [seeding[:k] for k in ks for seeding in seedings], MAX_ROUNDS, TOLERANCE)
-    return {k: _best(fits[index * starts : (index + 1) * starts]) for index, k in enumerate(ks)}
+    rows = points.count()
+    if not rows:
+        return {}
+    singles = points.select(*coordinates, F.lit(1.0).alias("weight"), F.xxhash64(F.lit(seed), "customer_id").alias("key"))
+    fits = None
+    if rows >= _GRID_FROM_ROWS:
+        cells = checkpoint(_grid_cells(singles, coordinates))
+        cell_count, hidden = cells.agg(F.count("*"), F.sum("inner_inertia")).first()
+        rough = _best_starts(cells.drop("inner_inertia"), coordinates, cell_count, ks, starts)
+        if all(hidden <= _MAX_HIDDEN_INERTIA * fit.inertia for fit in rough):
+            with _cached(singles, coordinates, rows, len(ks)) as cached:
+                fits = _converge(cached, [fit.centers for fit in rough], _is_settled)
+    fits = fits or _best_starts(singles, coordinates, rows, ks, starts)
+    return {k: _in_fixed_order(fit) for k, fit in zip(ks, fits)}
 
 
 def refine(
@@ -74,31 +96,56 @@ def refine(
     tolerance: float = TOLERANCE,
 ) -> list[Clustering]:
     """Run Lloyd's algorithm from each set of centres. Ties go to the earlier centre; one without points stays."""
-    with _cached(points, coordinates, SEED) as cached:
-        return _converge(cached, center_sets, max_rounds, tolerance)
+    singles = points.select(*coordinates, F.lit(1.0).alias("weight"))
+    with _cached(singles, coordinates, singles.count(), len(center_sets)) as cached:
+        return _converge(cached, center_sets, lambda moved, _: moved <= tolerance, max_rounds)
+
 
+def distances_to(coordinates: Sequence[str], centers: np.ndarray) -> Column:
+    """An array with a row's squared distance to each centre."""
+    listed = ", ".join(f"array({', '.join(f'{value!r}D' for value in center)})" for center in centers.tolist())
+    gaps = [f"(`{name}` - center[{axis}])" for axis, name in enumerate(coordinates)]
+    return F.expr(f"transform(array({listed}), center -> {' + '.join(f'{gap} * {gap}' for gap in gaps)})")
 
-def nearest_center(coordinates: Sequence[str], centers: np.ndarray) -> Column:
-    """A struct with the ``squared_distance`` to a row's nearest centre and its ``index``, ties to the first."""
 
-    def option(index: int, center: list[float]) -> str:
-        gaps = [f"(`{name}` - ({value!r}D))" for name, value in zip(coordinates, center)]
-        distance = " + ".join(f"{gap} * {gap}" for gap in gaps)
-        return f"named_struct('squared_distance', {distance}, 'index', {index})"
+def nearest_index(distances: Column | str) -> Column:
+    """The index of the least of :func:`distances_to`, ties to the first."""
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
-    options = [F.expr(option(index, center)) for index, center in enumerate(centers.tolist())]
-    return F.least(*options) if len(options) > 1 else options[0]
+
+def _grid_cells(singles: DataFrame, coordinates: Sequence[str]) -> DataFrame:
+    """The mean and weight of each occupied cell. Cells widen outwards, so outliers add few of them."""
+    cell = [F.rint(F.asinh(name) / _GRID_STEP).cast("int") for name in coordinates]
+    pooled = singles.groupBy(*cell).agg(
+        *[F.avg(name).alias(name) for name in coordinates],
+        F.sum("weight").alias("weight"),
+        F.bit_xor("key").alias("key"),
+        (F.count("*") * sum(F.var_pop(name) for name in coordinates)).alias("inner_inertia"),
+    )
+    return pooled.select(*singles.columns, "inner_inertia")
 
 
 @contextmanager
-def _cached(points: DataFrame, coordinates: Sequence[str], seed: int) -> Iterator[_Points]:
-    partitions = partitions_for(points.sparkSession, points.count())
-    keyed = points.select(*coordinates, F.xxhash64(F.lit(seed), "customer_id").alias("key"))
-    frame = keyed.repartition(partitions, "key").persist()
+def _cached(frame: DataFrame, coordinates: Sequence[str], rows: int, fits: int) -> Iterator[_Points]:
+    partitions = partitions_for(frame.sparkSession, rows, fits)
+    cached = frame.repartition(partitions).persist()
     try:
-        yield _Points(frame, partitions, coordinates)
+        yield _Points(cached, partitions, coordinates)
     finally:
-        frame.unpersist()
+        cached.unpersist()
+
+
+def _best_starts(
+    frame: DataFrame, coordinates: Sequence[str], rows: int, ks: Sequence[int], starts: int
+) -> list[Clustering]:
+    """For each k, the tightest fit that uses all its centres."""
+    with _cached(frame, coordinates, rows, len(ks) * starts) as cached:
+        seedings = _draw_seeds(cached, max(ks), starts)
+        fits = _converge(cached, [seeding[:k] for k in ks for seeding in seedings], _is_settled)
+    return [
+        min(fits[first : first + starts], key=lambda fit: (np.count_nonzero(fit.sizes == 0), fit.inertia))
+        for first in range(0, len(fits), starts)
+    ]
 
 
 def _draw_seeds(points: _Points, count: int, starts: int) -> list[np.ndarray]:
@@ -111,24 +158,31 @@ def _draw_seeds(points: _Points, count: int, starts: int) -> list[np.ndarray]:
     seedings = [np.empty((0, len(coordinates))) for _ in range(starts)]
 
     def run_races(batch: pa.RecordBatch) -> list[tuple]:
-        values, keys = as_matrix(batch, coordinates), batch["key"].to_numpy()
+        values, weights, keys = as_matrix(batch, coordinates), batch["weight"].to_numpy(), batch["key"].to_numpy()
         winners = []
         for start, seeds in enumerate(seedings):
-            weights = squared_distances(seeds[:, None], values).min(axis=0) if len(seeds) else 1.0
-            speeds = weights / -np.log(uniform_draws(keys, len(seeds) * starts + start))
+            remoteness = squared_distances(seeds[:, None], values).min(axis=0) if len(seeds) else 1.0
+            speeds = weights * remoteness / -np.log(uniform_draws(keys, len(seeds) * starts + start))
             winners.append((speeds.max(), values[speeds.argmax()].tolist()))
         return winners
 
     for _ in range(count):
         winners = reduce_batches(points.frame, points.partitions, run_races, lambda a, b: list(map(max, a, b)))
-        if winners is None or winners[0][0] == 0:
+        if winners[0][0] == 0:
             break
         seedings = [np.vstack([seeds, point]) for seeds, (_, point) in zip(seedings, winners)]
     return seedings
 
 
+def _is_settled(moved: float, spread: float) -> bool:
+    return moved <= min(TOLERANCE, _RELATIVE_TOLERANCE * spread)
+
+
 def _converge(
-    points: _Points, center_sets: Sequence[np.ndarray], max_rounds: int, tolerance: float
+    points: _Points,
+    center_sets: Sequence[np.ndarray],
+    is_settled: Callable[[float, float], bool],
+    max_rounds: int = MAX_ROUNDS,
 ) -> list[Clustering]:
     unfinished = dict(enumerate(center_sets))
     stopped_after: dict[int, int] = {}
@@ -137,13 +191,13 @@ def _converge(
     while unfinished:
         step += 1
         for fit, totals in _member_totals(points, unfinished).items():
-            centers, sizes, inertias, sums = unfinished.pop(fit), totals[:, 0], totals[:, 1], totals[:, 2:]
+            centers, sizes, inertias, offsets = unfinished.pop(fit), totals[:, 0], totals[:, 1], totals[:, 2:]
             if fit in stopped_after:
                 finished[fit] = Clustering(centers, sizes.astype(np.int64), inertias, stopped_after[fit])
                 continue
-            moves = sums / np.maximum(sizes, 1)[:, None]
+            moves = offsets / np.maximum(sizes, 1)[:, None]
             unfinished[fit] = centers + moves
-            if np.square(moves).sum() <= tolerance or step >= max_rounds:
+            if is_settled(np.square(moves).sum(), inertias.sum() / max(sizes.sum(), 1)) or step >= max_rounds:
                 stopped_after[fit] = step
     return [finished[fit] for fit in range(len(center_sets))]
 
@@ -153,21 +207,20 @@ def _member_totals(points: _Points, center_sets: dict[int, np.ndarray]) -> dict[
     coordinates = points.coordinates
 
     def summarize(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
-        values = as_matrix(batch, coordinates)
+        values, weights = as_matrix(batch, coordinates), batch["weight"].to_numpy()
         totals = {}
         for fit, centers in center_sets.items():
             distances = squared_distances(centers[:, None], values)
             nearest = distances.argmin(axis=0)
-            amounts = [None, distances.min(axis=0), *(values.T - centers.T.take(nearest, axis=1))]
-            totals[fit] = np.stack([np.bincount(nearest, amount, len(centers)) for amount in amounts], axis=1)
+            amounts = [1.0, distances.min(axis=0), *(values.T - centers.T.take(nearest, axis=1))]
+            totals[fit] = np.stack([np.bincount(nearest, weights * amount, len(centers)) for amount in amounts], axis=1)
         return totals
 
     nothing = {fit: np.zeros((len(centers), 2 + len(coordinates))) for fit, centers in center_sets.items()}
     return reduce_batches(points.frame, points.partitions, summarize, add_by_key) or nothing
 
 
-def _best(fits: Sequence[Clustering]) -> Clustering:
-    """The tightest fit that uses all its centres, sorted so that equal fits are numbered alike."""
-    best = min(fits, key=lambda fit: (np.count_nonzero(fit.sizes == 0), fit.inertia))
-    order = np.lexsort(best.centers.round(9).T[::-1])
-    return Clustering(best.centers[order], best.sizes[order], best.inertias[order], best.rounds)
+def _in_fixed_order(fit: Clustering) -> Clustering:
+    """The fit with its centres sorted, so that equal fits from different starts are numbered alike."""
+    order = np.lexsort(fit.centers.round(9).T[::-1])
+    return Clustering(fit.centers[order], fit.sizes[order], fit.inertias[order], fit.rounds)

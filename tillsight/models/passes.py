@@ -15,14 +15,17 @@ Summary = TypeVar("Summary")
 
 _SUMMARY = StructType([StructField("summary", BinaryType())])
 _FAN_IN = 32
-_MIN_TASK_ROWS = 1_000
+_MIN_TASK_WORK = 100_000
 _MAX_TASK_ROWS = 1_000_000
 
 
-def partitions_for(spark: SparkSession, rows: int) -> int:
-    """One partition per core, but none so small that it is all overhead or so large that it strains a task."""
-    useful = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _MIN_TASK_ROWS))
-    return max(useful, math.ceil(rows / _MAX_TASK_ROWS), 1)
+def partitions_for(spark: SparkSession, rows: int, fits: int = 1) -> int:
+    """Partitions for passes in which every row serves ``fits`` models.
+
+    One per core, but none with so little work that it is all overhead, or with too many rows for a task.
+    """
+    useful = min(spark.sparkContext.defaultParallelism, math.ceil(rows * fits / _MIN_TASK_WORK))
+    return max(useful, math.ceil(rows / _MAX_TASK_ROWS), 2)
 
 
 def reduce_batches(

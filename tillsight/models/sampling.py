@@ -128,7 +128,7 @@ def oversample(
         .withColumns(choices)
         .join(partners, ["customer_id", "place"])
         .join(targets, "neighbour_id")
-        .withColumns({name: F.col(name) + F.col("mix") * (F.col("target")[name] - F.col(name)) for name in features})
+        .withColumns({name: F.expr(f"`{name}` + mix * (target.`{name}` - `{name}`)") for name in features})
     )
     return originals.unionByName(synthetic.select(*originals.columns))
 

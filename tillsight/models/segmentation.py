@@ -12,7 +12,7 @@ from tillsight.defaults import RFM_MEASURES, SEED
 from tillsight.models import kmeans
 from tillsight.models.silhouette import silhouettes
 from tillsight.schemas import CENTER
-from tillsight.session import small_frame
+from tillsight.session import checkpoint, small_frame, task_slots
 
 Z_SCORES = tuple(f"z_{measure}" for measure in RFM_MEASURES)
 CANDIDATE_KS = range(2, 10)
@@ -92,8 +92,9 @@ def choose_segments(
 
 
 def with_segments(points: DataFrame, centers: np.ndarray) -> DataFrame:
-    """Add ``segment``: the index of the nearest of ``centers``."""
-    return points.withColumn("segment", kmeans.nearest_center(Z_SCORES, centers)["index"])
+    """Add ``segment``, the index of the nearest of ``centers``, and the ``distance`` to it."""
+    nearest = {"segment": kmeans.nearest_index("_distances"), "distance": F.sqrt(F.array_min("_distances"))}
+    return points.withColumn("_distances", kmeans.distances_to(Z_SCORES, centers)).withColumns(nearest).drop("_distances")
 
 
 def assign_to_centers(points: DataFrame, centers: DataFrame, k: int = 4) -> DataFrame:
@@ -101,12 +102,11 @@ def assign_to_centers(points: DataFrame, centers: DataFrame, k: int = 4) -> Data
     stored = _collect_centers(centers.where(F.col("k") == k))
     if not stored:
         raise ValueError(f"No centres are stored for k = {k}")
-    nearest = points.withColumn("nearest", kmeans.nearest_center(Z_SCORES, _coordinates(stored)))
     names = [
-        F.get(F.lit([center[name] for center in stored]), F.col("nearest.index")).cast(CENTER[name]).alias(name)
+        F.get(F.lit([center[name] for center in stored]), "segment").cast(CENTER[name]).alias(name)
         for name in ("center_id", "segment")
     ]
-    return nearest.select("customer_id", *names, F.sqrt("nearest.squared_distance").alias("distance"))
+    return with_segments(points, _coordinates(stored)).select("customer_id", *names, "distance")
 
 
 def refine_centers(
@@ -128,11 +128,11 @@ def _segmented(points: DataFrame) -> DataFrame:
 
 
 def _mean_silhouettes(points: DataFrame, fits: dict[int, kmeans.Clustering]) -> dict[int, float]:
-    memberships = [
-        F.struct(F.lit(k).alias("clustering"), kmeans.nearest_center(Z_SCORES, fit.centers)["index"].alias("segment"))
-        for k, fit in fits.items()
-    ]
-    segments = silhouettes(points.select(*Z_SCORES, F.inline(F.array(*memberships))), Z_SCORES)
+    distances = [kmeans.distances_to(Z_SCORES, fit.centers).alias(f"k{k}") for k, fit in fits.items()]
+    nearest = F.map_from_arrays(F.lit(list(fits)), F.array(*[kmeans.nearest_index(f"k{k}") for k in fits]))
+    spread = points.select(*Z_SCORES).repartition(task_slots(points.sparkSession))
+    assigned = checkpoint(spread.select(*Z_SCORES, *distances).select(*Z_SCORES, nearest.alias("nearest")))
+    segments = silhouettes(assigned.select(*Z_SCORES, F.explode("nearest").alias("clustering", "segment")), Z_SCORES)
     mean = F.sum(F.col("silhouette") * F.col("customers")) / F.sum("customers")
     return dict(segments.groupBy("clustering").agg(mean).collect())
 

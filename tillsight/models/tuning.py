@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillsight.defaults import CHURN_FEATURES, SEED
-from tillsight.models.boosting import BoostingSettings, fit_many
+from tillsight.models.boosting import DEFAULT_SETTINGS, BoostingSettings, fit_many
 from tillsight.models.sampling import FOLDS, with_folds
 from tillsight.models.trees import probabilities
 from tillsight.operators.evaluation import roc_auc, score_tallies
@@ -29,6 +29,9 @@ SEARCH_SPACE = {
 }
 _LOG_SCALED = {"learning_rate"}
 
+# Proposed trials grow trees side by side as long as their learning rates add up to at most this.
+JOINT_LEARNING_RATE = 0.2
+
 
 @dataclass(frozen=True)
 class Search:
@@ -41,7 +44,7 @@ class Search:
 def cross_validate(
     balanced: DataFrame,
     features: Sequence[str] = CHURN_FEATURES,
-    settings: BoostingSettings = BoostingSettings(),
+    settings: BoostingSettings = DEFAULT_SETTINGS,
     folds: int = FOLDS,
     seed: int = SEED,
 ) -> DataFrame:
@@ -53,8 +56,14 @@ def cross_validate(
     return small_frame(balanced.sparkSession, rows, {**schema, "mean_auc": "double", "total_rows": "bigint"})
 
 
-def propose_settings(count: int = TRIALS, seed: int = SEED) -> list[BoostingSettings]:
-    """Independent, repeatable draws from :data:`SEARCH_SPACE`."""
+def propose_settings(
+    count: int = TRIALS, seed: int = SEED, joint_learning_rate: float = JOINT_LEARNING_RATE
+) -> list[BoostingSettings]:
+    """Independent, repeatable draws from :data:`SEARCH_SPACE`.
+
+    Slow learners need the most passes over the rows, and change their gradients least from tree to
+    tree, so they get ``parallel_trees``. A ``joint_learning_rate`` of 0 grows all trees one by one.
+    """
     source = random.Random(seed)
 
     def draw(name: str, least: float, most: float) -> float:
@@ -62,7 +71,11 @@ def propose_settings(count: int = TRIALS, seed: int = SEED) -> list[BoostingSett
             return math.exp(source.uniform(math.log(least), math.log(most)))
         return source.randint(least, most) if isinstance(least, int) else source.uniform(least, most)
 
-    return [BoostingSettings(**{name: draw(name, *span) for name, span in SEARCH_SPACE.items()}) for _ in range(count)]
+    proposals = [{name: draw(name, *span) for name, span in SEARCH_SPACE.items()} for _ in range(count)]
+    return [
+        BoostingSettings(**drawn, parallel_trees=max(1, int(joint_learning_rate / drawn["learning_rate"])))
+        for drawn in proposals
+    ]
 
 
 def search_settings(

@@ -45,6 +45,11 @@ def clean_transactions(lines: DataFrame) -> DataFrame:
     return lines.where(is_valid()).withColumn("revenue", line_revenue())
 
 
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines that :func:`clean_transactions` drops, each with its first ``fault``."""
+    return lines.withColumn("fault", first_fault()).where(F.col("fault").isNotNull())
+
+
 def dated(lines: DataFrame) -> DataFrame:
     """The lines that have a time of sale."""
     return lines.where(F.col("invoice_date").isNotNull())
@@ -71,8 +76,12 @@ def key_violations(table: DataFrame, key: Sequence[str] = TRANSACTION_KEY) -> Da
     """The values of ``key`` that are null or repeated.
 
     ``n_lines`` counts a key's rows and ``n_versions`` its different rows, so 1 means plain copies.
+    Rows are told apart by a 128-bit fingerprint, which keeps long descriptions out of the shuffle.
     """
-    versions = table.groupBy(*table.columns).agg(F.count("*").alias("_copies"))
+    # The hash skips nulls, so their places are hashed too.
+    content = [part for name in table.columns if name not in key for part in (F.isnull(name), name)]
+    fingerprint = [F.xxhash64(F.lit(half), *content).alias(f"_hash_{half}") for half in range(2)]
+    versions = table.select(*key, *fingerprint).groupBy(*key, "_hash_0", "_hash_1").agg(F.count("*").alias("_copies"))
     return (
         versions.groupBy(*key)
         .agg(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillsight.defaults import DECISION_THRESHOLD
 from tillsight.functions.dates import period_start
 from tillsight.operators.joins import join_on_equal
-from tillsight.operators.ranking import with_running_totals
+from tillsight.operators.ranking import greatest_per_key, with_running_totals
 
 # Display names of the classes 0 (active) and 1 (churned).
 CLASS_NAMES = ("Ativo", "Churn")
@@ -96,6 +96,12 @@ def best_threshold(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return candidates.groupBy(*by).agg(best.alias("best")).select(*by, "best.*")
 
 
+def threshold_for_recall(tallies: DataFrame, by: Sequence[str] = (), min_recall: float = 0.9) -> DataFrame:
+    """The highest threshold of :func:`score_tallies` that still flags the share ``min_recall`` of the churners."""
+    reaching = precision_recall_curve(tallies, by).where(F.col("recall") >= min_recall)
+    return greatest_per_key(reaching, by, ["threshold"])
+
+
 def confusion_matrix(calls: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows per pair of ``actual`` and ``predicted`` class, empty cells included; needs ``churn_predicted``."""
     cells = [

@@ -18,44 +18,40 @@ from tillsight.operators.quintiles import with_rfm_scores
 from tillsight.schemas import CUSTOMER_FEATURES, CUSTOMER_RFM
 from tillsight.session import checkpoint
 
+ALL_MEASURES = tuple(name for name in CUSTOMER_RFM if name != "customer_id")
+
 
 def country_totals(lines: DataFrame) -> DataFrame:
     """Line count, spend and purchase span of each customer in each country."""
-    return lines.groupBy("customer_id", "country").agg(
-        F.count("*").alias("n_lines"),
-        money_sum("revenue").alias("monetary"),
-        F.min("invoice_date").alias("first_purchase"),
-        F.max("invoice_date").alias("last_purchase"),
-    )
+    return lines.groupBy("customer_id", "country").agg(*_line_totals())
 
 
 def pool_countries(totals: DataFrame, *further: Column) -> DataFrame:
     """Reduce :func:`country_totals` to one row per customer who has a dated line, plus ``further`` aggregates."""
     most_lines_first = F.when(F.col("country").isNotNull(), F.struct(-F.col("n_lines"), "country"))
-    return (
-        totals.groupBy("customer_id")
-        .agg(
-            money_sum("monetary").alias("monetary"),
-            F.min("first_purchase").alias("first_purchase"),
-            F.max("last_purchase").alias("last_purchase"),
-            (F.sum("monetary").cast("double") / F.sum("n_lines")).alias("avg_basket"),
-            F.min(most_lines_first)["country"].alias("country"),
-            *further,
-        )
-        .where(F.col("last_purchase").isNotNull())
+    pooled = totals.groupBy("customer_id").agg(
+        F.sum("n_lines").alias("n_lines"),
+        money_sum("monetary").alias("monetary"),
+        F.min("first_purchase").alias("first_purchase"),
+        F.max("last_purchase").alias("last_purchase"),
+        F.min(most_lines_first)["country"].alias("country"),
+        *further,
     )
+    return _dated_customers(pooled)
 
 
-def purchase_totals(lines: DataFrame) -> DataFrame:
-    """The measures of :func:`customer_rfm` other than recency, which depends on all customers.
+def purchase_totals(lines: DataFrame, measures: Sequence[str] = ALL_MEASURES) -> DataFrame:
+    """``last_purchase`` and the ``measures`` other than recency, which depends on all customers.
 
-    The distinct counts are a branch of their own, which Spark drops when neither is selected.
+    The main country takes a grouping of its own, and so a second scan if distinct counts are wanted too.
     """
-    variety = lines.groupBy("customer_id").agg(
-        F.count_distinct("invoice").alias("frequency"),
-        F.count_distinct("stock_code").alias("n_products"),
-    )
-    return pool_countries(country_totals(lines)).join(variety, "customer_id", "left")
+    variety = [F.count_distinct("invoice").alias("frequency"), F.count_distinct("stock_code").alias("n_products")]
+    if "country" in measures:
+        counts = lines.groupBy("customer_id").agg(*variety)
+        totals = pool_countries(country_totals(lines)).join(counts, "customer_id", "left")
+    else:
+        totals = _dated_customers(lines.groupBy("customer_id").agg(*_line_totals(), *variety))
+    return totals.select(*[name for name in totals.columns if name in ("customer_id", "last_purchase", *measures)])
 
 
 def with_recency(customers: DataFrame) -> DataFrame:
@@ -72,16 +68,15 @@ def with_churn(customers: DataFrame, window_days: int = CHURN_WINDOW_DAYS) -> Da
     return customers.withColumn("churn", (F.col("recency") > window_days).cast("int"))
 
 
-def customer_rfm(lines: DataFrame, measures: Sequence[str] = tuple(CUSTOMER_RFM)[1:]) -> DataFrame:
+def customer_rfm(lines: DataFrame, measures: Sequence[str] = ALL_MEASURES) -> DataFrame:
     """Recency, frequency, spend, purchase span, product range, mean line value and main country.
 
     Frequency counts distinct invoices, and the main country is the one on most lines, ties to the
     smallest. Undated lines count for everything but times. Only ``measures`` are worked out.
     """
-    totals = purchase_totals(lines)
+    totals = purchase_totals(lines, measures)
     if "recency" in measures:
-        needed = [column for column in totals.columns if column in ("customer_id", "last_purchase", *measures)]
-        totals = with_recency(checkpoint(totals.select(*needed)))
+        totals = with_recency(checkpoint(totals))
     return totals.select("customer_id", *measures)
 
 
@@ -122,7 +117,7 @@ def model_inputs(customers: DataFrame, features: Sequence[str] = CHURN_FEATURES)
 
 def model_input(feature: str) -> Column:
     """One feature as a model sees it: a double that is never null or NaN."""
-    return F.coalesce(F.nanvl(F.col(feature).cast("double"), F.lit(0.0)), F.lit(0.0))
+    return F.expr(f"coalesce(nanvl(CAST(`{feature}` AS double), 0D), 0D)")
 
 
 def churn_rate(customers: DataFrame, window_days: int = CHURN_WINDOW_DAYS) -> DataFrame:
@@ -169,6 +164,20 @@ def invoice_level_features(lines: DataFrame) -> DataFrame:
     )
 
 
+def _line_totals() -> list[Column]:
+    return [
+        F.count("*").alias("n_lines"),
+        money_sum("revenue").alias("monetary"),
+        F.min("invoice_date").alias("first_purchase"),
+        F.max("invoice_date").alias("last_purchase"),
+    ]
+
+
+def _dated_customers(totals: DataFrame) -> DataFrame:
+    avg_basket = F.col("monetary").cast("double") / F.col("n_lines")
+    return totals.where(F.col("last_purchase").isNotNull()).withColumn("avg_basket", avg_basket)
+
+
 def _active_days(events: DataFrame, moment: str, *further: Column) -> DataFrame:
     """One row per customer and calendar day, with the whole days since their previous active day.
 

@@ -69,7 +69,7 @@ def _totals(high_risk: float) -> dict[str, Column]:
 
 
 def _mean(total: str, places: int = 2, count: str = "n") -> Column:
-    return rounded_ratio(F.col(total), F.col(count), places, half_even=True)
+    return rounded_ratio(total, count, places, half_even=True)
 
 
 def _overall_fields() -> list[Column]:

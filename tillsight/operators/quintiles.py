@@ -25,10 +25,10 @@ def with_rfm_scores(customers: DataFrame, levels: int = LEVELS) -> DataFrame:
     """
 
     def is_above(edge: Row) -> Column:
-        value = F.col(edge.measure)
         if edge.measure == "recency":
-            return value > edge.value
-        return (value > edge.value) | ((value == edge.value) & (F.col("customer_id") > edge.customer_id))
+            return _exceeds(edge)
+        is_tied = F.expr(f"{edge.measure} = {edge.value}")
+        return F.when(is_tied, F.col("customer_id") > edge.customer_id).otherwise(_exceeds(edge))
 
     return _with_scores(customers, _exact_edges(customers, levels).collect(), is_above)
 
@@ -43,7 +43,11 @@ def approximate_edges(customers: DataFrame, levels: int = LEVELS, accuracy: int
 
 def with_scores_from_edges(customers: DataFrame, edges: DataFrame) -> DataFrame:
     """Score by stored :func:`approximate_edges`, also of other customers. Equal values share a score."""
-    return _with_scores(customers, edges.collect(), lambda edge: F.col(edge.measure) > edge.value)
+    return _with_scores(customers, edges.collect(), _exceeds)
+
+
+def _exceeds(edge: Row) -> Column:
+    return F.expr(f"{edge.measure} > {edge.value}")
 
 
 def _stacked(customers: DataFrame) -> DataFrame:
@@ -64,10 +68,11 @@ def _exact_edges(customers: DataFrame, levels: int) -> DataFrame:
 
 
 def _with_scores(customers: DataFrame, edges: list[Row], is_above: Callable[[Row], Column]) -> DataFrame:
-    def score(measure: str, higher_is_better: bool = True) -> Column:
-        passed = [is_above(edge) == higher_is_better for edge in edges if edge.measure == measure]
-        return sum((condition.cast("int") for condition in passed), F.lit(1))
-
-    scores = {"r_score": score("recency", False), "f_score": score("frequency"), "m_score": score("monetary")}
-    total = F.col("r_score") + F.col("f_score") + F.col("m_score")
-    return customers.withColumns(scores).withColumn("rfm_score", total)
+    def level(measure: str) -> Column:
+        ascending = sorted(edge for edge in edges if edge.measure == measure)
+        passed = [F.when(is_above(edge), number) for number, edge in enumerate(ascending, start=2)]
+        return F.coalesce(*reversed(passed), F.lit(1))
+
+    levels = len(edges) // len(RFM_MEASURES) + 1
+    scores = {"r_score": levels + 1 - level("recency"), "f_score": level("frequency"), "m_score": level("monetary")}
+    return customers.withColumns(scores).withColumn("rfm_score", F.expr("r_score + f_score + m_score"))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillsight.defaults import CHURN_FEATURES, CHURN_WINDOW_DAYS, SEED
-from tillsight.models.boosting import BoostingSettings, fit_boosted_trees
+from tillsight.models.boosting import DEFAULT_SETTINGS, BoostingSettings, fit_boosted_trees
 from tillsight.models.churn import FORWARD_SETTINGS, ChurnModel, feature_importance, held_out_aucs
 from tillsight.models.sampling import class_balance, held_out_rows, oversample, training_rows, with_split
 from tillsight.models.tuning import TRIALS, propose_settings, search_settings
@@ -37,7 +37,7 @@ def train_and_score(
     *,
     tune: bool = False,
     trials: int = TRIALS,
-    settings: BoostingSettings = BoostingSettings(),
+    settings: BoostingSettings = DEFAULT_SETTINGS,
     features: Sequence[str] = CHURN_FEATURES,
     seed: int = SEED,
 ) -> ChurnRun:

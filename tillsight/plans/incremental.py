@@ -1,7 +1,7 @@
 """Jobs that merge one batch at a time into stored tables.
 
-Each skips a batch whose name the store has recorded, writes only the rows that change, and leaves
-the last complete table readable if it stops.
+Each skips a batch whose name the store has recorded, never rereads the lines of earlier batches,
+and leaves the last complete table readable if it stops.
 """
 
 import logging
@@ -15,13 +15,20 @@ from tillsight.operators.cleaning import TRANSACTION_KEY, clean_transactions, ha
 from tillsight.operators.evaluation import predicts_churn
 from tillsight.operators.features import country_totals, pool_countries, with_churn, with_recency
 from tillsight.operators.ranking import greatest_per_key
-from tillsight.schemas import CUSTOMER_RFM, CUSTOMER_SCORE, LANDED_LINE, LINE_REVENUE, MONEY
+from tillsight.schemas import CUSTOMER_RFM, CUSTOMER_SCORE, LANDED_LINE, LINE, LINE_REVENUE, MONEY
 from tillsight.session import checkpoint
 from tillsight.sources.batch_store import BatchStore, StoredTable
+from tillsight.sources.deliveries import write_apart
+from tillsight.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-TRANSACTIONS = StoredTable("transactions", {**LANDED_LINE, "revenue": LINE_REVENUE}, TRANSACTION_KEY)
+TRANSACTIONS = StoredTable(
+    "transactions",
+    {**LANDED_LINE, "revenue": LINE_REVENUE},
+    key=TRANSACTION_KEY,
+    precedence=("loaded_at", "quantity", "price", "invoice_date", "customer_id", "country", "description"),
+)
 KEYLESS_LINES = StoredTable("keyless_lines", LANDED_LINE)
 SCORES = StoredTable(
     "customer_scores", {**CUSTOMER_SCORE, "prediction_id": "bigint", "churn_predicted": "int"}, ("customer_id",)
@@ -38,26 +45,18 @@ CUSTOMER_TOTALS = StoredTable(
         "n_products": "bigint",
         "first_purchase": "timestamp_ntz",
         "last_purchase": "timestamp_ntz",
-        "last_batch": "string",
+        "last_batch": "struct<number:int, name:string>",
     },
-    ("customer_id",),
 )
 
-# Which version of a line stands: the greatest by these columns, in this order.
-_LINE_PRECEDENCE = ("loaded_at", "quantity", "price", "invoice_date", "customer_id", "country", "description")
-
 
 def merge_transactions(store: BatchStore, name: str, lines: DataFrame) -> None:
     """Keep the latest loaded valid line of each invoice and product; quarantine lines without a full key."""
     if _is_replay(store, name):
         return
     valid = clean_transactions(lines)
-    offered = greatest_per_key(valid.where(~has_null_key()), TRANSACTION_KEY, _LINE_PRECEDENCE)
-    version = F.struct(*_LINE_PRECEDENCE)
-    stored = store.read(TRANSACTIONS).select(*TRANSACTION_KEY, version.alias("stored"))
-    is_newer = F.col("stored").isNull() | (version > F.col("stored"))
     with store.batch(name) as batch:
-        batch.write(TRANSACTIONS, offered.join(stored, list(TRANSACTION_KEY), "left").where(is_newer))
+        batch.write(TRANSACTIONS, valid.where(~has_null_key()))
         batch.write(KEYLESS_LINES, valid.where(has_null_key()))
 
 
@@ -88,7 +87,7 @@ def merge_scores(store: BatchStore, name: str, predictions: DataFrame, threshold
 
 
 def merge_customer_totals(store: BatchStore, name: str, lines: DataFrame) -> None:
-    """Add a batch of lines to the totals of the customers that it touches.
+    """Add a batch of lines to the stored totals of each customer and country.
 
     Distinct counts stay exact because the store remembers each customer's invoices and products.
     """
@@ -96,26 +95,29 @@ def merge_customer_totals(store: BatchStore, name: str, lines: DataFrame) -> Non
         return
     valid = clean_transactions(lines)
     values = valid.unpivot("customer_id", ["invoice", "stock_code"], "field", "value").dropna().distinct()
-    unseen = values.join(store.read(COUNTED_VALUES), list(COUNTED_VALUES.schema), "left_anti")
+    # Asking first which of its values are known lets Spark broadcast a small batch and only scan the store.
+    known = store.read(COUNTED_VALUES).join(values, values.columns, "left_semi")
+    unseen = values.join(known, values.columns, "left_anti")
     with store.batch(name) as batch:
         first_seen = batch.write(COUNTED_VALUES, unseen).select(
             "customer_id",
             (F.col("field") == "invoice").cast("bigint").alias("frequency"),
             (F.col("field") == "stock_code").cast("bigint").alias("n_products"),
         )
+        this_batch = F.struct(F.lit(batch.number).alias("number"), F.lit(name).alias("name"))
         totals = (
-            store.lookup(CUSTOMER_TOTALS, valid.select("customer_id"))
-            .unionByName(country_totals(valid), allowMissingColumns=True)
+            store.read(CUSTOMER_TOTALS)
+            .unionByName(country_totals(valid).withColumn("last_batch", this_batch), allowMissingColumns=True)
             .unionByName(first_seen, allowMissingColumns=True)
             .groupBy("customer_id", "country")
             .agg(
                 *[F.sum(total).alias(total) for total in ("n_lines", "monetary", "frequency", "n_products")],
                 F.min("first_purchase").alias("first_purchase"),
                 F.max("last_purchase").alias("last_purchase"),
-                F.lit(name).alias("last_batch"),
+                F.max("last_batch").alias("last_batch"),
             )
         )
-        batch.write(CUSTOMER_TOTALS, totals)
+        batch.replace(CUSTOMER_TOTALS, totals)
 
 
 def current_rfm(store: BatchStore, window_days: int = CHURN_WINDOW_DAYS) -> DataFrame:
@@ -124,7 +126,7 @@ def current_rfm(store: BatchStore, window_days: int = CHURN_WINDOW_DAYS) -> Data
     Recency is derived here, so a batch never has to rewrite the customers that it does not touch.
     """
     counts = [F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in ("frequency", "n_products")]
-    totals = pool_countries(store.read(CUSTOMER_TOTALS), *counts, F.max("last_batch").alias("last_batch"))
+    totals = pool_countries(store.read(CUSTOMER_TOTALS), *counts, F.max("last_batch")["name"].alias("last_batch"))
     return with_churn(with_recency(checkpoint(totals)), window_days).select(*CUSTOMER_RFM, "churn", "last_batch")
 
 
@@ -133,11 +135,10 @@ def refresh_customer_rfm(store: BatchStore, lines: DataFrame, period: str = "qua
 
     A period is applied once, so ``lines`` should hold only periods whose loading has ended.
     """
-    load_period = period_start("loaded_at", period)
-    for (start,) in sorted(lines.select(load_period).distinct().collect()):
-        # The plain comparison lets the scan skip earlier loads.
-        since = F.col("loaded_at") >= F.lit(start).cast("timestamp_ntz")
-        merge_customer_totals(store, start.isoformat(), lines.where(since & (load_period == start)))
+    needed = {field: sql_type for field, sql_type in LINE.items() if field != "description"}
+    batches = lines.select(*needed, period_start("loaded_at", period).cast("string").alias("batch"))
+    for name, folder in sorted(write_apart(batches.where(~F.col("batch").isin(store.applied())), "batch").items()):
+        merge_customer_totals(store, name, read_table(store.spark, folder, needed))
     return current_rfm(store).withColumn("last_batch", F.to_date("last_batch"))
 
 

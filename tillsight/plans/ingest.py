@@ -95,7 +95,7 @@ def ingest_new_workbooks(files: DataFrame, store: BatchStore) -> DataFrame:
     count, earliest = arrivals.agg(F.count("*"), F.min("received_at").cast("string")).first()
     log.info("%d new files", count)
     if count:
-        # The bound on the arrival time lets the scan skip the contents of older deliveries.
+        # The bound on the arrival time lets the scan of a folder leave older files unopened.
         recent = files.where(F.col("received_at") >= F.lit(earliest).cast(files.schema["received_at"].dataType))
         decoded = checkpoint_columns(read_workbooks(recent.join(arrivals, "file_name", "left_semi")))
         with store.batch(f"delivery-{len(store.applied())}") as batch:

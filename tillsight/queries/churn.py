@@ -29,6 +29,12 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.with_split(_churn_flags(spark, data_dir)).select("customer_id", "row_no", "split", "churn")
 
 
+def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers split 80/20 by first purchase, so that a model is tested on the newest of them."""
+    dated = with_churn(customers(spark, data_dir, "recency", "first_purchase")).drop("recency")
+    return sampling.with_split(dated, order_by=["first_purchase"])
+
+
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers dealt into five shuffled folds that keep the churn share."""
     return sampling.with_folds(_churn_flags(spark, data_dir))
@@ -107,6 +113,12 @@ def forward_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_jobs.predict_forward_churn(raw_lines(spark, data_dir), scratch_folder(spark, "forward"))
 
 
+def forward_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which past behaviour predicts future churn, where recency does not give the answer away."""
+    training = sampling.training_rows(sampling.with_split(forward_churn_labels(spark, data_dir)))
+    return churn.feature_importance(spark, fit_boosted_trees(training, CHURN_FEATURES, churn.FORWARD_SETTINGS))
+
+
 def compare_churn_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random forest, boosted trees and a recency rule on the same leak-free hold-out."""
     return churn.compare_models(sampling.with_split(forward_churn_labels(spark, data_dir)))

@@ -12,6 +12,11 @@ SELECT customer_id, row_number() OVER (ORDER BY customer_id) AS row_no,
        CASE WHEN row_no <= count(*) OVER () * 4 // 5 THEN 'train' ELSE 'test' END AS split, churn
 FROM ({FEATURES})"""
 
+TEMPORAL_SPLIT = f"""
+SELECT customer_id, first_purchase, churn, row_number() OVER (ORDER BY first_purchase, customer_id) AS row_no,
+       CASE WHEN row_no <= count(*) OVER () * 4 // 5 THEN 'train' ELSE 'test' END AS split
+FROM ({FEATURES})"""
+
 CLASS_BALANCE = f"""
 WITH sizes AS (
     SELECT churn, count(*) FILTER (split = 'train') AS train_rows, count(*) FILTER (split = 'test') AS test_rows

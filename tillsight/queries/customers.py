@@ -21,6 +21,17 @@ def behavioral_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.behavioral_features(valid_lines(spark, data_dir))
 
 
+def purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's mean whole days between lines as observed: null, not recency, for a single line."""
+    gaps = features.purchase_rhythm(valid_lines(spark, data_dir)).select("customer_id", "mean_gap")
+    return gaps.withColumnRenamed("mean_gap", "avg_days_between_purchases")
+
+
+def churn_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's recency, and whether it exceeds the churn window."""
+    return features.with_churn(customers(spark, data_dir, "recency"))
+
+
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's scores from 1 to 5 by exact quintiles of recency, frequency and spend."""
     return with_rfm_scores(customers(spark, data_dir, *RFM_MEASURES))

@@ -17,6 +17,14 @@ BEHAVIORAL_FEATURES = behavior_of(VALID_LINES)
 
 BUILD_CUSTOMER_FEATURES = FEATURES
 
+PURCHASE_GAPS = f"""
+SELECT customer_id, avg({whole_days("previous", "invoice_date")}) AS avg_days_between_purchases
+FROM (SELECT *, lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date) AS previous
+      FROM ({DATED_LINES}))
+GROUP BY customer_id"""
+
+CHURN_LABEL = f"SELECT customer_id, recency, (recency > 90)::INT AS churn FROM ({CUSTOMER_RFM})"
+
 RFM_SCORES = f"""
 SELECT customer_id, recency, frequency, monetary, r_score, f_score, m_score, rfm_score FROM ({FEATURES})"""
 

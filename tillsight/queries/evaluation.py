@@ -23,6 +23,11 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.best_threshold(_tallies(spark, data_dir), _PER_MODEL)
 
 
+def threshold_for_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's highest probability cut that still catches nine in ten churners, and what it costs."""
+    return evaluation.threshold_for_recall(_tallies(spark, data_dir), _PER_MODEL)
+
+
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's exact area under the ROC curve."""
     return evaluation.roc_auc(_tallies(spark, data_dir), _PER_MODEL)

@@ -44,6 +44,10 @@ SELECT model_id, threshold, "precision", recall, 2 * "precision" * recall / ("pr
 FROM ({PRECISION_RECALL_CURVE})
 QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY f1 DESC, threshold) = 1"""
 
+THRESHOLD_FOR_RECALL = f"""
+SELECT * FROM ({PRECISION_RECALL_CURVE}) WHERE recall >= 0.9
+QUALIFY threshold = max(threshold) OVER (PARTITION BY model_id)"""
+
 ROC_AUC = _rank_sum_auc("model_id")
 
 CONFUSION_MATRIX = f"""

@@ -67,6 +67,16 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_lines(spark, data_dir)
 
 
+def ingest_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean transactions Parquet table, written from the landed lines and read back."""
+    return ingest.ingest_lines(raw_lines(spark, data_dir), scratch_folder(spark, "ingest"))
+
+
+def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed lines that validation removes, each with the first rule that it breaks."""
+    return cleaning.rejected_lines(read_input(spark, data_dir, "invoice_lines"))
+
+
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many landed lines validation removes, and under which rule."""
     return cleaning.validation_report(raw_lines(spark, data_dir))

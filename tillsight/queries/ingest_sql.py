@@ -4,13 +4,18 @@ from tillsight.queries.inputs_sql import LINE_FIELDS, VALID_LINES
 
 CLEAN_TRANSACTIONS = f"SELECT {LINE_FIELDS}, revenue FROM ({VALID_LINES})"
 
-VALIDATION_REPORT = """
-WITH faults AS (
-    SELECT CASE WHEN customer_id IS NULL THEN 'no_customer'
-                WHEN coalesce(quantity, 0) <= 0 THEN 'bad_quantity'
-                WHEN coalesce(price, 0) <= 0 THEN 'bad_price'
-                WHEN starts_with(invoice, 'C') THEN 'cancelled' END AS fault
-    FROM invoice_lines)
+INGEST_LANDED_LINES = f"SELECT {LINE_FIELDS} FROM ({VALID_LINES})"
+
+_FAULTS = """
+SELECT *, CASE WHEN customer_id IS NULL THEN 'no_customer'
+               WHEN coalesce(quantity, 0) <= 0 THEN 'bad_quantity'
+               WHEN coalesce(price, 0) <= 0 THEN 'bad_price'
+               WHEN starts_with(invoice, 'C') THEN 'cancelled' END AS fault
+FROM invoice_lines"""
+
+REJECTED_LINES = f"SELECT * FROM ({_FAULTS}) WHERE fault IS NOT NULL"
+
+VALIDATION_REPORT = f"""
 SELECT count(*) AS raw_lines,
        count(*) FILTER (fault = 'no_customer') AS no_customer,
        count(*) FILTER (fault = 'bad_quantity') AS bad_quantity,
@@ -18,7 +23,7 @@ SELECT count(*) AS raw_lines,
        count(*) FILTER (fault = 'cancelled') AS cancelled,
        count(fault) AS removed_lines, count(*) - count(fault) AS valid_lines,
        count(fault) / nullif(count(*), 0) AS removed_share
-FROM faults"""
+FROM ({_FAULTS})"""
 
 KEY_VIOLATIONS = f"""
 SELECT invoice, stock_code,

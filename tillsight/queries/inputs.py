@@ -33,7 +33,6 @@ def scored_customers(spark: SparkSession, data_dir: str, *measures: str) -> Data
 
 def named_customers(spark: SparkSession, data_dir: str, *further_measures: str) -> DataFrame:
     """Scored customers with recency, frequency, spend, churn flag and their segment's label."""
-    totals = purchase_totals(valid_lines(spark, data_dir))
-    totals = totals.select("customer_id", "last_purchase", *RFM_MEASURES[1:], *further_measures)
+    totals = purchase_totals(valid_lines(spark, data_dir), [*RFM_MEASURES, *further_measures])
     scored = checkpoint(with_stored_scores(totals, read_input(spark, data_dir, "customer_scores")))
     return with_labels(with_churn(with_recency(scored)))

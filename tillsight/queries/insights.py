@@ -7,7 +7,7 @@ from tillsight.operators.features import with_churn
 from tillsight.plans import insights
 from tillsight.queries.inputs import named_customers, scored_customers
 from tillsight.session import scratch_folder
-from tillsight.sources.tables import read_input
+from tillsight.sources.tables import read_input, write_json
 
 
 def overall_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +40,11 @@ def parse_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     return _documents(spark, data_dir).drop("received_at")
 
 
+def archive_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reply's document, written as UTF-8 JSON lines and read back."""
+    return write_json(parse_insights(spark, data_dir), scratch_folder(spark, "documents"))
+
+
 def insight_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reply's recommendations as numbered rows beside its summary."""
     return replies.recommendations(_documents(spark, data_dir))

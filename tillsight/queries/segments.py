@@ -74,6 +74,16 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_summary(named_customers(spark, data_dir))
 
 
+def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers of each named segment, largest first, for the bar chart."""
+    return segments.segment_sizes(named_customers(spark, data_dir))
+
+
+def segment_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every segmented customer's label, recency and spend, for the scatter chart."""
+    return segments.segment_points(named_customers(spark, data_dir))
+
+
 def segment_points_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random sample of each named segment, small enough for the recency and spend scatter chart."""
     return segments.sample_segment_points(named_customers(spark, data_dir))

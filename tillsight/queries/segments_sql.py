@@ -44,6 +44,10 @@ SELECT label, count(*) AS customers, {_mean("recency")}, {_mean("frequency")}, {
        row_number() OVER (ORDER BY count(*) DESC, label) AS place
 FROM ({NAMED_CUSTOMERS}) WHERE segment IS NOT NULL GROUP BY label"""
 
+SEGMENT_SIZES = f"SELECT label, customers, place FROM ({SEGMENT_SUMMARY})"
+
+SEGMENT_POINTS = f"SELECT customer_id, label, recency, monetary FROM ({LABELED_CUSTOMERS})"
+
 TOP_PRODUCTS_BY_SEGMENT = f"""
 WITH members AS (SELECT customer_id, label, count(*) OVER (PARTITION BY label) AS size FROM ({LABELED_CUSTOMERS}))
 SELECT label, stock_code, row_number() OVER (PARTITION BY label ORDER BY sum(revenue) DESC, stock_code) AS place,

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import join_on_equal
+from tillsight.operators.ranking import greatest_per_key
 from tillsight.schemas import Schema, ddl
 from tillsight.sources.files import create_marker, list_names
 
@@ -27,19 +28,25 @@ _BATCH_NO = "_batch_no"
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Without a ``key``, batches append rows. With one, a batch's rows replace all stored rows of their keys."""
+    """Without a ``key``, batches append rows. With one, a batch's rows replace all stored rows of their keys.
+
+    With a ``precedence`` too, each key has one row, and only a row that is greater in those columns
+    replaces it. Such a table can be upserted without reading it, and in any order of batches.
+    """
 
     name: str
     schema: Schema
     key: tuple[str, ...] = ()
+    precedence: tuple[str, ...] = ()
 
 
 class BatchStore:
     """The tables under ``root``.
 
     A batch writes only the rows that it changes. After ``max_change_folders`` such writes a keyed
-    table is written in full again, which keeps reading cheap. Older folders are then no longer
-    read; they are left for the storage's retention policy.
+    table is written in full again, which keeps reading cheap; choose 0 for a table that is read far
+    more often than written. Older folders are then no longer read, and are left for the storage's
+    retention policy.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_change_folders: int = 24):
@@ -90,6 +97,8 @@ class BatchStore:
     def _current_rows(self, table: StoredTable, folders: list[str]) -> DataFrame:
         if not table.key or len(folders) < 2:
             return self._scan(table, folders)
+        if table.precedence:
+            return greatest_per_key(self._scan(table, folders), table.key, table.precedence)
         full, changes = self._scan(table, folders[:1]), self._scan(table, folders[1:])
         untouched = join_on_equal(full, changes.select(*table.key), table.key, "left_anti")
         if len(folders) > 2:
@@ -103,14 +112,24 @@ class Batch:
 
     def __init__(self, store: BatchStore, number: int):
         self._store = store
-        self._number = number
+        self.number = number
         self.id = f"{number:08d}_{uuid.uuid4().hex[:8]}"
 
     def write(self, table: StoredTable, rows: DataFrame) -> DataFrame:
-        """Write the batch's rows of ``table``, once per table, and return them as stored."""
-        store, folder = self._store, f"{self._store.root}/{table.name}/{self.id}"
+        """Append or upsert ``rows``, once per table and batch, and return them as stored."""
+        if table.precedence:
+            rows = greatest_per_key(rows.select(*table.schema), table.key, table.precedence)
+        folder = self._save(table, rows, "changes")
+        if table.key and len(earlier := self._store._folders(table)) > self._store.max_change_folders:
+            self.replace(table, self._store._current_rows(table, [*earlier, folder]))
+        return self._store._scan(table, [folder]).drop(_BATCH_NO)
+
+    def replace(self, table: StoredTable, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._save(table, rows, "full")
+
+    def _save(self, table: StoredTable, rows: DataFrame, kind: str) -> str:
+        folder = f"{self._store.root}/{table.name}/{self.id}.{kind}"
         typed = [f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in table.schema.items()]
-        rows.selectExpr(*typed, f"{self._number} AS {_BATCH_NO}").write.parquet(f"{folder}.changes")
-        if table.key and len(earlier := store._folders(table)) > store.max_change_folders:
-            store._current_rows(table, [*earlier, f"{folder}.changes"]).write.parquet(f"{folder}.full")
-        return store._scan(table, [f"{folder}.changes"]).drop(_BATCH_NO)
+        rows.selectExpr(*typed, f"{self.number} AS {_BATCH_NO}").write.parquet(folder)
+        return folder

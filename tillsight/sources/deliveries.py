@@ -1,24 +1,34 @@
 """A stored table cut into consecutive deliveries, to backfill an incremental or streaming job from history."""
 
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.session import scratch_folder
+from tillsight.sources.files import list_names
+
 DELIVERIES = 3
 
 
+def delivery_no(table: DataFrame, arrival: str, count: int = DELIVERIES) -> Column:
+    """Which of ``count`` equal spans of the non-null time or number ``arrival`` a row lies in, from 0."""
+    first, last = table.agg(F.min(arrival), F.max(arrival)).first()
+    borders = [] if first is None else [first + (last - first) * number // count for number in range(1, count)]
+    passed = [F.col(arrival) >= F.lit(str(border)).cast(table.schema[arrival].dataType) for border in borders]
+    return sum((condition.cast("int") for condition in passed), F.lit(0))
+
+
 def deliveries(table: DataFrame, arrival: str, count: int = DELIVERIES) -> list[DataFrame]:
-    """``count`` parts of ``table`` that cover equal spans of the non-null time or number ``arrival``.
+    """The rows of each :func:`delivery_no`, in order, as filters on ``table``."""
+    number = delivery_no(table, arrival, count)
+    return [table.where(number == wanted) for wanted in range(count)]
 
-    Each is a plain range filter, so the scan of a table stored in arrival order skips the others.
-    """
-    first, last = table.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        return [table]
 
-    def border(number: int) -> Column:
-        return F.lit(str(first + (last - first) * number // count)).cast(table.schema[arrival].dataType)
+def write_apart(table: DataFrame, column: str) -> dict[str, str]:
+    """Copy ``table`` in one pass into a scratch folder per value of ``column``, and return them by value.
 
-    reached = [F.lit(True), *[F.col(arrival) >= border(number) for number in range(1, count)], F.lit(False)]
-    return [table.where(start & ~end) for start, end in pairwise(reached)]
+    This suits deliveries that are many or are read repeatedly, where every filter would be a full scan.
+    """
+    root = scratch_folder(table.sparkSession, "deliveries")
+    table.write.partitionBy(column).parquet(root)
+    names = [name for name in list_names(table.sparkSession, root) if name.startswith(f"{column}=")]
+    return {name.partition("=")[2]: f"{root}/{name}" for name in names}

@@ -29,6 +29,14 @@ def create_marker(spark: SparkSession, location: str) -> None:
     storage.create(path, False).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new, unused name on the same storage."""
+    storage, old = _locate(spark, source)
+    _, new = _locate(spark, target)
+    if not (storage.mkdirs(new.getParent()) and storage.rename(old, new)):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """One row per file below ``folder``: ``file_name`` relative to it, ``received_at`` and ``content``.
 
@@ -40,6 +48,6 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
     return reader.load(folder).select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        F.col("modificationTime").alias("received_at"),
         "content",
     )

@@ -20,6 +20,7 @@ DAMAGE = (
     ValueError,
 )
 _MAX_COLUMNS = 16_384
+_READ_BYTES = 16_384
 
 # A row's number, the text of its cells, and the indexes of the cells that are stored as numbers.
 SheetRow = tuple[int, list[str | None], list[int]]
@@ -29,59 +30,67 @@ def sheets(content: bytes) -> Iterator[tuple[str, Iterator[SheetRow]]]:
     """The name and the rows of each sheet, in tab order. Rows are decoded as they are asked for."""
     package = zipfile.ZipFile(io.BytesIO(content))
     parts, strings = {}, []
-    for link in _elements(package, "xl/_rels/workbook.xml.rels", "Relationship"):
+    for link in _children(package, "xl/_rels/workbook.xml.rels", "*"):
         part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
         parts[link.attrib["Id"]] = part
         if link.attrib["Type"].endswith("/sharedStrings"):
-            strings = [_joined_runs(item) for item in _elements(package, part, "si")]
-    for tab in _elements(package, "xl/workbook.xml", "sheet"):
+            strings = [_joined_runs(item) for item in _children(package, part, "*")]
+    for tab in _children(package, "xl/workbook.xml", "*/{*}sheets"):
         attributes = {key.rpartition("}")[2]: value for key, value in tab.attrib.items()}
         yield attributes["name"], _rows(package, parts[attributes["id"]], strings)
 
 
-def _elements(package: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    suffix = "}" + tag
+def _children(package: zipfile.ZipFile, part: str, parent_path: str) -> Iterator[ElementTree.Element]:
+    """The children of one element, each let go once it is complete, so a sheet is never held as a tree."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with package.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+        while data := stream.read(_READ_BYTES):
+            parser.feed(data)
+            for parent in document.findall(parent_path):
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    for parent in document.findall(parent_path):
+        yield from parent
 
 
 def _rows(package: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[SheetRow]:
-    number = 0
-    for row in _elements(package, part, "row"):
+    number, indexes = 0, {}
+    for row in _children(package, part, "*/{*}sheetData"):
         number = int(row.get("r", number + 1))
-        namespace = row.tag.removesuffix("row")
-        texts: list[str | None] = []
-        numeric = []
-        for cell in row.findall(namespace + "c"):
-            address, kind = cell.get("r"), cell.get("t", "n")
-            index = _column_index(address) if address else len(texts)
-            texts.extend([None] * (index + 1 - len(texts)))
-            texts[index] = _cell_text(cell, kind, namespace, strings) or None
-            if kind == "n":
-                numeric.append(index)
+        cell_tag, value_tag = row.tag[:-3] + "c", row.tag[:-3] + "v"
+        texts, numeric = [], []
+        for cell in row.findall(cell_tag):
+            letters = cell.get("r", "").rstrip("0123456789")
+            if letters and letters not in indexes:
+                indexes[letters] = _column_index(letters)
+            if letters and indexes[letters] > len(texts):
+                texts += [None] * (indexes[letters] - len(texts))
+            kind, value = cell.get("t", "n"), cell.findtext(value_tag)
+            if kind == "n" and value:
+                numeric.append(len(texts))
+                texts.append(_plain_number(value))
+            else:
+                texts.append(_cell_text(cell, kind, value, strings) or None)
         yield number, texts, numeric
 
 
-def _column_index(address: str) -> int:
+def _column_index(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     if not 1 <= number <= _MAX_COLUMNS:
-        raise ValueError(f"No such cell: {address}")
+        raise ValueError(f"No such column: {letters}")
     return number - 1
 
 
-def _cell_text(cell: ElementTree.Element, kind: str, namespace: str, strings: list[str]) -> str | None:
+def _cell_text(cell: ElementTree.Element, kind: str, value: str | None, strings: list[str]) -> str | None:
     if kind == "inlineStr":
-        return "".join(_joined_runs(text) for text in cell.findall(namespace + "is"))
-    value = cell.findtext(namespace + "v")
+        return "".join(map(_joined_runs, cell))
     if not value or kind == "e":
         return None
-    if kind == "n":
-        return _plain_number(value)
     if kind == "s":
         return strings[int(value)]
     if kind == "b":
@@ -91,9 +100,13 @@ def _cell_text(cell: ElementTree.Element, kind: str, namespace: str, strings: li
 
 def _joined_runs(text: ElementTree.Element) -> str:
     """A string with its formatted runs joined and its phonetic hints left out."""
-    namespace = text.tag[: text.tag.index("}") + 1]
-    runs = [text, *text.findall(namespace + "r")]
-    return "".join([run.findtext(namespace + "t", "") for run in runs])
+    joined = ""
+    for child in text:
+        if child.tag.endswith("}t"):
+            joined += child.text or ""
+        elif child.tag.endswith("}r"):
+            joined += _joined_runs(child)
+    return joined
 
 
 def _plain_number(stored: str) -> str:

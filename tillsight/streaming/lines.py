@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillsight.functions.dates import days
 from tillsight.functions.rounding import money_sum
-from tillsight.operators.cleaning import clean_transactions, first_fault, is_valid
+from tillsight.operators.cleaning import clean_transactions, is_valid, rejected_lines
 from tillsight.schemas import LANDED_LINE, LINE_REVENUE, MONEY
 from tillsight.sources.batch_store import StoredTable
 from tillsight.sources.tables import read_table
@@ -38,8 +38,10 @@ DAILY_REVENUE = StoredTable(
 
 def clean_lines(lines: DataFrame, output: str) -> list[DataStreamWriter]:
     """Append valid lines to the clean table, and all others to a quarantine with their first ``fault``."""
-    faulty = lines.withColumn("fault", first_fault()).where(F.col("fault").isNotNull())
-    return [_appended(clean_transactions(lines), output, CLEAN_LINES), _appended(faulty, output, QUARANTINED_LINES)]
+    return [
+        _appended(clean_transactions(lines), output, CLEAN_LINES),
+        _appended(rejected_lines(lines), output, QUARANTINED_LINES),
+    ]
 
 
 def read_clean_lines(spark: SparkSession, output: str) -> DataFrame:

@@ -8,16 +8,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillsight.schemas import Schema, ddl
 from tillsight.session import scratch_folder
 from tillsight.sources.batch_store import Batch, BatchStore
-from tillsight.sources.deliveries import DELIVERIES, deliveries
+from tillsight.sources.deliveries import DELIVERIES, delivery_no, write_apart
+from tillsight.sources.files import create_marker, move
 
 # Takes a stream and an output folder, and returns the writers to start.
 StreamJob = Callable[[DataFrame, str], Sequence[DataStreamWriter]]
 
 
 def read_stream(spark: SparkSession, inbox: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that land in ``inbox``, oldest first, as a stream."""
+    """The Parquet files that land in or below ``inbox``, oldest first, as a stream."""
     limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(ddl(schema)).options(**limits).parquet(inbox)
+    return spark.readStream.schema(ddl(schema)).options(recursiveFileLookup=True, **limits).parquet(inbox)
 
 
 def into_store(
@@ -58,6 +59,10 @@ def replay(table: DataFrame, arrival: str, job: StreamJob, output: str, count: i
     """Backfill: land ``table`` in ``count`` deliveries by ``arrival``, resuming ``job`` after each."""
     spark = table.sparkSession
     inbox = scratch_folder(spark, "inbox")
-    for delivery in deliveries(table, arrival, count):
-        delivery.write.mode("append").parquet(inbox)
-        run(job(read_stream(spark, inbox, dict(table.dtypes)), output))
+    folders = write_apart(table.withColumn("delivery", delivery_no(table, arrival, count)), "delivery")
+    create_marker(spark, f"{inbox}/_opened")
+    writers = job(read_stream(spark, inbox, dict(table.dtypes)), output)
+    for number in map(str, range(count)):
+        if number in folders:
+            move(spark, folders[number], f"{inbox}/{number}")
+        run(writers)
