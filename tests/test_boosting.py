@@ -122,6 +122,22 @@ def test_models_that_wait_for_a_later_pass_end_up_the_same(spark, monkeypatch):
     assert fit_many(rows, XYZ, [F.lit(True)], trials) == together
 
 
+def test_a_fit_survives_the_loss_of_its_cached_rows(spark, monkeypatch):
+    rows = labeled(spark, *noisy_problem(600))
+    settings = BoostingSettings(n_estimators=10, max_depth=2, subsample=0.8)
+    undisturbed = fit_boosted_trees(rows, XYZ, settings)
+
+    def after_losing_all_blocks(*arguments):
+        context = spark.sparkContext._jsc
+        for rdd_id in context.getPersistentRDDs().keySet():
+            context.env().blockManager().master().removeRdd(rdd_id, True)
+        return reduce_batches(*arguments)
+
+    monkeypatch.setattr("tillsight.models.histograms.reduce_batches", after_losing_all_blocks)
+    assert fit_boosted_trees(rows, XYZ, settings) == undisturbed
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
 def test_one_class_cannot_be_fitted(spark):
     with pytest.raises(ValueError, match="both churned and active"):
         fit_boosted_trees(labeled(spark, np.eye(3), [1, 1, 1]), XYZ)

@@ -81,7 +81,8 @@ def test_a_single_customer_is_scored(spark):
 
 
 def test_missing_model_inputs_become_zero(spark):
-    rows = frame(spark, {"customer_id": "string", "a": "int", "b": "double", "churn": "int"}, [("1", None, math.nan, 1)])
+    schema = {"customer_id": "string", "a": "int", "b": "double", "churn": "int"}
+    rows = frame(spark, schema, [("1", None, math.nan, 1)])
     assert tuple(model_inputs(rows, ["b", "a"]).first()) == ("1", 0.0, 0.0, 1)
 
 

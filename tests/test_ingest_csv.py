@@ -33,7 +33,8 @@ def test_written_records_come_back_unchanged(spark, pairs, quoting):
     records = [(left, number, right) for number, (left, right) in enumerate(pairs)]
     csv.writer(text, quoting=quoting).writerows([("Description", "Quantity", "Country"), *records])
     lines = csv_lines(read(spark, text.getvalue())).select("description", "quantity", "country")
-    assert set(map(tuple, lines.collect())) == {(left or None, number, right or None) for left, number, right in records}
+    expected = {(left or None, number, right or None) for left, number, right in records}
+    assert set(map(tuple, lines.collect())) == expected
 
 
 def test_a_malformed_record_does_not_spoil_its_neighbours(spark):
@@ -68,3 +69,5 @@ def test_ingest_from_a_folder_quarantines_with_the_file_name(spark, tmp_path):
     assert (line.file_name, str(line.price), line.country) == ("desk 1.csv", "2.35", "São Tomé")
     quarantine = spark.read.parquet(str(tmp_path / "quarantine" / "malformed_records"))
     assert dicts(quarantine) == [{"file_name": "desk 1.csv", "record": "short"}]
+    report = spark.read.parquet(str(tmp_path / "reports" / "validation")).first()
+    assert (report.raw_records, report.malformed_records, report.removed_lines, report.valid_lines) == (3, 1, 1, 1)

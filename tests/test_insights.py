@@ -4,8 +4,6 @@ import json
 import re
 from decimal import Decimal
 
-import pytest
-
 from tests.helpers import assert_same_rows, at, dicts, frame, keyed, run_sql
 from tillsight.operators import replies
 from tillsight.operators.metrics import metrics_payload, overall_metrics
@@ -83,7 +81,8 @@ def test_stored_replies_are_parsed_as_duckdb_parses_them(spark, data):
 
 
 def test_documents_survive_the_json_archive(spark, data):
-    assert keyed(queries.archive_insights(spark, data), "reply_id") == keyed(queries.parse_insights(spark, data), "reply_id")
+    archived = keyed(queries.archive_insights(spark, data), "reply_id")
+    assert archived == keyed(queries.parse_insights(spark, data), "reply_id")
 
 
 def test_every_reply_has_its_recommendations_or_one_empty_row(spark, data):

@@ -33,7 +33,9 @@ def workbook(sheets: dict[str, list[list]], shared: tuple[str, ...] = ()) -> byt
     tabs = "".join(f'<sheet name={quoteattr(name)} sheetId="{n}" r:id="r{n}"/>' for name, n in zip(sheets, numbers))
     targets = {f"r{n}": ("worksheet", f"worksheets/sheet{n}.xml") for n in numbers}
     targets["strings"] = ("sharedStrings", "/xl/sharedStrings.xml")
-    links = "".join(f'<Relationship Id="{i}" Type="{_LINKS}/{kind}" Target="{to}"/>' for i, (kind, to) in targets.items())
+    links = "".join(
+        f'<Relationship Id="{link}" Type="{_LINKS}/{kind}" Target="{to}"/>' for link, (kind, to) in targets.items()
+    )
     items = "".join(f"<si>{item}</si>" for item in shared)
     return archive(
         {
@@ -46,12 +48,11 @@ def workbook(sheets: dict[str, list[list]], shared: tuple[str, ...] = ()) -> byt
 
 
 def _sheet(rows: list[list]) -> str:
-    body = "".join(
-        f'<row r="{number}">'
-        + "".join(f'<c r="{chr(65 + i)}{number}" {_cell(value)}</c>' for i, value in enumerate(row) if value is not None)
-        + "</row>"
-        for number, row in enumerate(rows, start=1)
-    )
+    body = ""
+    for number, row in enumerate(rows, start=1):
+        cells = {f"{chr(65 + index)}{number}": value for index, value in enumerate(row) if value is not None}
+        content = "".join(f'<c r="{address}" {_cell(value)}</c>' for address, value in cells.items())
+        body += f'<row r="{number}">{content}</row>'
     return f'<worksheet xmlns="{_MAIN}"><sheetData>{body}</sheetData></worksheet>'
 
 

@@ -101,7 +101,7 @@ def _parser() -> ArgumentParser:
     add("merge-transactions", _merge_transactions, "a batch of landed invoice lines", "--batch")
     add("merge-scores", _merge_scores, "a batch of served predictions", "--batch", "--scores")
     add("refresh-rfm", _refresh_rfm, "a batch of landed invoice lines", "--batch")
-    add("stream", _stream, "the folder that Parquet files land in", "--job", "--scores", "--interval", "--files-per-batch")
+    add("stream", _stream, "a folder of landing Parquet files", "--job", "--scores", "--interval", "--files-per-batch")
     return parser
 
 
@@ -207,9 +207,10 @@ def _merge_scores(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh_rfm(spark: SparkSession, args: Namespace) -> None:
-    """Add a batch of lines to the stored customer measures."""
-    lines = read_checked(spark, args.input, schemas.LINE)
-    incremental.merge_customer_totals(BatchStore(spark, args.output), args.batch, lines)
+    """Bring the customer RFM table up to date with a batch of lines."""
+    store = BatchStore(spark, args.output)
+    incremental.merge_customer_totals(store, args.batch, read_checked(spark, args.input, schemas.LINE))
+    incremental.write_customer_rfm(store)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:

@@ -15,8 +15,8 @@ from tillsight.models.trees import Tree, add_trees, logistic, rows_by_leaf
 from tillsight.session import checkpoint
 
 BINS = 64
-# Derivatives are multiples of this, so their sums are exact and do not depend on the order of rows.
-DERIVATIVE_UNIT = 2.0**-30
+# Derivatives and leaf values are multiples of this, so their sums do not depend on the order of adding.
+UNIT = 2.0**-30
 
 _PASSES_PER_UPDATE = 8
 _UPDATES_PER_CHECKPOINT = 6
@@ -48,9 +48,9 @@ class Question(NamedTuple):
 def derivatives(log_odds: np.ndarray, churn: np.ndarray, churner_weight: float) -> np.ndarray:
     """First and second derivative of each row's weighted log loss."""
     probability = logistic(log_odds)
-    weight = (1 + (churner_weight - 1.0) * churn) / DERIVATIVE_UNIT
+    weight = (1 + (churner_weight - 1.0) * churn) / UNIT
     first, second = weight * (probability - churn), weight * probability * (1 - probability)
-    return np.stack([np.rint(first), np.ceil(second)]) * DERIVATIVE_UNIT
+    return np.stack([np.rint(first), np.ceil(second)]) * UNIT
 
 
 def class_sizes_and_edges(members: DataFrame, features: Sequence[str], subsets: int) -> tuple[np.ndarray, list]:

@@ -33,6 +33,9 @@ TOLERANCE = 1e-4
 # most this share of the points' mean squared distance to their centres.
 _RELATIVE_TOLERANCE = 1e-3
 
+# How many drawn points compete for each next seed.
+_CANDIDATES = 4
+
 # From this many points on, starts are compared on grid cells, which are this wide near the mean
 # and may hide at most this share of a fit's inertia.
 _GRID_FROM_ROWS = 50_000
@@ -75,7 +78,8 @@ def fit_kmeans(
     rows = points.count()
     if not rows:
         return {}
-    singles = points.select(*coordinates, F.lit(1.0).alias("weight"), F.xxhash64(F.lit(seed), "customer_id").alias("key"))
+    key = F.xxhash64(F.lit(seed), "customer_id")
+    singles = points.select(*coordinates, F.lit(1.0).alias("weight"), key.alias("key"))
     fits = None
     if rows >= _GRID_FROM_ROWS:
         cells = checkpoint(_grid_cells(singles, coordinates))
@@ -148,30 +152,49 @@ def _best_starts(
     ]
 
 
-def _draw_seeds(points: _Points, count: int, starts: int) -> list[np.ndarray]:
-    """``starts`` k-means++ sequences of up to ``count`` distinct points; each pass extends all of them.
+def _draw_seeds(points: _Points, count: int, starts: int) -> np.ndarray:
+    """``starts`` sequences of up to ``count`` distinct points by greedy k-means++; passes extend all at once."""
+    seedings = _draw_candidates(points, np.empty((starts, 0, len(points.coordinates))), 1)
+    while seedings.shape[1] < count and (candidates := _draw_candidates(points, seedings, _CANDIDATES)) is not None:
+        best = candidates[np.arange(starts), _inertias_with(points, seedings, candidates).argmin(axis=1)]
+        seedings = np.concatenate([seedings, best[:, None]], axis=1)
+    return seedings
+
+
+def _draw_candidates(points: _Points, seedings: np.ndarray, count: int) -> np.ndarray | None:
+    """``count`` points per seeding, drawn by squared distance from its seeds; ``None`` if all are seeds.
 
-    A point is drawn in proportion to its squared distance from the seeds so far. The draw is a race
-    of exponential clocks, which tasks can run separately and Spark can merge by keeping the winner.
+    A draw is a race of exponential clocks, which tasks can run separately and Spark can merge by
+    keeping the winner. The first seeding simply takes the remotest point, which suits lone outliers.
     """
     coordinates = points.coordinates
-    seedings = [np.empty((0, len(coordinates))) for _ in range(starts)]
+    starts, seeds_so_far, _ = seedings.shape
 
     def run_races(batch: pa.RecordBatch) -> list[tuple]:
         values, weights, keys = as_matrix(batch, coordinates), batch["weight"].to_numpy(), batch["key"].to_numpy()
         winners = []
         for start, seeds in enumerate(seedings):
-            remoteness = squared_distances(seeds[:, None], values).min(axis=0) if len(seeds) else 1.0
-            speeds = weights * remoteness / -np.log(uniform_draws(keys, len(seeds) * starts + start))
-            winners.append((speeds.max(), values[speeds.argmax()].tolist()))
+            remoteness = squared_distances(seeds[:, None], values).min(axis=0) if seeds_so_far else 1.0
+            for _ in range(count):
+                clocks = -np.log(uniform_draws(keys, seeds_so_far * starts * count + len(winners)))
+                speeds = remoteness if seeds_so_far and start == 0 else weights * remoteness / clocks
+                winners.append((speeds.max(), max(values[speeds == speeds.max()].tolist())))
         return winners
 
-    for _ in range(count):
-        winners = reduce_batches(points.frame, points.partitions, run_races, lambda a, b: list(map(max, a, b)))
-        if winners[0][0] == 0:
-            break
-        seedings = [np.vstack([seeds, point]) for seeds, (_, point) in zip(seedings, winners)]
-    return seedings
+    winners = reduce_batches(points.frame, points.partitions, run_races, lambda a, b: list(map(max, a, b)))
+    return np.array([point for _, point in winners]).reshape(starts, count, -1) if winners[0][0] > 0 else None
+
+
+def _inertias_with(points: _Points, seedings: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """The inertia of each seeding after adding each of its candidates."""
+    coordinates = points.coordinates
+
+    def summarize(batch: pa.RecordBatch) -> np.ndarray:
+        values, weights = as_matrix(batch, coordinates), batch["weight"].to_numpy()
+        remoteness = squared_distances(seedings[:, :, None], values).min(axis=1, keepdims=True)
+        return (np.minimum(squared_distances(candidates[:, :, None], values), remoteness) * weights).sum(axis=2)
+
+    return reduce_batches(points.frame, points.partitions, summarize, np.add)
 
 
 def _is_settled(moved: float, spread: float) -> bool:

@@ -94,7 +94,8 @@ def choose_segments(
 def with_segments(points: DataFrame, centers: np.ndarray) -> DataFrame:
     """Add ``segment``, the index of the nearest of ``centers``, and the ``distance`` to it."""
     nearest = {"segment": kmeans.nearest_index("_distances"), "distance": F.sqrt(F.array_min("_distances"))}
-    return points.withColumn("_distances", kmeans.distances_to(Z_SCORES, centers)).withColumns(nearest).drop("_distances")
+    measured = points.withColumn("_distances", kmeans.distances_to(Z_SCORES, centers))
+    return measured.withColumns(nearest).drop("_distances")
 
 
 def assign_to_centers(points: DataFrame, centers: DataFrame, k: int = 4) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.models.passes import as_matrix, squared_distances
+from tillsight.operators.joins import broadcast_if_small
 from tillsight.session import checkpoint, task_slots
 
 log = logging.getLogger(__name__)
@@ -60,9 +61,9 @@ def _in_cluster_units(points: DataFrame, coordinates: Sequence[str]) -> DataFram
     means = points.groupBy(*_CLUSTER).agg(*[F.avg(name).alias(f"_mean_{name}") for name in coordinates])
     offsets = {name: F.col(name) - F.col(f"_mean_{name}") for name in coordinates}
     radius = F.avg(F.sqrt(sum(offset * offset for offset in offsets.values()))).alias("_radius")
-    shapes = checkpoint(points.join(means, _CLUSTER).groupBy(*means.columns).agg(radius))
+    shapes = points.join(broadcast_if_small(means), _CLUSTER).groupBy(*means.columns).agg(radius)
     units = {f"_unit_{name}": F.try_divide(offset, "_radius") for name, offset in offsets.items()}
-    return points.join(shapes, _CLUSTER).withColumns(units)
+    return points.join(broadcast_if_small(shapes), _CLUSTER).withColumns(units)
 
 
 def _grid_cells(scaled: DataFrame, coordinates: Sequence[str], step: float, max_cells: int) -> pa.Table | None:

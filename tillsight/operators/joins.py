@@ -5,6 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MAX_BROADCAST_ROWS = 100_000
+_MAX_BROADCAST_BYTES = 16 * 2**20
+
+
+def broadcast_if_small(frame: DataFrame, max_rows: int = _MAX_BROADCAST_ROWS) -> DataFrame:
+    """``frame`` marked for broadcast if it measures small, and otherwise unchanged, for a shuffled join.
+
+    Spark estimates an aggregate by the size of its input, so it would shuffle the large side of the
+    join before it finds out that a summary is short.
+    """
+    rows = frame.limit(max_rows + 1).toArrow()
+    if rows.num_rows > max_rows or rows.nbytes > _MAX_BROADCAST_BYTES:
+        return frame
+    return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema)) if rows.num_rows else frame.limit(0)
+
 
 def join_on_equal(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on ``key`` in which null equals null, as it does in a grouping."""

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.operators.joins import join_on_equal
+from tillsight.operators.joins import broadcast_if_small, join_on_equal
 from tillsight.session import checkpoint, task_slots
 
 Order = Sequence[Column | str]
@@ -53,7 +53,7 @@ def with_running_totals(frame: DataFrame, by: Sequence[str], order: Order, amoun
     )
     so_far = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     within = ranges.withColumns({f"_within_{name}": F.sum(amount).over(so_far) for name, amount in amounts.items()})
-    return join_on_equal(within, carried, [*by, "_range"]).select(
+    return join_on_equal(within, broadcast_if_small(carried), [*by, "_range"]).select(
         *frame.columns,
         *[(F.col(f"_before_{name}") + F.col(f"_within_{name}")).alias(f"running_{name}") for name in amounts],
         *[f"total_{name}" for name in amounts],
@@ -70,7 +70,7 @@ def with_previous(frame: DataFrame, by: Sequence[str], order: str, value: str) -
         .where(F.col("_carried").isNotNull())
     )
     within = ranges.withColumn("_within", F.lag(value).over(Window.partitionBy(*by, "_range").orderBy(order)))
-    joined = join_on_equal(within, carried, [*by, "_range"], "left")
+    joined = join_on_equal(within, broadcast_if_small(carried), [*by, "_range"], "left")
     return joined.select(*frame.columns, F.coalesce("_within", "_carried").alias("previous"))
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tillsight.operators.joins import broadcast_if_small
 from tillsight.operators.metrics import WHOLE_BUSINESS, country_scope
 from tillsight.operators.ranking import greatest_per_key
 from tillsight.schemas import INSIGHT_DOCUMENT, ddl
-from tillsight.session import checkpoint
 
 # The code fence that models tend to put around JSON.
 OPENING_FENCE = "```json"
@@ -60,11 +60,11 @@ def recommendations(documents: DataFrame) -> DataFrame:
 def campaign_actions(customers: DataFrame, documents: DataFrame) -> DataFrame:
     """Each labeled customer's action from the newest parsed report of their country, else of the business.
 
-    Most customers share a few pairs of country and label. The actions are checkpointed, so Spark
-    broadcasts them when their measured size allows and splits the skewed partitions otherwise.
+    Most customers share a few pairs of country and label. The actions are broadcast when their
+    measured size allows; otherwise adaptive execution splits the skewed partitions of the join.
     """
     reports = newest_per_scope(documents.where("parsed").select("scope", "received_at", "reply_id", "segment_insights"))
-    actions = checkpoint(
+    actions = broadcast_if_small(
         reports.select("scope", "reply_id", F.posexplode("segment_insights").alias("index", "entry"))
         .where(F.col("entry.action").isNotNull())
         .groupBy("scope", F.col("entry.segment").alias("label"))

@@ -1,7 +1,7 @@
 """Names, summaries and best-selling products of customer segments.
 
 Segment numbers are 16-bit, so a table with one row per segment or label has at most 65,536 short
-rows. That bound is what allows the broadcasts and unpartitioned windows here.
+rows. That bound is what allows the broadcast and the unpartitioned windows here.
 """
 
 from collections.abc import Sequence
@@ -30,7 +30,7 @@ def segment_profiles(customers: DataFrame) -> DataFrame:
     means = [(money_sum(name) * 100).cast("double") / (F.count("*") * 100) for name in RFM_MEASURES]
     return (
         customers.where(F.col("segment").isNotNull())
-        .groupBy("segment")
+        .groupBy(F.col("segment").cast("smallint").alias("segment"))
         .agg(F.count("*").alias("customers"), *[mean.alias(f"avg_{name}") for name, mean in zip(RFM_MEASURES, means)])
     )
 
@@ -106,7 +106,7 @@ def _labeled(customers: DataFrame) -> DataFrame:
 
 
 def _label_counts(customers: DataFrame) -> DataFrame:
-    return F.broadcast(_labeled(customers).groupBy("label").agg(F.count("*").alias("customers")))
+    return _labeled(customers).groupBy("label").agg(F.count("*").alias("customers"))
 
 
 def _average_rank(order: Column) -> Column:

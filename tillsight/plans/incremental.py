@@ -15,11 +15,11 @@ from tillsight.operators.cleaning import TRANSACTION_KEY, clean_transactions, ha
 from tillsight.operators.evaluation import predicts_churn
 from tillsight.operators.features import country_totals, pool_countries, with_churn, with_recency
 from tillsight.operators.ranking import greatest_per_key
+from tillsight.plans.outputs import CURRENT_RFM
 from tillsight.schemas import CUSTOMER_RFM, CUSTOMER_SCORE, LANDED_LINE, LINE, LINE_REVENUE, MONEY
-from tillsight.session import checkpoint
 from tillsight.sources.batch_store import BatchStore, StoredTable
 from tillsight.sources.deliveries import write_apart
-from tillsight.sources.tables import read_table
+from tillsight.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -120,18 +120,20 @@ def merge_customer_totals(store: BatchStore, name: str, lines: DataFrame) -> Non
         batch.replace(CUSTOMER_TOTALS, totals)
 
 
-def current_rfm(store: BatchStore, window_days: int = CHURN_WINDOW_DAYS) -> DataFrame:
-    """The customer RFM table as of the last batch, with ``churn`` and the ``last_batch`` that touched each.
+def write_customer_rfm(store: BatchStore, window_days: int = CHURN_WINDOW_DAYS) -> DataFrame:
+    """Overwrite and return the store's plain RFM table, with ``churn`` and the ``last_batch`` that touched each.
 
-    Recency is derived here, so a batch never has to rewrite the customers that it does not touch.
+    Recency follows the newest sale of all, so it moves for customers whom no batch has touched.
     """
+    totals = with_recency(store.read(CUSTOMER_TOTALS))
     counts = [F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in ("frequency", "n_products")]
-    totals = pool_countries(store.read(CUSTOMER_TOTALS), *counts, F.max("last_batch")["name"].alias("last_batch"))
-    return with_churn(with_recency(checkpoint(totals)), window_days).select(*CUSTOMER_RFM, "churn", "last_batch")
+    latest = [F.min("recency").alias("recency"), F.max("last_batch")["name"].alias("last_batch")]
+    customers = with_churn(pool_countries(totals, *counts, *latest), window_days)
+    return write_table(customers.select(*CUSTOMER_RFM, "churn", "last_batch"), f"{store.root}/{CURRENT_RFM}")
 
 
 def refresh_customer_rfm(store: BatchStore, lines: DataFrame, period: str = "quarter") -> DataFrame:
-    """Apply, oldest first, each calendar ``period`` of ``loaded_at`` that the store lacks.
+    """Apply, oldest first, each calendar ``period`` of ``loaded_at`` that the store lacks; return the RFM table.
 
     A period is applied once, so ``lines`` should hold only periods whose loading has ended.
     """
@@ -139,7 +141,7 @@ def refresh_customer_rfm(store: BatchStore, lines: DataFrame, period: str = "qua
     batches = lines.select(*needed, period_start("loaded_at", period).cast("string").alias("batch"))
     for name, folder in sorted(write_apart(batches.where(~F.col("batch").isin(store.applied())), "batch").items()):
         merge_customer_totals(store, name, read_table(store.spark, folder, needed))
-    return current_rfm(store).withColumn("last_batch", F.to_date("last_batch"))
+    return write_customer_rfm(store).withColumn("last_batch", F.to_date("last_batch"))
 
 
 def _is_replay(store: BatchStore, name: str) -> bool:

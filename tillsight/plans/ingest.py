@@ -31,12 +31,17 @@ FILE_LEDGER = StoredTable(
 )
 
 
-def ingest_lines(lines: DataFrame, output: str) -> DataFrame:
-    """Validate typed lines, report what was removed, and overwrite the clean transactions table."""
-    counts = write_report(validation_report(lines), output, "validation").first()
+def ingest_lines(lines: DataFrame, output: str, malformed: int = 0) -> DataFrame:
+    """Validate typed lines, report what was removed, and overwrite the clean transactions table.
+
+    ``malformed`` counts, for the report, the records of the source that could not be read as lines.
+    """
+    records = {"malformed_records": F.lit(malformed).cast("bigint"), "raw_records": F.col("raw_lines") + malformed}
+    counts = write_report(validation_report(lines).withColumns(records), output, "validation").first()
     log.info(
-        "%d raw lines: %d removed (%.1f%%), %d valid",
-        counts.raw_lines,
+        "%d raw records: %d malformed, %d removed (%.1f%% of the lines), %d valid",
+        counts.raw_records,
+        malformed,
         counts.removed_lines,
         100 * (counts.removed_share or 0),
         counts.valid_lines,
@@ -81,8 +86,7 @@ def ingest_csv_exports(files: DataFrame, output: str) -> DataFrame:
     """Ingest CSV exports, quarantining malformed records, and return the clean table with ``file_name``."""
     records = checkpoint_columns(read_csv_exports(files))
     malformed = write_quarantine(malformed_records(records), output, "malformed_records")
-    log.info("%d malformed records set aside", malformed.count())
-    return ingest_lines(csv_lines(records), output)
+    return ingest_lines(csv_lines(records), output, malformed.count())
 
 
 def ingest_new_workbooks(files: DataFrame, store: BatchStore) -> DataFrame:

@@ -14,6 +14,7 @@ INSIGHT_METRICS = "insight_metrics"
 INSIGHT_PROMPTS = "insight_prompts"
 INSIGHT_REPLIES = "insight_replies"
 INSIGHT_DOCUMENTS = "insight_documents"
+CURRENT_RFM = "customer_rfm"
 RFM_HISTORY = "rfm_history"
 SCORE_EDGES = "score_edges"
 

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillsight.schemas import Schema, ddl
+from tillsight.sources.files import qualified
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -35,11 +37,13 @@ def shared_folder(spark: SparkSession) -> str:
     must name one, because its machines do not share their temporary folders.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+    named, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named and not (current and current.startswith(qualified(spark, named))):
+        context.setCheckpointDir(named)
+    elif not current:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tillsight-"))
+        context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="tillsight-")).as_uri())
     return context.getCheckpointDir()
 
 

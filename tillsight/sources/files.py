@@ -9,6 +9,12 @@ def _locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as Spark itself spells it: absolute, and with its storage scheme."""
+    storage, path = _locate(spark, location)
+    return storage.makeQualified(path).toString()
+
+
 def modified_at(spark: SparkSession, location: str) -> int | None:
     """When a file or folder last changed, in epoch milliseconds; ``None`` if it does not exist."""
     storage, path = _locate(spark, location)
@@ -43,8 +49,7 @@ def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFra
     Executors read the bytes, and only when ``content`` is used. Spark's file listing leaves out
     files of zero bytes and names that start with a dot or an underscore.
     """
-    storage, path = _locate(spark, folder)
-    prefix = storage.makeQualified(path).toString().rstrip("/") + "/"
+    prefix = qualified(spark, folder).rstrip("/") + "/"
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
     return reader.load(folder).select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("file_name"),

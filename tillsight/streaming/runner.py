@@ -1,5 +1,6 @@
 """Reading, writing and replaying streams."""
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from tillsight.sources.batch_store import Batch, BatchStore
 from tillsight.sources.deliveries import DELIVERIES, delivery_no, write_apart
 from tillsight.sources.files import create_marker, move
 
+log = logging.getLogger(__name__)
+
 # Takes a stream and an output folder, and returns the writers to start.
 StreamJob = Callable[[DataFrame, str], Sequence[DataStreamWriter]]
 
@@ -52,6 +55,9 @@ def run(writers: Sequence[DataStreamWriter], interval: str | None = None) -> lis
     finally:
         for query in queries:
             query.stop()
+    states = [state for query in queries for progress in query.recentProgress for state in progress.stateOperators]
+    if any(state.numRowsDroppedByWatermark for state in states):
+        log.warning("Files landed out of load order, and some of their rows came too late to be counted")
     return queries
 
 
