@@ -51,10 +51,13 @@ def reduce_batches(
     summaries = frame.mapInArrow(folding(lambda batch: [summarize(batch)]), _SUMMARY)
     while partitions > _FAN_IN:
         partitions = math.ceil(partitions / _FAN_IN)
-        merge_level = folding(lambda batch: map(pickle.loads, batch["summary"].to_pylist()))
-        summaries = summaries.repartition(partitions).mapInArrow(merge_level, _SUMMARY)
-    parts = [pickle.loads(row.summary) for row in summaries.collect()]
-    return reduce(merge, parts) if parts else None
+        summaries = summaries.repartition(partitions).mapInArrow(folding(_unpickled), _SUMMARY)
+    parts = summaries.toArrow()
+    return reduce(merge, _unpickled(parts)) if parts.num_rows else None
+
+
+def _unpickled(summaries: pa.RecordBatch | pa.Table) -> Iterator:
+    return (pickle.loads(summary.as_buffer()) for summary in summaries["summary"])
 
 
 def add_by_key(left: dict, right: dict) -> dict:

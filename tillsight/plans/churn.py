@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillsight.defaults import CHURN_FEATURES, CHURN_WINDOW_DAYS, SEED
 from tillsight.models.boosting import DEFAULT_SETTINGS, BoostingSettings, fit_boosted_trees
-from tillsight.models.churn import FORWARD_SETTINGS, ChurnModel, feature_importance, held_out_aucs
+from tillsight.models.churn import FORWARD_SETTINGS, ChurnModel, feature_importance, fit_forward_model, held_out_aucs
 from tillsight.models.sampling import class_balance, held_out_rows, oversample, training_rows, with_split
 from tillsight.models.tuning import TRIALS, propose_settings, search_settings
 from tillsight.operators import evaluation
@@ -92,7 +92,7 @@ def predict_forward_churn(
     The test AUC is reported beside that of ranking by recency, which a useful model has to beat.
     """
     split = with_split(forward_labels(clean_transactions(transactions), window_days))
-    ensemble = fit_boosted_trees(training_rows(split), CHURN_FEATURES, settings, seed)
+    ensemble = fit_forward_model(training_rows(split), CHURN_FEATURES, settings, seed)
     scored = ensemble.transform(split).select("customer_id", "split", "recency", "churn", "churn_probability")
     stored = write_table(scored, f"{output}/{FORWARD_CHURN}")
     aucs = write_report(held_out_aucs(stored, ["churn_probability", "recency"]), output, "forward_auc")

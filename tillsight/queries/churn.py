@@ -116,7 +116,7 @@ def forward_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def forward_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which past behaviour predicts future churn, where recency does not give the answer away."""
     training = sampling.training_rows(sampling.with_split(forward_churn_labels(spark, data_dir)))
-    return churn.feature_importance(spark, fit_boosted_trees(training, CHURN_FEATURES, churn.FORWARD_SETTINGS))
+    return churn.feature_importance(spark, churn.fit_forward_model(training))
 
 
 def compare_churn_models(spark: SparkSession, data_dir: str) -> DataFrame:

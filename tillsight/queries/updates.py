@@ -10,7 +10,7 @@ from tillsight.sources.batch_store import BatchStore
 from tillsight.sources.deliveries import deliveries
 from tillsight.sources.tables import read_input
 from tillsight.streaming import alerts, customers, insights, lines
-from tillsight.streaming.runner import StreamJob, replay
+from tillsight.streaming.runner import StreamJob, backfill
 
 _ARRIVAL = {"invoice_lines": "loaded_at", "prediction_log": "prediction_id", "insight_replies": "received_at"}
 
@@ -40,41 +40,41 @@ def refresh_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines, appended as they land while the others go to a quarantine."""
-    return lines.read_clean_lines(spark, _replayed(spark, data_dir, "invoice_lines", lines.clean_lines).root)
+    return lines.read_clean_lines(spark, _streamed(spark, data_dir, "invoice_lines", lines.clean_lines).root)
 
 
 def stream_validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The removed and late lines of each day of loading."""
-    return _replayed(spark, data_dir, "invoice_lines", lines.validation_counts).read(lines.VALIDATION_COUNTS)
+    return _streamed(spark, data_dir, "invoice_lines", lines.validation_counts).read(lines.VALIDATION_COUNTS)
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue and buyers by country, from lines that are up to seven days late."""
-    return _replayed(spark, data_dir, "invoice_lines", lines.daily_revenue).read(lines.DAILY_REVENUE)
+    return _streamed(spark, data_dir, "invoice_lines", lines.daily_revenue).read(lines.DAILY_REVENUE)
 
 
 def stream_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's recency, frequency, spend and churn flag, kept current from the stream."""
-    return customers.read_running_rfm(_replayed(spark, data_dir, "invoice_lines", customers.running_totals))
+    return customers.read_running_rfm(_streamed(spark, data_dir, "invoice_lines", customers.running_totals))
 
 
 def stream_activity_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's spells of activity; a spell ends in churn after more than 90 silent days."""
-    return customers.read_spells(_replayed(spark, data_dir, "invoice_lines", customers.activity_spells))
+    return customers.read_spells(_streamed(spark, data_dir, "invoice_lines", customers.activity_spells))
 
 
 def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every time that a customer's served churn probability crosses into high risk."""
     job = partial(alerts.risk_alerts, scores=read_input(spark, data_dir, "customer_scores"))
-    return _replayed(spark, data_dir, "prediction_log", job).read(alerts.RISK_ALERTS)
+    return _streamed(spark, data_dir, "prediction_log", job).read(alerts.RISK_ALERTS)
 
 
 def stream_latest_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest well-formed report of each scope, kept current as replies stream in."""
-    return _replayed(spark, data_dir, "insight_replies", insights.latest_insights).read(insights.LATEST_INSIGHTS)
+    return _streamed(spark, data_dir, "insight_replies", insights.latest_insights).read(insights.LATEST_INSIGHTS)
 
 
-def _replayed(spark: SparkSession, data_dir: str, table: str, job: StreamJob) -> BatchStore:
+def _streamed(spark: SparkSession, data_dir: str, table: str, job: StreamJob) -> BatchStore:
     output = scratch_folder(spark, "stream")
-    replay(read_input(spark, data_dir, table), _ARRIVAL[table], job, output)
+    backfill(read_input(spark, data_dir, table), _ARRIVAL[table], job, scratch_folder(spark, "inbox"), output)
     return BatchStore(spark, output)

@@ -1,4 +1,4 @@
-"""Reading, writing and replaying streams."""
+"""Reading, writing and backfilling streams."""
 
 import logging
 from collections.abc import Callable, Sequence
@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillsight.schemas import Schema, ddl
-from tillsight.session import scratch_folder
 from tillsight.sources.batch_store import Batch, BatchStore
 from tillsight.sources.deliveries import DELIVERIES, delivery_no, write_apart
 from tillsight.sources.files import create_marker, move
@@ -61,14 +60,16 @@ def run(writers: Sequence[DataStreamWriter], interval: str | None = None) -> lis
     return queries
 
 
-def replay(table: DataFrame, arrival: str, job: StreamJob, output: str, count: int = DELIVERIES) -> None:
-    """Backfill: land ``table`` in ``count`` deliveries by ``arrival``, resuming ``job`` after each."""
+def backfill(table: DataFrame, arrival: str, job: StreamJob, inbox: str, output: str, count: int = DELIVERIES) -> None:
+    """Land the history ``table`` in ``count`` deliveries by ``arrival``, resuming ``job`` after each.
+
+    ``inbox`` is on the same storage as the shared folder. The job can then carry on with new files there.
+    """
     spark = table.sparkSession
-    inbox = scratch_folder(spark, "inbox")
     folders = write_apart(table.withColumn("delivery", delivery_no(table, arrival, count)), "delivery")
-    create_marker(spark, f"{inbox}/_opened")
+    create_marker(spark, f"{inbox}/_backfilled")
     writers = job(read_stream(spark, inbox, dict(table.dtypes)), output)
     for number in map(str, range(count)):
         if number in folders:
-            move(spark, folders[number], f"{inbox}/{number}")
+            move(spark, folders[number], f"{inbox}/backfill-{number}")
         run(writers)
