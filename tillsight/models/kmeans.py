@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillsight.defaults import SEED
 from tillsight.models.passes import (
     add_by_key,
+    as_lists,
     as_matrix,
     partitions_for,
     reduce_batches,
@@ -107,14 +108,27 @@ def refine(
 
 def distances_to(coordinates: Sequence[str], centers: np.ndarray) -> Column:
     """An array with a row's squared distance to each centre."""
-    listed = ", ".join(f"array({', '.join(f'{value!r}D' for value in center)})" for center in centers.tolist())
-    gaps = [f"(`{name}` - center[{axis}])" for axis, name in enumerate(coordinates)]
-    return F.expr(f"transform(array({listed}), center -> {' + '.join(f'{gap} * {gap}' for gap in gaps)})")
 
+    def distance(center: list[float]) -> Column:
+        gaps = [f"(`{name}` - ({value!r}D))" for name, value in zip(coordinates, center)]
+        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
-def nearest_index(distances: Column | str) -> Column:
-    """The index of the least of :func:`distances_to`, ties to the first."""
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    return F.array(*map(distance, centers.tolist()))
+
+
+def nearest_in_each(coordinates: Sequence[str], center_sets: Sequence[np.ndarray]) -> Column:
+    """An array with the index of a row's nearest centre in each set, ties to the first.
+
+    As a column expression, dozens of centres make a method too long for the JVM to compile.
+    """
+
+    @F.arrow_udf("array<int>")
+    def nearest(*columns: pa.Array) -> pa.Array:
+        values = np.stack(columns).T
+        indexes = [squared_distances(centers[:, None], values).argmin(axis=0) for centers in center_sets]
+        return as_lists(np.column_stack(indexes).astype(np.int32))
+
+    return nearest(*coordinates)
 
 
 def _grid_cells(singles: DataFrame, coordinates: Sequence[str]) -> DataFrame:

@@ -70,6 +70,12 @@ def as_matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.nd
     return np.stack([batch[column].to_numpy() for column in columns]).T
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow column of lists."""
+    rows, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances along the last axis, broadcasting the others; exactly 0 for equal points."""
     total = np.square(left[..., 0] - right[..., 0])

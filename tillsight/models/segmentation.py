@@ -12,7 +12,7 @@ from tillsight.defaults import RFM_MEASURES, SEED
 from tillsight.models import kmeans
 from tillsight.models.silhouette import silhouettes
 from tillsight.schemas import CENTER
-from tillsight.session import checkpoint, small_frame, task_slots
+from tillsight.session import checkpoint, small_frame
 
 Z_SCORES = tuple(f"z_{measure}" for measure in RFM_MEASURES)
 CANDIDATE_KS = range(2, 10)
@@ -93,7 +93,8 @@ def choose_segments(
 
 def with_segments(points: DataFrame, centers: np.ndarray) -> DataFrame:
     """Add ``segment``, the index of the nearest of ``centers``, and the ``distance`` to it."""
-    nearest = {"segment": kmeans.nearest_index("_distances"), "distance": F.sqrt(F.array_min("_distances"))}
+    least = F.array_min("_distances")
+    nearest = {"segment": (F.array_position("_distances", least) - 1).cast("int"), "distance": F.sqrt(least)}
     measured = points.withColumn("_distances", kmeans.distances_to(Z_SCORES, centers))
     return measured.withColumns(nearest).drop("_distances")
 
@@ -129,10 +130,8 @@ def _segmented(points: DataFrame) -> DataFrame:
 
 
 def _mean_silhouettes(points: DataFrame, fits: dict[int, kmeans.Clustering]) -> dict[int, float]:
-    distances = [kmeans.distances_to(Z_SCORES, fit.centers).alias(f"k{k}") for k, fit in fits.items()]
-    nearest = F.map_from_arrays(F.lit(list(fits)), F.array(*[kmeans.nearest_index(f"k{k}") for k in fits]))
-    spread = points.select(*Z_SCORES).repartition(task_slots(points.sparkSession))
-    assigned = checkpoint(spread.select(*Z_SCORES, *distances).select(*Z_SCORES, nearest.alias("nearest")))
+    nearest = kmeans.nearest_in_each(Z_SCORES, [fit.centers for fit in fits.values()])
+    assigned = checkpoint(points.select(*Z_SCORES, F.map_from_arrays(F.lit(list(fits)), nearest).alias("nearest")))
     segments = silhouettes(assigned.select(*Z_SCORES, F.explode("nearest").alias("clustering", "segment")), Z_SCORES)
     mean = F.sum(F.col("silhouette") * F.col("customers")) / F.sum("customers")
     return dict(segments.groupBy("clustering").agg(mean).collect())

@@ -1,8 +1,12 @@
 """Folders of delivered files, and the few file-system calls that jobs need, on any Hadoop storage."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -46,12 +50,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """One row per file below ``folder``: ``file_name`` relative to it, ``received_at`` and ``content``.
 
-    Executors read the bytes, and only when ``content`` is used. Spark's file listing leaves out
-    files of zero bytes and names that start with a dot or an underscore.
+    Executors read the bytes, and only when ``content`` is used. Spark leaves out names that start
+    with a dot or an underscore. It also gives no row for a file of zero bytes, so those are logged.
     """
     prefix = qualified(spark, folder).rstrip("/") + "/"
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return reader.load(folder).select(
+    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
+    if empty := len(files._jdf.inputFiles()) - files.count():
+        log.warning("Skipped %d empty files in %s", empty, folder)
+    return files.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("file_name"),
         F.col("modificationTime").alias("received_at"),
         "content",
