@@ -135,10 +135,11 @@ def test_many_points_are_clustered_as_well_through_the_grid_and_past_it(spark, v
     assert sum(row.inertia for row in rows) <= 1.05 * 26 * spread**2 * lowest_inertia(values, 4)
 
 
-def test_few_distinct_points_limit_the_number_of_clusters(spark):
-    points = points_frame(spark, [[0.1, 0.2, 0.3]] * 50 + [[1.1, 0.7, 0.3]] * 7 + [[9, 9, 9]])
+@pytest.mark.parametrize("copies", [50, 12_000])
+def test_few_distinct_points_limit_the_number_of_clusters(spark, copies):
+    points = points_frame(spark, [[0.1, 0.2, 0.3]] * copies + [[1.1, 0.7, 0.3]] * 7 + [[9, 9, 9]])
     centroids = segmentation.fit_centroids(points, 4).select("segment", "customers", "inertia")
-    assert sorted(map(tuple, centroids.collect())) == [(0, 50, 0), (1, 7, 0), (2, 1, 0)]
+    assert sorted(map(tuple, centroids.collect())) == [(0, copies, 0), (1, 7, 0), (2, 1, 0)]
     assert [row.k for row in segmentation.choose_segments(points).comparison.collect()] == [2]
     assert segmentation.fit_centroids(points_frame(spark, []), 4).count() == 0
 

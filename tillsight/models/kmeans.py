@@ -39,7 +39,7 @@ _CANDIDATES = 4
 
 # From this many points on, starts are compared on grid cells, which are this wide near the mean
 # and may hide at most this share of a fit's inertia.
-_GRID_FROM_ROWS = 50_000
+_GRID_FROM_ROWS = 10_000
 _GRID_STEP = 0.02
 _MAX_HIDDEN_INERTIA = 0.01
 

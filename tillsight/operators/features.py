@@ -29,15 +29,8 @@ def country_totals(lines: DataFrame) -> DataFrame:
 def pool_countries(totals: DataFrame, *further: Column) -> DataFrame:
     """Reduce :func:`country_totals` to one row per customer who has a dated line, plus ``further`` aggregates."""
     most_lines_first = F.when(F.col("country").isNotNull(), F.struct(-F.col("n_lines"), "country"))
-    pooled = totals.groupBy("customer_id").agg(
-        F.sum("n_lines").alias("n_lines"),
-        money_sum("monetary").alias("monetary"),
-        F.min("first_purchase").alias("first_purchase"),
-        F.max("last_purchase").alias("last_purchase"),
-        F.min(most_lines_first)["country"].alias("country"),
-        *further,
-    )
-    return _dated_customers(pooled)
+    main_country = F.min(most_lines_first)["country"].alias("country")
+    return _dated_customers(totals.groupBy("customer_id").agg(*_pooled_totals(), main_country, *further))
 
 
 def purchase_totals(lines: DataFrame, measures: Sequence[str] = ALL_MEASURES) -> DataFrame:
@@ -45,12 +38,11 @@ def purchase_totals(lines: DataFrame, measures: Sequence[str] = ALL_MEASURES) ->
 
     The main country takes a grouping of its own, and so a second scan if distinct counts are wanted too.
     """
-    variety = [F.count_distinct("invoice").alias("frequency"), F.count_distinct("stock_code").alias("n_products")]
     if "country" in measures:
-        counts = lines.groupBy("customer_id").agg(*variety)
+        counts = lines.groupBy("customer_id").agg(*_distinct_counts())
         totals = pool_countries(country_totals(lines)).join(counts, "customer_id", "left")
     else:
-        totals = _dated_customers(lines.groupBy("customer_id").agg(*_line_totals(), *variety))
+        totals = _dated_customers(lines.groupBy("customer_id").agg(*_line_totals(), *_distinct_counts()))
     return totals.select(*[name for name in totals.columns if name in ("customer_id", "last_purchase", *measures)])
 
 
@@ -81,33 +73,42 @@ def customer_rfm(lines: DataFrame, measures: Sequence[str] = ALL_MEASURES) -> Da
 
 
 def purchase_rhythm(lines: DataFrame) -> DataFrame:
-    """Per customer, ``mean_gap`` in whole days between consecutive lines, and ``favorite_month``.
+    """Per customer, ``mean_gap`` in whole days between consecutive dated lines, and ``favorite_month``.
 
     The gap is null for a single line. The favourite month has most lines, ties to the earliest.
+    Spend, mean line value and purchase span come along from the same scan, if they are selected.
     """
     months = (
-        _active_days(dated(lines), "invoice_date")
+        _active_days(lines, "invoice_date", money_sum("revenue").alias("monetary"))
+        .withColumnsRenamed({"events": "n_lines", "first": "first_purchase", "last": "last_purchase"})
         .groupBy("customer_id", F.month("day").alias("month"))
-        .agg(F.sum("events").alias("events"), F.sum("gap").alias("gap"), F.max("last").alias("last"))
+        .agg(*_pooled_totals(), F.sum("gap").alias("gap"))
     )
-    return months.groupBy("customer_id").agg(
-        F.try_divide(F.coalesce(F.sum("gap"), F.lit(0)), F.sum("events") - 1).alias("mean_gap"),
-        F.max_by("month", F.col("events") * 12 - F.col("month")).alias("favorite_month"),
-        F.max("last").alias("last_purchase"),
+    dated_lines = F.when(F.col("month").isNotNull(), F.col("n_lines"))
+    rhythm = months.groupBy("customer_id").agg(
+        *_pooled_totals(),
+        F.try_divide(F.coalesce(F.sum("gap"), F.lit(0)), F.sum(dated_lines) - 1).alias("mean_gap"),
+        F.max_by("month", dated_lines * 12 - F.col("month")).alias("favorite_month"),
     )
+    return _dated_customers(rhythm)
 
 
 def behavioral_features(lines: DataFrame) -> DataFrame:
     """Each customer's recency, mean days between purchases and favourite calendar month."""
-    customers = _with_filled_gap(with_recency(checkpoint(purchase_rhythm(lines))))
+    rhythm = purchase_rhythm(lines).select("customer_id", "last_purchase", "mean_gap", "favorite_month")
+    customers = _with_filled_gap(with_recency(checkpoint(rhythm)))
     return customers.select("customer_id", "recency", "avg_days_between_purchases", "favorite_month")
 
 
 def customer_features(lines: DataFrame, window_days: int = CHURN_WINDOW_DAYS) -> DataFrame:
     """The full feature table: RFM measures, churn flag, purchase rhythm and quintile scores."""
-    measures = purchase_totals(lines).join(purchase_rhythm(lines).drop("last_purchase"), "customer_id", "left")
-    customers = _with_filled_gap(with_churn(with_recency(checkpoint(measures)), window_days))
-    return with_rfm_scores(customers).select(*CUSTOMER_FEATURES)
+    counts = purchase_totals(lines, ["frequency", "n_products", "country"]).drop("last_purchase")
+    return _scored_features(lines, counts, window_days).select(*CUSTOMER_FEATURES)
+
+
+def churn_features(lines: DataFrame, window_days: int = CHURN_WINDOW_DAYS) -> DataFrame:
+    """The :func:`model_inputs` of :func:`customer_features`, without the scan for the unused country."""
+    return model_inputs(_scored_features(lines, lines.groupBy("customer_id").agg(*_distinct_counts()), window_days))
 
 
 def model_inputs(customers: DataFrame, features: Sequence[str] = CHURN_FEATURES) -> DataFrame:
@@ -173,6 +174,24 @@ def _line_totals() -> list[Column]:
     ]
 
 
+def _pooled_totals() -> list[Column]:
+    return [
+        F.sum("n_lines").alias("n_lines"),
+        money_sum("monetary").alias("monetary"),
+        F.min("first_purchase").alias("first_purchase"),
+        F.max("last_purchase").alias("last_purchase"),
+    ]
+
+
+def _distinct_counts() -> list[Column]:
+    return [F.count_distinct("invoice").alias("frequency"), F.count_distinct("stock_code").alias("n_products")]
+
+
+def _scored_features(lines: DataFrame, counts: DataFrame, window_days: int) -> DataFrame:
+    measures = checkpoint(purchase_rhythm(lines).join(counts, "customer_id", "left"))
+    return with_rfm_scores(_with_filled_gap(with_churn(with_recency(measures), window_days)))
+
+
 def _dated_customers(totals: DataFrame) -> DataFrame:
     avg_basket = F.col("monetary").cast("double") / F.col("n_lines")
     return totals.where(F.col("last_purchase").isNotNull()).withColumn("avg_basket", avg_basket)

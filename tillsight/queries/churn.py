@@ -7,8 +7,8 @@ from tillsight.defaults import CHURN_FEATURES
 from tillsight.models import churn, sampling, tuning
 from tillsight.models.boosting import fit_boosted_trees
 from tillsight.models.trees import BoostedTrees
+from tillsight.operators import features
 from tillsight.operators.evaluation import score_tallies
-from tillsight.operators.features import customer_features, model_inputs, with_churn
 from tillsight.operators.history import forward_labels
 from tillsight.plans import churn as churn_jobs
 from tillsight.plans.features import build_features
@@ -21,7 +21,7 @@ from tillsight.sources.tables import read_input
 
 def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine numeric model inputs and the churn target of every customer."""
-    return model_inputs(customer_features(valid_lines(spark, data_dir)))
+    return features.churn_features(valid_lines(spark, data_dir))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers split 80/20 by first purchase, so that a model is tested on the newest of them."""
-    dated = with_churn(customers(spark, data_dir, "recency", "first_purchase")).drop("recency")
+    dated = features.with_churn(customers(spark, data_dir, "recency", "first_purchase")).drop("recency")
     return sampling.with_split(dated, order_by=["first_purchase"])
 
 
@@ -131,7 +131,7 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _churn_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_churn(customers(spark, data_dir, "recency")).drop("recency")
+    return features.with_churn(customers(spark, data_dir, "recency")).drop("recency")
 
 
 def _split_features(spark: SparkSession, data_dir: str) -> DataFrame:

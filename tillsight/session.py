@@ -18,14 +18,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. Leave ``master`` out under ``spark-submit``, which supplies it."""
+    """Start a session. Leave ``master`` out under ``spark-submit``, which supplies it.
+
+    The web page is off and unused checkpoints are cleaned up, unless ``settings`` says otherwise.
+    """
     builder = SparkSession.builder.appName("tillsight").config(map={**_SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
