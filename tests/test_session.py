@@ -2,7 +2,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tillsight.session import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from tillsight.session import CHECKPOINT_SETTING, scratch_folder, shared_folder, shuffles_sized_for
 
 
 def cluster_session(settings: dict[str, str]) -> Mock:
@@ -17,6 +17,14 @@ def test_scratch_folders_are_new_and_under_the_configured_folder(spark):
     assert first != second and spark.conf.get(CHECKPOINT_SETTING) in first
 
 
+def test_shuffle_partitions_are_only_lowered_and_always_restored(spark):
+    for partitions, expected in [(1, "2"), (100, "8")]:
+        with pytest.raises(ConnectionError), shuffles_sized_for(spark.range(100, numPartitions=partitions)):
+            assert spark.conf.get("spark.sql.shuffle.partitions") == expected
+            raise ConnectionError
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_cluster_uses_the_folder_that_it_names():
     session = cluster_session({CHECKPOINT_SETTING: "hdfs:///shared"})
     shared_folder(session)

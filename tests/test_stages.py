@@ -1,5 +1,7 @@
 """The whole run and the command line."""
 
+import os
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,8 +10,10 @@ import pytest
 from tests import plain_readers
 from tests.awkward_tables import write_tables
 from tests.helpers import assert_same_rows, dicts, run_sql
+from tests.workbook_builder import HEADER, sale, workbook
 from tillsight.cli import main
 from tillsight.plans import stages
+from tillsight.plans.ingest import INGESTED_LINES
 from tillsight.plans.stages import STAGE_TABLES, STAGES, StagedRun
 from tillsight.queries.churn import run_all_stages
 from tillsight.queries.dashboard_sql import KPI_BY_SEGMENT
@@ -17,6 +21,7 @@ from tillsight.queries.inputs_sql import FEATURES
 from tillsight.schemas import CUSTOMER_FEATURES, SCORED_CUSTOMER
 from tillsight.sources.batch_store import BatchStore
 from tillsight.sources.tables import MissingInputError
+from tillsight.streaming.lines import VALIDATION_COUNTS
 
 JOBS = ("ingest_workbooks", "build_features", "segment_customers", "train_and_score", "build_insight_reports")
 
@@ -25,6 +30,16 @@ def cli(job: str, source, output, *options) -> int:
     return main([job, "--input", str(source), "--output", str(output), *map(str, options)])
 
 
+@pytest.fixture
+def drop(tiny_data, tmp_path) -> Path:
+    """A real folder with the stored workbook files."""
+    folder = tmp_path / "drop"
+    folder.mkdir()
+    for file in pq.read_table(f"{tiny_data}/workbook_files.parquet").to_pylist():
+        (folder / file["file_name"]).write_bytes(file["content"])
+    return folder
+
+
 @pytest.fixture
 def stubbed(spark, tmp_path, monkeypatch):
     """A run whose jobs only write an empty table, the stages that they ran, and those set to fail."""
@@ -84,11 +99,8 @@ def test_the_whole_run_scores_the_customers_of_the_workbooks(spark, data, tmp_pa
     assert calls == sorted(calls) and set(calls) == {0, 1}
 
 
-def test_the_command_line_goes_from_a_drop_folder_to_reports(spark, tiny_data, tmp_path):
-    drop, output = tmp_path / "drop", tmp_path / "output"
-    drop.mkdir()
-    for file in pq.read_table(f"{tiny_data}/workbook_files.parquet").to_pylist():
-        (drop / file["file_name"]).write_bytes(file["content"])
+def test_the_command_line_goes_from_a_drop_folder_to_reports(spark, tiny_data, drop, tmp_path):
+    output = tmp_path / "output"
     assert cli("run", drop, output, "--stage", "segments") == 1
     assert cli("run", drop, output, "--replies", f"{tiny_data}/insight_replies.parquet") == 0
     assert cli("score", output / "customer_features", tmp_path / "later", "--model", output / "churn_model") == 0
@@ -117,6 +129,40 @@ def test_the_command_line_applies_a_named_batch_once(spark, tiny_data, tmp_path,
     assert BatchStore(spark, str(tmp_path)).applied() == ["monday"]
 
 
+def test_the_command_line_picks_up_a_new_file_even_with_an_old_time(spark, drop, tmp_path):
+    store = BatchStore(spark, str(tmp_path / "store"))
+    assert cli("ingest-new", drop, store.root) == 0
+    before = store.read(INGESTED_LINES).count()
+    (drop / "late.xlsx").write_bytes(workbook({"Lines": [HEADER, sale()]}))
+    os.utime(drop / "late.xlsx", (1e9, 1e9))
+    assert cli("ingest-new", drop, store.root) == 0
+    assert store.read(INGESTED_LINES).count() == before + 1 > 1
+
+
+@pytest.mark.parametrize(
+    ("job", "source", "options", "written"),
+    [
+        ("ingest", "workbook_files", ["--all-sheets"], "reports/sheets"),
+        ("ingest-csv", "csv_exports", [], "clean_transactions"),
+        ("history", "invoice_lines", ["--month", "2024-02-01"], "rfm_history/month_start=2024-02-01"),
+        ("load-transactions", "invoice_lines", [], "transactions"),
+    ],
+)
+def test_the_command_line_writes_each_jobs_table(spark, tiny_data, tmp_path, job, source, options, written):
+    assert cli(job, f"{tiny_data}/{source}.parquet", tmp_path, *options) == 0
+    assert spark.read.parquet(str(tmp_path / written)).count() > 0
+
+
+def test_the_command_line_streams_and_queries_the_same_counts(spark, tiny_data, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    shutil.copyfile(f"{tiny_data}/invoice_lines.parquet", tmp_path / "inbox" / "lines.parquet")
+    assert cli("stream", tmp_path / "inbox", tmp_path / "store", "--job", "validation-counts") == 0
+    assert cli("query", tiny_data, tmp_path, "--name", "ingest.validation_report") == 0
+    days = BatchStore(spark, str(tmp_path / "store")).read(VALIDATION_COUNTS).collect()
+    report = spark.read.parquet(str(tmp_path / "validation_report")).first()
+    assert sum(day.valid_lines for day in days) == report.valid_lines
+
+
 def test_a_missing_or_wrong_input_is_explained(spark, tiny_data, tmp_path, caplog):
     assert cli("ingest", tmp_path / "nowhere", tmp_path) == 1
     assert cli("segments", f"{tiny_data}/invoice_lines.parquet", tmp_path) == 1

@@ -20,7 +20,7 @@ from tillsight.session import build_session
 from tillsight.sources.batch_store import BatchStore
 from tillsight.sources.files import modified_at, read_folder
 from tillsight.sources.headers import conform_lines
-from tillsight.sources.tables import MissingInputError, read_checked
+from tillsight.sources.tables import MissingInputError, read_checked, write_table
 from tillsight.streaming import runner
 from tillsight.streaming.alerts import risk_alerts
 from tillsight.streaming.customers import activity_spells, running_totals
@@ -52,7 +52,8 @@ _OPTIONS = {
     "--restart": {"action": "store_true", "help": "run finished stages again"},
     "--scores": {"help": "the CRM's table of segments and churn probabilities"},
     "--batch": {"required": True, "help": "the batch's name; a name that was applied before is skipped"},
-    "--job": {"choices": _STREAMS, "required": True},
+    "--name": {"required": True, "help": "a function of tillsight.queries, such as dashboard.kpi_overview"},
+    "--job": {"choices": _STREAMS, "required": True, "help": "the streaming job to run"},
     "--interval": {"help": "keep running, with a batch every interval such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "the most files that one batch reads"},
 }
@@ -102,6 +103,7 @@ def _parser() -> ArgumentParser:
     add("merge-scores", _merge_scores, "a batch of served predictions", "--batch", "--scores")
     add("refresh-rfm", _refresh_rfm, "a batch of landed invoice lines", "--batch")
     add("stream", _stream, "a folder of landing Parquet files", "--job", "--scores", "--interval", "--files-per-batch")
+    add("query", _query, "the folder of input tables", "--name")
     return parser
 
 
@@ -221,6 +223,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     runner.run(job(runner.read_stream(spark, args.input, schema, args.files_per_batch), args.output), args.interval)
 
 
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Write the result of a ready-made query."""
+    query = pkgutil.resolve_name(f"tillsight.queries.{args.name}")
+    write_table(query(spark, args.input), f"{args.output}/{query.__name__}")
+
+
 def _files(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
     if location.rstrip("/").endswith(".parquet"):
         return read_checked(spark, location, schemas.WORKBOOK_FILE)

@@ -9,7 +9,7 @@ from tillsight.schemas import LANDED_LINE, LINE
 from tillsight.session import scratch_folder
 from tillsight.sources.batch_store import BatchStore
 from tillsight.sources.csv_exports import csv_headers, csv_lines, read_csv_exports
-from tillsight.sources.deliveries import deliveries
+from tillsight.sources.deliveries import DELIVERIES, delivery_no
 from tillsight.sources.headers import header_usage
 from tillsight.sources.tables import read_input
 from tillsight.sources.workbooks import read_workbooks, workbook_headers, workbook_lines
@@ -37,10 +37,11 @@ def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_new_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The file ledger after ingesting the drop folder delivery by delivery."""
-    store = BatchStore(spark, scratch_folder(spark, "ledger"))
-    for delivery in deliveries(read_input(spark, data_dir, "workbook_files"), "received_at"):
-        ingest.ingest_new_workbooks(delivery, store)
+    """The file ledger after a run over the drop folder as it stood after each delivery."""
+    store, files = BatchStore(spark, scratch_folder(spark, "ledger")), read_input(spark, data_dir, "workbook_files")
+    delivery = delivery_no(files, "received_at")
+    for latest in range(DELIVERIES):
+        ingest.ingest_new_workbooks(files.where(delivery <= latest), store)
     return store.read(ingest.FILE_LEDGER)
 
 

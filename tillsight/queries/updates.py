@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.plans import incremental
-from tillsight.session import scratch_folder
+from tillsight.session import scratch_folder, shuffles_sized_for
 from tillsight.sources.batch_store import BatchStore
 from tillsight.sources.deliveries import deliveries
 from tillsight.sources.tables import read_input
@@ -75,6 +75,7 @@ def stream_latest_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _streamed(spark: SparkSession, data_dir: str, table: str, job: StreamJob) -> BatchStore:
-    output = scratch_folder(spark, "stream")
-    backfill(read_input(spark, data_dir, table), _ARRIVAL[table], job, scratch_folder(spark, "inbox"), output)
+    history, output = read_input(spark, data_dir, table), scratch_folder(spark, "stream")
+    with shuffles_sized_for(history):
+        backfill(history, _ARRIVAL[table], job, scratch_folder(spark, "inbox"), output)
     return BatchStore(spark, output)

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from tillsight.sources.files import qualified
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -69,7 +71,22 @@ def checkpoint_columns(frame: DataFrame) -> DataFrame:
 
 def task_slots(spark: SparkSession) -> int:
     """How many partitions to spread a step over when its cost is computing rather than bytes."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+
+
+@contextmanager
+def shuffles_sized_for(table: DataFrame) -> Iterator[None]:
+    """Within the block, use no more shuffle partitions than twice the partitions that ``table`` is read in.
+
+    Adaptive execution merges small partitions by itself, except in streams, where each is a state store.
+    """
+    settings = table.sparkSession.conf
+    configured = settings.get(_SHUFFLE_PARTITIONS)
+    settings.set(_SHUFFLE_PARTITIONS, min(int(configured), 2 * max(1, table.rdd.getNumPartitions())))
+    try:
+        yield
+    finally:
+        settings.set(_SHUFFLE_PARTITIONS, configured)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
