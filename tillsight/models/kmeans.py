@@ -119,7 +119,7 @@ def distances_to(coordinates: Sequence[str], centers: np.ndarray) -> Column:
 def nearest_in_each(coordinates: Sequence[str], center_sets: Sequence[np.ndarray]) -> Column:
     """An array with the index of a row's nearest centre in each set, ties to the first.
 
-    As a column expression, dozens of centres make a method too long for the JVM to compile.
+    With dozens of centres, NumPy is much faster at this than one very long column expression.
     """
 
     @F.arrow_udf("array<int>")

@@ -72,25 +72,26 @@ def has_null_key(key: Sequence[str] = TRANSACTION_KEY) -> Column:
     return reduce(or_, [F.col(column).isNull() for column in key])
 
 
+def broken_keys(table: DataFrame, key: Sequence[str], *counts: Column) -> DataFrame:
+    """The values of ``key`` that are null or repeated, with their ``problem`` and ``n_lines``.
+
+    For rows that are already reduced, ``counts`` gives the aggregate for ``n_lines``, and any others.
+    """
+    problem = F.when(has_null_key(key), "null_key").otherwise("duplicate").alias("problem")
+    groups = table.groupBy(*key).agg(problem, *(counts or [F.count("*").alias("n_lines")]))
+    return groups.where(has_null_key(key) | (F.col("n_lines") > 1))
+
+
 def key_violations(table: DataFrame, key: Sequence[str] = TRANSACTION_KEY) -> DataFrame:
-    """The values of ``key`` that are null or repeated.
+    """:func:`broken_keys` with ``n_versions``, the number of different rows, so 1 means plain copies.
 
-    ``n_lines`` counts a key's rows and ``n_versions`` its different rows, so 1 means plain copies.
     Rows are told apart by a 128-bit fingerprint, which keeps long descriptions out of the shuffle.
     """
     # The hash skips nulls, so their places are hashed too.
     content = [part for name in table.columns if name not in key for part in (F.isnull(name), name)]
     fingerprint = [F.xxhash64(F.lit(half), *content).alias(f"_hash_{half}") for half in range(2)]
     versions = table.select(*key, *fingerprint).groupBy(*key, "_hash_0", "_hash_1").agg(F.count("*").alias("_copies"))
-    return (
-        versions.groupBy(*key)
-        .agg(
-            F.when(has_null_key(key), "null_key").otherwise("duplicate").alias("problem"),
-            F.sum("_copies").alias("n_lines"),
-            F.count("*").alias("n_versions"),
-        )
-        .where(has_null_key(key) | (F.col("n_lines") > 1))
-    )
+    return broken_keys(versions, key, F.sum("_copies").alias("n_lines"), F.count("*").alias("n_versions"))
 
 
 def union_batches(batches: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -107,7 +108,7 @@ def _text(value: object) -> str | None:
     return _LONE_SURROGATE.sub("\N{REPLACEMENT CHARACTER}", value) if isinstance(value, str) else None
 
 
-def _list_of(convert, value: object) -> list | None:
+def _list_of(convert: Callable[[object], object], value: object) -> list | None:
     return [convert(element) for element in value] if isinstance(value, list) else None
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.operators import kpis
-from tillsight.operators.cleaning import clean_transactions, key_violations
+from tillsight.operators.cleaning import TRANSACTION_KEY, broken_keys, clean_transactions
 from tillsight.plans.outputs import write_quarantine, write_report
 from tillsight.schemas import LINE, WAREHOUSE_CUSTOMER, WAREHOUSE_TRANSACTION, Schema
 from tillsight.session import checkpoint
@@ -46,7 +46,7 @@ def load_transactions(lines: DataFrame, output: str, table: str = "transactions"
     unfit = _unfit_columns(WAREHOUSE_TRANSACTION)
     set_aside = write_quarantine(_with_any(valid, unfit), output, "unfit_transactions")
     loaded = publish_table(valid.where(F.coalesce(*unfit).isNull()), table, f"{output}/{table}", WAREHOUSE_TRANSACTION)
-    violations = write_report(key_violations(loaded.select(*LINE)), output, "transaction_key_violations")
+    violations = write_report(broken_keys(loaded, TRANSACTION_KEY), output, "transaction_key_violations")
     log.info("Loaded %s; %d lines set aside, %d keys null or repeated", table, set_aside.count(), violations.count())
     return loaded
 
@@ -57,7 +57,7 @@ def load_customers(customers: DataFrame, output: str, table: str = "customers")
     Every customer is loaded: a number too large for its column becomes null, and text is kept at
     any length. Both are listed in a report. A null or repeated ``customer_id`` fails the job.
     """
-    if offender := key_violations(customers.select("customer_id"), ["customer_id"]).first():
+    if offender := broken_keys(customers, ["customer_id"]).first():
         raise ValueError(f"customer_id must be unique and never null, but found {offender.customer_id!r}")
     oversized = _with_any(customers, _unfit_columns(WAREHOUSE_CUSTOMER)).select("customer_id", "unfit_columns")
     if count := write_report(oversized, output, "oversized_customers").count():

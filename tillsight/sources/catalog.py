@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillsight.schemas import Schema, ddl
+from tillsight.sources.tables import refuse_own_input
 
 
 def publish_table(frame: DataFrame, name: str, location: str, schema: Schema | None = None) -> DataFrame:
@@ -11,6 +12,7 @@ def publish_table(frame: DataFrame, name: str, location: str, schema: Schema | N
     The name is bound to ``location``; files at a location that it had before are left alone.
     ``schema`` gives the declared types where they are narrower than those of ``frame``.
     """
+    refuse_own_input(frame, location)
     spark = frame.sparkSession
     schema = schema or dict(frame.dtypes)
     table = ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))

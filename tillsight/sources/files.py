@@ -1,6 +1,7 @@
 """Folders of delivered files, and the few file-system calls that jobs need, on any Hadoop storage."""
 
 import logging
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in storage.listStatus(path))
 
 
+def reads_from(frame: DataFrame, folder: str) -> bool:
+    """Whether computing ``frame`` opens any file below ``folder``."""
+    storage, path = _locate(frame.sparkSession, folder)
+    target = storage.makeQualified(path).toUri()
+    authority, prefix = target.getAuthority() or "", f"{target.getPath()}/"
+    files = map(urlsplit, frame.inputFiles())
+    return any(file.netloc == authority and unquote(file.path).startswith(prefix) for file in files)
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it is already there."""
     storage, path = _locate(spark, location)

@@ -1,9 +1,9 @@
 """Parquet and JSON tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillsight.schemas import INPUT_TABLES, Schema, ddl
-from tillsight.sources.files import modified_at
+from tillsight.sources.files import modified_at, reads_from
 
 
 class MissingInputError(FileNotFoundError):
@@ -37,7 +37,7 @@ def read_checked(spark: SparkSession, location: str, required: Schema) -> DataFr
 
 def write_table(frame: DataFrame, location: str) -> DataFrame:
     """Overwrite a Parquet table and return it as stored."""
-    frame.write.mode("overwrite").parquet(location)
+    _overwriting(frame, location).parquet(location)
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
@@ -47,16 +47,27 @@ def write_partitions(frame: DataFrame, location: str, column: str, *, keep_other
     With ``keep_others``, folders for values that ``frame`` does not hold stay as they are.
     """
     mode = "dynamic" if keep_others else "static"
-    frame.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(column).parquet(location)
+    _overwriting(frame, location).option("partitionOverwriteMode", mode).partitionBy(column).parquet(location)
     return frame.sparkSession.read.schema(frame.schema).parquet(location).select(*frame.columns)
 
 
 def write_json(frame: DataFrame, location: str) -> DataFrame:
     """Overwrite a folder of UTF-8 JSON lines, null members included, and return it as stored."""
-    frame.write.mode("overwrite").json(location, encoding="UTF-8", ignoreNullFields=False)
+    _overwriting(frame, location).json(location, encoding="UTF-8", ignoreNullFields=False)
     return frame.sparkSession.read.schema(frame.schema).json(location)
 
 
 def finished_at(spark: SparkSession, location: str) -> int | None:
     """When Spark finished writing a table, in epoch milliseconds; ``None`` if it never did."""
     return modified_at(spark, f"{location}/_SUCCESS")
+
+
+def refuse_own_input(frame: DataFrame, location: str) -> None:
+    """Fail if ``frame`` reads the table that it is about to replace, which Spark would delete first."""
+    if modified_at(frame.sparkSession, location) is not None and reads_from(frame, location):
+        raise ValueError(f"{location} is both read and overwritten; choose another output folder")
+
+
+def _overwriting(frame: DataFrame, location: str) -> DataFrameWriter:
+    refuse_own_input(frame, location)
+    return frame.write.mode("overwrite")
