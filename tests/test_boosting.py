@@ -114,6 +114,13 @@ def test_trees_grown_side_by_side_stay_close_to_those_grown_in_turn(spark):
     assert 0 < np.abs(parallel.predict(values.T) - sequential.predict(values.T)).mean() < 0.02
 
 
+def test_the_first_of_several_parallel_trees_is_the_tree_grown_alone(spark):
+    alone = BoostingSettings(n_estimators=1, max_depth=3, subsample=0.7)
+    trials = [alone, replace(alone, n_estimators=3, parallel_trees=3)]
+    ((single, several),) = fit_many(labeled(spark, *noisy_problem(900)), XYZ, [F.lit(True)], trials)
+    assert single.trees[0] == several.trees[0] != several.trees[1]
+
+
 def test_models_that_wait_for_a_later_pass_end_up_the_same(spark, monkeypatch):
     rows = labeled(spark, *noisy_problem(600))
     trials = [BoostingSettings(n_estimators=5, max_depth=2, learning_rate=rate) for rate in (0.1, 0.3)]

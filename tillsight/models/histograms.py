@@ -162,15 +162,26 @@ class _Block(NamedTuple):
 
     def histograms(self, fit: Fit, question: Question) -> np.ndarray:
         amounts = derivatives(self.current_log_odds(fit, question), self.codes[0] & 1, question.churner_weight)
+
+        def totals(rows: np.ndarray, features: Sequence[int]) -> np.ndarray:
+            own = amounts.take(rows, axis=1)
+            columns = (self.codes[feature].take(rows).astype(np.intp) for feature in features)
+            return np.array([[np.bincount(column, amount, 2 * BINS) for amount in own] for column in columns], float)
+
+        trees = question.growing
+        draws = (uniform_draws(self.keys, tree.draw_no) < question.subsample for tree in trees)
         sums = []
-        for tree in question.growing:
-            drawn = np.flatnonzero(uniform_draws(self.keys, tree.draw_no) < question.subsample)
-            leaves = dict(rows_by_leaf(tree.nodes, self.codes, drawn))
-            for leaf, features in tree.open_leaves.items():
-                own = amounts.take(leaves[leaf], axis=1)
-                codes = self.codes[features].take(leaves[leaf], axis=1).astype(np.intp)
-                sums.append([np.bincount(column, amount, 2 * BINS) for column in codes for amount in own])
-        return np.array(sums, float).reshape(len(sums), -1, 2, BINS, 2)
+        if len(trees) > 1 and all(len(tree.nodes) == 1 for tree in trees):
+            # Roots draw most rows, so it is cheaper to sum all rows once and subtract those left out.
+            whole = totals(np.arange(len(self.keys)), range(len(self.codes)))
+            for tree, drawn in zip(trees, draws):
+                features = tree.open_leaves[0]
+                sums.append(whole[features] - totals(np.flatnonzero(~drawn), features))
+        else:
+            for tree, drawn in zip(trees, draws):
+                leaves = dict(rows_by_leaf(tree.nodes, self.codes, np.flatnonzero(drawn)))
+                sums += [totals(leaves[leaf], features) for leaf, features in tree.open_leaves.items()]
+        return np.array(sums).reshape(len(sums), -1, 2, BINS, 2)
 
 
 def _packed(block: _Block) -> pa.RecordBatch:
