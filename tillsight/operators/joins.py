@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.session import task_slots
+
 _MAX_BROADCAST_ROWS = 100_000
-_MAX_BROADCAST_BYTES = 16 * 2**20
+_MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = _MAX_BROADCAST_ROWS) -> DataFrame:
@@ -15,10 +17,23 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = _MAX_BROADCAST_ROWS) ->
     Spark estimates an aggregate by the size of its input, so it would shuffle the large side of the
     join before it finds out that a summary is short.
     """
-    rows = frame.limit(max_rows + 1).toArrow()
-    if rows.num_rows > max_rows or rows.nbytes > _MAX_BROADCAST_BYTES:
-        return frame
-    return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema)) if rows.num_rows else frame.limit(0)
+    copy = _small_copy(frame, max_rows)
+    return frame if copy is None else copy
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A left or inner join to a table with one row per ``key``, however many of ``rows`` share one key.
+
+    A small table is broadcast. Otherwise each key's rows are salted by the columns ``spread_by``,
+    and its table row is copied only to the salts that occur. ``rows`` is then read twice.
+    """
+    if (copy := _small_copy(table, _MAX_BROADCAST_ROWS)) is not None:
+        return rows.join(copy, list(key), how)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(task_slots(rows.sparkSession))))
+    wanted = salted.select(*key, "_salt").distinct().join(table, list(key))
+    return salted.join(wanted, [*key, "_salt"], how).drop("_salt")
 
 
 def join_on_equal(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,3 +41,23 @@ def join_on_equal(left: DataFrame, right: DataFrame, key: Sequence[str], how: st
     renamed = {column: f"_right_{column}" for column in key}
     condition = [F.col(column).eqNullSafe(F.col(other)) for column, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def _small_copy(frame: DataFrame, max_rows: int) -> DataFrame | None:
+    """A broadcast copy of ``frame``, or ``None`` if it is too large.
+
+    A row that exceeds its share of the byte limit is fetched as null, so measuring is bounded too.
+    Only then are the sizes summed, to see whether the long rows are few enough.
+    """
+    row = F.struct("*")
+    size = F.octet_length(F.to_json(row))
+    first_rows = frame.limit(max_rows + 1)
+    rows = first_rows.select(F.when(size <= _MAX_BROADCAST_BYTES // max_rows, row).alias("row"))
+    fetched = rows.toArrow()
+    if fetched.num_rows > max_rows:
+        return None
+    if fetched["row"].null_count:
+        return F.broadcast(frame) if first_rows.agg(F.sum(size)).first()[0] <= _MAX_BROADCAST_BYTES else None
+    if not fetched.num_rows:
+        return frame.limit(0)
+    return F.broadcast(frame.sparkSession.createDataFrame(fetched, rows.schema).select("row.*"))

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillsight.schemas import Schema, ddl
-from tillsight.sources.files import qualified
+from tillsight.sources.files import locate, qualified
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -56,6 +56,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new path in the shared folder; what the block writes there is removed after it."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        storage, path = locate(spark, folder)
+        storage.delete(path, True)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, for a result that several steps read."""
     shared_folder(frame.sparkSession)

@@ -9,26 +9,27 @@ from pyspark.sql import functions as F
 log = logging.getLogger(__name__)
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str):
+    """Hadoop's ``FileSystem`` and ``Path`` for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as Spark itself spells it: absolute, and with its storage scheme."""
-    storage, path = _locate(spark, location)
+    storage, path = locate(spark, location)
     return storage.makeQualified(path).toString()
 
 
 def modified_at(spark: SparkSession, location: str) -> int | None:
     """When a file or folder last changed, in epoch milliseconds; ``None`` if it does not exist."""
-    storage, path = _locate(spark, location)
+    storage, path = locate(spark, location)
     return storage.getFileStatus(path).getModificationTime() if storage.exists(path) else None
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    storage, path = _locate(spark, folder)
+    storage, path = locate(spark, folder)
     if not storage.exists(path):
         return []
     return sorted(status.getPath().getName() for status in storage.listStatus(path))
@@ -36,7 +37,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def reads_from(frame: DataFrame, folder: str) -> bool:
     """Whether computing ``frame`` opens any file below ``folder``."""
-    storage, path = _locate(frame.sparkSession, folder)
+    storage, path = locate(frame.sparkSession, folder)
     target = storage.makeQualified(path).toUri()
     authority, prefix = target.getAuthority() or "", f"{target.getPath()}/"
     files = map(urlsplit, frame.inputFiles())
@@ -45,14 +46,14 @@ def reads_from(frame: DataFrame, folder: str) -> bool:
 
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it is already there."""
-    storage, path = _locate(spark, location)
+    storage, path = locate(spark, location)
     storage.create(path, False).close()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new, unused name on the same storage."""
-    storage, old = _locate(spark, source)
-    _, new = _locate(spark, target)
+    storage, old = locate(spark, source)
+    _, new = locate(spark, target)
     if not (storage.mkdirs(new.getParent()) and storage.rename(old, new)):
         raise OSError(f"Could not move {source} to {target}")
 
