@@ -1,8 +1,8 @@
 """Toxicity by a linear classifier on character n-grams scaled by naive Bayes (Wang and Manning, 2012).
 
-A feature says whether a hashed 3-, 4- or 5-gram occurs in the lower-cased text. Its value is the
-log of how much likelier that is in toxic texts, so the penalty of the logistic regression on top
-holds back the n-grams that say little and spares those that say much.
+A feature says whether a hashed n-gram of 3 to 7 characters occurs in the lower-cased text. Its value
+is the log of how much likelier that is in toxic texts, so the penalty of the logistic regression on
+top holds back the n-grams that say little and spares those that say much.
 """
 
 import math
@@ -21,12 +21,12 @@ from tillsight.llm.documents import labels_by_document, whole_text
 from tillsight.llm.staging import staged
 from tillsight.llm.tasks import batched_udf, code_points, once_per_worker, starts_group
 
-GRAM_LENGTHS = range(3, 6)
-HASH_BITS = 20
+GRAM_LENGTHS = range(3, 8)
+HASH_BITS = 22
 MAX_LABELS = 500_000
 MAX_FEATURES = 50_000
-MIN_EVIDENCE = 24.0
-PENALTY = 10.0
+MIN_EVIDENCE = 15.0
+PENALTY = 4.0
 THRESHOLD = 0.3
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -53,7 +53,7 @@ def train_toxicity(
 
     Of more than ``max_labels`` labelled ids, that many are drawn by hash; they are broadcast, so
     the corpus is not shuffled. The model keeps up to ``max_features`` n-grams whose G statistic
-    against the label reaches ``min_evidence``: chance alone takes about one of all hashes that far.
+    against the label reaches ``min_evidence``, which one in 10,000 does by chance.
 
     Null ids and labels teach nothing, a document with both labels is toxic, and repeated documents
     count again. Without a telling n-gram, as with one class, every text scores the share of toxic
@@ -116,7 +116,9 @@ def _log_count_ratios(
         seen = np.flatnonzero(counts.any(axis=0))
         yield pa.record_batch({"gram": seen.astype(np.int32), "clean": counts[0, seen], "toxic": counts[1, seen]})
 
-    by_task = examples.select("label", "text").mapInArrow(count, "gram int, clean int, toxic int")
+    # A task reports each hash once however much it read, so one task per core shuffles least.
+    texts = examples.select("label", "text").coalesce(examples.sparkSession.sparkContext.defaultParallelism)
+    by_task = texts.mapInArrow(count, "gram int, clean int, toxic int")
     counts = staged(by_task.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     toxic_total, clean_total = counts.agg(F.sum(counts.toxic + 1), F.sum(counts.clean + 1)).first()
     ratio = F.log((counts.toxic + 1) / F.lit(toxic_total)) - F.log((counts.clean + 1) / F.lit(clean_total))
