@@ -169,8 +169,8 @@ def _cut_out(content: bytes | None, spans: list[int] | None) -> tuple[bytes | No
     """What remains of a text without the packed spans, and the maximal ranges that they cover."""
     if not spans:
         return None, []
-    starts, ends = np.divmod(np.sort(spans), 2**32)
-    ends = np.maximum.accumulate(ends)
+    starts, lengths = np.divmod(np.sort(spans), 2**32)
+    ends = np.maximum.accumulate(starts + lengths)
     opens = np.append(True, starts[1:] > ends[:-1])
     starts, ends = starts[opens].tolist(), ends[np.roll(opens, -1)].tolist()
     kept = b"".join(content[first:last] for first, last in zip([0, *ends], [*starts, len(content)]))

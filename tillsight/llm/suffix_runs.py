@@ -160,6 +160,6 @@ def _without_singles(members: np.ndarray, is_first: np.ndarray) -> tuple[np.ndar
 
 
 def _spans(runs: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray | int, ends: np.ndarray) -> pa.RecordBatch:
-    """Byte ranges of the given runs as ranges of their documents, each packed into one ``span`` number."""
+    """Byte ranges of the given runs as ranges of their documents; a ``span`` packs start and length."""
     origins = runs["start"].to_numpy()[rows].astype(np.int64)
-    return runs.select(KEY).take(rows).append_column("span", pa.array((origins + starts) << 32 | origins + ends))
+    return runs.select(KEY).take(rows).append_column("span", pa.array((origins + starts) << 32 | ends - starts))
