@@ -49,10 +49,7 @@ def textbook_probabilities(values, churn, settings: BoostingSettings):
     for _ in range(settings.n_estimators):
         probability = 1 / (1 + np.exp(-log_odds))
         first, second = weights * (probability - churn), weights * probability * (1 - probability)
-        tree = leaves(np.arange(len(churn)), 0)
-        if len(tree) == 1:
-            break
-        for rows in tree:
+        for rows in leaves(np.arange(len(churn)), 0):
             log_odds[rows] -= settings.learning_rate * first[rows].sum() / (second[rows].sum() + settings.l2)
     return 1 / (1 + np.exp(-log_odds))
 
@@ -79,6 +76,7 @@ def test_a_separable_target_matches_the_textbook_too(spark, churners_are_above):
     expected = textbook_probabilities(values, churn, BoostingSettings())
     np.testing.assert_allclose(model.predict(values.T), expected, atol=1e-6)
     assert model.importances() == {"x": 0, "y": 1, "z": 0}
+    assert len(model.trees) == 300 and len(model.trees[-1]) == 1
 
 
 def test_sampled_fits_depend_on_the_seed_and_not_on_the_layout(spark):
@@ -105,20 +103,12 @@ def test_held_out_quality_is_on_a_par_with_mllib(spark):
     assert our_auc > max(0.8, pairwise_auc([row.probability[1] for row in scored], outcomes) - 0.015)
 
 
-def test_trees_grown_side_by_side_stay_close_to_those_grown_in_turn(spark):
-    values, churn = noisy_problem(1_500)
-    in_turn = BoostingSettings(n_estimators=25, max_depth=2, learning_rate=0.02)
-    trials = [in_turn, replace(in_turn, parallel_trees=10)]
-    ((sequential, parallel),) = fit_many(labeled(spark, values, churn), XYZ, [F.lit(True)], trials)
-    assert len(parallel.trees) == 25
-    assert 0 < np.abs(parallel.predict(values.T) - sequential.predict(values.T)).mean() < 0.02
-
-
-def test_the_first_of_several_parallel_trees_is_the_tree_grown_alone(spark):
-    alone = BoostingSettings(n_estimators=1, max_depth=3, subsample=0.7)
-    trials = [alone, replace(alone, n_estimators=3, parallel_trees=3)]
-    ((single, several),) = fit_many(labeled(spark, *noisy_problem(900)), XYZ, [F.lit(True)], trials)
-    assert single.trees[0] == several.trees[0] != several.trees[1]
+def test_a_tree_that_draws_only_useless_features_does_not_end_the_fit(spark):
+    values, churn = noisy_problem(900)
+    values[:, 1:] = 0
+    model = fit_boosted_trees(labeled(spark, values, churn), XYZ, BoostingSettings(30, max_depth=1, colsample=0.6))
+    sizes = [len(tree) for tree in model.trees]
+    assert len(sizes) == 30 and 3 in sizes[sizes.index(1) :]
 
 
 def test_models_that_wait_for_a_later_pass_end_up_the_same(spark, monkeypatch):

@@ -42,7 +42,7 @@ class Question(NamedTuple):
     subsample: float
     base: float
     finished: Sequence[Tree]
-    growing: Sequence[GrowingTree]
+    growing: GrowingTree
 
 
 def derivatives(log_odds: np.ndarray, churn: np.ndarray, churner_weight: float) -> np.ndarray:
@@ -89,6 +89,7 @@ class BinnedRows:
         spread = members.repartitionByRange(partitions, "subset", "key").sortWithinPartitions("subset")
         self._blocks = checkpoint(spread.mapInArrow(pack, "block binary")).persist()
         self._partitions = partitions
+        self._leaf_bytes = np.zeros((len(features), 2, BINS, 2)).nbytes
         self._applied_trees: dict[Fit, int] = {}
         self._passes = 0
 
@@ -109,7 +110,7 @@ class BinnedRows:
         for fit, question in self._without_applied_trees(questions).items():
             if leaves < _LEAVES_PER_PASS:
                 asked[fit] = question
-                leaves += sum(len(tree.open_leaves) for tree in question.growing)
+                leaves += len(question.growing.open_leaves)
 
         def summarize(batch: pa.RecordBatch) -> dict[Fit, np.ndarray]:
             answers = (
@@ -118,7 +119,7 @@ class BinnedRows:
             )
             return reduce(add_by_key, answers)
 
-        sums = reduce_batches(self._blocks, self._partitions, summarize, add_by_key)
+        sums = reduce_batches(self._blocks, self._partitions, summarize, add_by_key, leaves * self._leaf_bytes)
         if outdated is not None:
             outdated.unpersist()
         return sums
@@ -168,19 +169,10 @@ class _Block(NamedTuple):
             columns = (self.codes[feature].take(rows).astype(np.intp) for feature in features)
             return np.array([[np.bincount(column, amount, 2 * BINS) for amount in own] for column in columns], float)
 
-        trees = question.growing
-        draws = (uniform_draws(self.keys, tree.draw_no) < question.subsample for tree in trees)
-        sums = []
-        if len(trees) > 1 and all(len(tree.nodes) == 1 for tree in trees):
-            # Roots draw most rows, so it is cheaper to sum all rows once and subtract those left out.
-            whole = totals(np.arange(len(self.keys)), range(len(self.codes)))
-            for tree, drawn in zip(trees, draws):
-                features = tree.open_leaves[0]
-                sums.append(whole[features] - totals(np.flatnonzero(~drawn), features))
-        else:
-            for tree, drawn in zip(trees, draws):
-                leaves = dict(rows_by_leaf(tree.nodes, self.codes, np.flatnonzero(drawn)))
-                sums += [totals(leaves[leaf], features) for leaf, features in tree.open_leaves.items()]
+        draw_no, nodes, open_leaves = question.growing
+        drawn = np.flatnonzero(uniform_draws(self.keys, draw_no) < question.subsample)
+        leaves = dict(rows_by_leaf(nodes, self.codes, drawn))
+        sums = [totals(leaves[leaf], features) for leaf, features in open_leaves.items()]
         return np.array(sums).reshape(len(sums), -1, 2, BINS, 2)
 
 

@@ -15,6 +15,7 @@ Summary = TypeVar("Summary")
 
 _SUMMARY = StructType([StructField("summary", BinaryType())])
 _FAN_IN = 32
+_MAX_RECEIVED_BYTES = 256 * 2**20
 _MIN_TASK_WORK = 100_000
 _MAX_TASK_ROWS = 1_000_000
 
@@ -33,11 +34,14 @@ def reduce_batches(
     partitions: int,
     summarize: Callable[[pa.RecordBatch], Summary],
     merge: Callable[[Summary, Summary], Summary],
+    summary_bytes: int = 1,
 ) -> Summary | None:
     """The merged summary of all batches of ``frame``, which has ``partitions`` partitions; ``None`` if empty.
 
-    Summaries are merged in a tree, so no process receives more than a few dozen of them.
+    Summaries are merged in a tree, so no process receives more than a few dozen of them, and fewer
+    if ``summary_bytes``, the size that one may have, would add up to more than 256 MB.
     """
+    fan_in = min(_FAN_IN, max(2, _MAX_RECEIVED_BYTES // summary_bytes))
 
     def folding(read: Callable[[pa.RecordBatch], Iterable[Summary]]) -> Callable:
         def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,8 +53,8 @@ def reduce_batches(
         return fold
 
     summaries = frame.mapInArrow(folding(lambda batch: [summarize(batch)]), _SUMMARY)
-    while partitions > _FAN_IN:
-        partitions = math.ceil(partitions / _FAN_IN)
+    while partitions > fan_in:
+        partitions = math.ceil(partitions / fan_in)
         summaries = summaries.repartition(partitions).mapInArrow(folding(_unpickled), _SUMMARY)
     parts = summaries.toArrow()
     return reduce(merge, _unpickled(parts)) if parts.num_rows else None

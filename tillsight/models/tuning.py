@@ -29,9 +29,6 @@ SEARCH_SPACE = {
 }
 _LOG_SCALED = {"learning_rate"}
 
-# Proposed trials grow trees side by side as long as their learning rates add up to at most this.
-JOINT_LEARNING_RATE = 0.2
-
 
 @dataclass(frozen=True)
 class Search:
@@ -56,14 +53,8 @@ def cross_validate(
     return small_frame(balanced.sparkSession, rows, {**schema, "mean_auc": "double", "total_rows": "bigint"})
 
 
-def propose_settings(
-    count: int = TRIALS, seed: int = SEED, joint_learning_rate: float = JOINT_LEARNING_RATE
-) -> list[BoostingSettings]:
-    """Independent, repeatable draws from :data:`SEARCH_SPACE`.
-
-    Slow learners need the most passes over the rows, and change their gradients least from tree to
-    tree, so they get ``parallel_trees``. A ``joint_learning_rate`` of 0 grows all trees one by one.
-    """
+def propose_settings(count: int = TRIALS, seed: int = SEED) -> list[BoostingSettings]:
+    """Independent, repeatable draws from :data:`SEARCH_SPACE`."""
     source = random.Random(seed)
 
     def draw(name: str, least: float, most: float) -> float:
@@ -72,10 +63,7 @@ def propose_settings(
         return source.randint(least, most) if isinstance(least, int) else source.uniform(least, most)
 
     proposals = [{name: draw(name, *span) for name, span in SEARCH_SPACE.items()} for _ in range(count)]
-    return [
-        BoostingSettings(**drawn, parallel_trees=max(1, int(joint_learning_rate / drawn["learning_rate"])))
-        for drawn in proposals
-    ]
+    return [BoostingSettings(**drawn) for drawn in proposals]
 
 
 def search_settings(
