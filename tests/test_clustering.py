@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.helpers import frame, keyed, run_sql
-from tillsight.models import segmentation
+from tillsight.models import kmeans, segmentation
 from tillsight.models.segmentation import Z_SCORES
 from tillsight.models.silhouette import silhouettes
 from tillsight.plans.segments import segment_customers
@@ -124,8 +124,16 @@ def test_planted_clusters_are_found_whatever_the_layout(spark):
 
 
 @pytest.mark.parametrize("spread", [1.0, 0.001])
-def test_many_points_are_clustered_as_well_through_the_grid_and_past_it(spark, values, spread):
-    # With the small spread all points share a few cells, so the grid has to be passed over.
+def test_every_start_runs_on_all_of_many_points(spark, values, spread, monkeypatch):
+    seen, member_totals = [], kmeans._member_totals
+
+    def recording(*arguments):
+        totals = member_totals(*arguments)
+        seen.append([sums[:, 0].sum() for sums in totals.values()])
+        assert len(seen) > 1 or arguments[0].frame.count() == len(many)
+        return totals
+
+    monkeypatch.setattr(kmeans, "_member_totals", recording)
     source = np.random.default_rng(1)
     many = spread * (np.repeat(values, 26, axis=0) + source.normal(size=(26 * len(values), 3)) * 0.01)
     rows = segmentation.fit_centroids(points_frame(spark, many), 4).collect()
@@ -133,6 +141,7 @@ def test_many_points_are_clustered_as_well_through_the_grid_and_past_it(spark, v
     assert [row.customers for row in rows] == np.bincount(apart.argmin(axis=1)).tolist()
     assert sum(row.inertia for row in rows) == pytest.approx((apart.min(axis=1) ** 2).sum())
     assert sum(row.inertia for row in rows) <= 1.05 * 26 * spread**2 * lowest_inertia(values, 4)
+    assert len(many) > 10_000 and seen[0] == [len(many)] * kmeans.STARTS
 
 
 @pytest.mark.parametrize("copies", [50, 12_000])
@@ -155,16 +164,46 @@ def test_stored_segment_silhouettes_match_all_pairs(spark, data, customers, valu
         assert row[1:] == pytest.approx((len(own), own.mean(), exact.mean()), abs=0.01)
 
 
-@pytest.mark.parametrize(("tolerance", "max_cells"), [(0.01, 10**6), (0.0002, 10**6), (0.01, 40)])
-def test_the_stated_silhouette_error_holds_for_outliers_copies_and_overlap(spark, tolerance, max_cells):
+@pytest.mark.parametrize("tolerance", [0.01, 0.0002])
+def test_the_stated_silhouette_error_holds_for_outliers_copies_and_overlap(spark, tolerance):
     source = np.random.default_rng(5)
     blobs = [source.standard_cauchy((500, 3)), source.normal(size=(500, 3)) * 0.01, np.full((500, 3), 0.3), [[7, 7, 7]]]
     values = np.vstack(blobs)
     segments = np.concatenate([source.integers(0, 2, 700), np.full(800, 2), [3]])
     exact = exact_silhouettes(values, segments)
-    for row in silhouettes(points_frame(spark, values, segments), Z_SCORES, tolerance, max_cells).collect():
+    for row in silhouettes(points_frame(spark, values, segments), Z_SCORES, tolerance).collect():
         assert abs(row.silhouette - exact[segments == row.segment].mean()) <= row.max_error + 1e-12
-        assert row.max_error <= tolerance or max_cells == 40
+        assert row.max_error <= tolerance
+
+
+def test_only_a_clustering_that_misses_the_bound_is_refined_and_a_miss_is_an_error(spark):
+    source = np.random.default_rng(2)
+    overlapping = points_frame(spark, source.normal(size=(1_500, 3)), source.integers(0, 2, 1_500))
+    exact = points_frame(spark, [[0, 0, 0], [0, 0, 0], [1, 1, 1]], [0, 0, 1]).replace(0, 1, "clustering")
+    with pytest.raises(ArithmeticError, match=r"clusterings \[0\]"):
+        silhouettes(overlapping.union(exact), Z_SCORES, tolerance=1e-9, max_refinements=1)
+
+
+def test_planted_groups_survive_one_huge_account_on_the_log_scale(spark, tmp_path):
+    groups = [(5, 40, 9_000), (60, 6, 500), (500, 1, 20)]
+    rows = [
+        (f"{group}-{number}", days + number % 3, orders, Decimal(spend + number % 7), 0)
+        for group, (days, orders, spend) in enumerate(groups)
+        for number in range(60)
+    ]
+    features = frame(spark, MEASURES, [*rows, ("huge", 1, 10**5, Decimal(10**9), 0)])
+    segmented = segment_customers(features, str(tmp_path), range(2, 5), starts=3, log_scale=True).collect()
+    found = {(row.customer_id[0], row.segment) for row in segmented if row.customer_id != "huge"}
+    assert len(found) == len({segment for _, segment in found}) == 3
+
+
+def test_log_scaled_segments_of_real_customers_are_balanced(spark, data):
+    rows = queries.robust_segments(spark, data).collect()
+    values, segments = np.array([row[4:7] for row in rows]), np.array([row.segment for row in rows])
+    logs = np.log1p(np.array([row[1:4] for row in rows], float))
+    np.testing.assert_allclose(values, (logs - logs.mean(axis=0)) / logs.std(axis=0), atol=1e-9)
+    assert set(segments) == set(range(rows[0].k)) and np.bincount(segments).max() <= 0.9 * len(rows)
+    assert rows[0].silhouette == pytest.approx(exact_silhouettes(values, segments).mean(), abs=0.01)
 
 
 @pytest.mark.parametrize(

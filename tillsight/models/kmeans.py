@@ -24,7 +24,6 @@ from tillsight.models.passes import (
     squared_distances,
     uniform_draws,
 )
-from tillsight.session import checkpoint
 
 STARTS = 10
 MAX_ROUNDS = 300
@@ -37,12 +36,6 @@ _RELATIVE_TOLERANCE = 1e-3
 # How many drawn points compete for each next seed.
 _CANDIDATES = 4
 
-# From this many points on, starts are compared on grid cells, which are this wide near the mean
-# and may hide at most this share of a fit's inertia.
-_GRID_FROM_ROWS = 10_000
-_GRID_STEP = 0.02
-_MAX_HIDDEN_INERTIA = 0.01
-
 
 @dataclass(frozen=True)
 class Clustering:
@@ -60,7 +53,7 @@ class Clustering:
 
 @dataclass(frozen=True)
 class _Points:
-    """Cached rows of ``coordinates``, the ``weight`` of points that each stands for, and a random ``key``."""
+    """Cached rows of ``coordinates`` and, for seeding, a random ``key``."""
 
     frame: DataFrame
     partitions: int
@@ -73,24 +66,20 @@ def fit_kmeans(
     """For each k, the lowest-inertia fit from ``starts`` k-means++ seedings. Rows need a ``customer_id``.
 
     With at most k distinct points, each of them is a centre. Without points there are no fits.
-    Many points are first pooled in fine grid cells, on which all starts run. Only each k's winner
-    is then refined on the points themselves, unless the cells prove too coarse to tell the winner.
+    Every start runs on all points, and one that leaves a centre unused loses to those that do not.
     """
     rows = points.count()
     if not rows:
         return {}
-    key = F.xxhash64(F.lit(seed), "customer_id")
-    singles = points.select(*coordinates, F.lit(1.0).alias("weight"), key.alias("key"))
-    fits = None
-    if rows >= _GRID_FROM_ROWS:
-        cells = checkpoint(_grid_cells(singles, coordinates))
-        cell_count, hidden = cells.agg(F.count("*"), F.sum("inner_inertia")).first()
-        rough = _best_starts(cells.drop("inner_inertia"), coordinates, cell_count, ks, starts)
-        if all(hidden <= _MAX_HIDDEN_INERTIA * fit.inertia for fit in rough):
-            with _cached(singles, coordinates, rows, len(ks)) as cached:
-                fits = _converge(cached, [fit.centers for fit in rough], _is_settled)
-    fits = fits or _best_starts(singles, coordinates, rows, ks, starts)
-    return {k: _in_fixed_order(fit) for k, fit in zip(ks, fits)}
+    keyed = points.select(*coordinates, F.xxhash64(F.lit(seed), "customer_id").alias("key"))
+    with _cached(keyed, coordinates, rows, len(ks) * starts) as cached:
+        seedings = _draw_seeds(cached, max(ks), starts)
+        fits = _converge(cached, [seeding[:k] for k in ks for seeding in seedings], _is_settled)
+    winners = (
+        min(fits[first : first + starts], key=lambda fit: (np.count_nonzero(fit.sizes == 0), fit.inertia))
+        for first in range(0, len(fits), starts)
+    )
+    return {k: _in_fixed_order(fit) for k, fit in zip(ks, winners)}
 
 
 def refine(
@@ -101,8 +90,7 @@ def refine(
     tolerance: float = TOLERANCE,
 ) -> list[Clustering]:
     """Run Lloyd's algorithm from each set of centres. Ties go to the earlier centre; one without points stays."""
-    singles = points.select(*coordinates, F.lit(1.0).alias("weight"))
-    with _cached(singles, coordinates, singles.count(), len(center_sets)) as cached:
+    with _cached(points.select(*coordinates), coordinates, points.count(), len(center_sets)) as cached:
         return _converge(cached, center_sets, lambda moved, _: moved <= tolerance, max_rounds)
 
 
@@ -131,18 +119,6 @@ def nearest_in_each(coordinates: Sequence[str], center_sets: Sequence[np.ndarray
     return nearest(*coordinates)
 
 
-def _grid_cells(singles: DataFrame, coordinates: Sequence[str]) -> DataFrame:
-    """The mean and weight of each occupied cell. Cells widen outwards, so outliers add few of them."""
-    cell = [F.rint(F.asinh(name) / _GRID_STEP).cast("int") for name in coordinates]
-    pooled = singles.groupBy(*cell).agg(
-        *[F.avg(name).alias(name) for name in coordinates],
-        F.sum("weight").alias("weight"),
-        F.bit_xor("key").alias("key"),
-        (F.count("*") * sum(F.var_pop(name) for name in coordinates)).alias("inner_inertia"),
-    )
-    return pooled.select(*singles.columns, "inner_inertia")
-
-
 @contextmanager
 def _cached(frame: DataFrame, coordinates: Sequence[str], rows: int, fits: int) -> Iterator[_Points]:
     partitions = partitions_for(frame.sparkSession, rows, fits)
@@ -153,19 +129,6 @@ def _cached(frame: DataFrame, coordinates: Sequence[str], rows: int, fits: int)
         cached.unpersist()
 
 
-def _best_starts(
-    frame: DataFrame, coordinates: Sequence[str], rows: int, ks: Sequence[int], starts: int
-) -> list[Clustering]:
-    """For each k, the tightest fit that uses all its centres."""
-    with _cached(frame, coordinates, rows, len(ks) * starts) as cached:
-        seedings = _draw_seeds(cached, max(ks), starts)
-        fits = _converge(cached, [seeding[:k] for k in ks for seeding in seedings], _is_settled)
-    return [
-        min(fits[first : first + starts], key=lambda fit: (np.count_nonzero(fit.sizes == 0), fit.inertia))
-        for first in range(0, len(fits), starts)
-    ]
-
-
 def _draw_seeds(points: _Points, count: int, starts: int) -> np.ndarray:
     """``starts`` sequences of up to ``count`` distinct points by greedy k-means++; passes extend all at once."""
     seedings = _draw_candidates(points, np.empty((starts, 0, len(points.coordinates))), 1)
@@ -185,13 +148,13 @@ def _draw_candidates(points: _Points, seedings: np.ndarray, count: int) -> np.nd
     starts, seeds_so_far, _ = seedings.shape
 
     def run_races(batch: pa.RecordBatch) -> list[tuple]:
-        values, weights, keys = as_matrix(batch, coordinates), batch["weight"].to_numpy(), batch["key"].to_numpy()
+        values, keys = as_matrix(batch, coordinates), batch["key"].to_numpy()
         winners = []
         for start, seeds in enumerate(seedings):
             remoteness = squared_distances(seeds[:, None], values).min(axis=0) if seeds_so_far else 1.0
             for _ in range(count):
                 clocks = -np.log(uniform_draws(keys, seeds_so_far * starts * count + len(winners)))
-                speeds = remoteness if seeds_so_far and start == 0 else weights * remoteness / clocks
+                speeds = remoteness if seeds_so_far and start == 0 else remoteness / clocks
                 winners.append((speeds.max(), max(values[speeds == speeds.max()].tolist())))
         return winners
 
@@ -204,9 +167,9 @@ def _inertias_with(points: _Points, seedings: np.ndarray, candidates: np.ndarray
     coordinates = points.coordinates
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
-        values, weights = as_matrix(batch, coordinates), batch["weight"].to_numpy()
+        values = as_matrix(batch, coordinates)
         remoteness = squared_distances(seedings[:, :, None], values).min(axis=1, keepdims=True)
-        return (np.minimum(squared_distances(candidates[:, :, None], values), remoteness) * weights).sum(axis=2)
+        return np.minimum(squared_distances(candidates[:, :, None], values), remoteness).sum(axis=2)
 
     return reduce_batches(points.frame, points.partitions, summarize, np.add)
 
@@ -244,13 +207,13 @@ def _member_totals(points: _Points, center_sets: dict[int, np.ndarray]) -> dict[
     coordinates = points.coordinates
 
     def summarize(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
-        values, weights = as_matrix(batch, coordinates), batch["weight"].to_numpy()
+        values = as_matrix(batch, coordinates)
         totals = {}
         for fit, centers in center_sets.items():
             distances = squared_distances(centers[:, None], values)
             nearest = distances.argmin(axis=0)
-            amounts = [1.0, distances.min(axis=0), *(values.T - centers.T.take(nearest, axis=1))]
-            totals[fit] = np.stack([np.bincount(nearest, weights * amount, len(centers)) for amount in amounts], axis=1)
+            amounts = [None, distances.min(axis=0), *(values.T - centers.T.take(nearest, axis=1))]
+            totals[fit] = np.stack([np.bincount(nearest, amount, len(centers)) for amount in amounts], axis=1)
         return totals
 
     nothing = {fit: np.zeros((len(centers), 2 + len(coordinates))) for fit, centers in center_sets.items()}

@@ -29,20 +29,24 @@ class SegmentChoice:
     centers: np.ndarray | None
 
 
-def standardize(customers: DataFrame) -> DataFrame:
-    """Add the z-score of each RFM measure by population deviation, 0 if it is constant. Reads its input twice."""
+def standardize(customers: DataFrame, *, log_scale: bool = False) -> DataFrame:
+    """Add the z-score of each RFM measure by population deviation, 0 if it is constant. Reads its input twice.
+
+    With ``log_scale`` it is that of log(1 + measure), on which one huge account no longer dwarfs all others.
+    """
+    measures = [F.log1p(name) if log_scale else F.col(name) for name in RFM_MEASURES]
     moments = customers.agg(
         *[
             F.struct(
                 (F.sum(measure).cast("double") / F.count(measure)).alias("mean"),
                 F.when(F.min(measure) < F.max(measure), F.stddev_pop(measure)).alias("deviation"),
             )
-            for measure in RFM_MEASURES
+            for measure in measures
         ]
     ).first()
     scores = [
-        (F.col(measure).cast("double") - mean) / deviation if deviation else F.lit(0.0)
-        for measure, (mean, deviation) in zip(RFM_MEASURES, moments)
+        (measure.cast("double") - mean) / deviation if deviation else F.lit(0.0)
+        for measure, (mean, deviation) in zip(measures, moments)
     ]
     return customers.withColumns(dict(zip(Z_SCORES, scores)))
 

@@ -3,126 +3,172 @@
 The exact measure compares every point with every other. Here each cluster is summarized by grid
 cells with a count, a mean m and a variance v. A point x lies on average between |x - m| and
 sqrt(|x - m|^2 + v) from a cell's members (Jensen's inequality), which brackets every point's
-silhouette. The grid is refined until the brackets are narrow enough. MLlib's evaluator is no
-substitute: it uses squared distances, which is a different measure.
+silhouette. A point sees fine cells only nearby and ever coarser ones further off, and the grid, not
+the data, bounds their number. MLlib's evaluator is no substitute: it uses squared distances.
 """
 
-import logging
+import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.models.passes import as_matrix, squared_distances
 from tillsight.operators.joins import broadcast_if_small
-from tillsight.session import checkpoint, task_slots
-
-log = logging.getLogger(__name__)
+from tillsight.session import checkpoint
 
 _CLUSTER = ["clustering", "segment"]
 _FIRST_STEP = 0.2
-_COARSEST_STEP = 100
-_MAX_REFINEMENTS = 8
-_MAX_CELLS = 1_000_000
-_DISTANCES_AT_ONCE = 50_000
+_MAX_REFINEMENTS = 10
+# Cells are merged two to an axis this many times over.
+_COARSER_LEVELS = 4
+_BLOCK_POINTS = 100_000
+_NEIGHBOURHOOD_POINTS = 128
+
+
+class _Cells(NamedTuple):
+    """One level of a clustering's grid. ``parents`` are rows of the next coarser level."""
+
+    clusters: np.ndarray
+    members: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
+    parents: np.ndarray
 
 
 def silhouettes(
-    points: DataFrame, coordinates: Sequence[str], tolerance: float = 0.01, max_cells: int = _MAX_CELLS
+    points: DataFrame, coordinates: Sequence[str], tolerance: float = 0.01, max_refinements: int = _MAX_REFINEMENTS
 ) -> DataFrame:
     """Per ``clustering`` and ``segment``: ``customers``, their mean ``silhouette``, and its ``max_error``.
 
-    ``points`` holds each customer once per clustering, and is read several times. A lone member
-    scores 0, and a clustering of one segment has a null silhouette. Only the cells are sent to all
-    tasks; if a grid has more than ``max_cells``, a coarser one is used and ``max_error`` shows it.
+    ``points`` holds each customer once per clustering. A lone member scores 0, and a clustering of one
+    segment has a null silhouette. The grid of a clustering is halved until its errors are within
+    ``tolerance``; if ``max_refinements`` do not achieve that, ``ArithmeticError`` is raised.
     """
-    scaled = _in_cluster_units(points, coordinates)
-    step = _FIRST_STEP
-    while (cells := _grid_cells(scaled, coordinates, step, max_cells)) is None:
-        if step > _COARSEST_STEP:
-            raise ValueError(f"There are more than {max_cells} segments")
-        step *= 2
-    for _ in range(_MAX_REFINEMENTS):
-        result = checkpoint(_bracket(points, coordinates, cells))
-        worst = result.agg(F.max("max_error")).first()[0] or 0.0
-        if worst <= tolerance:
-            return result
-        step /= 2
-        if (cells := _grid_cells(scaled, coordinates, step, max_cells)) is None:
-            break
-    log.warning("Silhouettes are proven only to within %.4f, not %.4f", worst, tolerance)
-    return result
+    typed = points.select(*[F.col(name).cast("int") for name in _CLUSTER], *coordinates)
+    pooled = checkpoint(typed.groupBy(*typed.columns).agg(F.count("*").alias("members")))
+    scaled, distinct_points = _in_cluster_units(pooled, coordinates), pooled.count()
+    blocks = max(points.sparkSession.sparkContext.defaultParallelism, math.ceil(distinct_points / _BLOCK_POINTS))
+    proven, is_open = [], F.lit(True)
+    for refinement in range(max_refinements + 1):
+        step = _FIRST_STEP / 2**refinement
+        cells = _grid_cells(scaled.where(is_open), coordinates, step)
+        result = checkpoint(_bracket(pooled.where(is_open), cells, coordinates, step, blocks))
+        missed = result.where(F.col("max_error") > tolerance).agg(F.sort_array(F.collect_set("clustering"))).first()[0]
+        is_open = F.col("clustering").isin(missed)
+        proven.append(result.where(~is_open))
+        if not missed:
+            return reduce(DataFrame.union, proven)
+    raise ArithmeticError(f"The silhouettes of the clusterings {missed} cannot be proven to within {tolerance}")
 
 
 def _in_cluster_units(points: DataFrame, coordinates: Sequence[str]) -> DataFrame:
-    """Add ``_unit_<coordinate>``: the offset from the cluster's mean, over its mean distance from it."""
+    """Add ``_unit_<coordinate>``: the offset from the middle of the cluster, over its mean distance from there."""
     means = points.groupBy(*_CLUSTER).agg(*[F.avg(name).alias(f"_mean_{name}") for name in coordinates])
     offsets = {name: F.col(name) - F.col(f"_mean_{name}") for name in coordinates}
     radius = F.avg(F.sqrt(sum(offset * offset for offset in offsets.values()))).alias("_radius")
     shapes = points.join(broadcast_if_small(means), _CLUSTER).groupBy(*means.columns).agg(radius)
-    units = {f"_unit_{name}": F.try_divide(offset, "_radius") for name, offset in offsets.items()}
+    units = {f"_unit_{name}": F.coalesce(F.try_divide(gap, "_radius"), F.lit(0.0)) for name, gap in offsets.items()}
     return points.join(broadcast_if_small(shapes), _CLUSTER).withColumns(units)
 
 
-def _grid_cells(scaled: DataFrame, coordinates: Sequence[str], step: float, max_cells: int) -> pa.Table | None:
-    """The occupied cells, or ``None`` if too many. Cells widen outwards, so outliers add few of them."""
-    cell = [F.rint(F.asinh(f"_unit_{name}") / step).cast("int") for name in coordinates]
-    # Keeping the mean within the cell's range makes it exact for a cell of equal points.
-    means = [F.least(F.greatest(F.avg(name), F.min(name)), F.max(name)).alias(name) for name in coordinates]
-    variance = sum(F.var_pop(name) for name in coordinates).alias("variance")
-    summary = scaled.groupBy(*_CLUSTER, *cell).agg(F.count("*").alias("members"), variance, *means)
-    cells = summary.select(*_CLUSTER, "members", "variance", *coordinates).limit(max_cells + 1).toArrow()
-    return cells.sort_by("segment") if cells.num_rows <= max_cells else None
-
-
-def _bracket(points: DataFrame, coordinates: Sequence[str], cells: pa.Table) -> DataFrame:
-    def bracket_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            clusterings = batch["clustering"].to_numpy()
-            values, segments = as_matrix(batch, coordinates), batch["segment"].to_numpy()
-            bounds = np.empty((2, batch.num_rows))
-            for clustering in np.unique(clusterings):
-                rows = clusterings == clustering
-                grid = cells.filter(cells["clustering"].to_numpy() == clustering)
-                bounds[:, rows] = _silhouette_bounds(values[rows], segments[rows], grid, coordinates)
-            low, high = (pa.array(bound, from_pandas=True) for bound in bounds)
-            yield batch.select(_CLUSTER).append_column("low", low).append_column("high", high)
-
+def _grid_cells(scaled: DataFrame, coordinates: Sequence[str], step: float) -> DataFrame:
+    """The occupied cells. They widen outwards, so outliers add few of them."""
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * F.col("members")) / F.sum("members")
+
+    units = [F.col(f"_unit_{name}") for name in coordinates]
+    cell = [F.floor(F.asinh(unit) / step).alias(f"_cell_{name}") for name, unit in zip(coordinates, units)]
+    # Keeping mean and variance within the cell's range makes them exact for a cell of equal points.
+    means = [F.least(F.greatest(mean(F.col(name)), F.min(name)), F.max(name)).alias(name) for name in coordinates]
+    spreads = [F.least(F.abs(mean(unit * unit) - mean(unit) ** 2), (F.max(unit) - F.min(unit)) ** 2) for unit in units]
+    variance = (sum(spreads) * F.max("_radius") ** 2).alias("variance")
+    return scaled.groupBy(*_CLUSTER, *cell).agg(F.sum("members").alias("members"), variance, *means)
+
+
+def _bracket(points: DataFrame, cells: DataFrame, coordinates: Sequence[str], step: float, blocks: int) -> DataFrame:
+    """Deal the points into blocks, and bring each block together with its clustering's cells."""
+
+    def bracket_block(block: pa.Table, grid: pa.Table) -> pa.Table:
+        bounds = np.full((2, block.num_rows), np.nan)
+        clusters = np.unique(grid["segment"].to_numpy())
+        if block.num_rows and len(clusters) > 1:
+            values, levels = as_matrix(block, coordinates), _levels(grid, coordinates)
+            own = np.searchsorted(clusters, block["segment"].to_numpy())
+            for rows in _neighbourhoods(values, np.arange(len(values))):
+                bounds[:, rows] = _silhouette_bounds(values[rows], own[rows], _seen_from(values[rows], levels, step))
+        low, high = (pa.array(bound * block["members"].to_numpy(), from_pandas=True) for bound in bounds)
+        return block.select([*_CLUSTER, "members"]).append_column("low", low).append_column("high", high)
+
+    dealt = points.withColumn("block", F.pmod(F.hash(*coordinates), F.lit(blocks)))
+    copied = cells.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    # Renaming gives the two sides separate column identities, which a cogroup of relatives needs.
+    sides = [side.toDF(*side.columns).repartitionById(blocks, "block") for side in (dealt, copied)]
+    left, right = (side.groupBy("block", "clustering") for side in sides)
+    members = F.sum("members")
     return (
-        points.select(*[F.col(name).cast("int") for name in _CLUSTER], *coordinates)
-        .repartition(task_slots(points.sparkSession))
-        .mapInArrow(bracket_points, "clustering int, segment int, low double, high double")
+        left.cogroup(right)
+        .applyInArrow(bracket_block, "clustering int, segment int, members bigint, low double, high double")
         .groupBy(*_CLUSTER)
         .agg(
-            F.count("*").alias("customers"),
-            ((F.avg("high") + F.avg("low")) / 2).alias("silhouette"),
-            ((F.avg("high") - F.avg("low")) / 2).alias("max_error"),
+            members.alias("customers"),
+            ((F.sum("high") + F.sum("low")) / (2 * members)).alias("silhouette"),
+            ((F.sum("high") - F.sum("low")) / (2 * members)).alias("max_error"),
         )
     )
 
 
-def _silhouette_bounds(
-    values: np.ndarray, segments: np.ndarray, grid: pa.Table, coordinates: Sequence[str]
-) -> np.ndarray:
-    """The least and the greatest silhouette that each point can have, given one clustering's cells."""
-    clusters, first_cells = np.unique(grid["segment"].to_numpy(), return_index=True)
-    if len(clusters) < 2:
-        return np.full((2, len(values)), np.nan)
-    means, variances = as_matrix(grid, coordinates), grid["variance"].to_numpy()
-    members = grid["members"].to_numpy().astype(float)
-    least, most = np.empty((2, len(values), len(clusters)))
-    stride = max(1, _DISTANCES_AT_ONCE // len(means))
-    for start in range(0, len(values), stride):
-        rows = slice(start, start + stride)
-        squared = squared_distances(values[rows, None], means)
-        least[rows] = np.add.reduceat(np.sqrt(squared) * members, first_cells, axis=1)
-        most[rows] = np.add.reduceat(np.sqrt(squared + variances) * members, first_cells, axis=1)
-
-    sizes = np.add.reduceat(members, first_cells)
-    is_own = segments[:, None] == clusters
-    companions = sizes[is_own.argmax(axis=1)] - 1
+def _levels(grid: pa.Table, coordinates: Sequence[str]) -> list[_Cells]:
+    """The grid merged into ever larger cells, coarsest first."""
+    clusters = np.unique(grid["segment"].to_numpy(), return_inverse=True)[1]
+    places = as_matrix(grid, [f"_cell_{name}" for name in coordinates])
+    members, means, variances = grid["members"].to_numpy(), as_matrix(grid, coordinates), grid["variance"].to_numpy()
+    levels = []
+    for _ in range(_COARSER_LEVELS + 1):
+        merged, parents = np.unique(np.column_stack([clusters, places // 2]), axis=0, return_inverse=True)
+        levels.insert(0, _Cells(clusters, members, means, variances, parents))
+        clusters, places, totals = merged[:, 0], merged[:, 1:], np.bincount(parents, members)
+        shares = members / totals[parents]
+        middles = np.column_stack([np.bincount(parents, shares * axis) for axis in means.T])
+        variances = np.bincount(parents, shares * (variances + squared_distances(means, middles[parents])))
+        members, means = totals, middles
+    return levels
+
+
+def _neighbourhoods(values: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """Halve ``rows`` along their widest axis until few are left."""
+    if len(rows) <= _NEIGHBOURHOOD_POINTS:
+        yield rows
+        return
+    along = values[rows, np.ptp(values[rows], axis=0).argmax()]
+    for half in np.array_split(rows[np.argsort(along)], 2):
+        yield from _neighbourhoods(values, half)
+
+
+def _seen_from(values: np.ndarray, levels: Sequence[_Cells], step: float) -> _Cells:
+    """Cells that hold every member once: the largest that look small from the box around ``values``."""
+    chosen, is_opened = [], None
+    for level in levels:
+        reached = np.ones(len(level.members), bool) if is_opened is None else is_opened[level.parents]
+        apart = squared_distances(level.means, level.means.clip(values.min(axis=0), values.max(axis=0)))
+        is_opened = reached & (level.variances > (step / 2) ** 2 * apart) & (level is not levels[-1])
+        chosen.append([field[reached & ~is_opened] for field in level])
+    return _Cells(*map(np.concatenate, zip(*chosen)))
+
+
+def _silhouette_bounds(values: np.ndarray, own: np.ndarray, cells: _Cells) -> np.ndarray:
+    """The least and the greatest silhouette that each point, of the cluster ``own``, can have."""
+    cells = _Cells(*(field[np.argsort(cells.clusters, kind="stable")] for field in cells))
+    sizes, first_cells = np.bincount(cells.clusters, cells.members), np.unique(cells.clusters, return_index=True)[1]
+    squared = squared_distances(values[:, None], np.asfortranarray(cells.means))
+    least = np.add.reduceat(np.sqrt(squared) * cells.members, first_cells, axis=1)
+    most = np.add.reduceat(np.sqrt(squared + cells.variances) * cells.members, first_cells, axis=1)
+    is_own, companions = own[:, None] == np.arange(len(sizes)), sizes[own] - 1
 
     def silhouette(own_totals: np.ndarray, other_totals: np.ndarray) -> np.ndarray:
         within = own_totals[is_own] / np.maximum(companions, 1)

@@ -1,8 +1,8 @@
 """What the jobs write inside an output folder."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.sources.tables import write_table
+from tillsight.sources.tables import read_checked, write_table
 
 CLEAN_TRANSACTIONS = "clean_transactions"
 CUSTOMER_FEATURES = "customer_features"
@@ -10,9 +10,15 @@ SEGMENTED_CUSTOMERS = "segmented_customers"
 SCORED_CUSTOMERS = "scored_customers"
 CHURN_MODEL = "churn_model"
 FORWARD_CHURN = "forward_churn"
+FORECAST_MODEL = "forecast_model"
+CHURN_FORECAST = "churn_forecast"
+CHURN_BACKTEST = "churn_backtest"
+TRACED_RETURNS = "traced_returns"
+NET_VALUE = "net_customer_value"
 INSIGHT_METRICS = "insight_metrics"
 INSIGHT_PROMPTS = "insight_prompts"
 INSIGHT_REPLIES = "insight_replies"
+UNFINISHED_REPLIES = "unfinished_replies"
 INSIGHT_DOCUMENTS = "insight_documents"
 CURRENT_RFM = "customer_rfm"
 RFM_HISTORY = "rfm_history"
@@ -24,6 +30,11 @@ def write_report(frame: DataFrame, output: str, name: str) -> DataFrame:
     return write_table(frame, f"{output}/reports/{name}")
 
 
+def read_report(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """A table that :func:`write_report` wrote."""
+    return read_checked(spark, f"{output}/reports/{name}", {})
+
+
 def write_quarantine(frame: DataFrame, output: str, name: str) -> DataFrame:
     """Overwrite the table ``quarantine/<name>``, of rows that a job set aside, and return it as stored."""
     return write_table(frame, f"{output}/quarantine/{name}")

@@ -16,13 +16,20 @@ log = logging.getLogger(__name__)
 
 
 def segment_customers(
-    features: DataFrame, output: str, ks: Sequence[int] = CANDIDATE_KS, starts: int = STARTS, seed: int = SEED
+    features: DataFrame,
+    output: str,
+    ks: Sequence[int] = CANDIDATE_KS,
+    starts: int = STARTS,
+    seed: int = SEED,
+    *,
+    log_scale: bool = False,
 ) -> DataFrame:
     """Overwrite and return the segmented table: all of ``features`` plus ``segment`` and ``label``.
 
     The inertia and silhouette of each k, and the summary of each label, are written as reports.
+    ``log_scale`` clusters the logarithms of the measures, so that an outlier does not decide the segments.
     """
-    points = standardize(features)
+    points = standardize(features, log_scale=log_scale)
     choice = choose_segments(points, ks, starts, seed)
     if choice.centers is None:
         raise ValueError(f"Segmenting needs more than {min(ks)} customers with different measures")

@@ -8,6 +8,7 @@ from tillsight.models import segmentation
 from tillsight.operators import segments
 from tillsight.plans import segments as segment_jobs
 from tillsight.plans.features import build_features
+from tillsight.plans.outputs import read_report
 from tillsight.queries.inputs import customers, named_customers, raw_lines, scored_customers, valid_lines
 from tillsight.session import checkpoint, scratch_folder
 from tillsight.sources.tables import read_input
@@ -48,6 +49,17 @@ def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmented.select("customer_id", *RFM_MEASURES, k.alias("k"), "segment", "label")
 
 
+def robust_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's segment on log-scaled measures, where one huge account does not decide the segments."""
+    output = scratch_folder(spark, "segments")
+    features = build_features(raw_lines(spark, data_dir), output)
+    segmented = segment_jobs.segment_customers(features, output, log_scale=True)
+    best = read_report(spark, output, "segment_counts").where("is_best").first()
+    choice = [F.lit(best[name]).alias(name) for name in ("k", "silhouette")]
+    points = segmentation.standardize(segmented, log_scale=True)
+    return points.select("customer_id", *RFM_MEASURES, *segmentation.Z_SCORES, *choice, "segment", "label")
+
+
 def cluster_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
     """How tight each stored segment is in standardized RFM space."""
     return segmentation.cluster_inertia(_stored_segment_points(spark, data_dir))
