@@ -49,7 +49,7 @@ def _small_copy(frame: DataFrame, max_rows: int) -> DataFrame | None:
     A row that exceeds its share of the byte limit is fetched as null, so measuring is bounded too.
     Only then are the sizes summed, to see whether the long rows are few enough.
     """
-    row = F.struct("*")
+    row = F.struct("*").cast(frame.schema.toNullable())
     size = F.octet_length(F.to_json(row))
     first_rows = frame.limit(max_rows + 1)
     rows = first_rows.select(F.when(size <= _MAX_BROADCAST_BYTES // max_rows, row).alias("row"))

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tillsight.operators.joins import broadcast_if_small
+from tillsight.operators.joins import look_up
 from tillsight.operators.metrics import WHOLE_BUSINESS, country_scope
 from tillsight.operators.ranking import greatest_per_key
 from tillsight.schemas import INSIGHT_DOCUMENT, ddl
+from tillsight.session import checkpoint
 
 # The code fence that models tend to put around JSON.
 OPENING_FENCE = "```json"
@@ -61,25 +62,21 @@ def recommendations(documents: DataFrame) -> DataFrame:
 def campaign_actions(customers: DataFrame, documents: DataFrame) -> DataFrame:
     """Each labeled customer's action from the newest parsed report of their country, else of the business.
 
-    Most customers share a few pairs of country and label. The actions are broadcast when their
-    measured size allows; otherwise adaptive execution splits the skewed partitions of the join.
+    Most customers share a few pairs of country and label, so the actions are broadcast if they
+    measure small, and the customers are salted otherwise.
     """
     reports = newest_per_scope(documents.where("parsed").select("scope", "received_at", "reply_id", "segment_insights"))
-    actions = broadcast_if_small(
+    actions = checkpoint(
         reports.select("scope", "reply_id", F.posexplode("segment_insights").alias("index", "entry"))
         .where(F.col("entry.action").isNotNull())
         .groupBy("scope", F.col("entry.segment").alias("label"))
         .agg(F.min_by(F.struct("scope", "reply_id", "entry.action"), "index").alias("advice"))
     )
     general = actions.where(F.col("scope") == WHOLE_BUSINESS).select("label", F.col("advice").alias("general_advice"))
-    return (
-        customers.where(F.col("label").isNotNull())
-        .select("customer_id", "label", "country", country_scope().alias("scope"))
-        .join(actions, ["scope", "label"], "left")
-        .join(general, "label", "left")
-        .withColumn("advice", F.coalesce("advice", "general_advice"))
-        .select("customer_id", "label", "country", "advice.*")
-    )
+    labeled = customers.where(F.col("label").isNotNull()).select("customer_id", "label", "country")
+    scoped = checkpoint(labeled.withColumn("scope", country_scope()))
+    advised = look_up(look_up(scoped, actions, ["scope", "label"], ["customer_id"]), general, ["label"], ["customer_id"])
+    return advised.withColumn("advice", F.coalesce("advice", "general_advice")).select(*labeled.columns, "advice.*")
 
 
 def _document(reply: str | None) -> dict:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillsight.defaults import HIGH_RISK
+from tillsight.operators.joins import look_up
 from tillsight.operators.ranking import with_previous
 from tillsight.sources.batch_store import Batch, BatchStore, StoredTable
 from tillsight.streaming.runner import into_store
@@ -39,7 +40,7 @@ def risk_alerts(
         followed = with_previous(history, _PAIR, "prediction_id", "churn_probability")
         was_high = F.coalesce(F.col("previous") > high_risk, F.lit(False))
         crossings = followed.where(F.col("is_new") & (F.col("churn_probability") > high_risk) & ~was_high)
-        alerts = crossings.join(scores.select("customer_id", "segment"), "customer_id", "left")
+        alerts = look_up(crossings, scores.select("customer_id", "segment"), ["customer_id"], ["prediction_id"])
         batch.write(RISK_ALERTS, alerts.withColumnRenamed("previous", "previous_probability"))
         latest = arrived.groupBy(*_PAIR).agg(
             F.max("prediction_id").alias("prediction_id"),
