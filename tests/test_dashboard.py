@@ -1,6 +1,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import ArithmeticException
 
 from tests.helpers import frame, keyed, line, lines_frame, run_sql
 from tillsight.operators import kpis
@@ -96,3 +97,20 @@ def test_a_different_table_of_the_same_name_is_left_alone(spark, tmp_path):
     with pytest.raises(ValueError, match="other columns"):
         publish_table(spark.range(1).toDF("other"), "taken", str(tmp_path / "ours"))
     assert spark.table("taken").count() == 3
+
+
+@pytest.mark.parametrize("folder", ["same", "other"])
+def test_a_failed_reload_leaves_the_table_as_it_was(spark, tmp_path, folder):
+    publish_table(spark.range(3), "reloaded", str(tmp_path / "same"))
+    with pytest.raises(ArithmeticException):
+        publish_table(spark.range(9).selectExpr("id DIV (id - 5) AS id"), "reloaded", str(tmp_path / folder))
+    assert spark.table("reloaded").count() == spark.read.parquet(str(tmp_path / "same")).count() == 3
+
+
+def test_no_kpi_table_changes_unless_all_five_can_be_written(spark, tmp_path, monkeypatch):
+    warehouse.publish_kpis(frame(spark, SCORED_CUSTOMER, [customer("1")]), str(tmp_path))
+    last = "kpi_rfm_distribution"
+    monkeypatch.setitem(warehouse.KPI_REPORTS, last, lambda rows: kpis.rfm_distribution(rows).where("customers / 0 > 1"))
+    with pytest.raises(ArithmeticException):
+        warehouse.publish_kpis(frame(spark, SCORED_CUSTOMER, [customer("1"), customer("2")]), str(tmp_path))
+    assert spark.table("kpi_overview").first().total_customers == spark.table(last).first().customers == 1

@@ -7,7 +7,7 @@ from decimal import Decimal
 from tests.helpers import assert_same_rows, at, dicts, frame, keyed, run_sql
 from tillsight.operators import replies
 from tillsight.operators.metrics import metrics_payload, overall_metrics
-from tillsight.plans.insights import build_insight_reports, write_prompts
+from tillsight.plans.insights import ModelCallError, build_insight_reports, write_prompts
 from tillsight.queries import insights as queries
 from tillsight.queries.inputs_sql import NAMED_CUSTOMERS
 from tillsight.queries.insights_sql import OVERALL_METRICS, SEGMENT_METRICS
@@ -165,22 +165,35 @@ def test_the_newest_reply_is_filed_even_if_it_is_not_json(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "reports" / "unparsed_replies")).first().reply_id == 3
 
 
-def test_a_model_is_asked_once_per_scope_and_a_refusal_is_recorded(spark, tmp_path):
-    calls = tmp_path / "calls"
-
-    def model(system_prompt: str, user_prompt: str, max_tokens: int) -> str:
-        with calls.open("a") as record:
-            record.write("call\n")
-        if user_prompt.endswith("country:FR"):
-            raise TimeoutError("busy")
-        return json.dumps({"executive_summary": f"at most {max_tokens}"})
-
+def test_failed_model_calls_keep_the_old_documents_and_only_they_are_repeated(spark, tmp_path):
+    calls, output = tmp_path / "calls", tmp_path / "out"
     scored = customers(spark, {"country": "UK"}, {"country": "FR"})
-    reports = build_insight_reports(scored, model, str(tmp_path / "out")).select("scope", "executive_summary")
-    assert dict(reports.collect()) == {"all": "at most 1500", "country:UK": "at most 1500", "country:FR": None}
-    stored = keyed(spark.read.parquet(str(tmp_path / "out" / "insight_replies")), "scope")
-    assert "busy" in stored["country:FR"].error
-    assert calls.read_text().count("call") == 3
+
+    def run(edition: str, failing: tuple[str, ...] = ()) -> None:
+        # The model and its replies are made up for the test.
+        def model(system_prompt: str, user_prompt: str, max_tokens: int) -> str:
+            with calls.open("a") as record:
+                record.write(user_prompt.rpartition(" ")[2] + "\n")
+            if user_prompt.endswith(failing):
+                raise TimeoutError("busy")
+            return json.dumps({"executive_summary": f"{edition} in {max_tokens}"})
+
+        calls.write_text("")
+        build_insight_reports(scored, model, str(output))
+
+    def filed() -> list[str]:
+        return [row.executive_summary for row in spark.read.json(str(output / "insight_documents")).sort("scope").collect()]
+
+    run("first")
+    assert sorted(calls.read_text().split()) == ["all", "country:FR", "country:UK"]
+    for failing in [("all", "FR", "UK"), ("FR",)]:
+        with pytest.raises(ModelCallError, match=f"{len(failing)} of 3 model calls failed.*busy"):
+            run("second", failing)
+        assert filed() == ["first in 1500"] * 3
+    run("third")
+    assert calls.read_text() == "country:FR\n" and filed() == ["second in 1500", "third in 1500", "second in 1500"]
+    run("fourth")
+    assert filed() == ["fourth in 1500"] * 3
 
 
 def test_actions_come_from_the_country_report_or_else_the_general_one(spark):

@@ -10,13 +10,26 @@ from tillsight.operators.features import with_churn
 from tillsight.operators.metrics import metrics_payload
 from tillsight.operators.prompts import MAX_REPLY_TOKENS, LanguageModel, ask_model, insight_prompts
 from tillsight.operators.replies import newest_per_scope, parse_replies
-from tillsight.plans.outputs import INSIGHT_DOCUMENTS, INSIGHT_METRICS, INSIGHT_PROMPTS, INSIGHT_REPLIES, write_report
-from tillsight.schemas import INSIGHT_DOCUMENT
-from tillsight.session import checkpoint
-from tillsight.sources.tables import write_json, write_table
+from tillsight.plans.outputs import (
+    INSIGHT_DOCUMENTS,
+    INSIGHT_METRICS,
+    INSIGHT_PROMPTS,
+    INSIGHT_REPLIES,
+    UNFINISHED_REPLIES,
+    write_report,
+)
+from tillsight.schemas import INSIGHT_DOCUMENT, REPLY
+from tillsight.session import checkpoint, checkpoint_columns, small_frame
+from tillsight.sources.tables import finished_at, read_table, write_json, write_table
 
 log = logging.getLogger(__name__)
 
+_ATTEMPT = {**REPLY, "error": "string", "prompt_hash": "bigint"}
+
+
+class ModelCallError(ConnectionError):
+    """The language model gave no reply for some scopes."""
+
 
 def write_prompts(
     customers: DataFrame, output: str, window_days: int = CHURN_WINDOW_DAYS, high_risk: float = HIGH_RISK
@@ -29,12 +42,26 @@ def write_prompts(
 def generate_narratives(
     prompts: DataFrame, model: LanguageModel, output: str, max_tokens: int = MAX_REPLY_TOKENS, concurrency: int = 8
 ) -> DataFrame:
-    """Send every scope's prompts to ``model``; overwrite and return the table of its raw replies."""
-    replies = write_table(ask_model(prompts, model, max_tokens, concurrency), f"{output}/{INSIGHT_REPLIES}")
-    asked, failed, example = replies.agg(F.count("*"), F.count("error"), F.min("error")).first()
+    """Send every scope's prompts to ``model``; overwrite and return the table of its raw replies.
+
+    If any call fails, that table stays as it was and :class:`ModelCallError` is raised. The replies
+    that did come are set aside, so the next run asks only where a call failed or the prompts changed.
+    """
+    spark, unfinished = prompts.sparkSession, f"{output}/{UNFINISHED_REPLIES}"
+    asked = prompts.withColumn("prompt_hash", F.xxhash64("system_prompt", "user_prompt", F.lit(max_tokens)))
+    resumes = finished_at(spark, unfinished) is not None
+    earlier = read_table(spark, unfinished, _ATTEMPT) if resumes else small_frame(spark, [], _ATTEMPT)
+    answered = earlier.where(F.col("error").isNull()).join(asked, ["scope", "prompt_hash"], "left_semi")
+    fresh = checkpoint_columns(ask_model(asked.join(answered, "scope", "left_anti"), model, max_tokens, concurrency))
+    replies = checkpoint(fresh.join(asked.select("scope", "prompt_hash"), "scope").unionByName(answered))
+    scopes, failed, example = replies.agg(F.count("*"), F.count("error"), F.min("error")).first()
     if failed:
-        log.warning("%d of %d model calls failed, for example with %s", failed, asked, example)
-    return replies
+        write_table(replies, unfinished)
+        raise ModelCallError(f"{failed} of {scopes} model calls failed, for example with {example}; see {unfinished}")
+    stored = write_table(replies.select(*REPLY, "error"), f"{output}/{INSIGHT_REPLIES}")
+    if resumes:
+        write_table(replies.limit(0), unfinished)
+    return stored
 
 
 def build_insight_reports(
@@ -46,8 +73,8 @@ def build_insight_reports(
 ) -> DataFrame:
     """Write each scope's metrics and prompts, and a JSON document from its newest reply.
 
-    ``replies`` is a table of raw replies, or a model to ask now. The result has every scope's
-    headline figures beside its document, which is null for a scope without a reply.
+    ``replies`` is a table of raw replies, or a model to ask now; if that fails, the old documents stay.
+    The result has every scope's headline figures beside its document, null for a scope without a reply.
     """
     metrics, prompts = write_prompts(customers, output, window_days, high_risk)
     if not isinstance(replies, DataFrame):

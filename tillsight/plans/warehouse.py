@@ -12,7 +12,7 @@ from tillsight.operators.cleaning import TRANSACTION_KEY, broken_keys, clean_tra
 from tillsight.plans.outputs import write_quarantine, write_report
 from tillsight.schemas import LINE, WAREHOUSE_CUSTOMER, WAREHOUSE_TRANSACTION, Schema
 from tillsight.session import checkpoint
-from tillsight.sources.catalog import publish_table
+from tillsight.sources.catalog import Publication, publish_table, publish_tables
 
 log = logging.getLogger(__name__)
 
@@ -68,9 +68,10 @@ def load_customers(customers: DataFrame, output: str, table: str = "customers")
 
 
 def publish_kpis(customers: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Replace the five KPI tables, all from one frozen copy of the scored ``customers``."""
+    """Replace the five KPI tables, all from one frozen copy of the scored ``customers``, or else none."""
     frozen = checkpoint(customers.select(*_KPI_INPUTS))
-    return {name: publish_table(report(frozen), name, f"{output}/{name}") for name, report in KPI_REPORTS.items()}
+    reports = [Publication(report(frozen), name, f"{output}/{name}") for name, report in KPI_REPORTS.items()]
+    return publish_tables(customers.sparkSession, reports)
 
 
 def kpi_digest(tables: dict[str, DataFrame]) -> DataFrame:

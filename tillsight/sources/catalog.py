@@ -1,27 +1,60 @@
-"""Tables that analysts query by name in SQL."""
+"""Tables that analysts query by name in SQL. Without a metastore the names last only as long as the session."""
 
-from pyspark.sql import DataFrame
+import posixpath
+import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.schemas import Schema, ddl
+from tillsight.sources.files import modified_at, move
 from tillsight.sources.tables import refuse_own_input
 
 
+class Publication(NamedTuple):
+    """New contents for the external table ``name``. ``schema`` gives declared types narrower than the frame's."""
+
+    frame: DataFrame
+    name: str
+    location: str
+    schema: Schema | None = None
+
+
 def publish_table(frame: DataFrame, name: str, location: str, schema: Schema | None = None) -> DataFrame:
-    """Replace the contents of the external table ``name``, creating it if it is absent.
+    """:func:`publish_tables` for one table."""
+    return publish_tables(frame.sparkSession, [Publication(frame, name, location, schema)])[name]
+
 
-    The name is bound to ``location``; files at a location that it had before are left alone.
-    ``schema`` gives the declared types where they are narrower than those of ``frame``.
+def publish_tables(spark: SparkSession, publications: Sequence[Publication]) -> dict[str, DataFrame]:
+    """Replace the contents of tables, creating those that are absent, and return them by name.
+
+    All are first written to new folders beside their locations, so a failed write leaves every table
+    as it was. Only then do the folders change places; the old contents are kept under ``_replaced``.
+    Each name is bound to its location, and files at a location that it had before are left alone.
     """
-    refuse_own_input(frame, location)
-    spark = frame.sparkSession
-    schema = schema or dict(frame.dtypes)
-    table = ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
-    folder = "'" + location.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    if not spark.catalog.tableExists(table):
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(schema)}) USING parquet LOCATION {folder}")
-    elif spark.table(table).columns == list(schema):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {folder}")
-    else:
-        raise ValueError(f"The table {name} already exists with other columns")
-    frame.select(*schema).write.insertInto(table, overwrite=True)
-    return spark.table(table)
+    release = uuid.uuid4().hex[:12]
+    declared = [table._replace(schema=table.schema or dict(table.frame.dtypes)) for table in publications]
+    for frame, name, location, schema in declared:
+        refuse_own_input(frame, location)
+        if spark.catalog.tableExists(_identifier(name)) and spark.table(_identifier(name)).columns != list(schema):
+            raise ValueError(f"The table {name} already exists with other columns")
+        typed = [frame[column].cast("string" if "char(" in kind else kind) for column, kind in schema.items()]
+        frame.select(*typed).write.parquet(_beside(location, "_incoming", release))
+    for _, name, location, schema in declared:
+        if modified_at(spark, location) is not None:
+            move(spark, location, _beside(location, "_replaced", release))
+        move(spark, _beside(location, "_incoming", release), location)
+        folder = "'" + location.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {_identifier(name)} ({ddl(schema)}) USING parquet LOCATION {folder}")
+        spark.sql(f"ALTER TABLE {_identifier(name)} SET LOCATION {folder}")
+    return {publication.name: spark.table(_identifier(publication.name)) for publication in publications}
+
+
+def _identifier(name: str) -> str:
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+
+
+def _beside(location: str, kind: str, release: str) -> str:
+    parent, name = posixpath.split(location.rstrip("/"))
+    return posixpath.join(parent, kind, f"{name}-{release}")
