@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.helpers import plan_of
@@ -63,5 +64,17 @@ def test_ranking_uses_no_single_task_no_product_and_no_row_wise_python(plans_of,
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|BatchEvalPython", plans_of(query))
 
 
+def test_the_feature_build_scans_the_raw_lines_once_and_the_clean_ones_twice(plans_of, monkeypatch):
+    written, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, location):
+        written.append(plan_of(writer._df))
+        parquet(writer, location)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    plans = plans_of(customers.build_customer_features) + "".join(written)
+    assert [len(re.findall(f"FileScan.*/{table}", plans)) for table in ("invoice_lines", "clean_transactions")] == [1, 2]
+
+
 def test_each_task_keeps_only_its_leaders_before_the_shuffle(plans_of):
     assert re.search("WindowGroupLimit.*Partial", plans_of(dashboard.retention_targets_by_country))

@@ -19,6 +19,8 @@ from tillsight.schemas import CUSTOMER_FEATURES, CUSTOMER_RFM
 from tillsight.session import checkpoint
 
 ALL_MEASURES = tuple(name for name in CUSTOMER_RFM if name != "customer_id")
+# The fields whose distinct values are counted, with the names of their counts.
+COUNTED_FIELDS = {"invoice": "frequency", "stock_code": "n_products"}
 
 
 def country_totals(lines: DataFrame) -> DataFrame:
@@ -28,9 +30,7 @@ def country_totals(lines: DataFrame) -> DataFrame:
 
 def pool_countries(totals: DataFrame, *further: Column) -> DataFrame:
     """Reduce :func:`country_totals` to one row per customer who has a dated line, plus ``further`` aggregates."""
-    most_lines_first = F.when(F.col("country").isNotNull(), F.struct(-F.col("n_lines"), "country"))
-    main_country = F.min(most_lines_first)["country"].alias("country")
-    return _dated_customers(totals.groupBy("customer_id").agg(*_pooled_totals(), main_country, *further))
+    return _dated_customers(totals.groupBy("customer_id").agg(*_pooled_totals(), _main_country("n_lines"), *further))
 
 
 def purchase_totals(lines: DataFrame, measures: Sequence[str] = ALL_MEASURES) -> DataFrame:
@@ -72,23 +72,25 @@ def customer_rfm(lines: DataFrame, measures: Sequence[str] = ALL_MEASURES) -> Da
     return totals.select("customer_id", *measures)
 
 
-def purchase_rhythm(lines: DataFrame) -> DataFrame:
+def purchase_rhythm(lines: DataFrame, *, with_country: bool = False) -> DataFrame:
     """Per customer, ``mean_gap`` in whole days between consecutive dated lines, and ``favorite_month``.
 
-    The gap is null for a single line. The favourite month has most lines, ties to the earliest.
-    Spend, mean line value and purchase span come along from the same scan, if they are selected.
+    The gap is null for a single line. The favourite month has most lines, ties to the earliest. Spend,
+    mean line value, purchase span and, if asked for, the main country come along from the same scan.
     """
-    months = (
-        _active_days(lines, "invoice_date", money_sum("revenue").alias("monetary"))
-        .withColumnsRenamed({"events": "n_lines", "first": "first_purchase", "last": "last_purchase"})
-        .groupBy("customer_id", F.month("day").alias("month"))
-        .agg(*_pooled_totals(), F.sum("gap").alias("gap"))
-    )
-    dated_lines = F.when(F.col("month").isNotNull(), F.col("n_lines"))
+    by = ["country"] if with_country else []
+    months = _line_days(lines, by).groupBy("customer_id", F.month("day").alias("month"), *by)
+    months = months.agg(*_pooled_totals(), F.sum("gap").alias("gap"))
+
+    def lines_per(key: str) -> Column:
+        return F.sum("n_lines").over(Window.partitionBy("customer_id", key)) if with_country else F.col("n_lines")
+
+    months = months.withColumns({f"{key}_lines": lines_per(key) for key in ("month", *by)})
     rhythm = months.groupBy("customer_id").agg(
         *_pooled_totals(),
-        F.try_divide(F.coalesce(F.sum("gap"), F.lit(0)), F.sum(dated_lines) - 1).alias("mean_gap"),
-        F.max_by("month", dated_lines * 12 - F.col("month")).alias("favorite_month"),
+        _mean_gap(F.when(F.col("month").isNotNull(), F.col("n_lines"))),
+        F.max_by("month", F.col("month_lines") * 12 - F.col("month")).alias("favorite_month"),
+        *([_main_country("country_lines")] if with_country else []),
     )
     return _dated_customers(rhythm)
 
@@ -102,13 +104,34 @@ def behavioral_features(lines: DataFrame) -> DataFrame:
 
 def customer_features(lines: DataFrame, window_days: int = CHURN_WINDOW_DAYS) -> DataFrame:
     """The full feature table: RFM measures, churn flag, purchase rhythm and quintile scores."""
-    counts = purchase_totals(lines, ["frequency", "n_products", "country"]).drop("last_purchase")
-    return _scored_features(lines, counts, window_days).select(*CUSTOMER_FEATURES)
+    measures = _with_counts(purchase_rhythm(lines, with_country=True), lines)
+    return _scored_features(measures, window_days).select(*CUSTOMER_FEATURES)
 
 
 def churn_features(lines: DataFrame, window_days: int = CHURN_WINDOW_DAYS) -> DataFrame:
-    """The :func:`model_inputs` of :func:`customer_features`, without the scan for the unused country."""
-    return model_inputs(_scored_features(lines, lines.groupBy("customer_id").agg(*_distinct_counts()), window_days))
+    """The :func:`model_inputs` of :func:`customer_features`."""
+    return model_inputs(_scored_features(_with_counts(purchase_rhythm(lines), lines), window_days))
+
+
+def totals_by_age(lines: DataFrame) -> DataFrame:
+    """Reduce dated lines with an ``age``, a period counted back from the present, to one row per customer and age.
+
+    An invoice or product counts in the oldest period that has it, so the rows from any age on add up
+    to the measures as they stood then.
+    """
+    spend = _line_days(lines, ["age"]).groupBy("customer_id", "age").agg(*_pooled_totals(), F.sum("gap").alias("gap"))
+    values = lines.unpivot(["customer_id", "age"], list(COUNTED_FIELDS), "field", "value").dropna()
+    first_seen = values.groupBy("customer_id", "field", "value").agg(F.max("age").alias("age"))
+    counts = [F.count_if(F.col("field") == field).alias(count) for field, count in COUNTED_FIELDS.items()]
+    return spend.join(first_seen.groupBy("customer_id", "age").agg(*counts), ["customer_id", "age"], "left")
+
+
+def churn_features_at(totals: DataFrame, age: int, window_days: int = CHURN_WINDOW_DAYS) -> DataFrame:
+    """:func:`churn_features` from :func:`totals_by_age`, as if there were no lines younger than ``age``."""
+    counts = [F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in COUNTED_FIELDS.values()]
+    past = totals.where(F.col("age") >= age).groupBy("customer_id")
+    measures = _dated_customers(past.agg(*_pooled_totals(), _mean_gap(F.col("n_lines")), *counts))
+    return model_inputs(_scored_features(measures, window_days))
 
 
 def model_inputs(customers: DataFrame, features: Sequence[str] = CHURN_FEATURES) -> DataFrame:
@@ -184,12 +207,24 @@ def _pooled_totals() -> list[Column]:
 
 
 def _distinct_counts() -> list[Column]:
-    return [F.count_distinct("invoice").alias("frequency"), F.count_distinct("stock_code").alias("n_products")]
+    return [F.count_distinct(field).alias(count) for field, count in COUNTED_FIELDS.items()]
 
 
-def _scored_features(lines: DataFrame, counts: DataFrame, window_days: int) -> DataFrame:
-    measures = checkpoint(purchase_rhythm(lines).join(counts, "customer_id", "left"))
-    return with_rfm_scores(_with_filled_gap(with_churn(with_recency(measures), window_days)))
+def _main_country(line_count: str) -> Column:
+    most_lines_first = F.when(F.col("country").isNotNull(), F.struct(-F.col(line_count), "country"))
+    return F.min(most_lines_first)["country"].alias("country")
+
+
+def _mean_gap(dated_lines: Column) -> Column:
+    return F.try_divide(F.coalesce(F.sum("gap"), F.lit(0)), F.sum(dated_lines) - 1).alias("mean_gap")
+
+
+def _with_counts(customers: DataFrame, lines: DataFrame) -> DataFrame:
+    return customers.join(lines.groupBy("customer_id").agg(*_distinct_counts()), "customer_id", "left")
+
+
+def _scored_features(measures: DataFrame, window_days: int) -> DataFrame:
+    return with_rfm_scores(_with_filled_gap(with_churn(with_recency(checkpoint(measures)), window_days)))
 
 
 def _dated_customers(totals: DataFrame) -> DataFrame:
@@ -197,17 +232,22 @@ def _dated_customers(totals: DataFrame) -> DataFrame:
     return totals.where(F.col("last_purchase").isNotNull()).withColumn("avg_basket", avg_basket)
 
 
-def _active_days(events: DataFrame, moment: str, *further: Column) -> DataFrame:
-    """One row per customer and calendar day, with the whole days since their previous active day.
+def _line_days(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    active = _active_days(lines, "invoice_date", money_sum("revenue").alias("monetary"), by=by)
+    return active.withColumnsRenamed({"events": "n_lines", "first": "first_purchase", "last": "last_purchase"})
+
+
+def _active_days(events: DataFrame, moment: str, *further: Column, by: Sequence[str] = ()) -> DataFrame:
+    """One row per customer, calendar day and value of ``by``, with the whole days since their previous event.
 
     Events of one day lie less than 24 hours apart, so only a day's first event can have a gap
     above zero, and the window sorts days instead of events.
     """
-    active = events.groupBy("customer_id", F.to_date(moment).alias("day")).agg(
+    active = events.groupBy("customer_id", F.to_date(moment).alias("day"), *by).agg(
         F.count("*").alias("events"), F.min(moment).alias("first"), F.max(moment).alias("last"), *further
     )
-    previous = F.lag("last").over(Window.partitionBy("customer_id").orderBy("day"))
-    return active.withColumn("gap", whole_days(previous, F.col("first")))
+    earlier = Window.partitionBy("customer_id").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    return active.withColumn("gap", whole_days(F.max("last").over(earlier), F.col("first")))
 
 
 def _with_filled_gap(customers: DataFrame) -> DataFrame:

@@ -2,14 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillsight.functions.rounding import money_sum
-from tillsight.operators.cleaning import is_valid, line_revenue, validation_report
+from tillsight.operators.cleaning import is_valid, line_revenue, validation_counts
 from tillsight.plans.outputs import CLEAN_TRANSACTIONS, write_quarantine, write_report
 from tillsight.schemas import LINE
-from tillsight.session import checkpoint, checkpoint_columns
+from tillsight.session import checkpoint, checkpoint_columns, small_frame
 from tillsight.sources.batch_store import BatchStore, StoredTable
 from tillsight.sources.csv_exports import csv_lines, malformed_records, read_csv_exports
 from tillsight.sources.tables import MissingInputError, write_table
@@ -35,18 +35,24 @@ def ingest_lines(lines: DataFrame, output: str, malformed: int = 0) -> DataFrame
     """Validate typed lines, report what was removed, and overwrite the clean transactions table.
 
     ``malformed`` counts, for the report, the records of the source that could not be read as lines.
+    The counts are taken while the table is written, so ``lines`` is read once.
     """
-    records = {"malformed_records": F.lit(malformed).cast("bigint"), "raw_records": F.col("raw_lines") + malformed}
-    counts = write_report(validation_report(lines).withColumns(records), output, "validation").first()
+    observation = Observation()
+    counted = lines.observe(observation, *validation_counts())
+    stored = write_table(counted.where(is_valid()), f"{output}/{CLEAN_TRANSACTIONS}")
+    counts = observation.get
+    counts |= {"malformed_records": malformed, "raw_records": counts["raw_lines"] + malformed}
+    schema = dict.fromkeys(counts, "bigint") | {"removed_share": "double"}
+    write_report(small_frame(lines.sparkSession, [counts.values()], schema), output, "validation")
     log.info(
         "%d raw records: %d malformed, %d removed (%.1f%% of the lines), %d valid",
-        counts.raw_records,
+        counts["raw_records"],
         malformed,
-        counts.removed_lines,
-        100 * (counts.removed_share or 0),
-        counts.valid_lines,
+        counts["removed_lines"],
+        100 * (counts["removed_share"] or 0),
+        counts["valid_lines"],
     )
-    return write_table(lines.where(is_valid()), f"{output}/{CLEAN_TRANSACTIONS}")
+    return stored
 
 
 def decode_workbooks(files: DataFrame, output: str, *, all_sheets: bool = False) -> DataFrame:
