@@ -5,26 +5,39 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillsight.defaults import CHURN_FEATURES, CHURN_WINDOW_DAYS, SEED
-from tillsight.models.boosting import DEFAULT_SETTINGS, BoostingSettings, fit_boosted_trees
+from tillsight.models.boosting import DEFAULT_SETTINGS, BoostingSettings, fit_boosted_trees, fit_many
 from tillsight.models.churn import FORWARD_SETTINGS, ChurnModel, feature_importance, fit_forward_model, held_out_aucs
 from tillsight.models.sampling import class_balance, held_out_rows, oversample, training_rows, with_split
+from tillsight.models.trees import BoostedTrees, probabilities
 from tillsight.models.tuning import TRIALS, propose_settings, search_settings
 from tillsight.operators import evaluation
 from tillsight.operators.cleaning import clean_transactions
-from tillsight.operators.features import model_inputs
-from tillsight.operators.history import forward_labels
-from tillsight.plans.outputs import CHURN_MODEL, FORWARD_CHURN, SCORED_CUSTOMERS, write_report
-from tillsight.session import checkpoint
+from tillsight.operators.drift import feature_drift
+from tillsight.operators.features import churn_features, customer_features, model_inputs
+from tillsight.operators.history import forward_labels, rolling_labels
+from tillsight.plans.outputs import (
+    CHURN_BACKTEST,
+    CHURN_FORECAST,
+    CHURN_MODEL,
+    FORECAST_MODEL,
+    FORWARD_CHURN,
+    SCORED_CUSTOMERS,
+    write_report,
+)
+from tillsight.session import checkpoint, small_frame
 from tillsight.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
+BACKTEST_CUTOFFS = 4
+
 
 @dataclass(frozen=True)
 class ChurnRun:
-    """The saved ``model``, the written ``scored`` table, and the model inputs with their ``split``."""
+    """The saved ``model``, the written ``scored`` table, and the rows learned from with their ``split``."""
 
     model: ChurnModel
     scored: DataFrame
@@ -54,7 +67,8 @@ def train_and_score(
     balanced = checkpoint(oversample(training_rows(split), features, seed=seed))
     if tune:
         search = search_settings(balanced, propose_settings(trials, seed), features, seed=seed)
-        write_report(search.trials, output, "tuning_trials")
+        best = write_report(search.trials, output, "tuning_trials").where("is_best").first()
+        log.info("Trial %d is the best, with a cross-validated AUC of %s", best.trial, best.mean_auc)
         settings = search.best
     log.info("Fitting with %s", settings)
     ensemble = fit_boosted_trees(balanced, features, settings, seed)
@@ -93,6 +107,74 @@ def predict_forward_churn(
     """
     split = with_split(forward_labels(clean_transactions(transactions), window_days))
     ensemble = fit_forward_model(training_rows(split), CHURN_FEATURES, settings, seed)
+    return _write_forward_scores(ensemble, split, output)
+
+
+def forecast_churn(
+    transactions: DataFrame,
+    output: str,
+    window_days: int = CHURN_WINDOW_DAYS,
+    settings: BoostingSettings = FORWARD_SETTINGS,
+    seed: int = SEED,
+) -> ChurnRun:
+    """Save the model of :func:`predict_forward_churn`, and let it say who will not buy in the coming window.
+
+    The forecast table has today's features, scored from the saved files alone. Training rows that
+    lack a class fail the job, since a forecast from them would say nothing.
+    """
+    spark, lines = transactions.sparkSession, clean_transactions(transactions)
+    split = with_split(forward_labels(lines, window_days))
+    ensemble = fit_boosted_trees(training_rows(split), CHURN_FEATURES, settings, seed)
+    past = _write_forward_scores(ensemble, split, output)
+    location = f"{output}/{FORECAST_MODEL}"
+    ChurnModel.with_best_threshold(ensemble, evaluation.score_tallies(held_out_rows(past))).save(spark, location)
+    model = ChurnModel.load(spark, location)
+    forecast = write_table(model.score(customer_features(lines, window_days)), f"{output}/{CHURN_FORECAST}")
+    return ChurnRun(model, forecast, past)
+
+
+def backtest(
+    transactions: DataFrame,
+    output: str,
+    cutoffs: int = BACKTEST_CUTOFFS,
+    window_days: int = CHURN_WINDOW_DAYS,
+    settings: BoostingSettings = FORWARD_SETTINGS,
+    seed: int = SEED,
+) -> DataFrame:
+    """Replay regular retraining: score each of the last ``cutoffs`` with a model fitted to the cutoff before it.
+
+    A report sets each cutoff's AUC beside that of ranking by recency. It marks a cutoff as ``skipped``
+    if its training rows lack a class; such a cutoff has no scores.
+    """
+    rows = checkpoint(rolling_labels(clean_transactions(transactions), cutoffs + 1, window_days))
+    classes = dict(rows.groupBy("age").agg(F.count_distinct("churn")).collect())
+    ages = [age for age in range(1, cutoffs + 1) if classes.get(age + 1) == 2]
+    probability = F.lit(None).cast("double")
+    if ages:
+        models = fit_many(rows, CHURN_FEATURES, [F.col("age") == age + 1 for age in ages], [settings], seed)
+        probability = probabilities(models, F.array_position(F.lit(ages), F.col("age")) - 1)[0]
+    shown = "cutoff", "customer_id", "recency", "frequency", "churn", probability.alias("churn_probability"), "age"
+    scored = write_table(rows.where(F.col("age").isin(ages)).select(*shown), f"{output}/{CHURN_BACKTEST}")
+
+    by, scores = ["age", "cutoff", "score"], {"churn_probability": "auc", "recency": "recency_auc"}
+    stacked = scored.unpivot(["age", "cutoff", "churn"], list(scores), "score", "churn_probability")
+    aucs = evaluation.roc_auc(evaluation.score_tallies(stacked, by), by)
+    aucs = aucs.groupBy("age", "cutoff").pivot("score", list(scores)).max("auc").withColumnsRenamed(scores)
+    planned = [(age, age not in ages) for age in range(1, cutoffs + 1)]
+    report = small_frame(rows.sparkSession, planned, {"age": "int", "skipped": "boolean"}).join(aucs, "age", "left")
+    for row in sorted(write_report(report, output, "backtest_auc").collect()):
+        log.info("Backtest: %s", row.asDict())
+    return scored.drop("age")
+
+
+def report_drift(transactions: DataFrame, output: str, window_days: int = CHURN_WINDOW_DAYS) -> DataFrame:
+    """Report how far today's features have moved from those that the forecast model learns from."""
+    lines = clean_transactions(transactions)
+    drift = feature_drift(forward_labels(lines, window_days), churn_features(lines, window_days))
+    return write_report(drift, output, "feature_drift")
+
+
+def _write_forward_scores(ensemble: BoostedTrees, split: DataFrame, output: str) -> DataFrame:
     scored = ensemble.transform(split).select("customer_id", "split", "recency", "churn", "churn_probability")
     stored = write_table(scored, f"{output}/{FORWARD_CHURN}")
     aucs = write_report(held_out_aucs(stored, ["churn_probability", "recency"]), output, "forward_auc")

@@ -12,7 +12,7 @@ from tillsight.operators.evaluation import score_tallies
 from tillsight.operators.history import forward_labels
 from tillsight.plans import churn as churn_jobs
 from tillsight.plans.features import build_features
-from tillsight.plans.outputs import CHURN_MODEL
+from tillsight.plans.outputs import CHURN_MODEL, read_report
 from tillsight.plans.stages import StagedRun
 from tillsight.queries.inputs import customers, raw_lines, valid_lines
 from tillsight.session import checkpoint, scratch_folder
@@ -96,11 +96,23 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_score_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's split, probability and prediction from the full training job, without tuning."""
     output = scratch_folder(spark, "churn")
-    run = churn_jobs.train_and_score(build_features(raw_lines(spark, data_dir), output), output)
-    threshold = F.lit(run.model.threshold).alias("threshold")
-    return run.scored.join(run.split.select("customer_id", "split"), "customer_id").select(
-        "customer_id", "split", "churn", "churn_probability", threshold, "churn_predicted"
-    )
+    return _calls(churn_jobs.train_and_score(build_features(raw_lines(spark, data_dir), output), output))
+
+
+def tuned_churn_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's score from the training job with its full search, beside the winning trial."""
+    output = scratch_folder(spark, "churn")
+    run = churn_jobs.train_and_score(build_features(raw_lines(spark, data_dir), output), output, tune=True)
+    trials = read_report(spark, output, "tuning_trials")
+    best = trials.where("is_best").first()
+    facts = {
+        "trials": F.lit(trials.count()),
+        "best_trial": F.lit(best.trial),
+        **{name: F.lit(best[name]) for name in tuning.SEARCH_SPACE},
+        "mean_auc": F.lit(best.mean_auc).cast("double"),
+        "saved_trees": F.lit(len(churn.ChurnModel.load(spark, f"{output}/{CHURN_MODEL}").ensemble.trees)),
+    }
+    return _calls(run).withColumns(facts)
 
 
 def forward_churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +125,32 @@ def forward_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_jobs.predict_forward_churn(raw_lines(spark, data_dir), scratch_folder(spark, "forward"))
 
 
+def forecast_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each present customer's chance of not buying in the coming 90 days, beside their record in the last 90."""
+    run = churn_jobs.forecast_churn(raw_lines(spark, data_dir), scratch_folder(spark, "forecast"))
+    past = run.split.drop("recency").withColumnsRenamed({"churn": "past_churn", "churn_probability": "past_probability"})
+    return run.scored.join(past, "customer_id", "left").select(
+        "customer_id",
+        F.col("recency").cast("double"),
+        "split",
+        "past_churn",
+        "past_probability",
+        "churn_probability",
+        F.lit(run.model.threshold).alias("threshold"),
+        "churn_predicted",
+    )
+
+
+def backtest_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A year of quarterly retraining: each quarter's customers, scored by a model of the quarter before."""
+    return churn_jobs.backtest(raw_lines(spark, data_dir), scratch_folder(spark, "backtest"))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each feature's distribution has moved since the forecast model's training rows, bin by bin."""
+    return churn_jobs.report_drift(raw_lines(spark, data_dir), scratch_folder(spark, "drift"))
+
+
 def forward_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which past behaviour predicts future churn, where recency does not give the answer away."""
     training = sampling.training_rows(sampling.with_split(forward_churn_labels(spark, data_dir)))
@@ -130,6 +168,13 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return StagedRun(spark, scratch_folder(spark, "stages"), files, replies).run_all()
 
 
+def _calls(run: churn_jobs.ChurnRun) -> DataFrame:
+    threshold = F.lit(run.model.threshold).alias("threshold")
+    return run.scored.join(run.split.select("customer_id", "split"), "customer_id").select(
+        "customer_id", "split", "churn", "churn_probability", threshold, "churn_predicted"
+    )
+
+
 def _churn_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.with_churn(customers(spark, data_dir, "recency")).drop("recency")
 

@@ -29,3 +29,31 @@ FORWARD_CHURN_LABELS = f"""
 SELECT customer_id, {CUTOFF} AS cutoff, {_MODEL_INPUTS},
        (customer_id NOT IN (SELECT customer_id FROM ({VALID_LINES}) WHERE invoice_date > {CUTOFF}))::INT AS churn
 FROM ({features_of(PAST_LINES)})"""
+
+
+def _rounded_values(customers: str) -> str:
+    stacked = f"UNPIVOT (SELECT {', '.join(FEATURE_NAMES)} FROM ({customers})) ON COLUMNS(*) INTO NAME feature VALUE raw"
+    return f"SELECT feature, raw::VARCHAR::DECIMAL(38, 6)::VARCHAR::DOUBLE AS value FROM ({stacked})"
+
+
+FEATURE_DRIFT = f"""
+WITH baseline AS ({_rounded_values(FORWARD_CHURN_LABELS)}), today AS ({_rounded_values(CHURN_FEATURES)}),
+sorted AS (SELECT feature, list(value ORDER BY value) AS ascending FROM baseline GROUP BY feature),
+edges AS (
+    SELECT feature, ascending[(len(ascending) * tenth + 9) // 10] AS upper_edge FROM sorted, range(1, 10) AS t(tenth)
+    UNION SELECT feature, NULL FROM sorted),
+bins AS (
+    SELECT *, row_number() OVER upwards AS bin, coalesce(lag(upper_edge) OVER upwards, '-inf') AS low,
+           coalesce(upper_edge, 'inf') AS high
+    FROM edges WINDOW upwards AS (PARTITION BY feature ORDER BY upper_edge NULLS LAST)),
+sizes AS (
+    SELECT feature, bin, upper_edge,
+           (SELECT count(*) FROM baseline WHERE feature = bins.feature AND value > low AND value <= high) AS before,
+           (SELECT count(*) FROM today WHERE feature = bins.feature AND value > low AND value <= high) AS now
+    FROM bins),
+shares AS (
+    SELECT *, greatest(before / sum(before) OVER own, 0.0001) AS b, greatest(now / sum(now) OVER own, 0.0001) AS c
+    FROM sizes WINDOW own AS (PARTITION BY feature))
+SELECT feature, bin, upper_edge, before AS baseline_customers, now AS current_customers,
+       sum((c - b) * ln(c / b)) OVER (PARTITION BY feature) AS psi
+FROM shares"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.defaults import RFM_MEASURES
 from tillsight.operators import features, history
 from tillsight.operators.quintiles import with_rfm_scores
-from tillsight.plans.features import build_features, build_history, score_approximately
+from tillsight.plans.features import build_features, build_history, build_net_value, score_approximately
 from tillsight.plans.ingest import ingest_lines
 from tillsight.queries.inputs import customers, raw_lines, valid_lines
 from tillsight.session import scratch_folder
@@ -58,6 +58,11 @@ def invoice_level_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.invoice_level_features(valid_lines(spark, data_dir))
 
 
+def net_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's spend net of the returns and cancellations that can be traced to their purchases."""
+    return build_net_value(raw_lines(spark, data_dir), scratch_folder(spark, "returns"))
+
+
 def monthly_rfm_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table of every customer's measures and churn flag at each month's end."""
     return build_history(raw_lines(spark, data_dir), scratch_folder(spark, "history"))

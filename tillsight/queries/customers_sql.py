@@ -80,3 +80,21 @@ SELECT past.rfm_score AS score_before, present.rfm_score AS score_now, count(*)
        sum(present.monetary) AS monetary, count(*) / sum(count(*)) OVER (PARTITION BY past.rfm_score) AS share
 FROM ({FEATURES}) AS present LEFT JOIN ({features_of(PAST_LINES)}) AS past USING (customer_id)
 GROUP BY past.rfm_score, present.rfm_score"""
+
+NET_CUSTOMER_VALUE = f"""
+WITH sales AS (
+    SELECT customer_id, stock_code, invoice_date AS sold_at, sum(revenue) AS sale_value
+    FROM ({DATED_LINES}) GROUP BY ALL),
+returned AS (
+    SELECT customer_id, stock_code, abs(quantity * price::DECIMAL(20, 2)) AS value,
+           (SELECT max(sold_at) FROM sales
+            WHERE customer_id = line.customer_id AND stock_code = line.stock_code AND sold_at <= invoice_date) AS sold_at
+    FROM invoice_lines AS line WHERE price > 0 AND (quantity < 0 OR quantity > 0 AND starts_with(invoice, 'C'))),
+by_sale AS (
+    SELECT customer_id, count(sold_at) AS matched, count(*) - count(sold_at) AS unmatched,
+           least(sum(value), coalesce(max(sale_value), 0)) AS refund
+    FROM returned LEFT JOIN sales USING (customer_id, stock_code, sold_at) GROUP BY customer_id, stock_code, sold_at)
+SELECT customer_id, monetary, coalesce(sum(matched), 0) AS matched_returns,
+       coalesce(sum(unmatched), 0) AS unmatched_returns, coalesce(sum(refund), 0) AS refunded,
+       monetary - refunded AS net_monetary
+FROM ({CUSTOMER_RFM}) LEFT JOIN by_sale USING (customer_id) GROUP BY customer_id, monetary"""
