@@ -2,7 +2,16 @@ from unittest.mock import Mock
 
 import pytest
 
-from tillsight.session import CHECKPOINT_SETTING, scratch_folder, shared_folder, shuffles_sized_for
+from tillsight.session import (
+    CHECKPOINT_SETTING,
+    SHUFFLE_PARTITIONS,
+    checkpoint_columns,
+    scratch_folder,
+    shared_folder,
+    temporary_folder,
+    with_settings,
+)
+from tillsight.sources.files import modified_at
 
 
 def cluster_session(settings: dict[str, str]) -> Mock:
@@ -17,12 +26,18 @@ def test_scratch_folders_are_new_and_under_the_configured_folder(spark):
     assert first != second and spark.conf.get(CHECKPOINT_SETTING) in first
 
 
-def test_shuffle_partitions_are_only_lowered_and_always_restored(spark):
-    for partitions, expected in [(1, "2"), (100, "8")]:
-        with pytest.raises(ConnectionError), shuffles_sized_for(spark.range(100, numPartitions=partitions)):
-            assert spark.conf.get("spark.sql.shuffle.partitions") == expected
-            raise ConnectionError
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+def test_changed_settings_are_restored_even_after_an_error(spark):
+    with pytest.raises(ConnectionError), with_settings(spark, {SHUFFLE_PARTITIONS: 2, "spark.sql.cbo.enabled": True}):
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "2"
+        raise ConnectionError
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == "8" and spark.conf.get("spark.sql.cbo.enabled", None) is None
+
+
+def test_a_temporary_folder_goes_and_its_neighbours_stay(spark):
+    neighbour = checkpoint_columns(spark.range(2))
+    with temporary_folder(spark, "x") as folder:
+        spark.range(1).write.parquet(folder)
+    assert modified_at(spark, folder) is None and neighbour.count() == 2
 
 
 def test_a_cluster_uses_the_folder_that_it_names():

@@ -146,6 +146,10 @@ def test_the_command_line_picks_up_a_new_file_even_with_an_old_time(spark, drop,
         ("ingest-csv", "csv_exports", [], "clean_transactions"),
         ("history", "invoice_lines", ["--month", "2024-02-01"], "rfm_history/month_start=2024-02-01"),
         ("load-transactions", "invoice_lines", [], "transactions"),
+        ("net-value", "invoice_lines", [], "traced_returns"),
+        ("forecast", "invoice_lines", [], "forecast_model"),
+        ("backtest", "invoice_lines", ["--cutoffs", "1"], "churn_backtest"),
+        ("drift", "invoice_lines", [], "reports/feature_drift"),
     ],
 )
 def test_the_command_line_writes_each_jobs_table(spark, tiny_data, tmp_path, job, source, options, written):

@@ -30,9 +30,9 @@ class Feed:
         frame(self.spark, self.schema, rows).write.mode("append").parquet(self.inbox)
         return self
 
-    def run(self, files_per_batch=None):
+    def run(self, files_per_batch=None, state_partitions=None):
         stream = runner.read_stream(self.spark, self.inbox, self.schema, files_per_batch)
-        return runner.run(self.job(stream, self.output))
+        return runner.run(self.spark, self.job(stream, self.output), state_partitions=state_partitions)
 
 
 def test_every_line_lands_once_in_the_clean_table_or_the_quarantine(spark, tmp_path):
@@ -80,19 +80,28 @@ def test_a_late_line_joins_two_spells(spark, tmp_path):
     assert spells["other"].n_lines == 1
 
 
-def test_daily_revenue_keeps_days_open_just_long_enough(spark, tmp_path):
+def test_daily_revenue_counts_every_punctual_line_even_in_a_delayed_file(spark, tmp_path):
     feed = Feed(spark, tmp_path, lines.daily_revenue)
     last_minute = "2024-01-08 23:59"
     feed.land(line("1", "2024-01-01", loaded="2024-01-01"), line("1", "2030-01-01", loaded="2024-01-01")).run()
     feed.land(line("1", "2024-01-08", loaded=last_minute), line("undated", None, loaded=last_minute)).run()
     feed.land(*[line(name, "2024-01-01 23:59", loaded=last_minute) for name in "12"]).run()
     feed.land(line("late", "2024-01-01 23:58", loaded=last_minute), line("1", "2024-03-01", loaded="2024-03-01"))
-    totals, _ = feed.run()
+    feed.run()
 
     days = keyed(feed.store.read(lines.DAILY_REVENUE), "sale_day")
     assert len(days) == 4 and days[date(2024, 1, 1)][2:] == (3, 3, 2)
     assert set(keyed(spark.read.parquet(f"{feed.output}/{lines.LATE_LINES}"), "customer_id")) == {"late", "undated"}
-    assert [operator.numRowsTotal for operator in totals.lastProgress.stateOperators] == [2, 2]
+
+    feed.land(*[line(name, "2024-01-01 12:00", loaded="2024-01-02") for name in "13"]).run()
+    assert keyed(feed.store.read(lines.DAILY_REVENUE), "sale_day")[date(2024, 1, 1)][2:] == (5, 5, 3)
+
+
+def test_state_is_kept_in_rocksdb_in_as_many_parts_as_asked_for(spark, tmp_path):
+    (query,) = Feed(spark, tmp_path, customers.running_totals).land(line()).run(state_partitions=3)
+    operators = query.lastProgress.stateOperators
+    assert operators and all(state.numShufflePartitions == 3 and "rocksdbPutCount" in state.customMetrics for state in operators)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_alerts_follow_a_pair_across_batches_and_a_replay(spark, tmp_path):

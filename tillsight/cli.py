@@ -18,7 +18,8 @@ from tillsight.plans import churn, features, incremental, ingest, insights, segm
 from tillsight.plans.stages import STAGES, StagedRun
 from tillsight.session import build_session
 from tillsight.sources.batch_store import BatchStore
-from tillsight.sources.files import modified_at, read_folder
+from tillsight.sources.files import modified_at
+from tillsight.sources.folders import read_folder
 from tillsight.sources.headers import conform_lines
 from tillsight.sources.tables import MissingInputError, read_checked, write_table
 from tillsight.streaming import runner
@@ -45,7 +46,9 @@ _OPTIONS = {
     "--month": {"type": date.fromisoformat, "action": "append", "help": "replace only this month, by its first day"},
     "--tune": {"action": "store_true", "help": "search for the best tree settings before fitting"},
     "--trials": {"type": int, "default": TRIALS, "help": "settings to try with --tune"},
-    "--model": {"required": True, "help": "a churn_model folder written by the job churn"},
+    "--log-scale": {"action": "store_true", "help": "cluster the logarithms, so that no outlier decides the segments"},
+    "--cutoffs": {"type": int, "default": churn.BACKTEST_CUTOFFS, "help": "how many past windows to test on"},
+    "--model": {"required": True, "help": "a model folder written by the job churn or forecast"},
     "--replies": {"help": "a table of raw language-model replies"},
     "--ask": {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION", "help": "a language model to ask instead"},
     "--stage": {"choices": STAGES, "help": "run only this stage"},
@@ -56,6 +59,7 @@ _OPTIONS = {
     "--job": {"choices": _STREAMS, "required": True, "help": "the streaming job to run"},
     "--interval": {"help": "keep running, with a batch every interval such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "the most files that one batch reads"},
+    "--state-partitions": {"type": int, "help": "parts of a new stream's state; by default the shuffle partitions"},
 }
 
 
@@ -66,7 +70,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillsight").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except MissingInputError as error:
+    except (MissingInputError, insights.ModelCallError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -91,10 +95,14 @@ def _parser() -> ArgumentParser:
     add("ingest-lines", _ingest_lines, "a Parquet table of raw invoice lines")
     add("features", _features, "the clean transactions table", "--window-days")
     add("history", _history, "the clean transactions table", "--month", "--window-days")
-    add("segments", _segments, "the customer feature table")
+    add("net-value", _net_value, "a table of raw invoice lines, returns included")
+    add("segments", _segments, "the customer feature table", "--log-scale")
     add("churn", _churn, "the customer feature table, segmented or not", "--tune", "--trials")
     add("score", _score, "a table with the model's features", "--model")
     add("forward-churn", _forward_churn, "the clean transactions table", "--window-days")
+    add("forecast", _forecast, "the clean transactions table", "--window-days")
+    add("backtest", _backtest, "the clean transactions table", "--window-days", "--cutoffs")
+    add("drift", _drift, "the clean transactions table", "--window-days")
     add("insights", _insights, "the scored customers", "--scores", "--replies", "--ask", "--window-days")
     add("load-transactions", _load_transactions, "a table of invoice lines")
     add("load-customers", _load_customers, "the scored customers", "--scores")
@@ -102,7 +110,8 @@ def _parser() -> ArgumentParser:
     add("merge-transactions", _merge_transactions, "a batch of landed invoice lines", "--batch")
     add("merge-scores", _merge_scores, "a batch of served predictions", "--batch", "--scores")
     add("refresh-rfm", _refresh_rfm, "a batch of landed invoice lines", "--batch")
-    add("stream", _stream, "a folder of landing Parquet files", "--job", "--scores", "--interval", "--files-per-batch")
+    pace = "--interval", "--files-per-batch", "--state-partitions"
+    add("stream", _stream, "a folder of landing Parquet files", "--job", "--scores", *pace)
     add("query", _query, "the folder of input tables", "--name")
     return parser
 
@@ -149,9 +158,15 @@ def _history(spark: SparkSession, args: Namespace) -> None:
     features.build_history(transactions, args.output, args.month or (), args.window_days)
 
 
+def _net_value(spark: SparkSession, args: Namespace) -> None:
+    """Trace returns to their sales, and write each customer's spend net of them."""
+    features.build_net_value(read_checked(spark, args.input, schemas.LINE).select(*schemas.LINE), args.output)
+
+
 def _segments(spark: SparkSession, args: Namespace) -> None:
     """Cluster the customers and name their segments."""
-    segments.segment_customers(read_checked(spark, args.input, schemas.CUSTOMER_FEATURES), args.output)
+    customers = read_checked(spark, args.input, schemas.CUSTOMER_FEATURES)
+    segments.segment_customers(customers, args.output, log_scale=args.log_scale)
 
 
 def _churn(spark: SparkSession, args: Namespace) -> None:
@@ -170,6 +185,21 @@ def _forward_churn(spark: SparkSession, args: Namespace) -> None:
     churn.predict_forward_churn(read_checked(spark, args.input, schemas.LINE), args.output, args.window_days)
 
 
+def _forecast(spark: SparkSession, args: Namespace) -> None:
+    """Save a model of who stops buying, and score today's customers with it."""
+    churn.forecast_churn(read_checked(spark, args.input, schemas.LINE), args.output, args.window_days)
+
+
+def _backtest(spark: SparkSession, args: Namespace) -> None:
+    """Test the forecast on past windows, each with a model of the window before."""
+    churn.backtest(read_checked(spark, args.input, schemas.LINE), args.output, args.cutoffs, args.window_days)
+
+
+def _drift(spark: SparkSession, args: Namespace) -> None:
+    """Report how far today's features have moved from those that the forecast learns from."""
+    churn.report_drift(read_checked(spark, args.input, schemas.LINE), args.output, args.window_days)
+
+
 def _insights(spark: SparkSession, args: Namespace) -> None:
     """Write metrics and prompts and, given replies or a model, the insight documents."""
     customers, replies = _scored_customers(spark, args), _replies(spark, args)
@@ -220,7 +250,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     schema, job = _STREAMS[args.job]
     if job is risk_alerts:
         job = partial(risk_alerts, scores=_stored_scores(spark, args))
-    runner.run(job(runner.read_stream(spark, args.input, schema, args.files_per_batch), args.output), args.interval)
+    writers = job(runner.read_stream(spark, args.input, schema, args.files_per_batch), args.output)
+    runner.run(spark, writers, args.interval, args.state_partitions)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:

@@ -13,11 +13,12 @@ from tillsight.defaults import CHURN_WINDOW_DAYS, DECISION_THRESHOLD
 from tillsight.functions.dates import period_start
 from tillsight.operators.cleaning import TRANSACTION_KEY, clean_transactions, has_null_key
 from tillsight.operators.evaluation import predicts_churn
-from tillsight.operators.features import country_totals, pool_countries, with_churn, with_recency
+from tillsight.operators.features import COUNTED_FIELDS, country_totals, pool_countries, with_churn, with_recency
 from tillsight.operators.ranking import greatest_per_key
 from tillsight.plans.outputs import CURRENT_RFM
-from tillsight.schemas import CUSTOMER_RFM, CUSTOMER_SCORE, LANDED_LINE, LINE, LINE_REVENUE, MONEY
-from tillsight.sources.batch_store import BatchStore, StoredTable
+from tillsight.schemas import CUSTOMER_RFM, CUSTOMER_SCORE, LANDED_LINE, LINE_REVENUE, MONEY
+from tillsight.session import checkpoint
+from tillsight.sources.batch_store import Batch, BatchStore, StoredTable
 from tillsight.sources.deliveries import write_apart
 from tillsight.sources.tables import read_table, write_table
 
@@ -33,7 +34,10 @@ KEYLESS_LINES = StoredTable("keyless_lines", LANDED_LINE)
 SCORES = StoredTable(
     "customer_scores", {**CUSTOMER_SCORE, "prediction_id": "bigint", "churn_predicted": "int"}, ("customer_id",)
 )
-COUNTED_VALUES = StoredTable("counted_values", {"customer_id": "string", "field": "string", "value": "string"})
+COUNTED_VALUES = StoredTable(
+    "counted_values", {"customer_id": "string", "field": "string", "value": "string"}, clustered_by="customer_id"
+)
+APPLIED_LOADS = StoredTable("applied_loads", {"loaded_at": "timestamp_ntz", "checksum": "decimal(38,0)"})
 CUSTOMER_TOTALS = StoredTable(
     "customer_totals",
     {
@@ -47,8 +51,12 @@ CUSTOMER_TOTALS = StoredTable(
         "last_purchase": "timestamp_ntz",
         "last_batch": "struct<number:int, name:string>",
     },
+    key=("customer_id",),
+    clustered_by="customer_id",
 )
 
+_MEASURED_FIELDS = {field: sql_type for field, sql_type in LANDED_LINE.items() if field != "description"}
+
 
 def merge_transactions(store: BatchStore, name: str, lines: DataFrame) -> None:
     """Keep the latest loaded valid line of each invoice and product; quarantine lines without a full key."""
@@ -90,34 +98,11 @@ def merge_customer_totals(store: BatchStore, name: str, lines: DataFrame) -> Non
     """Add a batch of lines to the stored totals of each customer and country.
 
     Distinct counts stay exact because the store remembers each customer's invoices and products.
+    Only the state of the batch's own customers is read, and only their totals are written.
     """
-    if _is_replay(store, name):
-        return
-    valid = clean_transactions(lines)
-    values = valid.unpivot("customer_id", ["invoice", "stock_code"], "field", "value").dropna().distinct()
-    # Asking first which of its values are known lets Spark broadcast a small batch and only scan the store.
-    known = store.read(COUNTED_VALUES).join(values, values.columns, "left_semi")
-    unseen = values.join(known, values.columns, "left_anti")
-    with store.batch(name) as batch:
-        first_seen = batch.write(COUNTED_VALUES, unseen).select(
-            "customer_id",
-            (F.col("field") == "invoice").cast("bigint").alias("frequency"),
-            (F.col("field") == "stock_code").cast("bigint").alias("n_products"),
-        )
-        this_batch = F.struct(F.lit(batch.number).alias("number"), F.lit(name).alias("name"))
-        totals = (
-            store.read(CUSTOMER_TOTALS)
-            .unionByName(country_totals(valid).withColumn("last_batch", this_batch), allowMissingColumns=True)
-            .unionByName(first_seen, allowMissingColumns=True)
-            .groupBy("customer_id", "country")
-            .agg(
-                *[F.sum(total).alias(total) for total in ("n_lines", "monetary", "frequency", "n_products")],
-                F.min("first_purchase").alias("first_purchase"),
-                F.max("last_purchase").alias("last_purchase"),
-                F.max("last_batch").alias("last_batch"),
-            )
-        )
-        batch.replace(CUSTOMER_TOTALS, totals)
+    if not _is_replay(store, name):
+        with store.batch(name) as batch:
+            _add_to_totals(store, batch, lines)
 
 
 def write_customer_rfm(store: BatchStore, window_days: int = CHURN_WINDOW_DAYS) -> DataFrame:
@@ -133,15 +118,51 @@ def write_customer_rfm(store: BatchStore, window_days: int = CHURN_WINDOW_DAYS)
 
 
 def refresh_customer_rfm(store: BatchStore, lines: DataFrame, period: str = "quarter") -> DataFrame:
-    """Apply, oldest first, each calendar ``period`` of ``loaded_at`` that the store lacks; return the RFM table.
+    """Apply the loads that the store lacks, in one batch per calendar ``period``; return the RFM table.
 
-    A period is applied once, so ``lines`` should hold only periods whose loading has ended.
+    A load is all lines with one ``loaded_at``, and may come at any time, also for a period that has
+    been applied before. A load that comes again is skipped. If its lines are not the same as the
+    first time, nothing is applied and ``ValueError`` is raised, because its new lines cannot be told apart.
     """
-    needed = {field: sql_type for field, sql_type in LINE.items() if field != "description"}
-    batches = lines.select(*needed, period_start("loaded_at", period).cast("string").alias("batch"))
-    for name, folder in sorted(write_apart(batches.where(~F.col("batch").isin(store.applied())), "batch").items()):
-        merge_customer_totals(store, name, read_table(store.spark, folder, needed))
-    return write_customer_rfm(store).withColumn("last_batch", F.to_date("last_batch"))
+    lines, applied = lines.select(*_MEASURED_FIELDS), store.read(APPLIED_LOADS)
+    repeated = _load_checksums(lines.join(applied, "loaded_at", "left_semi"))
+    if changed := repeated.join(applied, list(APPLIED_LOADS.schema), "left_anti").first():
+        raise ValueError(f"The load of {changed.loaded_at} was applied with other lines; give new lines a new loaded_at")
+    fresh = lines.join(applied, "loaded_at", "left_anti")
+    periods = write_apart(fresh.withColumn("period", period_start("loaded_at", period).cast("string")), "period")
+    for start, folder in sorted(periods.items()):
+        earlier = sum(name.startswith(start) for name in store.applied())
+        loads = read_table(store.spark, folder, _MEASURED_FIELDS)
+        with store.batch(f"{start} part {earlier + 1}" if earlier else start) as batch:
+            _add_to_totals(store, batch, loads)
+            batch.write(APPLIED_LOADS, _load_checksums(loads))
+    return write_customer_rfm(store).withColumn("last_batch", F.to_date(F.substring_index("last_batch", " ", 1)))
+
+
+def _load_checksums(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("loaded_at").agg(F.sum(F.xxhash64(*_MEASURED_FIELDS).cast("decimal(28,0)")).alias("checksum"))
+
+
+def _add_to_totals(store: BatchStore, batch: Batch, lines: DataFrame) -> None:
+    valid = clean_transactions(lines)
+    values = checkpoint(valid.unpivot("customer_id", list(COUNTED_FIELDS), "field", "value").dropna().distinct())
+    unseen = values.join(store.lookup(COUNTED_VALUES, values), values.columns, "left_anti")
+    counts = [(F.col("field") == field).cast("bigint").alias(count) for field, count in COUNTED_FIELDS.items()]
+    first_seen = batch.write(COUNTED_VALUES, unseen).select("customer_id", *counts)
+    this_batch = F.struct(F.lit(batch.number).alias("number"), F.lit(batch.name).alias("name"))
+    totals = (
+        store.lookup(CUSTOMER_TOTALS, valid.select("customer_id"))
+        .unionByName(country_totals(valid).withColumn("last_batch", this_batch), allowMissingColumns=True)
+        .unionByName(first_seen, allowMissingColumns=True)
+        .groupBy("customer_id", "country")
+        .agg(
+            *[F.sum(total).alias(total) for total in ("n_lines", "monetary", *COUNTED_FIELDS.values())],
+            F.min("first_purchase").alias("first_purchase"),
+            F.max("last_purchase").alias("last_purchase"),
+            F.max("last_batch").alias("last_batch"),
+        )
+    )
+    batch.write(CUSTOMER_TOTALS, totals)
 
 
 def _is_replay(store: BatchStore, name: str) -> bool:

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.plans import incremental
-from tillsight.session import scratch_folder, shuffles_sized_for
+from tillsight.session import scratch_folder
 from tillsight.sources.batch_store import BatchStore
 from tillsight.sources.deliveries import deliveries
 from tillsight.sources.tables import read_input
@@ -75,7 +75,8 @@ def stream_latest_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _streamed(spark: SparkSession, data_dir: str, table: str, job: StreamJob) -> BatchStore:
-    history, output = read_input(spark, data_dir, table), scratch_folder(spark, "stream")
-    with shuffles_sized_for(history):
-        backfill(history, _ARRIVAL[table], job, scratch_folder(spark, "inbox"), output)
+    """The store of a stream that ends with its backfill, and so needs only one state partition per core."""
+    history = read_input(spark, data_dir, table)
+    inbox, output = scratch_folder(spark, "inbox"), scratch_folder(spark, "stream")
+    backfill(history, _ARRIVAL[table], job, inbox, output, state_partitions=spark.sparkContext.defaultParallelism)
     return BatchStore(spark, output)

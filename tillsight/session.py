@@ -15,8 +15,8 @@ from tillsight.schemas import Schema, ddl
 from tillsight.sources.files import locate, qualified
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -82,22 +82,23 @@ def checkpoint_columns(frame: DataFrame) -> DataFrame:
 
 def task_slots(spark: SparkSession) -> int:
     """How many partitions to spread a step over when its cost is computing rather than bytes."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 @contextmanager
-def shuffles_sized_for(table: DataFrame) -> Iterator[None]:
-    """Within the block, use no more shuffle partitions than twice the partitions that ``table`` is read in.
-
-    Adaptive execution merges small partitions by itself, except in streams, where each is a state store.
-    """
-    settings = table.sparkSession.conf
-    configured = settings.get(_SHUFFLE_PARTITIONS)
-    settings.set(_SHUFFLE_PARTITIONS, min(int(configured), 2 * max(1, table.rdd.getNumPartitions())))
+def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        settings.set(_SHUFFLE_PARTITIONS, configured)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:

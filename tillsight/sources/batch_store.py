@@ -15,15 +15,17 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillsight.operators.joins import join_on_equal
+from tillsight.operators.joins import broadcast_if_small, join_on_equal
 from tillsight.operators.ranking import greatest_per_key
 from tillsight.schemas import Schema, ddl
 from tillsight.sources.files import create_marker, list_names
 
 _BATCH_NO = "_batch_no"
+# A lookup of more values than this is pushed into the scan as their range rather than their list.
+_MAX_LISTED_VALUES = 1_000
 
 
 @dataclass(frozen=True)
@@ -32,21 +34,25 @@ class StoredTable:
 
     With a ``precedence`` too, each key has one row, and only a row that is greater in those columns
     replaces it. Such a table can be upserted without reading it, and in any order of batches.
+
+    The files of a table ``clustered_by`` a non-null column are sorted by it, so that a lookup skips the
+    files, row groups and pages that hold other values.
     """
 
     name: str
     schema: Schema
     key: tuple[str, ...] = ()
     precedence: tuple[str, ...] = ()
+    clustered_by: str | None = None
 
 
 class BatchStore:
     """The tables under ``root``.
 
-    A batch writes only the rows that it changes. After ``max_change_folders`` such writes a keyed
-    table is written in full again, which keeps reading cheap; choose 0 for a table that is read far
-    more often than written. Older folders are then no longer read, and are left for the storage's
-    retention policy.
+    A batch writes only the rows that it changes. After ``max_change_folders`` such writes a keyed or
+    clustered table is written in full again, which keeps reading cheap; choose 0 for a table that is
+    read far more often than written. Older folders are then no longer read, and are left for the
+    storage's retention policy. In between, a read resolves only the keys that have changed.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_change_folders: int = 24):
@@ -63,8 +69,14 @@ class BatchStore:
         return self._current_rows(table, self._folders(table)).drop(_BATCH_NO)
 
     def lookup(self, table: StoredTable, keys: DataFrame) -> DataFrame:
-        """The stored rows that match a row of ``keys`` on all its columns, which are key columns."""
-        return join_on_equal(self.read(table), keys.distinct(), keys.columns, "left_semi")
+        """The stored rows that match a row of ``keys`` on all its columns, which are key columns.
+
+        Few keys are broadcast, so the table is not shuffled. ``keys`` is read more than once.
+        """
+        stored, wanted = self.read(table), broadcast_if_small(keys.distinct())
+        if table.clustered_by in keys.columns:
+            stored = stored.where(_among(wanted, table.clustered_by))
+        return join_on_equal(stored, wanted, keys.columns, "left_semi")
 
     @contextmanager
     def batch(self, name: str) -> Iterator["Batch"]:
@@ -72,7 +84,7 @@ class BatchStore:
         applied = self.applied()
         if name in applied:
             raise ValueError(f"The batch {name} has already been applied to {self.root}")
-        batch = Batch(self, len(applied))
+        batch = Batch(self, len(applied), name)
         yield batch
         create_marker(self.spark, f"{self.root}/_applied/{batch.id}-{quote(name, safe='')}")
 
@@ -97,11 +109,12 @@ class BatchStore:
     def _current_rows(self, table: StoredTable, folders: list[str]) -> DataFrame:
         if not table.key or len(folders) < 2:
             return self._scan(table, folders)
-        if table.precedence:
-            return greatest_per_key(self._scan(table, folders), table.key, table.precedence)
         full, changes = self._scan(table, folders[:1]), self._scan(table, folders[1:])
         untouched = join_on_equal(full, changes.select(*table.key), table.key, "left_anti")
-        if len(folders) > 2:
+        if table.precedence:
+            contested = join_on_equal(full, changes.select(*table.key), table.key, "left_semi")
+            changes = greatest_per_key(changes.unionByName(contested), table.key, table.precedence)
+        elif len(folders) > 2:
             newest = F.max(_BATCH_NO).over(Window.partitionBy(*table.key))
             changes = changes.withColumn("_newest", newest).where(F.col(_BATCH_NO) == F.col("_newest")).drop("_newest")
         return untouched.unionByName(changes)
@@ -110,8 +123,9 @@ class BatchStore:
 class Batch:
     """The writes of one batch to a :class:`BatchStore`."""
 
-    def __init__(self, store: BatchStore, number: int):
+    def __init__(self, store: BatchStore, number: int, name: str):
         self._store = store
+        self.name = name
         self.number = number
         self.id = f"{number:08d}_{uuid.uuid4().hex[:8]}"
 
@@ -120,16 +134,31 @@ class Batch:
         if table.precedence:
             rows = greatest_per_key(rows.select(*table.schema), table.key, table.precedence)
         folder = self._save(table, rows, "changes")
-        if table.key and len(earlier := self._store._folders(table)) > self._store.max_change_folders:
+        compacts = table.key or table.clustered_by
+        if compacts and len(earlier := self._store._folders(table)) > self._store.max_change_folders:
             self.replace(table, self._store._current_rows(table, [*earlier, folder]))
         return self._store._scan(table, [folder]).drop(_BATCH_NO)
 
     def replace(self, table: StoredTable, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._save(table, rows, "full")
+        self._save(table, rows.repartitionByRange(*_file_order(table)) if table.clustered_by else rows, "full")
 
     def _save(self, table: StoredTable, rows: DataFrame, kind: str) -> str:
         folder = f"{self._store.root}/{table.name}/{self.id}.{kind}"
         typed = [f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in table.schema.items()]
-        rows.selectExpr(*typed, f"{self.number} AS {_BATCH_NO}").write.parquet(folder)
+        rows = rows.selectExpr(*typed, f"{self.number} AS {_BATCH_NO}")
+        (rows.sortWithinPartitions(*_file_order(table)) if table.clustered_by else rows).write.parquet(folder)
         return folder
+
+
+def _file_order(table: StoredTable) -> list[str]:
+    """The further columns let a very frequent value of the first span several files."""
+    return list(dict.fromkeys([table.clustered_by, *(table.key or table.schema)]))
+
+
+def _among(keys: DataFrame, column: str) -> Column:
+    """A condition that Parquet can apply, and that holds for all values of ``column`` in ``keys``."""
+    values = [value for (value,) in keys.select(column).distinct().take(_MAX_LISTED_VALUES + 1)]
+    if len(values) <= _MAX_LISTED_VALUES:
+        return F.col(column).isin(values)
+    return F.col(column).between(*keys.agg(F.min(column), F.max(column)).first())

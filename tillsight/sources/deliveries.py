@@ -18,16 +18,14 @@ def delivery_no(table: DataFrame, arrival: str, count: int = DELIVERIES) -> Colu
 
 
 def deliveries(table: DataFrame, arrival: str, count: int = DELIVERIES) -> list[DataFrame]:
-    """The rows of each :func:`delivery_no`, in order, as filters on ``table``."""
-    number = delivery_no(table, arrival, count)
-    return [table.where(number == wanted) for wanted in range(count)]
+    """The rows of each :func:`delivery_no`, in order, written apart in one pass over ``table``."""
+    folders = write_apart(table.withColumn("delivery", delivery_no(table, arrival, count)), "delivery")
+    reader = table.sparkSession.read.schema(table.schema)
+    return [reader.parquet(folders[number]) if number in folders else table.limit(0) for number in map(str, range(count))]
 
 
 def write_apart(table: DataFrame, column: str) -> dict[str, str]:
-    """Copy ``table`` in one pass into a scratch folder per value of ``column``, and return them by value.
-
-    This suits deliveries that are many or are read repeatedly, where every filter would be a full scan.
-    """
+    """Copy ``table`` in one pass into a scratch folder per value of ``column``, and return them by value."""
     root = scratch_folder(table.sparkSession, "deliveries")
     table.write.partitionBy(column).parquet(root)
     names = [name for name in list_names(table.sparkSession, root) if name.startswith(f"{column}=")]

@@ -1,12 +1,8 @@
-"""Folders of delivered files, and the few file-system calls that jobs need, on any Hadoop storage."""
+"""The few file-system calls that jobs need, on any Hadoop storage."""
 
-import logging
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-log = logging.getLogger(__name__)
 
 
 def locate(spark: SparkSession, location: str):
@@ -58,18 +54,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """One row per file below ``folder``: ``file_name`` relative to it, ``received_at`` and ``content``.
-
-    Executors read the bytes, and only when ``content`` is used. Spark leaves out names that start
-    with a dot or an underscore. It also gives no row for a file of zero bytes, so those are logged.
-    """
-    prefix = qualified(spark, folder).rstrip("/") + "/"
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
-    if empty := len(files._jdf.inputFiles()) - files.count():
-        log.warning("Skipped %d empty files in %s", empty, folder)
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_name"),
-        F.col("modificationTime").alias("received_at"),
-        "content",
-    )
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a new name, on the same storage or another."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*locate(spark, source), *locate(spark, target), False, settings)

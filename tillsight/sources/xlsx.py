@@ -109,9 +109,12 @@ def _joined_runs(text: ElementTree.Element) -> str:
     return joined
 
 
-def _plain_number(stored: str) -> str:
-    """A stored number in its shortest form, without exponent or trailing ``.0``."""
+def _plain_number(stored: str) -> str | None:
+    """A stored number in its shortest form, without exponent or trailing ``.0``; ``None`` if it is no number."""
     if stored.isdigit():
         return stored.lstrip("0") or "0"
-    shortest = repr(float(stored))
+    try:
+        shortest = repr(float(stored))
+    except ValueError:
+        return None
     return format(Decimal(shortest), "f") if "e" in shortest else shortest.removesuffix(".0")

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillsight.functions.dates import days
-from tillsight.functions.rounding import money_sum
 from tillsight.operators.cleaning import clean_transactions, is_valid, rejected_lines
+from tillsight.operators.joins import join_on_equal
 from tillsight.schemas import LANDED_LINE, LINE_REVENUE, MONEY
-from tillsight.sources.batch_store import StoredTable
+from tillsight.session import checkpoint
+from tillsight.sources.batch_store import Batch, BatchStore, StoredTable
 from tillsight.sources.tables import read_table
-from tillsight.streaming.dedup import drop_nearby_copies
 from tillsight.streaming.runner import into_store
 
 CLEAN_LINES = "clean_lines"
@@ -33,6 +33,10 @@ DAILY_REVENUE = StoredTable(
     "daily_revenue",
     {"sale_day": "date", "country": "string", "n_lines": "bigint", "revenue": MONEY, "customers": "bigint"},
     ("sale_day", "country"),
+    clustered_by="sale_day",
+)
+DAILY_BUYERS = StoredTable(
+    "daily_buyers", {"sale_day": "date", "country": "string", "customer_id": "string"}, clustered_by="sale_day"
 )
 
 
@@ -63,45 +67,37 @@ def validation_counts(lines: DataFrame, output: str) -> list[DataStreamWriter]:
 
 
 def daily_revenue(lines: DataFrame, output: str, lateness_days: int = 7) -> list[DataStreamWriter]:
-    """Keep lines, revenue and exact distinct buyers per day and country, from a stream in load order.
+    """Keep lines, revenue and exact distinct buyers per day and country, in whatever order files land.
 
     Valid lines that are undated, or loaded more than ``lateness_days`` after the sale, go to a side
-    table. State is dropped once a day can get no more lines. Spark follows the slower of two
-    watermarks, on the day of sale and on the load, so a line dated in the future closes no day early.
+    table. A watermark would also drop the punctual lines of a delayed file. So each day's buyers are
+    kept in a table sorted by day instead, of which a batch reads only the days that it touches.
     """
+
+    def add(arrived: DataFrame, store: BatchStore, batch: Batch) -> None:
+        buyer, day = list(DAILY_BUYERS.schema), DAILY_REVENUE.key
+        sales = checkpoint(arrived.groupBy(*buyer).agg(F.count("*").alias("n_lines"), F.sum("revenue").alias("revenue")))
+        buyers = sales.select(*buyer)
+        unseen = batch.write(DAILY_BUYERS, join_on_equal(buyers, store.lookup(DAILY_BUYERS, buyers), buyer, "left_anti"))
+        totals = (
+            store.lookup(DAILY_REVENUE, sales.select(*day))
+            .unionByName(sales, allowMissingColumns=True)
+            .unionByName(unseen.withColumn("customers", F.lit(1)), allowMissingColumns=True)
+            .groupBy(*day)
+            .agg(*[F.sum(total).alias(total) for total in ("n_lines", "revenue", "customers")])
+        )
+        batch.write(DAILY_REVENUE, totals)
+
     valid = clean_transactions(lines)
     on_time = F.coalesce(_delay() <= days(lateness_days), F.lit(False))
-    clocks = {"sold": _utc_midnight("invoice_date"), "loaded": _utc_midnight("loaded_at")}
-    timely = valid.where(on_time).withColumns(clocks)
-    patience = f"{lateness_days + 1} days"
-    buyers = drop_nearby_copies(timely.select("sold", "country", "customer_id"))
-    new_buyers = buyers.withWatermark("sold", patience).dropDuplicates()
-    sales = timely.select("sold", "country", "revenue", "loaded").withWatermark("loaded", patience).drop("loaded")
-    totals = (
-        new_buyers.unionByName(sales, allowMissingColumns=True)
-        .groupBy("sold", "country")
-        .agg(
-            F.count("revenue").alias("n_lines"),
-            money_sum("revenue").alias("revenue"),
-            F.count("customer_id").alias("customers"),
-        )
-        .withColumn("sale_day", F.expr("date_from_unix_date(CAST(unix_seconds(sold) DIV 86400 AS INT))"))
-    )
-    return [
-        into_store(totals, output, lambda changed, _, batch: batch.write(DAILY_REVENUE, changed), "update"),
-        _appended(valid.where(~on_time), output, LATE_LINES),
-    ]
+    timely = valid.where(on_time).select(F.to_date("invoice_date").alias("sale_day"), "country", "customer_id", "revenue")
+    return [into_store(timely, output, add), _appended(valid.where(~on_time), output, LATE_LINES)]
 
 
 def _delay() -> Column:
     return F.col("loaded_at") - F.col("invoice_date")
 
 
-def _utc_midnight(moment: str) -> Column:
-    """The day of a zoneless time as an instant, which watermarks need, whatever the session's zone."""
-    return F.timestamp_seconds(F.unix_date(F.to_date(moment)).cast("bigint") * 86_400)
-
-
 def _appended(stream: DataFrame, output: str, table: str) -> DataStreamWriter:
     options = {"path": f"{output}/{table}", "checkpointLocation": f"{output}/_checkpoint_{table}"}
     return stream.writeStream.format("parquet").options(**options)

@@ -1,17 +1,22 @@
 """Reading, writing and backfilling streams."""
 
-import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillsight.schemas import Schema, ddl
+from tillsight.session import SHUFFLE_PARTITIONS, with_settings
 from tillsight.sources.batch_store import Batch, BatchStore
 from tillsight.sources.deliveries import DELIVERIES, delivery_no, write_apart
 from tillsight.sources.files import create_marker, move
 
-log = logging.getLogger(__name__)
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 # Takes a stream and an output folder, and returns the writers to start.
 StreamJob = Callable[[DataFrame, str], Sequence[DataStreamWriter]]
@@ -41,26 +46,46 @@ def into_store(
     return writer.option("checkpointLocation", f"{output}/_checkpoint")
 
 
-def run(writers: Sequence[DataStreamWriter], interval: str | None = None) -> list[StreamingQuery]:
-    """Process what has landed and stop or, given an ``interval`` such as '1 minute', keep going."""
+def run(
+    spark: SparkSession,
+    writers: Sequence[DataStreamWriter],
+    interval: str | None = None,
+    state_partitions: int | None = None,
+) -> list[StreamingQuery]:
+    """Process what has landed and stop or, given an ``interval`` such as '1 minute', keep going.
+
+    State lives in RocksDB, off the heap, unless the session names another store. It is cut into
+    ``state_partitions``, by default the session's shuffle partitions. A stream keeps for good the
+    store and the number that it first started with.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+    if state_partitions:
+        settings[SHUFFLE_PARTITIONS] = state_partitions
     queries = []
     try:
-        for writer in writers:
-            queries.append(writer.trigger(**trigger).start())
+        # A stream copies the session's settings as it starts.
+        with with_settings(spark, settings):
+            for writer in writers:
+                queries.append(writer.trigger(**trigger).start())
         running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()
-    states = [state for query in queries for progress in query.recentProgress for state in progress.stateOperators]
-    if any(state.numRowsDroppedByWatermark for state in states):
-        log.warning("Files landed out of load order, and some of their rows came too late to be counted")
     return queries
 
 
-def backfill(table: DataFrame, arrival: str, job: StreamJob, inbox: str, output: str, count: int = DELIVERIES) -> None:
+def backfill(
+    table: DataFrame,
+    arrival: str,
+    job: StreamJob,
+    inbox: str,
+    output: str,
+    count: int = DELIVERIES,
+    state_partitions: int | None = None,
+) -> None:
     """Land the history ``table`` in ``count`` deliveries by ``arrival``, resuming ``job`` after each.
 
     ``inbox`` is on the same storage as the shared folder. The job can then carry on with new files there.
@@ -72,4 +97,4 @@ def backfill(table: DataFrame, arrival: str, job: StreamJob, inbox: str, output:
     for number in map(str, range(count)):
         if number in folders:
             move(spark, folders[number], f"{inbox}/backfill-{number}")
-        run(writers)
+        run(spark, writers, state_partitions=state_partitions)
