@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from tillsight.session import scratch_folder, temporary_folder
+from tillsight.session import scratch_folder, temporary_folder, with_settings
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -24,10 +24,6 @@ def staged_briefly(frame: DataFrame) -> Iterator[DataFrame]:
 
 def _written(frame: DataFrame, folder: str) -> DataFrame:
     spark = frame.sparkSession
-    configured = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with with_settings(spark, {_SHUFFLE_CLEANUP: True}):
         frame.write.parquet(folder)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, configured)
     return spark.read.schema(frame.schema).parquet(folder)
