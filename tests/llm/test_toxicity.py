@@ -41,9 +41,9 @@ def test_an_insult_is_found_at_the_end_of_a_long_text_and_odd_rows_are_clean(spa
     assert sorted(row.doc_id for row in scored if row.predicted) == [1, 2]
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 0), ([1, 1], 1), ([0], 0), ([0, 0, 0, 1], 0.25)])
+@pytest.mark.parametrize(("labels", "score"), [([], 0), ([1, 1], 1), ([0], 0), ([0, 0, 0, 1], 0.25), ([0, 0, 0, 1, 1], 0.25)])
 def test_without_evidence_every_text_scores_the_share_of_toxic_examples(spark, labels, score):
-    docs = documents(spark, [(number, "same") for number in range(4)])
+    docs = documents(spark, enumerate("abcdd"))
     fitted = train_toxicity(docs, table(spark, "labels", [(number, 1, label) for number, label in enumerate(labels)]))
     assert with_toxicity(docs, fitted).agg(F.collect_set("score")).first()[0] == [pytest.approx(score)]
 

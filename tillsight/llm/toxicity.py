@@ -24,7 +24,7 @@ from tillsight.llm.tasks import batched_udf, code_points, once_per_worker, start
 GRAM_LENGTHS = range(3, 8)
 HASH_BITS = 22
 MAX_LABELS = 500_000
-MAX_FEATURES = 50_000
+MAX_FEATURES = 5_000
 MIN_EVIDENCE = 15.0
 PENALTY = 4.0
 THRESHOLD = 0.3
@@ -55,12 +55,11 @@ def train_toxicity(
     the corpus is not shuffled. The model keeps up to ``max_features`` n-grams whose G statistic
     against the label reaches ``min_evidence``, which one in 10,000 does by chance.
 
-    Null ids and labels teach nothing, a document with both labels is toxic, and repeated documents
-    count again. Without a telling n-gram, as with one class, every text scores the share of toxic
-    examples; without examples, 0.
+    Null ids and labels teach nothing, a document with both labels is toxic, and of the documents with
+    one text and label only the least ``doc_id`` counts. Without a telling n-gram, as with one class,
+    every text scores the share of toxic examples; without examples, 0.
     """
-    drawn = labels_by_document(labels, F.col("toxic") == 1).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
-    examples = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(staged(drawn)), "doc_id")
+    examples = _examples(docs, labels, max_labels)
     toxic, clean = examples.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
     if not (toxic and clean):
         return ToxicityModel((), (), math.inf if toxic else -math.inf)
@@ -103,6 +102,15 @@ def gram_hashes(text: str) -> np.ndarray:
     return np.concatenate(hashes) >> (32 - HASH_BITS)
 
 
+def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
+    """``label`` and ``text``. Copies count once, or every n-gram of a much-copied text would look telling."""
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    drawn = labels_by_document(labels, F.col("toxic") == 1).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
+    copies = texts.join(F.broadcast(drawn), "doc_id").groupBy("label", F.xxhash64("text"))
+    firsts = staged(copies.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "label").distinct())
+    return texts.join(F.broadcast(firsts), "doc_id").select("label", "text")
+
+
 def _log_count_ratios(
     examples: DataFrame, toxic: int, clean: int, max_features: int, min_evidence: float
 ) -> tuple[np.ndarray, np.ndarray]:
