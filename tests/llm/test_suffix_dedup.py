@@ -38,7 +38,8 @@ def removal(spark, rows: list[tuple], window: int) -> list[tuple]:
 def test_the_radix_sort_orders_and_groups_the_repeated_windows(parts, depth):
     content = b"".join(parts)
     windows = [content[start : start + depth] for start in range(len(content) - depth + 1)]
-    starts, is_first = radix_groups(np.frombuffer(content, np.uint8), np.arange(len(windows)), np.zeros(len(windows)), depth)
+    data = np.frombuffer(content, np.uint8)
+    starts, is_first = radix_groups(data, np.arange(len(windows)), np.zeros(len(windows)), depth)
     assert [windows[start] for start in starts] == sorted(one for one in windows if windows.count(one) > 1)
     assert [windows[start] for start in starts[is_first]] == sorted({windows[start] for start in starts})
 
@@ -53,8 +54,9 @@ def test_a_case_worked_out_by_hand(spark):
 def test_overlaps_periods_and_odd_rows_match_a_set_of_all_windows(spark, window):
     source = random.Random(window)
     passage = prose(50, 200, "east")
-    rows = [(number, prose(200 + number, 9) + passage[(at := source.randrange(500)) : at + number * 3]) for number in range(60)]
-    rows += [(70, "ab " * 400), (71, "é" * 70_000), (72, "ba " * 90 + "ab " * 50), (2**41, AWKWARD[-1][1][5:]), *AWKWARD]
+    rows = [(number, prose(200 + number, 9) + passage[source.randrange(500) :][: number * 3]) for number in range(60)]
+    rows += [(70, "ab " * 400), (71, "é" * 70_000), (72, "ba " * 90 + "ab " * 50)]
+    rows += [*AWKWARD, (2**41, AWKWARD[-1][1][5:])]
     assert in_any_order(removal(spark, rows, window)) == in_any_order(plain_removal(rows, window))
 
 
@@ -72,8 +74,10 @@ def test_a_phrase_that_most_documents_share_is_split_without_changing_the_result
     assert len(found[0])
 
 
-def test_stored_documents_match_a_set_of_all_windows(spark, tiny_data, monkeypatch):
-    # A small limit makes tasks pool their runs many times.
+@pytest.mark.parametrize("fan_out", [3, 4096])
+def test_stored_documents_match_a_set_of_all_windows(spark, tiny_data, monkeypatch, fan_out):
+    # Small limits make tasks pool their runs many times, and deal them in two shuffles.
+    monkeypatch.setattr(suffix_dedup, "_MAX_FAN_OUT", fan_out)
     monkeypatch.setattr(suffix_dedup, "_POOLED_BYTES", 40_000)
     expected = [
         (doc_id, len(kept) + removed, removed, len(spans), hashlib.sha256(kept).hexdigest())

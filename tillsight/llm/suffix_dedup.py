@@ -29,6 +29,7 @@ BUCKET_BYTES = 8 * 2**20
 
 _MAX_WINDOW_BYTES = 2**15
 _MAX_CROWDED_ANCHORS = 100_000
+_MAX_FAN_OUT = 4096
 _PROBES_PER_BUCKET = 200
 _POOLED_BYTES = 24 * 2**20
 _DEALT = "bucket int, parcel binary"
@@ -68,10 +69,25 @@ def _repeated_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFram
     size = text_bytes(docs)
     tasks = max(task_slots(docs.sparkSession), math.ceil(size / bucket_bytes))
     crowded = _crowded_anchors(texts, window, max(window, size // tasks))
-    parcels = texts.mapInArrow(partial(_deal, window=window, buckets=tasks, crowded=crowded), _DEALT)
+    first_reach, *reaches = _reaches(tasks)
+    parcels = texts.mapInArrow(partial(_deal, window=window, crowded=crowded, buckets=tasks, reach=first_reach), _DEALT)
+    for reach in reaches:
+        relay = partial(_relay, buckets=tasks, reach=reach)
+        parcels = parcels.repartitionById(tasks, "bucket").mapInArrow(relay, _DEALT)
     return parcels.repartitionById(tasks, "bucket").mapInArrow(partial(_sort_bucket, window=window), _SPAN)
 
 
+def _reaches(buckets: int) -> list[int]:
+    """For each shuffle, how many neighbouring buckets share a parcel; in the last, one.
+
+    Dealing straight into millions of buckets would leave one run per parcel, and nothing to compress.
+    So a very large corpus is dealt by the leading digits of the bucket number first.
+    """
+    passes = next(count for count in range(1, 64) if _MAX_FAN_OUT**count >= buckets)
+    fan_out = math.ceil(buckets ** (1 / passes))
+    return [fan_out**remaining for remaining in reversed(range(passes))]
+
+
 def _anchored_runs(texts: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Anchors are a quarter of the window: long enough to be mostly unique, short enough for long runs."""
     for batch in texts:
@@ -98,35 +114,40 @@ def _crowded_anchors(texts: DataFrame, window: int, bucket_windows: int) -> np.n
     return crowded.toArrow()["anchor"].to_numpy()
 
 
-def _deal(texts: Iterator[pa.RecordBatch], window: int, buckets: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Send distinct runs to their anchor's bucket. The windows of a crowded anchor are their own anchors."""
+def _deal(
+    texts: Iterator[pa.RecordBatch], window: int, crowded: np.ndarray, buckets: int, reach: int
+) -> Iterator[pa.RecordBatch]:
+    """Send distinct runs towards their anchor's bucket. The windows of a crowded anchor are their own anchors."""
     for runs in _gathered(_anchored_runs(texts, window)):
         runs, spans = pool_equal_runs(runs)
-        yield from _parcels(spans, spans["span"].to_numpy() + spans["order_id"].to_numpy(), buckets)
         is_crowded = np.isin(runs["anchor"].to_numpy(), crowded)
         singly = cut_runs(runs.filter(is_crowded), window, window) if is_crowded.any() else []
-        for some in _gathered(chain([runs.filter(~is_crowded)], singly)):
-            anchors = some["anchor"].to_numpy()
-            # Within a bucket 32 bits tell anchors apart well enough, as equal ones are sorted further.
-            short = pa.array((anchors // buckets).astype(np.uint32))
-            yield from _parcels(some.drop_columns("anchor").append_column("anchor", short), anchors, buckets)
+        for rows in chain([spans], _gathered(chain([runs.filter(~is_crowded)], singly))):
+            yield from _parcels(rows, buckets, reach)
+
+
+def _relay(parcels: Iterator[pa.RecordBatch], buckets: int, reach: int) -> Iterator[pa.RecordBatch]:
+    """Deal parcels on to narrower ranges of buckets."""
+    for batch in _gathered(parcels):
+        unpacked = list(_unpacked([batch]))
+        for are_spans in (True, False):
+            for rows in _gathered(rows for rows in unpacked if _are_spans(rows) == are_spans):
+                yield from _parcels(rows, buckets, reach)
 
 
 def _sort_bucket(parcels: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Find a bucket's repeats. Equal runs are pooled as they arrive, so copies take no memory."""
     held, size, limit = [], 0, 2 * _POOLED_BYTES
-    for batch in parcels:
-        for parcel in batch["parcel"]:
-            rows = pa.ipc.open_stream(parcel.as_buffer()).read_next_batch()
-            if "span" in rows.schema.names:
-                yield rows
-                continue
-            held.append(rows)
-            size += rows.nbytes
-            if size > limit:
-                runs, spans = pool_equal_runs(pa.concat_batches(held))
-                held, size, limit = [runs], runs.nbytes, max(limit, 2 * runs.nbytes)
-                yield spans
+    for rows in _unpacked(parcels):
+        if _are_spans(rows):
+            yield rows
+            continue
+        held.append(rows)
+        size += rows.nbytes
+        if size > limit:
+            runs, spans = pool_equal_runs(pa.concat_batches(held))
+            held, size, limit = [runs], runs.nbytes, max(limit, 2 * runs.nbytes)
+            yield spans
     if held:
         runs = pa.concat_batches(held)
         held.clear()
@@ -148,21 +169,36 @@ def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _parcels(rows: pa.RecordBatch, keys: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    """One compressed Arrow stream per bucket, which shuffles in half the bytes that its rows would."""
+def _parcels(rows: pa.RecordBatch, buckets: int, reach: int) -> Iterator[pa.RecordBatch]:
+    """One compressed Arrow stream per range of ``reach`` buckets, addressed to an arbitrary one of them.
+
+    A parcel shuffles in half the bytes that its rows would. Spans are settled and may go anywhere.
+    """
     if not rows.num_rows:
         return
+    keys = rows["span"].to_numpy() + rows["digest"].to_numpy() if _are_spans(rows) else rows["anchor"].to_numpy()
+    if reach == 1 and not _are_spans(rows):
+        # Within a bucket 32 bits tell anchors apart well enough, as equal ones are sorted further.
+        rows = rows.drop_columns("anchor").append_column("anchor", pa.array((keys // buckets).astype(np.uint32)))
+    ranges = (keys % buckets // reach * reach).astype(np.int32)
+    order = np.argsort(ranges, kind="stable")
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    targets = (keys % buckets).astype(np.int32)
-    order = np.argsort(targets, kind="stable")
-    firsts = np.flatnonzero(starts_group(targets[order]))
-    parcels = []
-    for members in np.split(order, firsts[1:]):
-        sink = pa.BufferOutputStream()
+    targets, parcels = [], []
+    for members in np.split(order, np.flatnonzero(starts_group(ranges[order]))[1:]):
+        sink, first = pa.BufferOutputStream(), int(ranges[members[0]])
         with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
             writer.write_batch(rows.take(members))
         parcels.append(sink.getvalue().to_pybytes())
-    yield pa.record_batch({"bucket": targets[order[firsts]], "parcel": parcels})
+        targets.append(first + int(keys[members[0]]) // buckets % min(reach, buckets - first))
+    yield pa.record_batch({"bucket": pa.array(targets, pa.int32()), "parcel": parcels})
+
+
+def _unpacked(parcels: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.ipc.open_stream(parcel.as_buffer()).read_next_batch() for batch in parcels for parcel in batch["parcel"])
+
+
+def _are_spans(rows: pa.RecordBatch) -> bool:
+    return "span" in rows.schema.names
 
 
 def _cut_out(content: bytes | None, spans: list[int] | None) -> tuple[bytes | None, list[tuple[int, int]]]:
