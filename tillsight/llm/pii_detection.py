@@ -33,7 +33,7 @@ _SECRET_LABELS = "(?i:password|passwd|secret|token|api[_-]?key)"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 # By kind and in order of precedence. What stands before \K identifies a value and stays in the text.
 _PATTERNS = {
-    "email": r"(?<![\w.+-])\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){0,8}[\w-]{1,63}(?=\.\p{L}{2,})",
+    "email": r"\b\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){0,8}[\w-]{1,63}(?=\.\p{L}{2,})",
     "secret": rf"""{_SECRET_LABELS}["']? {{0,3}}[=:] {{0,3}}["']?\K(?=[^\s"']{{6}})[^\s"']*[\p{{L}}\d]"""
     r"|\b(?:AKIA|ASIA)\K[A-Z0-9]{16}\b|\bgh[oprsu]_\K[A-Za-z0-9]{36}\b|\b(?=[a-fA-F]*[0-9])[0-9a-fA-F]{32,}\b",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
