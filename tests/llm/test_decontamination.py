@@ -20,14 +20,15 @@ def test_leaks_equal_those_of_comparing_every_item_with_every_text(spark, error_
     source = random.Random(error_percent)
     items = ["".join(source.choices("abc", k=size)) for size in (7, 20, 33, 48, 71)]
     texts = [
-        "".join(source.choices("abc", k=source.choice([0, 15]))) + edited(item, edits, source, "abc") + "ab" * (edits % 3)
+        "".join(source.choices("abc", k=edits % 2 * 15)) + edited(item, edits, source, "abc") + "ab" * (edits % 3)
         for item in items[1:]
         for edits in range(16)
     ]
-    found = with_leaks(documents(spark, enumerate(texts)), table(spark, "benchmark", enumerate(items)), error_percent, block_chars)
+    benchmark = table(spark, "benchmark", enumerate(items))
+    found = with_leaks(documents(spark, enumerate(texts)), benchmark, error_percent, block_chars)
     for row in found.collect():
         distances = [(number, edit_distance(item, row.text, anywhere=True)) for number, item in enumerate(items)]
-        expected = [(number, edits) for number, edits in distances if edits <= len(items[number]) * error_percent // 100]
+        expected = [(number, edits) for number, edits in distances if 100 * edits <= len(items[number]) * error_percent]
         assert list(map(tuple, row.leaks)) == expected
 
 
@@ -36,10 +37,12 @@ def test_case_and_spacing_are_ignored_and_odd_rows_stay(spark):
     benchmark = table(spark, "benchmark", [(1, item), (1, item), (None, item), (2, None), (3, " \n")])
     leaking = (7, AWKWARD[-1][1] + item.upper().replace(" ", "\n  "))
     docs = documents(spark, [*AWKWARD, leaking, (8, item[: len(item) // 2])])
-    assert [(row.doc_id, list(map(tuple, row.leaks))) for row in with_leaks(docs, benchmark).collect() if row.leaks] == [
+    flagged = [row for row in with_leaks(docs, benchmark).collect() if row.leaks]
+    assert [(row.doc_id, list(map(tuple, row.leaks))) for row in flagged] == [
         (7, [(None, 0), (1, 0)])
     ]
-    assert in_any_order(decontaminate(docs, benchmark).collect()) == in_any_order([*AWKWARD, (8, item[: len(item) // 2])])
+    clean = [*AWKWARD, (8, item[: len(item) // 2])]
+    assert in_any_order(decontaminate(docs, benchmark).collect()) == in_any_order(clean)
     assert decontaminate(docs, benchmark.limit(0)).count() == len(AWKWARD) + 2
 
 

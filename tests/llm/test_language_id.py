@@ -26,7 +26,8 @@ def profiles(spark):
 
 
 def test_scores_are_the_out_of_place_distances(spark, profiles):
-    ranked = {name: plain_profile(" ".join(text for text, own in SAMPLES if own == name), 120) for name in sorted(SYLLABLES)}
+    joined = {name: " ".join(text for text, own in SAMPLES if own == name) for name in sorted(SYLLABLES)}
+    ranked = {name: plain_profile(text, 120) for name, text in joined.items()}
     texts = [prose(9, words, language) for language in SYLLABLES for words in (2, 400)] + ["Qq", "la skjavik ка"]
     for row in with_language(documents(spark, enumerate(texts)), profiles, document_grams=50).collect():
         own = plain_profile(row.text, 50)
@@ -42,7 +43,8 @@ def test_the_whole_text_decides_and_one_without_letters_is_undetermined(spark, p
     rows = [*AWKWARD, (1, "12 ... ́"), (2, prose(1, 2_000, "north") + " " + prose(1, 20_000, "south"))]
     judged = with_language(documents(spark, rows), profiles).collect()
     assert len(judged) == len(rows) and all(0 <= row.score <= 1 for row in judged)
-    assert {(row.doc_id, row.score) for row in judged if row.lang_pred == "und"} == {(n, 0) for n in (1, 9001, 9002, 9003, None)}
+    undetermined = {row.doc_id: row.score for row in judged if row.lang_pred == "und"}
+    assert undetermined == dict.fromkeys([1, 9001, 9002, 9003, None], 0)
     assert {row.doc_id: row.lang_pred for row in judged if row.doc_id in (2, 2**40)} == {2: "south", 2**40: "north"}
 
 

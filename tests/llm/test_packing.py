@@ -85,7 +85,8 @@ def test_odd_rows_are_packed_whole_within_every_capacity(spark, vocabulary, toke
 
 def test_stored_documents_need_hardly_more_sequences_than_their_tokens_fill(spark, tiny_data, token_ids):
     pieces = packed_pieces(spark, tiny_data).collect()
-    expected = [piece for doc_id, text in stored_texts(tiny_data) for piece in plain_pieces(doc_id, token_ids(text), 1024)]
+    texts = stored_texts(tiny_data)
+    expected = [piece for doc_id, text in texts for piece in plain_pieces(doc_id, token_ids(text), 1024)]
     assert sorted(piece[:5] for piece in pieces) == sorted((*piece[:4], zlib.crc32(piece[4])) for piece in expected)
     sizes = [sum(lengths) for lengths in lengths_by_sequence(pieces)]
     assert max(sizes) <= 1024 and len(sizes) <= math.ceil(1.03 * sum(sizes) / 1024)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import AWKWARD, prose, table
+from tillsight.llm.__main__ import main
 from tillsight.llm.staging import staged
 
 ITEM = prose(900, 25)
@@ -39,7 +40,8 @@ def test_each_stage_takes_its_own_decisions_and_keeps_the_columns(spark, folder)
     for _, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, staged(stage(spark, docs, folder))
         assert docs.dtypes == columns
-        dropped.append(sorted((row.doc_id for row in before.select("doc_id").exceptAll(docs.select("doc_id")).collect()), key=str))
+        gone = before.select("doc_id").exceptAll(docs.select("doc_id"))
+        dropped.append(sorted((row.doc_id for row in gone.collect()), key=str))
     assert dropped == [[4, 9001, 9002, 9003, None], [3, None], [6, 9004], [7]]
     assert docs.where("doc_id = 2").first()[1:] == (prose(12, 40), "north", "web", len(prose(12, 40)), *["mine"] * 5)
 
@@ -57,3 +59,9 @@ def test_an_empty_table_passes_through_every_stage(spark, folder):
     for _, stage in corpus_pipeline.STAGES:
         docs = staged(stage(spark, docs, folder))
     assert docs.collect() == [] and "sequence_id" in docs.columns
+
+
+def test_the_command_line_writes_the_result_of_a_query(spark, folder, tmp_path):
+    main(["benchmark_leaks", "--input", folder, "--output", str(tmp_path)])
+    (leak,) = spark.read.parquet(str(tmp_path / "benchmark_leaks")).where("contaminated").collect()
+    assert leak == (7, True, 1, [1], 1)

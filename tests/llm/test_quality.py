@@ -55,7 +55,8 @@ def test_planted_rules_are_recovered_despite_wrong_labels(spark):
 
 @pytest.mark.parametrize("labels", [[], [True] * 9, [False] * 9])
 def test_one_class_gives_no_rules(spark, labels):
-    assert learn_rules(frame(spark, EXAMPLE, [(float(n), 0.0, 0.0, label) for n, label in enumerate(labels)]), ["x"]) == []
+    examples = frame(spark, EXAMPLE, [(float(number), 0.0, 0.0, label) for number, label in enumerate(labels)])
+    assert learn_rules(examples, ["x"]) == []
 
 
 def test_the_base_rules_come_first_and_then_the_first_matching_rule(spark):

@@ -31,7 +31,8 @@ def groups_of(nodes: Iterable, links: Iterable[tuple]) -> dict:
 
 def plain_groups(rows: list[tuple]) -> tuple[dict, dict]:
     prints = {row: plain_fingerprint(row[1]) for row in rows}
-    return prints, groups_of(rows, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3])
+    links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
+    return prints, groups_of(rows, links)
 
 
 @pytest.mark.parametrize("text", ["one", "One TWO", "a b c d", "a a a a b", "É é x\x1cy z\x0cw", " ", ""])
@@ -71,11 +72,13 @@ def test_odd_rows_are_grouped_and_one_row_of_each_group_stays(spark):
     prints, groups = plain_groups(rows)
     docs = documents(spark, rows)
     expected = [
-        (row[0], prints[row], min(groups[row], key=place)[0], sum(other in groups[row] for other in rows)) for row in rows
+        (row[0], prints[row], min(groups[row], key=place)[0], sum(other in groups[row] for other in rows))
+        for row in rows
     ]
     found = [(row.doc_id, row.fingerprint % 2**64, *row[2:]) for row in near_duplicate_groups(docs).collect()]
     assert in_any_order(found) == in_any_order(expected)
-    assert in_any_order(drop_near_duplicates(docs).collect()) == in_any_order({min(own, key=place) for own in groups.values()})
+    leaders = {min(group, key=place) for group in groups.values()}
+    assert in_any_order(drop_near_duplicates(docs).collect()) == in_any_order(leaders)
 
 
 def test_stored_documents_match_all_pairs(spark, data):

@@ -1,10 +1,11 @@
 """Operators that turn raw documents into training data for language models.
 
-Each takes a DataFrame with an integer ``doc_id`` and a ``text``. They agree on awkward input:
+Each takes a DataFrame with an integer ``doc_id`` and a ``text``. Most read it more than once, and
+again after a lost executor, so pass a stored table. They agree on awkward input:
 
 - A null text counts as empty, and texts of any length are processed whole.
 - "Earlier" means a smaller ``doc_id``. Null ids come last, and different texts under one id are
-  ordered by a hash of the text, so no result depends on row order or partitioning.
+  ordered by a hash of the text, so the order does not depend on how the rows are stored.
 - Rows that repeat both id and text are one document listed twice: each gets that document's
   result, and neither counts as a copy of the other.
 - An empty table gives an empty result with the usual columns.

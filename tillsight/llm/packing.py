@@ -73,7 +73,8 @@ def pack_documents(
     is packed, repeated ones again; other columns are left out.
 
     Pieces are dealt evenly into shards of about ``shard_bytes`` of text, which are packed
-    independently, so neither a long document nor a large source weighs on one task.
+    independently, so neither a long document nor a large source weighs on one task. Which pieces
+    share a sequence therefore depends on how the input is partitioned.
     """
     encoder = shared_encoder(docs.sparkSession, vocabulary, end_id)
 
