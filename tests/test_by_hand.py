@@ -79,7 +79,8 @@ def test_churn_rate_history(sales):
 
 def test_score_migration(sales):
     # Recency, frequency and spend scores: Ann goes from 1+1+1 to 5+5+3, Bob from 5+5+5 to 1+1+5; Cy has 3+3+1.
-    assert rows(history.score_migration(sales), "score_before") == [(None, 7, 1, 7, 1), (3, 13, 1, 15, 1), (15, 7, 1, 20, 1)]
+    moves = history.score_migration(sales)
+    assert rows(moves, "score_before") == [(None, 7, 1, 7, 1), (3, 13, 1, 15, 1), (15, 7, 1, 20, 1)]
 
 
 def test_forward_labels(sales):
@@ -90,7 +91,7 @@ def test_forward_labels(sales):
 
 
 def test_rolling_labels_look_only_one_window_ahead(sales):
-    labels = history.rolling_labels(sales, cutoffs=2, window_days=56).select("cutoff", "customer_id", "recency", "churn")
+    labels = history.rolling_labels(sales, 2, window_days=56).select("cutoff", "customer_id", "recency", "churn")
     assert rows(labels, "cutoff", "customer_id") == [
         (at("2023-01-18"), "ann", 1, 1),
         (at("2023-03-15"), "ann", 65, 0),
@@ -129,7 +130,8 @@ def test_quality_by_month(predictions):
 
 @pytest.mark.parametrize(("min_recall", "expected"), [(0.5, (0.9, 1, 0, 1.0, 0.5)), (0.9, (0.4, 2, 2, 0.5, 1.0))])
 def test_threshold_for_recall(predictions, min_recall, expected):
-    assert evaluation.threshold_for_recall(evaluation.score_tallies(predictions), min_recall=min_recall).first() == expected
+    tallies = evaluation.score_tallies(predictions)
+    assert evaluation.threshold_for_recall(tallies, min_recall=min_recall).first() == expected
 
 
 def test_revenue_at_risk_cube(scored):
@@ -167,7 +169,7 @@ def test_cluster_inertia(spark):
 
 
 def test_feature_drift(spark):
-    baseline, current = (frame(spark, {"x": "double"}, zip(values)) for values in ([1.0, 2.0, 3.0, 4.0], [2.0000004, 3, 4, 9]))
+    baseline, current = (frame(spark, {"x": "double"}, zip(values)) for values in ([1, 2, 3, 4], [2.0000004, 3, 4, 9]))
     # Shares of 1/2 and 1/2 became 1/4 and 3/4.
     psi = -0.25 * math.log(0.5) + 0.25 * math.log(1.5)
     drift = feature_drift(baseline, current, ["x"], bins=2)

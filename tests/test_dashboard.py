@@ -110,7 +110,7 @@ def test_a_failed_reload_leaves_the_table_as_it_was(spark, tmp_path, folder):
 def test_no_kpi_table_changes_unless_all_five_can_be_written(spark, tmp_path, monkeypatch):
     warehouse.publish_kpis(frame(spark, SCORED_CUSTOMER, [customer("1")]), str(tmp_path))
     last = "kpi_rfm_distribution"
-    monkeypatch.setitem(warehouse.KPI_REPORTS, last, lambda rows: kpis.rfm_distribution(rows).where("customers / 0 > 1"))
+    monkeypatch.setitem(warehouse.KPI_REPORTS, last, lambda rows: kpis.rfm_distribution(rows).where("1 / 0 > 1"))
     with pytest.raises(ArithmeticException):
         warehouse.publish_kpis(frame(spark, SCORED_CUSTOMER, [customer("1"), customer("2")]), str(tmp_path))
     assert spark.table("kpi_overview").first().total_customers == spark.table(last).first().customers == 1

@@ -4,6 +4,8 @@ import json
 import re
 from decimal import Decimal
 
+import pytest
+
 from tests.helpers import assert_same_rows, at, dicts, frame, keyed, run_sql
 from tillsight.operators import replies
 from tillsight.operators.metrics import metrics_payload, overall_metrics
@@ -182,7 +184,8 @@ def test_failed_model_calls_keep_the_old_documents_and_only_they_are_repeated(sp
         build_insight_reports(scored, model, str(output))
 
     def filed() -> list[str]:
-        return [row.executive_summary for row in spark.read.json(str(output / "insight_documents")).sort("scope").collect()]
+        documents = spark.read.json(str(output / "insight_documents"))
+        return [row.executive_summary for row in documents.sort("scope").collect()]
 
     run("first")
     assert sorted(calls.read_text().split()) == ["all", "country:FR", "country:UK"]

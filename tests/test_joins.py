@@ -6,7 +6,7 @@ from tillsight.operators import joins
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize(("rows", "width", "is_small"), [(10, 5, True), (2, 300, True), (11, 5, False), (10, 300, False)])
+@pytest.mark.parametrize(("rows", "width", "is_small"), [(10, 5, 1), (2, 300, 1), (11, 5, 0), (10, 300, 0)])
 def test_a_broadcast_is_bounded_in_rows_and_in_bytes(spark, monkeypatch, rows, width, is_small):
     monkeypatch.setattr(joins, "_MAX_BROADCAST_BYTES", 1_000)
     table = spark.range(rows).withColumn("note", F.repeat(F.lit("x"), width))
@@ -20,5 +20,5 @@ def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(spark, mon
     rows = spark.range(1_000).withColumn("key", F.when(F.col("id") < 10, F.col("id")).otherwise(0))
     table = spark.range(5).select(F.col("id").alias("key"), (F.col("id") + 100).alias("value"))
     found = joins.look_up(rows, table, ["key"], ["id"]).withColumn("task", F.spark_partition_id()).collect()
-    assert sorted((row.id, row.value) for row in found) == [(n, 100 + n if n < 5 else None if n < 10 else 100) for n in range(1_000)]
+    assert [row.value for row in sorted(found, key=lambda row: row.id)] == [*range(100, 105), *[None] * 5, *[100] * 990]
     assert len({row.task for row in found if row.key == 0}) >= 4

@@ -73,7 +73,8 @@ def test_the_feature_build_scans_the_raw_lines_once_and_the_clean_ones_twice(pla
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     plans = plans_of(customers.build_customer_features) + "".join(written)
-    assert [len(re.findall(f"FileScan.*/{table}", plans)) for table in ("invoice_lines", "clean_transactions")] == [1, 2]
+    scans = [len(re.findall(f"FileScan.*/{table}", plans)) for table in ("invoice_lines", "clean_transactions")]
+    assert scans == [1, 2]
 
 
 def test_each_task_keeps_only_its_leaders_before_the_shuffle(plans_of):

@@ -100,7 +100,7 @@ def test_daily_revenue_counts_every_punctual_line_even_in_a_delayed_file(spark,
 def test_state_is_kept_in_rocksdb_in_as_many_parts_as_asked_for(spark, tmp_path):
     (query,) = Feed(spark, tmp_path, customers.running_totals).land(line()).run(state_partitions=3)
     operators = query.lastProgress.stateOperators
-    assert operators and all(state.numShufflePartitions == 3 and "rocksdbPutCount" in state.customMetrics for state in operators)
+    assert {(state.numShufflePartitions, "rocksdbPutCount" in state.customMetrics) for state in operators} == {(3, 1)}
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 

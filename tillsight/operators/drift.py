@@ -37,7 +37,8 @@ def feature_drift(
     passed = f"least(({{}}) * {bins} DIV nullif(total_rows, 0), {bins - 1})"
     is_edge = f"{passed.format('running_rows')} > {passed.format('running_rows - baseline_customers')}"
     # One row per feature, with fewer than ``bins`` edges.
-    edges = checkpoint(ranked.where(is_edge).groupBy("feature").agg(F.sort_array(F.collect_list("value")).alias("edges")))
+    edges = ranked.where(is_edge).groupBy("feature").agg(F.sort_array(F.collect_list("value")).alias("edges"))
+    edges = checkpoint(edges)
 
     bin_no = F.size(F.filter("edges", lambda edge: edge < F.col("value"))) + 1
     filled = counts.join(F.broadcast(edges), "feature").select("feature", "edges", bin_no.alias("bin"), *sizes)

@@ -75,7 +75,8 @@ def campaign_actions(customers: DataFrame, documents: DataFrame) -> DataFrame:
     general = actions.where(F.col("scope") == WHOLE_BUSINESS).select("label", F.col("advice").alias("general_advice"))
     labeled = customers.where(F.col("label").isNotNull()).select("customer_id", "label", "country")
     scoped = checkpoint(labeled.withColumn("scope", country_scope()))
-    advised = look_up(look_up(scoped, actions, ["scope", "label"], ["customer_id"]), general, ["label"], ["customer_id"])
+    advised = look_up(scoped, actions, ["scope", "label"], ["customer_id"])
+    advised = look_up(advised, general, ["label"], ["customer_id"])
     return advised.withColumn("advice", F.coalesce("advice", "general_advice")).select(*labeled.columns, "advice.*")
 
 

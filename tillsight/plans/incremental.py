@@ -127,7 +127,7 @@ def refresh_customer_rfm(store: BatchStore, lines: DataFrame, period: str = "qua
     lines, applied = lines.select(*_MEASURED_FIELDS), store.read(APPLIED_LOADS)
     repeated = _load_checksums(lines.join(applied, "loaded_at", "left_semi"))
     if changed := repeated.join(applied, list(APPLIED_LOADS.schema), "left_anti").first():
-        raise ValueError(f"The load of {changed.loaded_at} was applied with other lines; give new lines a new loaded_at")
+        raise ValueError(f"The load of {changed.loaded_at} was applied with other lines; new ones need a new loaded_at")
     fresh = lines.join(applied, "loaded_at", "left_anti")
     periods = write_apart(fresh.withColumn("period", period_start("loaded_at", period).cast("string")), "period")
     for start, folder in sorted(periods.items()):

@@ -128,7 +128,8 @@ def forward_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each present customer's chance of not buying in the coming 90 days, beside their record in the last 90."""
     run = churn_jobs.forecast_churn(raw_lines(spark, data_dir), scratch_folder(spark, "forecast"))
-    past = run.split.drop("recency").withColumnsRenamed({"churn": "past_churn", "churn_probability": "past_probability"})
+    renamed = {"churn": "past_churn", "churn_probability": "past_probability"}
+    past = run.split.drop("recency").withColumnsRenamed(renamed)
     return run.scored.join(past, "customer_id", "left").select(
         "customer_id",
         F.col("recency").cast("double"),

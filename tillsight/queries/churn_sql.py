@@ -32,7 +32,8 @@ FROM ({features_of(PAST_LINES)})"""
 
 
 def _rounded_values(customers: str) -> str:
-    stacked = f"UNPIVOT (SELECT {', '.join(FEATURE_NAMES)} FROM ({customers})) ON COLUMNS(*) INTO NAME feature VALUE raw"
+    features = f"SELECT {', '.join(FEATURE_NAMES)} FROM ({customers})"
+    stacked = f"UNPIVOT ({features}) ON COLUMNS(*) INTO NAME feature VALUE raw"
     return f"SELECT feature, raw::VARCHAR::DECIMAL(38, 6)::VARCHAR::DOUBLE AS value FROM ({stacked})"
 
 

@@ -88,7 +88,8 @@ WITH sales AS (
 returned AS (
     SELECT customer_id, stock_code, abs(quantity * price::DECIMAL(20, 2)) AS value,
            (SELECT max(sold_at) FROM sales
-            WHERE customer_id = line.customer_id AND stock_code = line.stock_code AND sold_at <= invoice_date) AS sold_at
+            WHERE customer_id = line.customer_id AND stock_code = line.stock_code
+                  AND sold_at <= invoice_date) AS sold_at
     FROM invoice_lines AS line WHERE price > 0 AND (quantity < 0 OR quantity > 0 AND starts_with(invoice, 'C'))),
 by_sale AS (
     SELECT customer_id, count(sold_at) AS matched, count(*) - count(sold_at) AS unmatched,

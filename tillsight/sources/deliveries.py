@@ -21,7 +21,8 @@ def deliveries(table: DataFrame, arrival: str, count: int = DELIVERIES) -> list[
     """The rows of each :func:`delivery_no`, in order, written apart in one pass over ``table``."""
     folders = write_apart(table.withColumn("delivery", delivery_no(table, arrival, count)), "delivery")
     reader = table.sparkSession.read.schema(table.schema)
-    return [reader.parquet(folders[number]) if number in folders else table.limit(0) for number in map(str, range(count))]
+    numbers = map(str, range(count))
+    return [reader.parquet(folders[number]) if number in folders else table.limit(0) for number in numbers]
 
 
 def write_apart(table: DataFrame, column: str) -> dict[str, str]:

@@ -76,9 +76,11 @@ def daily_revenue(lines: DataFrame, output: str, lateness_days: int = 7) -> list
 
     def add(arrived: DataFrame, store: BatchStore, batch: Batch) -> None:
         buyer, day = list(DAILY_BUYERS.schema), DAILY_REVENUE.key
-        sales = checkpoint(arrived.groupBy(*buyer).agg(F.count("*").alias("n_lines"), F.sum("revenue").alias("revenue")))
+        amounts = F.count("*").alias("n_lines"), F.sum("revenue").alias("revenue")
+        sales = checkpoint(arrived.groupBy(*buyer).agg(*amounts))
         buyers = sales.select(*buyer)
-        unseen = batch.write(DAILY_BUYERS, join_on_equal(buyers, store.lookup(DAILY_BUYERS, buyers), buyer, "left_anti"))
+        known = store.lookup(DAILY_BUYERS, buyers)
+        unseen = batch.write(DAILY_BUYERS, join_on_equal(buyers, known, buyer, "left_anti"))
         totals = (
             store.lookup(DAILY_REVENUE, sales.select(*day))
             .unionByName(sales, allowMissingColumns=True)
@@ -90,7 +92,8 @@ def daily_revenue(lines: DataFrame, output: str, lateness_days: int = 7) -> list
 
     valid = clean_transactions(lines)
     on_time = F.coalesce(_delay() <= days(lateness_days), F.lit(False))
-    timely = valid.where(on_time).select(F.to_date("invoice_date").alias("sale_day"), "country", "customer_id", "revenue")
+    timely = valid.where(on_time).withColumn("sale_day", F.to_date("invoice_date"))
+    timely = timely.select(*DAILY_BUYERS.schema, "revenue")
     return [into_store(timely, output, add), _appended(valid.where(~on_time), output, LATE_LINES)]
 
 
