@@ -56,11 +56,11 @@ def dated(lines: DataFrame) -> DataFrame:
 
 
 def validation_counts() -> list[Column]:
-    """Aggregates that count the raw lines, those removed under each rule, and those left."""
-    raw, removed = F.count(F.lit(1)), F.count(first_fault())
+    """Aggregates over the lines' ``fault`` that count all, those removed under each rule, and those left."""
+    raw, removed = F.count(F.lit(1)), F.count("fault")
     return [
         raw.alias("raw_lines"),
-        *[F.count_if(first_fault() == fault).alias(fault) for fault in _rules()],
+        *[F.count_if(F.col("fault") == fault).alias(fault) for fault in _rules()],
         removed.alias("removed_lines"),
         (raw - removed).alias("valid_lines"),
         F.try_divide(removed, raw).alias("removed_share"),
@@ -69,7 +69,7 @@ def validation_counts() -> list[Column]:
 
 def validation_report(lines: DataFrame) -> DataFrame:
     """One row of :func:`validation_counts`."""
-    return lines.agg(*validation_counts())
+    return lines.select(first_fault().alias("fault")).agg(*validation_counts())
 
 
 def has_null_key(key: Sequence[str] = TRANSACTION_KEY) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillsight.functions.rounding import money_sum
-from tillsight.operators.cleaning import is_valid, line_revenue, validation_counts
+from tillsight.operators.cleaning import first_fault, is_valid, line_revenue, validation_counts
 from tillsight.plans.outputs import CLEAN_TRANSACTIONS, write_quarantine, write_report
 from tillsight.schemas import LINE
 from tillsight.session import checkpoint, checkpoint_columns, small_frame
@@ -38,8 +38,8 @@ def ingest_lines(lines: DataFrame, output: str, malformed: int = 0) -> DataFrame
     The counts are taken while the table is written, so ``lines`` is read once.
     """
     observation = Observation()
-    counted = lines.observe(observation, *validation_counts())
-    stored = write_table(counted.where(is_valid()), f"{output}/{CLEAN_TRANSACTIONS}")
+    counted = lines.withColumn("fault", first_fault()).observe(observation, *validation_counts())
+    stored = write_table(counted.where(is_valid()).drop("fault"), f"{output}/{CLEAN_TRANSACTIONS}")
     counts = observation.get
     counts |= {"malformed_records": malformed, "raw_records": counts["raw_lines"] + malformed}
     schema = dict.fromkeys(counts, "bigint") | {"removed_share": "double"}

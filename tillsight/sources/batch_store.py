@@ -73,7 +73,10 @@ class BatchStore:
 
         Few keys are broadcast, so the table is not shuffled. ``keys`` is read more than once.
         """
-        stored, wanted = self.read(table), broadcast_if_small(keys.distinct())
+        stored = self.read(table)
+        if not self._folders(table):
+            return stored
+        wanted = broadcast_if_small(keys.distinct())
         if table.clustered_by in keys.columns:
             stored = stored.where(_among(wanted, table.clustered_by))
         return join_on_equal(stored, wanted, keys.columns, "left_semi")
@@ -158,7 +161,10 @@ def _file_order(table: StoredTable) -> list[str]:
 
 def _among(keys: DataFrame, column: str) -> Column:
     """A condition that Parquet can apply, and that holds for all values of ``column`` in ``keys``."""
-    values = [value for (value,) in keys.select(column).distinct().take(_MAX_LISTED_VALUES + 1)]
-    if len(values) <= _MAX_LISTED_VALUES:
-        return F.col(column).isin(values)
-    return F.col(column).between(*keys.agg(F.min(column), F.max(column)).first())
+    values = keys.select(F.hex(F.col(column).cast("string"))).dropna().distinct().take(_MAX_LISTED_VALUES + 1)
+    if len(values) > _MAX_LISTED_VALUES:
+        return F.col(column).between(*keys.agg(F.min(column), F.max(column)).first())
+    # One SQL text spares a call into the JVM for every value, and hexadecimal needs no quoting.
+    sql_type = keys.schema[column].dataType.simpleString()
+    listed = ", ".join(f"CAST(string(X'{value}') AS {sql_type})" for (value,) in values)
+    return F.expr(f"`{column}` IN ({listed or 'NULL'})")
