@@ -14,6 +14,7 @@ from tillsight.llm.line_dedup import dedup_lines
 from tillsight.llm.packing import pack_documents
 from tillsight.llm.simhash import drop_near_duplicates
 from tillsight.llm.staging import staged
+from tillsight.llm.tasks import prefer_small_batches
 from tillsight.llm.tokenizing import vocabulary_path
 
 
@@ -22,6 +23,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     A document is judged by its text, whether or not it has a ``lang``. If none has one, all are dropped.
     """
+    prefer_small_batches(spark)
     return keep_identified(docs, learn_profiles(docs))
 
 
@@ -40,16 +42,19 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the earliest document of each group linked by SimHashes of 3-word shingles within 3 bits."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's ``benchmark`` table."""
+    prefer_small_batches(spark)
     return decontaminate(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of 1,024 tokens."""
+    prefer_small_batches(spark)
     return pack_documents(docs, vocabulary_path()).withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -13,6 +13,18 @@ from pyspark.sql.types import DataType
 
 Built = TypeVar("Built")
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "7m"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on hand rows to Python in batches of a few megabytes, unless the session names a size.
+
+    Texts fill Spark's default of 64 MB, and each task holds several copies of a batch outside the
+    executor's heap, where the buffers stay for later stages.
+    """
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, _BATCH_BYTES))
+
 
 def batched_udf(function: Callable, result_type: str) -> Callable[..., Column]:
     """An Arrow UDF that applies ``function`` to each row of a batch, decoding one row at a time."""
