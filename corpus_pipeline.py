@@ -32,7 +32,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` follows the new text. Documents that lose no line, null and empty ones too, stay as they are.
     """
-    rows = dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    rows = dedup_lines(docs.select("doc_id", "text", others))
     untouched = F.col("n_lines_removed") == 0
     results = {"text": F.col("text")}
     if "n_chars" in docs.columns:
