@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.documents import KEY, document_key, whole_text
 from tillsight.llm.rans import Coder, scaled_frequencies
-from tillsight.llm.tasks import binary_column, offsets_of, once_per_worker, text_slices
+from tillsight.llm.staging import staged_briefly
+from tillsight.llm.tasks import batched_udf, binary_column, offsets_of, once_per_worker, text_slices
 from tillsight.llm.tokenizing import END_ID, SLICE_BYTES, Encoder, shared_encoder
 from tillsight.operators.joins import broadcast_if_small
 from tillsight.schemas import ddl
@@ -47,32 +48,18 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     """Write every row's token ids and ``end_id`` into a new ``folder``, in ascending order of ``doc_id``.
 
     A null or empty text is the end id alone. Repeated rows are written again, null ids come last,
-    other columns are left out, and an empty table gives files without documents. Nothing is
-    overwritten. The texts are tokenized twice, to count and to encode, which spares an
-    uncompressed copy of all ids.
+    other columns are left out, and an empty table gives files without documents. Nothing is overwritten.
     """
     spark = docs.sparkSession
-    encoder = shared_encoder(spark, vocabulary, end_id)
-    texts = docs.select(F.col("doc_id").cast("bigint"), *document_key(), whole_text().alias("text"))
-    frequencies = scaled_frequencies(_token_counts(texts, encoder))
-    small_frame(spark, enumerate(frequencies.tolist()), _FREQUENCY).write.parquet(f"{folder}/frequencies")
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, written = Coder(frequencies), 0
-        for batch in text_slices(batches, SLICE_BYTES):
-            ids, offsets = encoder().encode(batch["text"])
-            doc_ids = pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64()))
-            columns = batch["part"][:1], [written], [len(ids)], doc_ids, [np.diff(offsets)], [coder.encode(ids)]
-            yield pa.record_batch(dict(zip(encoded, columns)))
-            written += len(ids)
-
-    bounds = {"min_doc_id": F.array_min("doc_ids"), "max_doc_id": F.array_max("doc_ids")}
-    encoded = {name: sql_type for name, sql_type in _BLOCK.items() if name not in bounds}
-    in_order = texts.repartitionByRange(*KEY).sortWithinPartitions(*KEY)
-    blocks = in_order.select(F.spark_partition_id().alias("part"), "doc_id", "text").mapInArrow(encode, ddl(encoded))
-    blocks.withColumns(bounds).select(*_BLOCK).write.options(**_BLOCK_FILE_OPTIONS).parquet(f"{folder}/blocks")
-
-    sizes = dict(sorted(read_table(spark, f"{folder}/blocks", _BLOCK).groupBy("part").sum("n_tokens").collect()))
+    with staged_briefly(_plain_blocks(docs, shared_encoder(spark, vocabulary, end_id))) as plain:
+        sizes = dict(sorted(plain.groupBy("part").sum("n_tokens").collect()))
+        frequencies = scaled_frequencies(_token_counts(plain))
+        small_frame(spark, enumerate(frequencies.tolist()), _FREQUENCY).write.parquet(f"{folder}/frequencies")
+        coder = once_per_worker(spark, Coder, frequencies)
+        encode = batched_udf(lambda block, count: coder().encode(_plain_ids(block, count)), "binary")
+        blocks = plain.withColumn("block", encode("block", "n_tokens"))
+        blocks = blocks.repartitionById(max(sizes, default=0) + 1, "part")
+        blocks.sortWithinPartitions("offset").write.options(**_BLOCK_FILE_OPTIONS).parquet(f"{folder}/blocks")
     small_frame(spark, zip(sizes, accumulate(sizes.values(), initial=0)), _PART).write.parquet(f"{folder}/parts")
 
 
@@ -99,17 +86,42 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: range | None = N
     return blocks.join(parts, "part").mapInArrow(decode, ddl(_DOCUMENT))
 
 
-def _token_counts(texts: DataFrame, encoder: Callable[[], Encoder]) -> np.ndarray:
-    """How often each id occurs; tasks send one row per id."""
+def _plain_blocks(docs: DataFrame, encoder: Callable[[], Encoder]) -> DataFrame:
+    """The rows of ``blocks`` before coding, with ids as the narrowest integers that hold them."""
+    bounds = {"min_doc_id": F.array_min("doc_ids"), "max_doc_id": F.array_max("doc_ids")}
+    schema = {name: sql_type for name, sql_type in _BLOCK.items() if name not in bounds}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(encoder().id_count, np.int64)
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = 0
         for batch in text_slices(batches, SLICE_BYTES):
-            counts += np.bincount(encoder().encode(batch["text"])[0], minlength=len(counts))
-        yield pa.record_batch({"token_id": np.flatnonzero(counts), "n": counts[counts > 0]})
+            ids, offsets = encoder().encode(batch["text"])
+            doc_ids = pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64()))
+            block = ids.astype(np.min_scalar_type(encoder().id_count - 1)).tobytes()
+            columns = batch["part"][:1], [written], [len(ids)], doc_ids, [np.diff(offsets)], [block]
+            yield pa.record_batch(dict(zip(schema, columns)))
+            written += len(ids)
+
+    texts = docs.select(F.col("doc_id").cast("bigint"), *document_key(), whole_text().alias("text"))
+    in_order = texts.repartitionByRange(*KEY).sortWithinPartitions(*KEY)
+    blocks = in_order.select(F.spark_partition_id().alias("part"), "doc_id", "text").mapInArrow(tokenize, ddl(schema))
+    return blocks.withColumns(bounds).select(*_BLOCK)
+
+
+def _plain_ids(block: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(block, f"u{len(block) // count}")
+
+
+def _token_counts(plain: DataFrame) -> np.ndarray:
+    """How often each id occurs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, size in zip(batch["block"], batch["n_tokens"]):
+                counts = np.bincount(_plain_ids(block.as_py(), size.as_py()))
+                yield pa.record_batch({"token_id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    by_task = texts.select("text").mapInArrow(count, "token_id bigint, n bigint")
-    totals = by_task.groupBy("token_id").agg(F.sum("n").alias("n")).toArrow()
+    by_block = plain.select("block", "n_tokens").mapInArrow(count, "token_id bigint, n bigint")
+    totals = by_block.groupBy("token_id").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(totals["token_id"].to_numpy(), totals["n"].to_numpy(), minlength=1)
 
 
