@@ -12,10 +12,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillsight.llm.documents import labels_by_document, whole_text
 from tillsight.llm.staging import staged
@@ -67,14 +68,8 @@ def train_toxicity(
     if not len(grams):
         return ToxicityModel((), (), math.log(toxic / clean))
 
-    numbers = once_per_worker(docs.sparkSession, _feature_numbers, grams)
-    present = batched_udf(lambda text: _features(text, numbers()), "array<int>")("text")
-    rows = staged(examples.select(F.col("label").cast("double"), present.alias("present")))
-    indicators = CountVectorizerModel.from_vocabulary([*map(str, range(len(grams)))], "present", "indicators")
-    scaling = ElementwiseProduct(scalingVec=Vectors.dense(ratios), inputCol="indicators", outputCol="features")
-    vectors = scaling.transform(indicators.transform(rows.withColumn("present", rows.present.cast("array<string>"))))
     learner = LogisticRegression(regParam=penalty / (toxic + clean), standardization=False, maxIter=60, tol=1e-5)
-    fitted = learner.fit(vectors)
+    fitted = learner.fit(staged(_vectors(examples, grams, ratios)))
     weights = fitted.coefficients.toArray() * ratios
     return ToxicityModel(tuple(grams.tolist()), tuple(weights.tolist()), fitted.intercept)
 
@@ -120,12 +115,12 @@ def _log_count_ratios(
         counts = np.zeros((2, 2**HASH_BITS), np.int32)
         for batch in batches:
             for label, text in zip(batch["label"].to_pylist(), batch["text"]):
-                counts[int(label)][_distinct(gram_hashes(text.as_py()))] += 1
+                np.add.at(counts[int(label)], _distinct(gram_hashes(text.as_py())), np.int32(1))
         seen = np.flatnonzero(counts.any(axis=0))
         yield pa.record_batch({"gram": seen.astype(np.int32), "clean": counts[0, seen], "toxic": counts[1, seen]})
 
     # A task reports each hash once however much it read, so one task per core shuffles least.
-    texts = examples.select("label", "text").coalesce(examples.sparkSession.sparkContext.defaultParallelism)
+    texts = examples.coalesce(examples.sparkSession.sparkContext.defaultParallelism)
     by_task = texts.mapInArrow(count, "gram int, clean int, toxic int")
     counts = staged(by_task.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     toxic_total, clean_total = counts.agg(F.sum(counts.toxic + 1), F.sum(counts.clean + 1)).first()
@@ -140,6 +135,21 @@ def _log_count_ratios(
     return best["gram"].to_numpy(), best["ratio"].to_numpy()
 
 
+def _vectors(examples: DataFrame, grams: np.ndarray, ratios: np.ndarray) -> DataFrame:
+    """MLlib's ``label`` and ``features``: a sparse vector with the ratio of each of ``grams`` that the text has."""
+    numbers = once_per_worker(examples.sparkSession, _feature_numbers, grams)
+    schema = StructType().add("label", "double").add("features", VectorUDT())
+    arrow_schema = to_arrow_schema(schema)
+
+    def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            present = (_features(text.as_py(), numbers()) for text in batch["text"])
+            vectors = [{"type": 0, "size": len(ratios), "indices": own, "values": ratios[own]} for own in present]
+            yield pa.record_batch([batch["label"].cast(pa.float64()), vectors], arrow_schema)
+
+    return examples.mapInArrow(vectorize, schema)
+
+
 def _log_likelihood(toxic: Column, clean: Column) -> Column:
     """Of so many labels under their own shares."""
     return sum(F.when(count > 0, count * F.log(count / (toxic + clean))).otherwise(0.0) for count in (toxic, clean))
@@ -153,7 +163,7 @@ def _feature_numbers(grams: np.ndarray) -> np.ndarray:
 
 
 def _features(text: str, numbers: np.ndarray) -> np.ndarray:
-    found = numbers[gram_hashes(text)]
+    found = numbers.take(gram_hashes(text))
     return _distinct(found[found >= 0])
 
 
