@@ -2,6 +2,7 @@
 
 import ipaddress
 import re
+from itertools import product
 
 import pytest
 
@@ -17,11 +18,18 @@ SAMPLES = [
     ("email", "...", "почта@пример", ".рф"),
     ("phone", "Call +1 ", "(212) 555-0147", "!!"),
     ("phone", "or +44 ", "20 7946 0958", ""),
+    ("phone", "+1 ", "(212) 555-0147", ""),
+    ("phone", "+1 ", "212-555-0147", " 24 hours a day"),
+    ("phone", "", "212-555-0147", ""),
     ("ipv4", "from ", "203.0.113.77", "."),
+    ("ipv4", "", "198.51.100.7", ""),
     ("ipv6", "from ", "2001:db8::8a2e:7334", " today"),
     ("card", "", "4111 1111 1111 1111", ""),
     ("ssn", "SSN ", "078-05-1120", ""),
     ("iban", "to ", "GB82 WEST 1234 5698 7654 32", ""),
+    ("iban", "", "BE68 5390 0754 7034", " BIC GKCC"),
+    ("iban", "", "BE68539007547034", ""),
+    ("secret", "passwd: ", "Not@for.real!77", ""),
     ("secret", "AKIA", "EXAMPLE234567890", ""),
     ("secret", 'token = "', "0123456789abcdef0123456789abcdef01234567", '"'),
     ("secret", "password=", "Not-4-Real-Use", ", he said"),
@@ -53,6 +61,14 @@ def test_look_alikes_are_left_alone(text):
     assert find_mentions(text) == []
 
 
+@pytest.mark.parametrize("gap", [" ", ", ", "\n"])
+def test_neighbouring_entities_are_each_found_whole(gap):
+    for pair in product(SAMPLES, repeat=2):
+        text = gap.join(before + value + after for _, before, value, after in pair)
+        found = [(mention.kind, text[mention.start : mention.end]) for mention in find_mentions(text)]
+        assert found == [(kind, value) for kind, _, value, _ in pair], text
+
+
 def test_names_keep_gender_script_and_coreference(spark):
     texts = ["Maria Olsen met John Olsen. OLSEN thanked Maria.", "Mrs. Olsen"]
     texts += ["Ольга Петрова и Иван Сидоров", "Ελένη Παππά"]

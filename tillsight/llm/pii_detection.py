@@ -31,20 +31,22 @@ NUMBER_KINDS = ("iban", "card", "account", "ssn", "phone")
 
 _SECRET_LABELS = "(?i:password|passwd|secret|token|api[_-]?key)"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-# By kind and in order of precedence. What stands before \K identifies a value and stays in the text.
-_PATTERNS = {
-    "email": r"\b\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){0,8}[\w-]{1,63}(?=\.\p{L}{2,})",
-    "secret": rf"""{_SECRET_LABELS}["']? {{0,3}}[=:] {{0,3}}["']?\K(?=[^\s"']{{6}})[^\s"']*[\p{{L}}\d]"""
-    r"|\b(?:AKIA|ASIA)\K[A-Z0-9]{16}\b|\bgh[oprsu]_\K[A-Za-z0-9]{36}\b|\b(?=[a-fA-F]*[0-9])[0-9a-fA-F]{32,}\b",
-    "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "ipv4": rf"(?<!\w|\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d)",
-    "ipv6": r"(?<![\w:])[0-9a-fA-F]{3,4}(?::[0-9a-fA-F]{0,4}){1,6}:[0-9a-fA-F]{1,4}(?![\w:])",
-    "card": r"(?<![\w+]|\d\.)(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})\b",
-    "ssn": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
-    "phone": r"(?:\([0-9]{3}\)[^\w\n]{0,4}|\b[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}\b"
-    r"|(?<!\w)\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})\K\(?[0-9](?:\)?[ .-]?[0-9]){6,12}\b",
-}
-_COMPILED = {kind: regex.compile(pattern) for kind, pattern in _PATTERNS.items()}
+_LONG_NUMBER = r"(?<![\w+]|\d\.)(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})\b"
+# Kinds and their patterns, in order of precedence. What stands before \K identifies a value and stays in the text.
+_PATTERNS = [
+    ("secret", rf"""{_SECRET_LABELS}["']? {{0,3}}[=:] {{0,3}}["']?\K(?=[^\s"']{{6}})[^\s"']*[\p{{L}}\d]"""),
+    ("email", r"\b\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){0,8}[\w-]{1,63}(?=\.\p{L}{2,})"),
+    ("secret", r"\b(?:(?:AKIA|ASIA)\K[A-Z0-9]{16}|gh[oprsu]_\K[A-Za-z0-9]{36}|(?=[a-fA-F]*[0-9])[0-9a-fA-F]{32,})\b"),
+    ("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
+    ("ipv4", rf"(?<!\w|\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.\d)"),
+    ("ipv6", r"(?<![\w:])[0-9a-fA-F]{3,4}(?::[0-9a-fA-F]{0,4}){1,6}:[0-9a-fA-F]{1,4}(?![\w:])"),
+    ("ssn", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
+    ("phone", r"(?:\([0-9]{3}\)[^\w\n]{0,4}|\b[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}\b"),
+    ("card", _LONG_NUMBER),
+    ("phone", r"(?<!\w)\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})\K\(?[0-9](?:\)?[ .-]?[0-9]){6,12}\b"),
+    ("account", _LONG_NUMBER),
+]
+_COMPILED = [(kind, regex.compile(pattern)) for kind, pattern in _PATTERNS]
 
 _GENDER_OF_NAME = {name.lower(): gender for (_, gender), names in GIVEN_NAMES.items() for name in names.split()}
 _GENDER_OF_TITLE = {title: gender for gender, titles in TITLES.items() for title in titles.split()}
@@ -73,13 +75,16 @@ class Mention(NamedTuple):
 
 
 def find_mentions(text: str, values: bool = True, persons: bool = True) -> list[Mention]:
-    """The mentions in text order. Of two that overlap, the kind with precedence stays."""
-    taken, mentions = bytearray(len(text)), []
-    for mention in [*(_values(text) if values else ()), *(_persons(text) if persons else ())]:
-        if not any(taken[mention.start : mention.end]):
-            taken[mention.start : mention.end] = b"\1" * (mention.end - mention.start)
-            mentions.append(mention)
-    return sorted(mentions)
+    """The mentions in text order.
+
+    Each pattern sees only what those before it left, so a value cannot run on into its neighbour.
+    """
+    mentions = []
+    for kind, pattern in _COMPILED if values else ():
+        if found := list(_values(kind, pattern, text)):
+            mentions += found
+            text = _blanked(text, found)
+    return sorted([*mentions, *(_persons(text) if persons else ())])
 
 
 def script_of(character: str) -> str:
@@ -97,19 +102,28 @@ def iban_remainder(iban: str) -> int:
     return int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97
 
 
-def _values(text: str) -> Iterator[Mention]:
-    for kind, pattern in _COMPILED.items():
-        for match in pattern.finditer(text):
-            value = match[0] if kind == "secret" else match[0].lower()
-            if kind in NUMBER_KINDS:
-                value = "".join(filter(str.isalnum, match[0]))
-            if kind == "card" and luhn_remainder(value):
-                yield Mention(*match.span(), "account", value)
-            elif _is_valid(kind, value):
-                yield Mention(*match.span(), kind, value)
+def _values(kind: str, pattern: "regex.Pattern", text: str) -> Iterator[Mention]:
+    """The valid matches. An invalid one may have taken in the words around it, so its parts are tried too."""
+    position = 0
+    while match := pattern.search(text, position):
+        start, spelled = match.start(), match[0]
+        while spelled and not _is_valid(kind, _value_of(kind, spelled)):
+            shorter = spelled.rpartition(" ")[0]
+            spelled = shorter if pattern.fullmatch(shorter) else ""
+        if spelled:
+            yield Mention(start, start + len(spelled), kind, _value_of(kind, spelled))
+        position = start + max(1, len(spelled))
+
+
+def _value_of(kind: str, spelled: str) -> str:
+    if kind in NUMBER_KINDS:
+        return "".join(filter(str.isalnum, spelled))
+    return spelled if kind == "secret" else spelled.lower()
 
 
 def _is_valid(kind: str, value: str) -> bool:
+    if kind == "card":
+        return luhn_remainder(value) == 0
     if kind == "ipv6":
         try:
             ipaddress.IPv6Address(value)
@@ -118,6 +132,15 @@ def _is_valid(kind: str, value: str) -> bool:
     return kind != "iban" or iban_remainder(value) == 1
 
 
+def _blanked(text: str, mentions: list[Mention]) -> str:
+    """The text with line breaks, which no pattern crosses, in place of each character of the mentions."""
+    parts, read = [], 0
+    for mention in mentions:
+        parts += [text[read : mention.start], "\n" * (mention.end - mention.start)]
+        read = mention.end
+    return "".join([*parts, text[read:]])
+
+
 def _persons(text: str) -> Iterator[Mention]:
     """The parts of full or titled names, wherever the text has them capitalized, also on their own."""
     parts: dict[str, tuple[str, str]] = {}
