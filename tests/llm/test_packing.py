@@ -8,10 +8,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import AWKWARD, documents, in_any_order, prose, stored_texts
-from tillsight.llm.packing import PackingRules, assemble_sequences, best_fit, pack_documents
+from tillsight.llm.packing import MIN_ROW_BYTES, PackingRules, assemble_sequences, best_fit, pack_documents
 from tillsight.llm.queries import packed_pieces
 from tillsight.llm.tokenizing import END_ID, Encoder, vocabulary_path
 
@@ -90,3 +91,11 @@ def test_stored_documents_need_hardly_more_sequences_than_their_tokens_fill(spar
     assert sorted(piece[:5] for piece in pieces) == sorted((*piece[:4], zlib.crc32(piece[4])) for piece in expected)
     sizes = [sum(lengths) for lengths in lengths_by_sequence(pieces)]
     assert max(sizes) <= 1024 and len(sizes) <= math.ceil(1.03 * sum(sizes) / 1024)
+
+
+def test_rows_without_text_are_spread_over_shards_too(spark, vocabulary):
+    docs = documents(spark, [(number, "" if number % 2 else None) for number in range(1_000)])
+    pieces = pack_documents(docs, vocabulary, shard_bytes=100 * MIN_ROW_BYTES)
+    tasks = pieces.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    by_task = [count for _, count in tasks.collect()]
+    assert sum(by_task) == 1_000 and max(by_task) <= 110

@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.documents import text_bytes, whole_text
+from tillsight.llm.documents import whole_text
 from tillsight.llm.tasks import binary_column, offsets_of, text_slices
 from tillsight.llm.tokenizing import END_ID, SLICE_BYTES, shared_encoder
 
 SHARD_BYTES = 16 * 2**20
+MIN_ROW_BYTES = 256
 
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _ROWS_PER_BATCH = 1000
@@ -74,7 +75,8 @@ def pack_documents(
 
     Pieces are dealt evenly into shards of about ``shard_bytes`` of text, which are packed
     independently, so neither a long document nor a large source weighs on one task. Which pieces
-    share a sequence therefore depends on how the input is partitioned.
+    share a sequence therefore depends on how the input is partitioned. A row counts as at least
+    ``MIN_ROW_BYTES``, which also bounds a shard of null, empty or tiny texts.
     """
     encoder = shared_encoder(docs.sparkSession, vocabulary, end_id)
 
@@ -91,7 +93,8 @@ def pack_documents(
             yield from placed.append_column("offset", [offsets]).to_batches(_ROWS_PER_BATCH)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    shards = texts.mapInArrow(cut, _PIECE).repartition(max(1, math.ceil(text_bytes(docs) / shard_bytes)))
+    weight = docs.agg(F.sum(F.greatest(F.octet_length("text"), F.lit(MIN_ROW_BYTES)))).first()[0] or 1
+    shards = texts.mapInArrow(cut, _PIECE).repartition(math.ceil(weight / shard_bytes))
     longest_first = shards.sortWithinPartitions(F.desc("length"), "doc_id", "piece", "ids")
     numbered = longest_first.withColumn("shard", F.spark_partition_id())
     return numbered.mapInArrow(pack, f"{_PIECE}, sequence_id bigint, offset bigint")
