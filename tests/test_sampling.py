@@ -7,7 +7,7 @@ import pytest
 
 from tests.helpers import frame, keyed, run_sql
 from tillsight.defaults import CHURN_FEATURES
-from tillsight.models import kdtree, sampling
+from tillsight.models import kdtree, neighbours, sampling
 from tillsight.models.neighbours import nearest_neighbours
 from tillsight.queries import churn as queries
 from tillsight.queries import churn_sql
@@ -61,6 +61,19 @@ def test_neighbours_are_exact_among_copies_ties_and_outliers(spark):
     assert_exact_neighbours(result, {str(number): point for number, point in enumerate(values)})
 
 
+def test_the_visitors_of_a_crowded_box_are_split_and_find_the_same_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_PARTY_ROWS", 50)
+    visitors = spark.range(900).selectExpr("string(id) AS customer_id", "int(if(id < 600, 0, id)) AS box")
+    guests, hosts = neighbours._in_parties(visitors, spark.sql("SELECT 'host' AS customer_id, 0 AS box"))
+    parties = Counter((row.box, row.party) for row in guests.collect())
+    assert parties.total() == 900 and max(parties.values()) < 75
+    assert sorted((row.box, row.party) for row in hosts.collect()) == sorted(key for key in parties if key[0] == 0)
+
+    values = np.random.default_rng(1).normal(size=(2_000, 3))
+    result = nearest_neighbours(labeled(spark, values, [0] * len(values)), XYZ)
+    assert_exact_neighbours(result, {str(number): point for number, point in enumerate(values)})
+
+
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_few_points_have_all_others_as_neighbours(spark, count):
     values = np.arange(3.0 * count).reshape(-1, 3) ** 2

@@ -3,7 +3,7 @@
 Feature space is cut into boxes of about equal population. A point first finds its nearest in its
 own box, which bounds how far away its true neighbours can be. It is then sent only to the other
 boxes that come nearer than that bound. Copies of one point spread over many boxes and, having
-neighbours at distance 0 at home, are sent nowhere.
+neighbours at distance 0 at home, are sent nowhere. A box that many points visit is searched by several tasks.
 """
 
 import math
@@ -23,6 +23,7 @@ from tillsight.session import checkpoint, task_slots
 _MAX_DEPTH = 15
 _SAMPLES_PER_BOX = 32
 _MIN_BOX_ROWS = 256
+_PARTY_ROWS = 200_000
 _FOUND = "found array<struct<neighbour_id:string, squared:double>>"
 
 
@@ -56,14 +57,12 @@ def nearest_neighbours(points: DataFrame, features: Sequence[str], count: int =
     home = checkpoint(
         boxed.repartition(slots, "box").groupBy("box").applyInArrow(search_at_home, f"{columns}, {_FOUND}")
     )
-    visitors = home.drop("found").mapInArrow(_router(home, features, splits.boxes), columns)
-    residents = home.drop("reach", "found")
-    away = (
-        visitors.repartition(slots, "box")
-        .groupBy("box")
-        .cogroup(residents.repartition(slots, "box").groupBy("box"))
-        .applyInArrow(search_for_visitors, f"customer_id string, {_FOUND}")
+    visitors = checkpoint(home.drop("found").mapInArrow(_router(home, features, splits.boxes), columns))
+    guests, hosts = (
+        side.repartition(slots, "box", "party").groupBy("box", "party")
+        for side in _in_parties(visitors, home.drop("reach", "found"))
     )
+    away = guests.cogroup(hosts).applyInArrow(search_for_visitors, f"customer_id string, {_FOUND}")
     candidates = home.select("customer_id", "found").unionByName(away).select("customer_id", F.inline("found"))
     others = candidates.where(F.col("neighbour_id") != F.col("customer_id"))
     nearest = top_per_group(others, ["customer_id"], ["squared", "neighbour_id"], count)
@@ -99,6 +98,18 @@ def _router(home: DataFrame, features: Sequence[str], boxes: int) -> Callable:
     return route
 
 
+def _in_parties(visitors: DataFrame, residents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal each box's visitors into parties of bounded size, and repeat its residents for each ``party``."""
+    # One row per box, so at most 2 ** _MAX_DEPTH.
+    sizes = F.broadcast(visitors.groupBy("box").agg(F.ceil(F.count("*") / _PARTY_ROWS).alias("parties")))
+    own_party = F.pmod(F.xxhash64("customer_id", "box"), F.col("parties"))
+    every_party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
+    return (
+        visitors.join(sizes, "box").withColumn("party", own_party).drop("parties"),
+        residents.join(sizes, "box").withColumn("party", every_party).drop("parties"),
+    )
+
+
 def _search(
     residents: pa.Table, queries: pa.Table, features: Sequence[str], reach: np.ndarray, count: int
 ) -> tuple[pa.Array, np.ndarray]:
