@@ -48,6 +48,25 @@ def test_without_evidence_every_text_scores_the_share_of_toxic_examples(spark, l
     assert with_toxicity(docs, fitted).agg(F.collect_set("score")).first()[0] == [pytest.approx(score)]
 
 
+def test_a_row_that_is_listed_many_times_teaches_no_more_than_once(spark, model):
+    docs = documents(spark, [*enumerate(TEXTS), *[(4, TEXTS[4])] * 60])
+    repeated = train_toxicity(docs, table(spark, "labels", LABELS))
+    assert repeated.grams == model.grams and repeated.weights == pytest.approx(model.weights, abs=1e-4)
+
+
+def test_training_reads_the_corpus_once(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark, enumerate(TEXTS))
+    train_toxicity(docs.mapInArrow(counted, docs.schema), table(spark, "labels", LABELS))
+    assert rows_read.value == len(TEXTS)
+
+
 def test_held_out_documents_are_ranked_by_their_label(spark, data):
     rows = keyed(toxicity_scores(spark, data), "doc_id")
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id, row in rows.items())

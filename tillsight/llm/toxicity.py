@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillsight.llm.documents import labels_by_document, whole_text
-from tillsight.llm.staging import staged
+from tillsight.llm.staging import staged, staged_briefly
 from tillsight.llm.tasks import batched_udf, code_points, once_per_worker, starts_group
 
 GRAM_LENGTHS = range(3, 8)
@@ -52,24 +52,25 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
-    Of more than ``max_labels`` labelled ids, that many are drawn by hash; they are broadcast, so
-    the corpus is not shuffled. The model keeps up to ``max_features`` n-grams whose G statistic
-    against the label reaches ``min_evidence``, which one in 10,000 does by chance.
+    Of more than ``max_labels`` labelled ids, that many are drawn by hash; they are broadcast, so the
+    corpus is read once and only their texts are shuffled. The model keeps up to ``max_features``
+    n-grams whose G statistic against the label reaches ``min_evidence``, which one in 10,000 does by chance.
 
-    Null ids and labels teach nothing, a document with both labels is toxic, and of the documents with
-    one text and label only the least ``doc_id`` counts. Without a telling n-gram, as with one class,
-    every text scores the share of toxic examples; without examples, 0.
+    Null ids and labels teach nothing, a document with both labels is toxic, and rows with one text
+    and label count once. Without a telling n-gram, as with one class, every text scores the share of
+    toxic examples; without examples, 0.
     """
-    examples = _examples(docs, labels, max_labels)
-    toxic, clean = examples.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
-    if not (toxic and clean):
-        return ToxicityModel((), (), math.inf if toxic else -math.inf)
-    grams, ratios = _log_count_ratios(examples, toxic, clean, max_features, min_evidence)
-    if not len(grams):
-        return ToxicityModel((), (), math.log(toxic / clean))
+    with staged_briefly(_examples(docs, labels, max_labels)) as examples:
+        toxic, clean = examples.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
+        if not (toxic and clean):
+            return ToxicityModel((), (), math.inf if toxic else -math.inf)
+        grams, ratios = _log_count_ratios(examples, toxic, clean, max_features, min_evidence)
+        if not len(grams):
+            return ToxicityModel((), (), math.log(toxic / clean))
+        vectors = staged(_vectors(examples, grams, ratios))
 
     learner = LogisticRegression(regParam=penalty / (toxic + clean), standardization=False, maxIter=60, tol=1e-5)
-    fitted = learner.fit(staged(_vectors(examples, grams, ratios)))
+    fitted = learner.fit(vectors)
     weights = fitted.coefficients.toArray() * ratios
     return ToxicityModel(tuple(grams.tolist()), tuple(weights.tolist()), fitted.intercept)
 
@@ -101,9 +102,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
     """``label`` and ``text``. Copies count once, or every n-gram of a much-copied text would look telling."""
     texts = docs.select("doc_id", whole_text().alias("text"))
     drawn = labels_by_document(labels, F.col("toxic") == 1).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
-    copies = texts.join(F.broadcast(drawn), "doc_id").groupBy("label", F.xxhash64("text"))
-    firsts = staged(copies.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "label").distinct())
-    return texts.join(F.broadcast(firsts), "doc_id").select("label", "text")
+    return texts.join(F.broadcast(drawn), "doc_id").select("label", "text").distinct()
 
 
 def _log_count_ratios(
