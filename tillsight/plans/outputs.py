@@ -15,6 +15,7 @@ CHURN_FORECAST = "churn_forecast"
 CHURN_BACKTEST = "churn_backtest"
 TRACED_RETURNS = "traced_returns"
 NET_VALUE = "net_customer_value"
+NET_SCORES = "net_rfm_scores"
 INSIGHT_METRICS = "insight_metrics"
 INSIGHT_PROMPTS = "insight_prompts"
 INSIGHT_REPLIES = "insight_replies"

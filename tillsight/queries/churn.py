@@ -10,8 +10,9 @@ from tillsight.models.trees import BoostedTrees
 from tillsight.operators import features
 from tillsight.operators.evaluation import score_tallies
 from tillsight.operators.history import forward_labels
+from tillsight.operators.kpis import net_spend_at_risk
 from tillsight.plans import churn as churn_jobs
-from tillsight.plans.features import build_features
+from tillsight.plans.features import build_features, build_net_value
 from tillsight.plans.outputs import CHURN_MODEL, read_report
 from tillsight.plans.stages import StagedRun
 from tillsight.queries.inputs import customers, raw_lines, valid_lines
@@ -142,6 +143,13 @@ def forecast_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_retention_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 customers with the most at stake: spend net of returns, times the forecast chance of leaving."""
+    lines, output = raw_lines(spark, data_dir), scratch_folder(spark, "targets")
+    forecast = churn_jobs.forecast_churn(lines, output).scored.select("customer_id", "churn_probability")
+    return net_spend_at_risk(forecast.join(build_net_value(lines, output), "customer_id"))
+
+
 def backtest_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A year of quarterly retraining: each quarter's customers, scored by a model of the quarter before."""
     return churn_jobs.backtest(raw_lines(spark, data_dir), scratch_folder(spark, "backtest"))

@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.defaults import RFM_MEASURES
 from tillsight.operators import features, history
 from tillsight.operators.quintiles import with_rfm_scores
-from tillsight.plans.features import build_features, build_history, build_net_value, score_approximately
+from tillsight.plans.features import (
+    build_features,
+    build_history,
+    build_net_scores,
+    build_net_value,
+    score_approximately,
+)
 from tillsight.plans.ingest import ingest_lines
 from tillsight.queries.inputs import customers, raw_lines, valid_lines
 from tillsight.session import scratch_folder
@@ -63,6 +69,11 @@ def net_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_net_value(raw_lines(spark, data_dir), scratch_folder(spark, "returns"))
 
 
+def net_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's quintile scores on spend net of returns, so that serial returners do not rank as champions."""
+    return build_net_scores(raw_lines(spark, data_dir), scratch_folder(spark, "returns"))
+
+
 def monthly_rfm_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table of every customer's measures and churn flag at each month's end."""
     return build_history(raw_lines(spark, data_dir), scratch_folder(spark, "history"))
