@@ -96,6 +96,7 @@ def _parser() -> ArgumentParser:
     add("features", _features, "the clean transactions table", "--window-days")
     add("history", _history, "the clean transactions table", "--month", "--window-days")
     add("net-value", _net_value, "a table of raw invoice lines, returns included")
+    add("net-scores", _net_scores, "a table of raw invoice lines, returns included")
     add("segments", _segments, "the customer feature table", "--log-scale")
     add("churn", _churn, "the customer feature table, segmented or not", "--tune", "--trials")
     add("score", _score, "a table with the model's features", "--model")
@@ -163,6 +164,11 @@ def _net_value(spark: SparkSession, args: Namespace) -> None:
     features.build_net_value(read_checked(spark, args.input, schemas.LINE).select(*schemas.LINE), args.output)
 
 
+def _net_scores(spark: SparkSession, args: Namespace) -> None:
+    """Score each customer from 1 to 5 by recency, frequency and spend net of returns."""
+    features.build_net_scores(read_checked(spark, args.input, schemas.LINE).select(*schemas.LINE), args.output)
+
+
 def _segments(spark: SparkSession, args: Namespace) -> None:
     """Cluster the customers and name their segments."""
     customers = read_checked(spark, args.input, schemas.CUSTOMER_FEATURES)
