@@ -8,7 +8,6 @@ their bytes. The remaining passes compare the bytes themselves, so no hash decid
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from tillsight.llm.documents import KEY, document_key, text_bytes, unwrapped, wrapped
 from tillsight.llm.staging import staged
 from tillsight.llm.suffix_runs import DIGIT_BYTES, cut_runs, pool_equal_runs, repeated_spans
-from tillsight.llm.tasks import batched_udf, starts_group
+from tillsight.llm.tasks import batched_udf, releasing_memory, starts_group
 from tillsight.models.passes import uniform_draws
 from tillsight.session import task_slots
 
@@ -70,11 +69,12 @@ def _repeated_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFram
     tasks = max(task_slots(docs.sparkSession), math.ceil(size / bucket_bytes))
     crowded = _crowded_anchors(texts, window, max(window, size // tasks))
     first_reach, *reaches = _reaches(tasks)
-    parcels = texts.mapInArrow(partial(_deal, window=window, crowded=crowded, buckets=tasks, reach=first_reach), _DEALT)
+    deal = releasing_memory(_deal, window=window, crowded=crowded, buckets=tasks, reach=first_reach)
+    parcels = texts.mapInArrow(deal, _DEALT)
     for reach in reaches:
-        relay = partial(_relay, buckets=tasks, reach=reach)
+        relay = releasing_memory(_relay, buckets=tasks, reach=reach)
         parcels = parcels.repartitionById(tasks, "bucket").mapInArrow(relay, _DEALT)
-    return parcels.repartitionById(tasks, "bucket").mapInArrow(partial(_sort_bucket, window=window), _SPAN)
+    return parcels.repartitionById(tasks, "bucket").mapInArrow(releasing_memory(_sort_bucket, window=window), _SPAN)
 
 
 def _reaches(buckets: int) -> list[int]:
@@ -109,7 +109,8 @@ def _crowded_anchors(texts: DataFrame, window: int, bucket_windows: int) -> np.n
             probes = (windows * _PROBES_PER_BUCKET / bucket_windows + draws).astype(np.int64)
             yield pa.record_batch({"anchor": runs["anchor"], "probes": probes}).filter(probes > 0)
 
-    probes = texts.mapInArrow(probe, "anchor bigint, probes bigint").groupBy("anchor").agg(F.sum("probes").alias("n"))
+    by_task = texts.mapInArrow(releasing_memory(probe), "anchor bigint, probes bigint")
+    probes = by_task.groupBy("anchor").agg(F.sum("probes").alias("n"))
     crowded = probes.where(F.col("n") >= _PROBES_PER_BUCKET / 2).orderBy(F.desc("n")).limit(_MAX_CROWDED_ANCHORS)
     return crowded.toArrow()["anchor"].to_numpy()
 

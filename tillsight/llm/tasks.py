@@ -26,6 +26,16 @@ def prefer_small_batches(spark: SparkSession) -> None:
     spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, _BATCH_BYTES))
 
 
+def releasing_memory(step: Callable[..., Iterator[pa.RecordBatch]], **arguments: Any) -> Callable:
+    """``step`` as a ``mapInArrow`` function that ends by giving back Arrow's free memory, which idle workers keep."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches, **arguments)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def batched_udf(function: Callable, result_type: str) -> Callable[..., Column]:
     """An Arrow UDF that applies ``function`` to each row of a batch, decoding one row at a time."""
     spark_type = DataType.fromDDL(result_type)
