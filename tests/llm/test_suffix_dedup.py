@@ -1,8 +1,10 @@
 import hashlib
 import random
 import re
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -11,7 +13,7 @@ from tests.llm.corpus import AWKWARD, documents, in_any_order, place, prose, sto
 from tillsight.llm import suffix_dedup
 from tillsight.llm.queries import repeated_passages
 from tillsight.llm.suffix_dedup import remove_repeats
-from tillsight.llm.suffix_runs import radix_groups
+from tillsight.llm.suffix_runs import cut_runs, radix_groups
 
 
 def plain_removal(rows: list[tuple], window: int) -> list[tuple]:
@@ -29,8 +31,8 @@ def plain_removal(rows: list[tuple], window: int) -> list[tuple]:
     return [results[row] for row in rows]
 
 
-def removal(spark, rows: list[tuple], window: int) -> list[tuple]:
-    result = remove_repeats(documents(spark, rows), window).collect()
+def removal(spark, rows: list[tuple], window: int, **settings: int) -> list[tuple]:
+    result = remove_repeats(documents(spark, rows), window, **settings).collect()
     return [(row.doc_id, row.kept_bytes, list(map(tuple, row.removed_spans))) for row in result]
 
 
@@ -60,6 +62,25 @@ def test_overlaps_periods_and_odd_rows_match_a_set_of_all_windows(spark, window)
     assert in_any_order(removal(spark, rows, window)) == in_any_order(plain_removal(rows, window))
 
 
+@pytest.mark.parametrize("sweeps", [1, 4])
+def test_the_number_of_sweeps_does_not_change_the_result(spark, sweeps):
+    passage = prose(60, 300)
+    rows = [(number, prose(300 + number, 20) + passage[number * 37 :][:600]) for number in range(30)]
+    assert in_any_order(removal(spark, rows, 100, sweeps=sweeps)) == in_any_order(plain_removal(rows, 100))
+
+
+def test_every_run_is_in_one_sweep_and_each_sweep_fills_all_buckets_evenly():
+    texts = pa.record_batch({"order_id": [1], "digest": [0], "start": [0], "bytes": [prose(61, 60_000).encode()]})
+
+    def runs(share=None) -> pa.RecordBatch:
+        return pa.concat_batches(list(cut_runs(texts, 100, 24, share)))
+
+    swept = [runs(partial(suffix_dedup._in_sweep, sweep=sweep, sweeps=3, buckets=6)) for sweep in range(3)]
+    assert pa.concat_batches(swept).sort_by("start").equals(runs())
+    loads = np.array([np.bincount(part["anchor"].to_numpy() % 6, minlength=6) for part in swept])
+    assert loads.max() < 1.3 * loads.min()
+
+
 def test_a_phrase_that_most_documents_share_is_split_without_changing_the_result(spark, monkeypatch):
     found, crowded_anchors = [], suffix_dedup._crowded_anchors
 

@@ -4,10 +4,15 @@ Suffixes need ordering only through the match length, and the groups still tied
 the repeated windows. The first pass of the sort is Spark's shuffle. Its digit is a suffix's anchor
 rather than its first bytes, which spreads evenly and lets some forty neighbours share one copy of
 their bytes. The remaining passes compare the bytes themselves, so no hash decides a match.
+
+Shuffled suffixes take two to four times the room of the text. So the buckets are sorted in a few
+sweeps over the corpus, and each sweep's shuffle files are freed before the next begins.
 """
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
+from functools import partial, reduce
 from itertools import chain
 
 import numpy as np
@@ -17,14 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.documents import KEY, document_key, text_bytes, unwrapped, wrapped
-from tillsight.llm.staging import staged
-from tillsight.llm.suffix_runs import DIGIT_BYTES, cut_runs, pool_equal_runs, repeated_spans
+from tillsight.llm.staging import staged, staged_briefly
+from tillsight.llm.suffix_runs import DIGIT_BYTES, AnchorTest, cut_runs, pool_equal_runs, repeated_spans
 from tillsight.llm.tasks import batched_udf, releasing_memory, starts_group
 from tillsight.models.passes import uniform_draws
 from tillsight.session import task_slots
 
 WINDOW_BYTES = 100
 BUCKET_BYTES = 8 * 2**20
+SWEEPS = 3
 
 _MAX_WINDOW_BYTES = 2**15
 _MAX_CROWDED_ANCHORS = 100_000
@@ -36,7 +42,9 @@ _SPAN = "order_id bigint, digest bigint, span bigint"
 _SPANS = "array<struct<start:bigint,end:bigint>>"
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = WINDOW_BYTES, bucket_bytes: int = BUCKET_BYTES, sweeps: int = SWEEPS
+) -> DataFrame:
     """Remove each byte of a text that lies in a string of ``window`` bytes which also starts earlier.
 
     Earlier is in an earlier document or further up in the same one. Matches may overlap, never cross
@@ -45,12 +53,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, bucket_bytes: in
     with U+FFFD where a character was cut. A text shorter than the window is untouched, and a null
     one stays null with no bytes.
 
-    One task sorts the suffixes of about ``bucket_bytes`` of text, which never affects the result.
+    One task sorts the suffixes of about ``bucket_bytes`` of text. More ``sweeps`` need less disk and
+    cost one scan each. Neither affects the result.
     """
     if not DIGIT_BYTES <= window <= _MAX_WINDOW_BYTES:
         raise ValueError(f"window must be from {DIGIT_BYTES} to {_MAX_WINDOW_BYTES} bytes")
-    spans = _repeated_spans(docs, window, bucket_bytes)
-    rows = wrapped(docs).join(staged(spans.groupBy(*KEY).agg(F.collect_set("span").alias("spans"))), KEY, "left")
+    if sweeps < 1:
+        raise ValueError("sweeps must be at least 1")
+    rows = wrapped(docs).join(_spans_by_document(docs, window, bucket_bytes, sweeps), KEY, "left")
     content = F.col("row.text").cast("binary")
     cut = batched_udf(_cut_out, f"kept binary, spans {_SPANS}")
     rows = rows.withColumn("cut", cut(F.when(F.col("spans").isNotNull(), content), "spans"))
@@ -62,19 +72,33 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, bucket_bytes: in
     return unwrapped(rows, results)
 
 
-def _repeated_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
+def _spans_by_document(docs: DataFrame, window: int, bucket_bytes: int, sweeps: int) -> DataFrame:
     content = F.col("text").cast("binary").alias("bytes")
     texts = docs.where(F.octet_length("text") >= window).select(*document_key(), F.lit(0).alias("start"), content)
     size = text_bytes(docs)
-    tasks = max(task_slots(docs.sparkSession), math.ceil(size / bucket_bytes))
-    crowded = _crowded_anchors(texts, window, max(window, size // tasks))
-    first_reach, *reaches = _reaches(tasks)
-    deal = releasing_memory(_deal, window=window, crowded=crowded, buckets=tasks, reach=first_reach)
+    buckets = max(task_slots(docs.sparkSession), math.ceil(size / bucket_bytes / sweeps))
+    crowded = _crowded_anchors(texts, window, max(window, size // (buckets * sweeps)))
+    shares = [partial(_in_sweep, sweep=sweep, sweeps=sweeps, buckets=buckets) for sweep in range(sweeps)]
+    with ExitStack() as tables:
+        found = (_sweep(texts, window, share, crowded, buckets) for share in shares)
+        spans = reduce(DataFrame.union, [tables.enter_context(staged_briefly(part)) for part in found])
+        return staged(spans.groupBy(*KEY).agg(F.collect_set("span").alias("spans")))
+
+
+def _in_sweep(anchors: np.ndarray, sweep: int, sweeps: int, buckets: int) -> np.ndarray:
+    """An anchor's lowest digit is its bucket, and the next one its sweep."""
+    return anchors // buckets % sweeps == sweep
+
+
+def _sweep(texts: DataFrame, window: int, share: AnchorTest, crowded: np.ndarray, buckets: int) -> DataFrame:
+    """The spans of all repeated windows whose anchor is in ``share``."""
+    first_reach, *reaches = _reaches(buckets)
+    deal = releasing_memory(_deal, window=window, share=share, crowded=crowded, buckets=buckets, reach=first_reach)
     parcels = texts.mapInArrow(deal, _DEALT)
     for reach in reaches:
-        relay = releasing_memory(_relay, buckets=tasks, reach=reach)
-        parcels = parcels.repartitionById(tasks, "bucket").mapInArrow(relay, _DEALT)
-    return parcels.repartitionById(tasks, "bucket").mapInArrow(releasing_memory(_sort_bucket, window=window), _SPAN)
+        relay = releasing_memory(_relay, buckets=buckets, reach=reach)
+        parcels = parcels.repartitionById(buckets, "bucket").mapInArrow(relay, _DEALT)
+    return parcels.repartitionById(buckets, "bucket").mapInArrow(releasing_memory(_sort_bucket, window=window), _SPAN)
 
 
 def _reaches(buckets: int) -> list[int]:
@@ -88,11 +112,13 @@ def _reaches(buckets: int) -> list[int]:
     return [fan_out**remaining for remaining in reversed(range(passes))]
 
 
-def _anchored_runs(texts: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _anchored_runs(
+    texts: Iterable[pa.RecordBatch], window: int, share: AnchorTest | None = None
+) -> Iterator[pa.RecordBatch]:
     """Anchors are a quarter of the window: long enough to be mostly unique, short enough for long runs."""
     for batch in texts:
         if batch.num_rows:
-            yield from cut_runs(batch, window, max(1, window // 4 // DIGIT_BYTES) * DIGIT_BYTES)
+            yield from cut_runs(batch, window, max(1, window // 4 // DIGIT_BYTES) * DIGIT_BYTES, share)
 
 
 def _crowded_anchors(texts: DataFrame, window: int, bucket_windows: int) -> np.ndarray:
@@ -116,10 +142,10 @@ def _crowded_anchors(texts: DataFrame, window: int, bucket_windows: int) -> np.n
 
 
 def _deal(
-    texts: Iterator[pa.RecordBatch], window: int, crowded: np.ndarray, buckets: int, reach: int
+    texts: Iterator[pa.RecordBatch], window: int, share: AnchorTest, crowded: np.ndarray, buckets: int, reach: int
 ) -> Iterator[pa.RecordBatch]:
     """Send distinct runs towards their anchor's bucket. The windows of a crowded anchor are their own anchors."""
-    for runs in _gathered(_anchored_runs(texts, window)):
+    for runs in _gathered(_anchored_runs(texts, window, share)):
         runs, spans = pool_equal_runs(runs)
         is_crowded = np.isin(runs["anchor"].to_numpy(), crowded)
         singly = cut_runs(runs.filter(is_crowded), window, window) if is_crowded.any() else []

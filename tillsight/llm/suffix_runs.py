@@ -5,7 +5,7 @@ so equal windows have the same anchor at the same place. Neighbouring windows mo
 and travel together as a *run*: ``KEY`` and ``start`` say where its ``bytes`` came from.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,16 @@ _CHUNK_WINDOWS = 2**16
 _PLACE_BITS = 18
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+AnchorTest = Callable[[np.ndarray], np.ndarray]
 
-def cut_runs(texts: pa.RecordBatch, window: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut texts, laid out like runs, into runs with their ``anchor`` and its place in them, ``anchor_at``."""
+
+def cut_runs(
+    texts: pa.RecordBatch, window: int, anchor_bytes: int, wanted: AnchorTest | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Cut texts, laid out like runs, into runs with their ``anchor`` and its place in them, ``anchor_at``.
+
+    With ``wanted``, only the runs whose anchor passes that test are copied out.
+    """
     data, offsets = flat_bytes(texts["bytes"])
     borders = np.sort(np.concatenate([offsets, offsets - window + 1]))
     for first in range(0, len(data) - window + 1, _CHUNK_WINDOWS):
@@ -33,8 +40,10 @@ def cut_runs(texts: pa.RecordBatch, window: int, anchor_bytes: int) -> Iterator[
         is_cut[borders[slice(*np.searchsorted(borders, [first, first + len(anchors)]))] - first] = True
         cuts = np.append(np.flatnonzero(is_cut), len(anchors))
         rows = np.searchsorted(offsets, first + cuts[:-1], "right") - 1
-        inside = first + cuts[:-1] + window <= offsets[rows + 1]
-        rows, starts, ends = rows[inside], cuts[:-1][inside], cuts[1:][inside] + window - 1
+        taken = first + cuts[:-1] + window <= offsets[rows + 1]
+        if wanted:
+            taken &= wanted(anchors[cuts[:-1]] >> _PLACE_BITS)
+        rows, starts, ends = rows[taken], cuts[:-1][taken], cuts[1:][taken] + window - 1
         content = chunk.tobytes()
         yield pa.record_batch(
             {
