@@ -2,6 +2,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from tillsight.queries import ingest, updates
 from tillsight.session import (
     CHECKPOINT_SETTING,
     SHUFFLE_PARTITIONS,
@@ -11,7 +12,7 @@ from tillsight.session import (
     temporary_folder,
     with_settings,
 )
-from tillsight.sources.files import modified_at
+from tillsight.sources.files import list_names, modified_at
 
 
 def cluster_session(settings: dict[str, str]) -> Mock:
@@ -40,6 +41,15 @@ def test_a_temporary_folder_goes_and_its_neighbours_stay(spark):
     assert modified_at(spark, folder) is None and neighbour.count() == 2
 
 
+@pytest.mark.parametrize("job", [ingest.ingest_workbooks, ingest.ingest_csv_exports, updates.upsert_transactions])
+def test_a_job_leaves_no_working_copy_of_the_lines_and_its_result_stays_readable(spark, tiny_data, job):
+    before = set(list_names(spark, shared_folder(spark)))
+    result = job(spark, tiny_data)
+    added = set(list_names(spark, shared_folder(spark))) - before
+    assert not [name for name in added if name.startswith(("columns-", "deliveries-"))]
+    assert result.collect()
+
+
 def test_a_cluster_uses_the_folder_that_it_names():
     session = cluster_session({CHECKPOINT_SETTING: "hdfs:///shared"})
     shared_folder(session)

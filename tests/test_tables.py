@@ -36,5 +36,5 @@ def test_missing_tables_and_columns_are_named(spark, tmp_path):
 @pytest.mark.parametrize("arrival", ["number", "moment"])
 def test_deliveries_hold_every_row_once_and_in_order(spark, arrival):
     rows = [(number, at(f"2024-03-10 0{number}:30")) for number in range(7)]
-    parts = deliveries(frame(spark, {"number": "bigint", "moment": "timestamp_ntz"}, rows), arrival)
-    assert [sorted(row.number for row in part.collect()) for part in parts] == [[0, 1], [2, 3], [4, 5, 6]]
+    with deliveries(frame(spark, {"number": "bigint", "moment": "timestamp_ntz"}, rows), arrival) as parts:
+        assert [sorted(row.number for row in part.collect()) for part in parts] == [[0, 1], [2, 3], [4, 5, 6]]

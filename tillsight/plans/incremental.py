@@ -19,7 +19,7 @@ from tillsight.plans.outputs import CURRENT_RFM
 from tillsight.schemas import CUSTOMER_RFM, CUSTOMER_SCORE, LANDED_LINE, LINE_REVENUE, MONEY
 from tillsight.session import checkpoint
 from tillsight.sources.batch_store import Batch, BatchStore, StoredTable
-from tillsight.sources.deliveries import write_apart
+from tillsight.sources.deliveries import written_apart
 from tillsight.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,10 @@ TRANSACTIONS = StoredTable(
 )
 KEYLESS_LINES = StoredTable("keyless_lines", LANDED_LINE)
 SCORES = StoredTable(
-    "customer_scores", {**CUSTOMER_SCORE, "prediction_id": "bigint", "churn_predicted": "int"}, ("customer_id",)
+    "customer_scores",
+    {**CUSTOMER_SCORE, "prediction_id": "bigint", "churn_predicted": "int"},
+    key=("customer_id",),
+    clustered_by="customer_id",
 )
 COUNTED_VALUES = StoredTable(
     "counted_values", {"customer_id": "string", "field": "string", "value": "string"}, clustered_by="customer_id"
@@ -77,13 +80,18 @@ def seed_scores(store: BatchStore, scores: DataFrame, threshold: float = DECISIO
 
 
 def merge_scores(store: BatchStore, name: str, predictions: DataFrame, threshold: float = DECISION_THRESHOLD) -> None:
-    """Give each customer their newest served probability, keeping their segment and any newer score."""
+    """Give each customer their newest served probability, keeping their segment and any newer score.
+
+    Only the stored scores of the batch's own customers are looked up.
+    """
     if _is_replay(store, name):
         return
     served = predictions.where(F.col("churn_probability").isNotNull())
     newness = ("scored_at", "prediction_id")
     offered = greatest_per_key(served.select("customer_id", *newness, "churn_probability"), ["customer_id"], newness)
-    stored = store.read(SCORES).select("customer_id", "segment", F.struct(*newness).alias("stored"))
+    offered = checkpoint(offered)
+    stored = store.lookup(SCORES, offered.select("customer_id"))
+    stored = stored.select("customer_id", "segment", F.struct(*newness).alias("stored"))
     later = F.col("scored_at") > F.col("stored.scored_at")
     # A seeded score has no prediction id, so a prediction of the same moment does not replace it.
     wins_tie = (F.col("scored_at") == F.col("stored.scored_at")) & (
@@ -129,13 +137,14 @@ def refresh_customer_rfm(store: BatchStore, lines: DataFrame, period: str = "qua
     if changed := repeated.join(applied, list(APPLIED_LOADS.schema), "left_anti").first():
         raise ValueError(f"The load of {changed.loaded_at} was applied with other lines; new ones need a new loaded_at")
     fresh = lines.join(applied, "loaded_at", "left_anti")
-    periods = write_apart(fresh.withColumn("period", period_start("loaded_at", period).cast("string")), "period")
-    for start, folder in sorted(periods.items()):
-        earlier = sum(name.startswith(start) for name in store.applied())
-        loads = read_table(store.spark, folder, _MEASURED_FIELDS)
-        with store.batch(f"{start} part {earlier + 1}" if earlier else start) as batch:
-            _add_to_totals(store, batch, loads)
-            batch.write(APPLIED_LOADS, _load_checksums(loads))
+    fresh = fresh.withColumn("period", period_start("loaded_at", period).cast("string"))
+    with written_apart(fresh, "period") as periods:
+        for start, folder in sorted(periods.items()):
+            earlier = sum(name.startswith(start) for name in store.applied())
+            loads = read_table(store.spark, folder, _MEASURED_FIELDS)
+            with store.batch(f"{start} part {earlier + 1}" if earlier else start) as batch:
+                _add_to_totals(store, batch, loads)
+                batch.write(APPLIED_LOADS, _load_checksums(loads))
     return write_customer_rfm(store).withColumn("last_batch", F.to_date(F.substring_index("last_batch", " ", 1)))
 
 

@@ -9,7 +9,7 @@ from tillsight.functions.rounding import money_sum
 from tillsight.operators.cleaning import first_fault, is_valid, line_revenue, validation_counts
 from tillsight.plans.outputs import CLEAN_TRANSACTIONS, write_quarantine, write_report
 from tillsight.schemas import LINE
-from tillsight.session import checkpoint, checkpoint_columns, small_frame
+from tillsight.session import checkpoint, checkpoint_columns, small_frame, temporary_columns
 from tillsight.sources.batch_store import BatchStore, StoredTable
 from tillsight.sources.csv_exports import csv_lines, malformed_records, read_csv_exports
 from tillsight.sources.tables import MissingInputError, write_table
@@ -55,44 +55,31 @@ def ingest_lines(lines: DataFrame, output: str, malformed: int = 0) -> DataFrame
     return stored
 
 
-def decode_workbooks(files: DataFrame, output: str, *, all_sheets: bool = False) -> DataFrame:
+def decode_workbooks(files: DataFrame, output: str) -> DataFrame:
     """Decode the workbooks once, report the unreadable ones, and fail if not one can be read."""
-    decoded = checkpoint_columns(read_workbooks(files, all_sheets=all_sheets))
-    write_report(unreadable_workbooks(decoded), output, "unreadable_files")
-    sheet_rows, unreadable = decoded.agg(F.count("sheet_no"), F.count("error")).first()
-    if unreadable:
-        log.warning("Skipped %d unreadable files; see reports/unreadable_files in %s", unreadable, output)
-    if not sheet_rows:
-        raise MissingInputError("There is no readable .xlsx workbook among the files")
+    decoded = checkpoint_columns(read_workbooks(files))
+    _report_unreadable(decoded, output)
     return decoded
 
 
 def ingest_workbooks(files: DataFrame, output: str) -> DataFrame:
     """Ingest the first sheet of every loose or zipped workbook, and return the clean table."""
-    return ingest_lines(workbook_lines(decode_workbooks(files, output)).select(*LINE), output)
+    with temporary_columns(read_workbooks(files)) as decoded:
+        return _ingest_decoded(decoded, output)
 
 
 def ingest_all_sheets(files: DataFrame, output: str) -> DataFrame:
     """Ingest every sheet of every workbook, and return each sheet's raw lines, valid lines and revenue."""
-    decoded = decode_workbooks(files, output, all_sheets=True)
-    ingest_lines(workbook_lines(decoded).select(*LINE), output)
-    sheets = (
-        decoded.where(F.col("sheet_no").isNotNull())
-        .groupBy("file_name", "member", "sheet_no", "sheet_name")
-        .agg(
-            F.count("row_no").alias("raw_lines"),
-            F.count_if(is_valid()).alias("valid_lines"),
-            money_sum(F.when(is_valid(), line_revenue())).alias("revenue"),
-        )
-    )
-    return write_report(sheets, output, "sheets")
+    with temporary_columns(read_workbooks(files, all_sheets=True)) as decoded:
+        _ingest_decoded(decoded, output)
+        return write_report(_sheet_totals(decoded), output, "sheets")
 
 
 def ingest_csv_exports(files: DataFrame, output: str) -> DataFrame:
     """Ingest CSV exports, quarantining malformed records, and return the clean table with ``file_name``."""
-    records = checkpoint_columns(read_csv_exports(files))
-    malformed = write_quarantine(malformed_records(records), output, "malformed_records")
-    return ingest_lines(csv_lines(records), output, malformed.count())
+    with temporary_columns(read_csv_exports(files)) as records:
+        malformed = write_quarantine(malformed_records(records), output, "malformed_records")
+        return ingest_lines(csv_lines(records), output, malformed.count())
 
 
 def ingest_new_workbooks(files: DataFrame, store: BatchStore) -> DataFrame:
@@ -107,13 +94,40 @@ def ingest_new_workbooks(files: DataFrame, store: BatchStore) -> DataFrame:
     if count:
         # The bound on the arrival time lets the scan of a folder leave older files unopened.
         recent = files.where(F.col("received_at") >= F.lit(earliest).cast(files.schema["received_at"].dataType))
-        decoded = checkpoint_columns(read_workbooks(recent.join(arrivals, "file_name", "left_semi")))
-        with store.batch(f"delivery-{len(store.applied())}") as batch:
+        workbooks = read_workbooks(recent.join(arrivals, "file_name", "left_semi"))
+        with temporary_columns(workbooks) as decoded, store.batch(f"delivery-{len(store.applied())}") as batch:
             batch.write(INGESTED_LINES, workbook_lines(decoded).where(is_valid()))
             batch.write(FILE_LEDGER, _ledger_entries(arrivals, decoded))
     return store.read(FILE_LEDGER)
 
 
+def _ingest_decoded(decoded: DataFrame, output: str) -> DataFrame:
+    _report_unreadable(decoded, output)
+    return ingest_lines(workbook_lines(decoded).select(*LINE), output)
+
+
+def _report_unreadable(decoded: DataFrame, output: str) -> None:
+    """Write the report of unreadable files, and fail if there are no others."""
+    write_report(unreadable_workbooks(decoded), output, "unreadable_files")
+    sheet_rows, unreadable = decoded.agg(F.count("sheet_no"), F.count("error")).first()
+    if unreadable:
+        log.warning("Skipped %d unreadable files; see reports/unreadable_files in %s", unreadable, output)
+    if not sheet_rows:
+        raise MissingInputError("There is no readable .xlsx workbook among the files")
+
+
+def _sheet_totals(decoded: DataFrame) -> DataFrame:
+    return (
+        decoded.where(F.col("sheet_no").isNotNull())
+        .groupBy("file_name", "member", "sheet_no", "sheet_name")
+        .agg(
+            F.count("row_no").alias("raw_lines"),
+            F.count_if(is_valid()).alias("valid_lines"),
+            money_sum(F.when(is_valid(), line_revenue())).alias("revenue"),
+        )
+    )
+
+
 def _ledger_entries(arrivals: DataFrame, decoded: DataFrame) -> DataFrame:
     loaded = (
         decoded.where(F.col("error").isNull())

@@ -18,8 +18,9 @@ _ARRIVAL = {"invoice_lines": "loaded_at", "prediction_log": "prediction_id", "in
 def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invoice and product once, after merging late, re-sent and corrected lines."""
     store = BatchStore(spark, scratch_folder(spark, "transactions"))
-    for number, delivery in enumerate(deliveries(read_input(spark, data_dir, "invoice_lines"), "loaded_at")):
-        incremental.merge_transactions(store, f"delivery-{number}", delivery)
+    with deliveries(read_input(spark, data_dir, "invoice_lines"), "loaded_at") as batches:
+        for number, delivery in enumerate(batches):
+            incremental.merge_transactions(store, f"delivery-{number}", delivery)
     return store.read(incremental.TRANSACTIONS)
 
 
@@ -27,8 +28,9 @@ def upsert_customer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CRM's scores after merging the served predictions, with no late row replacing a newer one."""
     store = BatchStore(spark, scratch_folder(spark, "scores"))
     incremental.seed_scores(store, read_input(spark, data_dir, "customer_scores"))
-    for number, delivery in enumerate(deliveries(read_input(spark, data_dir, "prediction_log"), "prediction_id")):
-        incremental.merge_scores(store, f"delivery-{number}", delivery)
+    with deliveries(read_input(spark, data_dir, "prediction_log"), "prediction_id") as batches:
+        for number, delivery in enumerate(batches):
+            incremental.merge_scores(store, f"delivery-{number}", delivery)
     return store.read(incremental.SCORES)
 
 

@@ -75,9 +75,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def checkpoint_columns(frame: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: for line-sized results whose readers want few columns."""
-    path = scratch_folder(frame.sparkSession, "columns")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _as_parquet(frame, scratch_folder(frame.sparkSession, "columns"))
+
+
+@contextmanager
+def temporary_columns(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`checkpoint_columns`, but removed after the block, which must store whatever it derives."""
+    with temporary_folder(frame.sparkSession, "columns") as folder:
+        yield _as_parquet(frame, folder)
 
 
 def task_slots(spark: SparkSession) -> int:
@@ -106,3 +111,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -
     struct = StructType.fromDDL(ddl(schema))
     table = pa.Table.from_pylist([dict(zip(schema, row, strict=True)) for row in rows], to_arrow_schema(struct))
     return spark.createDataFrame(table, struct).coalesce(1)
+
+
+def _as_parquet(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

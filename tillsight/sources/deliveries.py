@@ -1,9 +1,12 @@
 """A stored table cut into consecutive deliveries, to backfill an incremental or streaming job from history."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.session import scratch_folder
+from tillsight.session import temporary_folder
 from tillsight.sources.files import list_names
 
 DELIVERIES = 3
@@ -17,17 +20,19 @@ def delivery_no(table: DataFrame, arrival: str, count: int = DELIVERIES) -> Colu
     return sum((condition.cast("int") for condition in passed), F.lit(0))
 
 
-def deliveries(table: DataFrame, arrival: str, count: int = DELIVERIES) -> list[DataFrame]:
-    """The rows of each :func:`delivery_no`, in order, written apart in one pass over ``table``."""
-    folders = write_apart(table.withColumn("delivery", delivery_no(table, arrival, count)), "delivery")
+@contextmanager
+def deliveries(table: DataFrame, arrival: str, count: int = DELIVERIES) -> Iterator[list[DataFrame]]:
+    """The rows of each :func:`delivery_no`, in order, copied in one pass and kept for the length of a block."""
     reader = table.sparkSession.read.schema(table.schema)
     numbers = map(str, range(count))
-    return [reader.parquet(folders[number]) if number in folders else table.limit(0) for number in numbers]
+    with written_apart(table.withColumn("delivery", delivery_no(table, arrival, count)), "delivery") as folders:
+        yield [reader.parquet(folders[number]) if number in folders else table.limit(0) for number in numbers]
 
 
-def write_apart(table: DataFrame, column: str) -> dict[str, str]:
-    """Copy ``table`` in one pass into a scratch folder per value of ``column``, and return them by value."""
-    root = scratch_folder(table.sparkSession, "deliveries")
-    table.write.partitionBy(column).parquet(root)
-    names = [name for name in list_names(table.sparkSession, root) if name.startswith(f"{column}=")]
-    return {name.partition("=")[2]: f"{root}/{name}" for name in names}
+@contextmanager
+def written_apart(table: DataFrame, column: str) -> Iterator[dict[str, str]]:
+    """By value of ``column``, a folder with its rows. All are written in one pass and removed after the block."""
+    with temporary_folder(table.sparkSession, "deliveries") as root:
+        table.write.partitionBy(column).parquet(root)
+        names = [name for name in list_names(table.sparkSession, root) if name.startswith(f"{column}=")]
+        yield {name.partition("=")[2]: f"{root}/{name}" for name in names}

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillsight.schemas import Schema, ddl
 from tillsight.session import SHUFFLE_PARTITIONS, with_settings
 from tillsight.sources.batch_store import Batch, BatchStore
-from tillsight.sources.deliveries import DELIVERIES, delivery_no, write_apart
+from tillsight.sources.deliveries import DELIVERIES, delivery_no, written_apart
 from tillsight.sources.files import create_marker, move
 
 _STATE_DEFAULTS = {
@@ -91,10 +91,10 @@ def backfill(
     ``inbox`` is on the same storage as the shared folder. The job can then carry on with new files there.
     """
     spark = table.sparkSession
-    folders = write_apart(table.withColumn("delivery", delivery_no(table, arrival, count)), "delivery")
-    create_marker(spark, f"{inbox}/_backfilled")
-    writers = job(read_stream(spark, inbox, dict(table.dtypes)), output)
-    for number in map(str, range(count)):
-        if number in folders:
-            move(spark, folders[number], f"{inbox}/backfill-{number}")
-        run(spark, writers, state_partitions=state_partitions)
+    with written_apart(table.withColumn("delivery", delivery_no(table, arrival, count)), "delivery") as folders:
+        create_marker(spark, f"{inbox}/_backfilled")
+        writers = job(read_stream(spark, inbox, dict(table.dtypes)), output)
+        for number in map(str, range(count)):
+            if number in folders:
+                move(spark, folders[number], f"{inbox}/backfill-{number}")
+            run(spark, writers, state_partitions=state_partitions)
