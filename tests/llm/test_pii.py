@@ -25,6 +25,9 @@ SAMPLES = [
     ("ipv4", "", "198.51.100.7", ""),
     ("ipv6", "from ", "2001:db8::8a2e:7334", " today"),
     ("card", "", "4111 1111 1111 1111", ""),
+    ("street", "at ", "417B Old Quarry", " Road, Leeds"),
+    ("street", "en la calle ", "Peña Alta, 12", "."),
+    ("street", "улица ", "Лесная 7", ""),
     ("ssn", "SSN ", "078-05-1120", ""),
     ("iban", "to ", "GB82 WEST 1234 5698 7654 32", ""),
     ("iban", "", "BE68 5390 0754 7034", " BIC GKCC"),
@@ -61,6 +64,11 @@ def test_look_alikes_are_left_alone(text):
     assert find_mentions(text) == []
 
 
+@pytest.mark.parametrize("text", ["The Silk Road", "1.5 Long Street", "12 Red Streetcars", "my name is not known"])
+def test_places_without_a_house_number_and_phrases_without_a_name_are_left_alone(text):
+    assert find_mentions(text) == []
+
+
 @pytest.mark.parametrize("gap", [" ", ", ", "\n"])
 def test_neighbouring_entities_are_each_found_whole(gap):
     for pair in product(SAMPLES, repeat=2):
@@ -81,6 +89,14 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert {script_of(letter) for name in greek for letter in name} == {"greek"}
 
 
+def test_introduced_names_and_street_addresses_are_replaced_alike_in_all_texts(spark):
+    texts = ["My name is Zadie Okoro, of 9 Mill Lane. Ask for Zadie.", "my name is Dr Okoro", "To 9 Mill Lane"]
+    (zadie, okoro, street, again), titled, address, russian = replaced(spark, [*texts, "Меня зовут Зоя Орлова"])
+    assert zadie == again != "Zadie" and titled == [okoro] != ["Okoro"]
+    assert address == [street] != ["9 Mill"] and layout(street) == layout("9 Mill")
+    assert len(russian) == 2 and all(name.endswith(("а", "я")) for name in russian)
+
+
 def test_spellings_of_one_entity_agree_and_the_key_decides(spark):
     texts = ["(212) 555-0147 ab@example.com", "212-555-0147 AB@EXAMPLE.COM"]
     (phone, mail), (other_phone, other_mail) = first = replaced(spark, texts)

@@ -31,7 +31,7 @@ _REWRITTEN = "text string, replacements array<struct<kind:string,start:int,end:i
 def replace_pii(docs: DataFrame, secret: bytes) -> DataFrame:
     """Rewrite ``text`` with surrogates, and add ``replacements``: each one's ``kind``, ``start`` and ``end`` there.
 
-    Finds names, e-mail and IP addresses, phone, card, account and social security numbers, and
+    Finds names, street, e-mail and IP addresses, phone, card, account and social security numbers, and
     credentials. A surrogate has the original's kind, layout, letter case and script, a name's gender
     and valid check digits. One entity gets one surrogate in all its spellings, and a surname on its
     own follows the full name. Different entities get different surrogates, and none gets a value that

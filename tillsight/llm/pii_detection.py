@@ -24,6 +24,10 @@ TITLES = {
     "male": "Herr Monsieur Mr Señor Sr Господин",
     "unknown": "Dr Prof",
 }
+# Phrases with which people give their name.
+INTRODUCTIONS = ("my name is", "ich heiße", "mein Name ist", "je m'appelle", "me llamo", "mi nombre es", "меня зовут")
+# Words for a street, by whether they follow its number and name or precede its name and number.
+STREET_WORDS = {"after": "Avenue Boulevard Drive Lane Road Street", "before": "Avenida Calle Paseo проспект улица οδός"}
 # Endings that mark the female form of a surname, by script.
 FEMALE_SURNAME_ENDINGS = {"cyrillic": ("а", "я"), "greek": ("ου", "η", "ή", "α", "ά")}
 # Kinds whose spaces and punctuation are only layout.
@@ -32,6 +36,8 @@ NUMBER_KINDS = ("iban", "card", "account", "ssn", "phone")
 _SECRET_LABELS = "(?i:password|passwd|secret|token|api[_-]?key)"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _LONG_NUMBER = r"(?<![\w+]|\d\.)(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})\b"
+_STREET_NAME = r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+){0,2}"
+_STREET_WORD = {side: "|".join(words.split()) for side, words in STREET_WORDS.items()}
 # Kinds and their patterns, in order of precedence. What stands before \K identifies a value and stays in the text.
 _PATTERNS = [
     ("secret", rf"""{_SECRET_LABELS}["']? {{0,3}}[=:] {{0,3}}["']?\K(?=[^\s"']{{6}})[^\s"']*[\p{{L}}\d]"""),
@@ -45,6 +51,8 @@ _PATTERNS = [
     ("card", _LONG_NUMBER),
     ("phone", r"(?<!\w)\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})\K\(?[0-9](?:\)?[ .-]?[0-9]){6,12}\b"),
     ("account", _LONG_NUMBER),
+    ("street", rf"(?<!\w|\d[.,])[1-9][0-9]{{0,4}}[A-Za-z]? {_STREET_NAME}(?= (?:{_STREET_WORD['after']})\b)"),
+    ("street", rf"\b(?i:{_STREET_WORD['before']}) \K{_STREET_NAME},? [1-9][0-9]{{0,3}}\b"),
 ]
 _COMPILED = [(kind, regex.compile(pattern)) for kind, pattern in _PATTERNS]
 
@@ -53,15 +61,17 @@ _GENDER_OF_TITLE = {title: gender for gender, titles in TITLES.items() for title
 _NAME = r"(?=[\p{Latin}\p{Cyrillic}\p{Greek}])(?:\p{Lu}['’])?\p{Lu}\p{Ll}+(?:-?\p{Lu}\p{Ll}+)*\b"
 _ANY_GIVEN_NAME = "|".join(name.title() for name in _GENDER_OF_NAME)
 _ANY_TITLE = "|".join(_GENDER_OF_TITLE)
+_ANY_INTRODUCTION = f"(?i:{'|'.join(INTRODUCTIONS)})"
 _PERSON = regex.compile(
     rf"\b(?:(?P<title>{_ANY_TITLE})\.? )+(?P<name>{_NAME})(?: (?P<name>{_NAME})){{0,2}}"
     rf"|\b(?:(?P<name>{_ANY_GIVEN_NAME}) )+(?:\p{{Lu}}\. )?(?P<name>{_NAME})"
+    rf"|\b{_ANY_INTRODUCTION} (?!(?:{_ANY_TITLE})\b)(?P<name>{_NAME})(?: (?P<name>{_NAME})){{1,3}}"
 )
 _WORD = regex.compile(r"(?:\p{Lu}['’])?\p{L}+(?:-\p{Lu}\p{L}+)*")
 
 # RE2 patterns without which a text has no value or no person; Arrow tests whole batches with them.
 VALUE_CUE = rf"""[0-9@:]|AKIA|ASIA|gh[oprsu]_|{_SECRET_LABELS}"""
-PERSON_CUE = rf"(?:{_ANY_GIVEN_NAME}|{_ANY_TITLE})\.? \p{{Lu}}"
+PERSON_CUE = rf"(?:{_ANY_GIVEN_NAME}|{_ANY_TITLE}|{_ANY_INTRODUCTION})\.? \p{{Lu}}"
 
 
 class Mention(NamedTuple):
@@ -142,11 +152,13 @@ def _blanked(text: str, mentions: list[Mention]) -> str:
 
 
 def _persons(text: str) -> Iterator[Mention]:
-    """The parts of full or titled names, wherever the text has them capitalized, also on their own."""
+    """The parts of full, titled or introduced names, wherever the text has them capitalized, also on their own."""
     parts: dict[str, tuple[str, str]] = {}
     for match in _PERSON.finditer(text):
         *given, surname = (name.lower() for name in match.captures("name"))
         implied = min((_GENDER_OF_TITLE[title] for title in match.captures("title")), default="unknown")
+        if implied == "unknown":
+            implied = _surname_gender(surname)
         for name in given:
             parts.setdefault(name, ("given_name", _GENDER_OF_NAME.get(name, implied)))
         parts.setdefault(surname, ("surname", _surname_gender(surname)))

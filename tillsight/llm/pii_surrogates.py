@@ -62,6 +62,8 @@ def surrogate(kind: str, shape: str, entity: str, attempt: int) -> str:
     extra = max(0, attempt - WIDEN_FROM_ATTEMPT + 1)
     if kind == "ipv4":
         return ".".join(str(dice.pick(range(256) if extra else _OCTETS[len(octet)])) for octet in shape.split("."))
+    if kind == "street":
+        return " ".join(_street_word(word, dice) for word in (shape + shape[-1] * extra).split())
     if kind == "card":
         body = shape[0] + _filled(shape[2:] + "0" * extra, dice)
         return f"{body}{-luhn_remainder(body + '0') % 10}"
@@ -104,6 +106,16 @@ def _name(kind: str, script: str, gender: str, dice: _Dice, attempt: int) -> str
     return stem + dice.pick(_ENDINGS[kind, script][gender].split())
 
 
+def _street_word(shape: str, dice: _Dice) -> str:
+    """A house number without a leading zero, or a name in which consonants and vowels take turns."""
+    characters = []
+    for place, mark in enumerate(shape):
+        sounds = _SOUNDS.get(script_of(mark))
+        options = sounds[place % 2] if sounds else _alphabet(mark)
+        characters.append(dice.pick(options if place else options.lstrip("0")))
+    return "".join(characters)
+
+
 def _filled(shape: str, dice: _Dice) -> str:
     return "".join(dice.pick(_HEX_MARKS.get(mark) or _alphabet(mark)) for mark in shape)
 
