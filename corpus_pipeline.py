@@ -48,7 +48,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark`` table."""
+    """Drop the documents that hold an item of the folder's ``benchmark`` table, or 13 of its words in a row."""
     prefer_small_batches(spark)
     return decontaminate(docs, read_corpus(spark, sf_dir, "benchmark"))
 

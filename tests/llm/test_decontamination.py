@@ -32,6 +32,32 @@ def test_leaks_equal_those_of_comparing_every_item_with_every_text(spark, error_
         assert list(map(tuple, row.leaks)) == expected
 
 
+def test_any_thirteen_words_in_a_row_leak_with_the_distance_of_the_whole_item(spark):
+    item = prose(78, 45)
+    words = item.split()
+    passages = [" ".join(words[start : start + 13]) for start in range(33)]
+    docs = documents(spark, enumerate([*passages, " ".join(words[5:13])]))
+    for row in with_leaks(docs, table(spark, "benchmark", [(1, item)])).collect():
+        assert list(map(tuple, row.leaks)) == ([(1, len(item) - len(row.text))] if row.text in passages else [])
+
+
+@pytest.mark.parametrize("block_chars", [10**6, 120])
+def test_edited_passages_equal_those_of_comparing_every_passage_with_every_text(spark, block_chars):
+    source, words = random.Random(0), prose(79, 24).split()
+    items = [words[:18], words[4:]]
+    texts = [edited(" ".join(words[edits % 12 :][:13]), edits, source) for edits in range(20)]
+    benchmark = table(spark, "benchmark", enumerate(map(" ".join, items)))
+    rows = with_leaks(documents(spark, enumerate(texts)), benchmark, block_chars=block_chars).collect()
+    for row in rows:
+        expected = []
+        for number, item in enumerate(items):
+            passages = (" ".join(item[start : start + 13]) for start in range(len(item) - 12))
+            if any(10 * edit_distance(passage, row.text, anywhere=True) <= len(passage) for passage in passages):
+                expected.append((number, edit_distance(" ".join(item), row.text, anywhere=True)))
+        assert list(map(tuple, row.leaks)) == expected
+    assert {len(row.leaks) for row in rows} == {0, 1, 2}
+
+
 def test_case_and_spacing_are_ignored_and_odd_rows_stay(spark):
     item = prose(77, 20) + " Straße"
     benchmark = table(spark, "benchmark", [(1, item), (1, item), (None, item), (2, None), (3, " \n")])

@@ -54,6 +54,15 @@ def test_the_run_packs_the_texts_that_are_left(spark, folder, token_ids):
     assert (ids[2], ids[5]) == (token_ids(prose(12, 40)), token_ids(TEXTS[5]))
 
 
+def test_a_leak_that_loses_its_inner_line_to_line_dedup_is_not_packed(spark, tmp_path):
+    item = "\n".join(prose(910 + line, 15) for line in range(3))
+    texts = [f"{prose(20 + copy, 40)} {item} {prose(30 + copy, 40)}" for copy in range(2)] + [prose(40, 60)]
+    docs = table(spark, "documents", [(doc_id, text, "north", "web", len(text)) for doc_id, text in enumerate(texts)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    table(spark, "benchmark", [(1, item)]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert {piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {2}
+
+
 def test_an_empty_table_passes_through_every_stage(spark, folder):
     docs = table(spark, "documents", [])
     for _, stage in corpus_pipeline.STAGES:

@@ -1,6 +1,7 @@
-"""Find benchmark items inside documents, also when they were slightly edited.
+"""Find benchmark items and long parts of them inside documents, also when they were slightly edited.
 
-An item with an error budget of k edits is cut into k + 1 pieces, so any occurrence leaves one piece
+The patterns are each whole item and all its passages, the overlapping runs of ``PASSAGE_WORDS`` words.
+A pattern with an error budget of k edits is cut into k + 1 pieces, so any occurrence leaves one piece
 intact. One automaton finds all exact pieces, and Myers' bit-parallel distance verifies their
 surroundings. Verification doubles its reach step by step (Navarro and Baeza-Yates, 1999), so a chance
 hit costs about two pieces of work.
@@ -21,6 +22,7 @@ from tillsight.llm.tasks import batched_udf, once_per_worker
 from tillsight.operators.joins import broadcast_if_small
 
 ERROR_PERCENT = 10
+PASSAGE_WORDS = 13
 BLOCK_CHARS = 4_000_000
 
 Item = tuple[int | None, str]
@@ -33,11 +35,14 @@ def with_leaks(
 ) -> DataFrame:
     """Add ``leaks``: the ``item_id`` of each benchmark item in the text, with its least edit ``distance``.
 
-    Case and the amount of white space are ignored. An item leaks if some part of the text is within
-    ``error_percent`` of its length in character edits, rounded down. Null and blank items match
-    nothing, repeated items are listed once, and a null or empty text has no leaks.
+    Case and the amount of white space are ignored. An item leaks if the text holds all of it, or any
+    ``PASSAGE_WORDS`` of its words in a row, within ``error_percent`` of that length in character edits,
+    rounded down. ``distance`` is always that of the whole item, so it exceeds the item's budget where only
+    a part has leaked. Null and blank items match nothing, repeated items are listed once, and a null or
+    empty text has no leaks.
 
-    The benchmark is broadcast in blocks of about ``block_chars`` characters, and each block costs one scan.
+    The benchmark is broadcast in blocks whose patterns have about ``block_chars`` characters, and each
+    block costs one scan.
     """
     return unwrapped(_scanned(docs, benchmark, error_percent, block_chars), {"leaks": F.col("leaks")})
 
@@ -76,53 +81,88 @@ def least_distance(pattern: str, text: str) -> int:
 
 
 class _Matcher:
-    """The pieces of a block of normalized items."""
+    """The pieces of the patterns of a block of normalized items."""
 
     def __init__(self, items: Sequence[Item], error_percent: int):
         self.items = items
-        self.cuts = []
-        owners = defaultdict(list)
+        sources = defaultdict(list)
         for number, (_, text) in enumerate(items):
-            pieces = len(text) * error_percent // 100 + 1
-            self.cuts.append([len(text) * piece // pieces for piece in range(pieces + 1)])
+            for pattern in _patterns(text):
+                sources[pattern].append(number)
+        self.patterns, self.sources = list(sources), list(sources.values())
+        self.cuts, self.halves = [], []
+        owners = defaultdict(list)
+        for number, text in enumerate(self.patterns):
+            halves = 2 * (len(text) * error_percent // 100 + 1)
+            cuts = [len(text) * half // halves for half in range(halves + 1)]
+            self.cuts.append(cuts[::2])
+            self.halves.append([text[start:end] for start, end in pairwise(cuts)])
             for piece, (start, end) in enumerate(pairwise(self.cuts[-1])):
-                owners[text[start:end]].append((number, piece, end))
+                partner = self.halves[-1][2 * (piece ^ 1) : 2 * (piece ^ 1) + 2] or ["", ""]
+                owners[text[start:end]].append((number, piece, end, *partner))
         self.automaton = ahocorasick.Automaton()
         for piece_text, owned in owners.items():
-            self.automaton.add_word(piece_text, owned)
+            self.automaton.add_word(piece_text, (len(piece_text), owned))
         self.automaton.make_automaton()
 
     def leaks(self, text: str) -> list[tuple[int | None, int]]:
-        """Each item in a normalized text, with its least distance.
+        """Each item with a pattern in a normalized text, and the least distance of the whole item."""
+        found = self._occurrences(text)
+        known = {self.patterns[number]: distance for number, distance in found.items()}
+        leaked = {self.items[source] for number in found for source in self.sources[number]}
+        return [(item_id, known[item] if item in known else least_distance(item, text)) for item_id, item in leaked]
+
+    def _hits(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """The pattern, the piece and the pattern's supposed start, for each exact piece that may lead to a match.
+
+        Pieces are first verified in pairs with one edit, which leaves a half of the partner intact close by.
+        """
+        for last, (size, owned) in self.automaton.iter(text):
+            near = text[max(0, last - 2 * size - 1) : last + size + 3]
+            for number, piece, end, first_half, second_half in owned:
+                if first_half in near or second_half in near:
+                    yield number, piece, last + 1 - end
+
+    def _occurrences(self, text: str) -> dict[int, int]:
+        """The least distance of each pattern that the text holds within its budget.
 
         A group of g pieces with fewer than g errors has a half with fewer errors than pieces, and so
         on down to an exact piece. Following hits upwards through such groups therefore misses nothing.
+        An edit spoils at most one half of one piece, so counting the absent ones rules out most chance hits.
         """
-        hits = self.automaton.iter(text)
-        groups = {(number, piece, last + 1 - end) for last, owned in hits for number, piece, end in owned}
+        groups = set(self._hits(text))
         least: dict[int, int] = {}
         width = 1
         while groups:
             width *= 2
             parents, groups = {(number, group // 2, origin) for number, group, origin in groups}, set()
             for number, group, origin in parents:
-                item, cuts = self.items[number][1], self.cuts[number][group * width : (group + 1) * width + 1]
+                pattern, cuts = self.patterns[number], self.cuts[number][group * width : (group + 1) * width + 1]
                 start, end, budget = cuts[0], cuts[-1], len(cuts) - 2
-                pattern, around = item[start:end], text[max(0, origin + start - budget) : origin + end + budget]
-                distance = 0 if pattern in around else least_distance(pattern, around)
+                part, around = pattern[start:end], text[max(0, origin + start - budget) : origin + end + budget]
+                halves = self.halves[number][2 * group * width : 2 * (group + 1) * width]
+                if len([half for half in halves if half not in around]) > budget:
+                    continue
+                distance = 0 if part in around else least_distance(part, around)
                 if distance > budget:
                     continue
-                if len(pattern) == len(item):
+                if len(part) == len(pattern):
                     least[number] = min(distance, least.get(number, budget))
                 else:
                     groups.add((number, group, origin))
-        return [(self.items[number][0], distance) for number, distance in least.items()]
+        return least
 
 
 def _normalized(text: str) -> str:
     return " ".join(text.casefold().split())
 
 
+def _patterns(item: str) -> set[str]:
+    words = item.split()
+    starts = range(len(words) - PASSAGE_WORDS + 1)
+    return {item, *(" ".join(words[start : start + PASSAGE_WORDS]) for start in starts)}
+
+
 def _scanned(docs: DataFrame, benchmark: DataFrame, error_percent: int, block_chars: int) -> DataFrame:
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must be from 0 to 99")
@@ -146,7 +186,7 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Item]]:
     for item_id, text in benchmark.select(F.col("item_id").cast("bigint"), whole_text()).distinct().toLocalIterator():
         if text := _normalized(text):
             block.append((item_id, text))
-            size += len(text)
+            size += sum(map(len, _patterns(text)))
         if size >= block_chars:
             yield block
             block, size = [], 0

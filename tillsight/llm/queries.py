@@ -29,7 +29,7 @@ _PUBLISHED_KEY = "for trials only"
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a benchmark item within 10% of edits, which items, and the least distance."""
+    """Which benchmark items each document holds within 10% of edits, whole or 13 words, and the least distance."""
     return with_leaks(_texts(spark, data_dir), read_corpus(spark, data_dir, "benchmark")).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
