@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -151,3 +152,23 @@ def test_summaries_of_many_partitions_are_merged_in_a_tree(spark):
     numbers = spark.range(1_000, numPartitions=70).where("id >= 100")
     total = reduce_batches(numbers, 70, lambda batch: batch["id"].to_numpy().sum(), lambda a, b: a + b)
     assert total == sum(range(100, 1_000))
+
+
+@pytest.mark.parametrize(("summary_bytes", "depth"), [(1, 1), (2**27, 3)])
+def test_spark_merges_large_summaries_in_a_deeper_tree(spark, monkeypatch, summary_bytes, depth):
+    aggregate, depths = RDD.treeAggregate, []
+
+    def recording(summaries, zero, add, merge, depth):
+        depths.append(depth)
+        return aggregate(summaries, zero, add, merge, depth)
+
+    monkeypatch.setattr(RDD, "treeAggregate", recording)
+    numbers = spark.range(80, numPartitions=8).where("id >= 30")
+    assert reduce_batches(numbers, 8, len, np.add, summary_bytes) == 50
+    assert depths == [depth]
+
+
+def test_a_frame_without_rows_has_no_summary(spark):
+    numbers = spark.range(10, numPartitions=2)
+    for empty in (numbers.where("id < 0"), numbers.limit(0)):
+        assert reduce_batches(empty, 2, len, np.add) is None

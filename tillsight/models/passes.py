@@ -2,7 +2,7 @@
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import TypeVar
 
@@ -38,30 +38,23 @@ def reduce_batches(
 ) -> Summary | None:
     """The merged summary of all batches of ``frame``, which has ``partitions`` partitions; ``None`` if empty.
 
-    Summaries are merged in a tree, so no process receives more than a few dozen of them, and fewer
-    if ``summary_bytes``, the size that one may have, would add up to more than 256 MB.
+    Spark's tree aggregation merges the summaries. Its depth is chosen so that a process receives a few dozen
+    of them, and fewer if ``summary_bytes``, the size that one may have, would add up to more than about 256 MB.
     """
     fan_in = min(_FAN_IN, max(2, _MAX_RECEIVED_BYTES // summary_bytes))
+    depth = math.ceil(math.log2(max(partitions, 2)) / math.log2(fan_in))
 
-    def folding(read: Callable[[pa.RecordBatch], Iterable[Summary]]) -> Callable:
-        def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (part for batch in batches if batch.num_rows for part in read(batch))
-            first = next(parts, None)
-            if first is not None:
-                yield pa.record_batch({"summary": [pickle.dumps(reduce(merge, parts, first))]})
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (summarize(batch) for batch in batches if batch.num_rows)
+        yield pa.record_batch({"summary": [pickle.dumps(reduce(combine, parts, None))]})
 
-        return fold
+    def combine(left: Summary | None, right: Summary | None) -> Summary | None:
+        if left is None or right is None:
+            return right if left is None else left
+        return merge(left, right)
 
-    summaries = frame.mapInArrow(folding(lambda batch: [summarize(batch)]), _SUMMARY)
-    while partitions > fan_in:
-        partitions = math.ceil(partitions / fan_in)
-        summaries = summaries.repartition(partitions).mapInArrow(folding(_unpickled), _SUMMARY)
-    parts = summaries.toArrow()
-    return reduce(merge, _unpickled(parts)) if parts.num_rows else None
-
-
-def _unpickled(summaries: pa.RecordBatch | pa.Table) -> Iterator:
-    return (pickle.loads(summary.as_buffer()) for summary in summaries["summary"])
+    summaries = frame.mapInArrow(fold, _SUMMARY).rdd.map(lambda row: pickle.loads(row.summary))
+    return summaries.treeAggregate(None, combine, combine, depth)
 
 
 def add_by_key(left: dict, right: dict) -> dict:
