@@ -1,5 +1,6 @@
 """The distributed booster against a textbook one that tries every split on the raw rows."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -172,3 +173,17 @@ def test_a_frame_without_rows_has_no_summary(spark):
     numbers = spark.range(10, numPartitions=2)
     for empty in (numbers.where("id < 0"), numbers.limit(0)):
         assert reduce_batches(empty, 2, len, np.add) is None
+
+
+def test_a_search_does_not_cache_a_number_per_row_and_model(spark, monkeypatch):
+    values, churn = noisy_problem(20_000)
+    trials = [BoostingSettings(n_estimators=8, max_depth=1, learning_rate=step / 100) for step in range(1, 21)]
+    cached_bytes = []
+
+    def measuring(blocks, *arguments):
+        cached_bytes.append(len(pickle.dumps(blocks.collect())))
+        return reduce_batches(blocks, *arguments)
+
+    monkeypatch.setattr("tillsight.models.histograms.reduce_batches", measuring)
+    fit_many(labeled(spark, values, churn), XYZ, [F.lit(True)], trials)
+    assert 0 < cached_bytes[-1] - cached_bytes[0] < 2 * len(trials) * len(churn)
