@@ -93,3 +93,20 @@ def pairwise_auc(scores: Iterable[float], outcomes: Iterable[int]) -> float:
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(result: DataFrame, column: str) -> int:
+    """How many rows with ``column`` are shuffled to compute ``result``."""
+
+    def below(step) -> int:
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(step.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(step.plan())
+        counts = kind == "ShuffleExchangeExec" and column in list(step.schema().fieldNames())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if counts else 0
+        return own + sum(below(step.children().apply(index)) for index in range(step.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())

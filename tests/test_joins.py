@@ -22,3 +22,14 @@ def test_a_hot_key_is_spread_when_the_table_is_too_large_to_broadcast(spark, mon
     found = joins.look_up(rows, table, ["key"], ["id"]).withColumn("task", F.spark_partition_id()).collect()
     assert [row.value for row in sorted(found, key=lambda row: row.id)] == [*range(100, 105), *[None] * 5, *[100] * 990]
     assert len({row.task for row in found if row.key == 0}) >= 4
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize(("words", "most_passed"), [(2**19, 52), (1, 1_000)])
+def test_a_screen_loses_no_match_however_crowded_it_is(spark, monkeypatch, words, most_passed):
+    monkeypatch.setattr(joins, "_SCREEN_WORDS", words)
+    rows = spark.range(1_000).withColumn("key", F.nullif("id", F.lit(0)))
+    keys = rows.where("id < 50").select(F.col("key").cast("int"))
+    passed, others = ([row.id for row in part.collect()] for part in joins.screen(rows, keys))
+    assert set(range(50)) <= set(passed) and len(passed) <= most_passed
+    assert sorted(passed + others) == list(range(1_000))

@@ -14,6 +14,7 @@ from tillsight.functions.dates import period_start
 from tillsight.operators.cleaning import TRANSACTION_KEY, clean_transactions, has_null_key
 from tillsight.operators.evaluation import predicts_churn
 from tillsight.operators.features import COUNTED_FIELDS, country_totals, pool_countries, with_churn, with_recency
+from tillsight.operators.joins import screen
 from tillsight.operators.ranking import greatest_per_key
 from tillsight.plans.outputs import CURRENT_RFM
 from tillsight.schemas import CUSTOMER_RFM, CUSTOMER_SCORE, LANDED_LINE, LINE_REVENUE, MONEY
@@ -154,14 +155,17 @@ def _load_checksums(lines: DataFrame) -> DataFrame:
 
 def _add_to_totals(store: BatchStore, batch: Batch, lines: DataFrame) -> None:
     valid = clean_transactions(lines)
-    values = checkpoint(valid.unpivot("customer_id", list(COUNTED_FIELDS), "field", "value").dropna().distinct())
-    unseen = values.join(store.lookup(COUNTED_VALUES, values), values.columns, "left_anti")
+    arrived = checkpoint(country_totals(valid))
+    customers = arrived.select("customer_id")
+    values = valid.unpivot("customer_id", list(COUNTED_FIELDS), "field", "value").dropna()
+    maybe_repeated, _ = screen(store.candidates(COUNTED_VALUES, customers), values)
+    unseen = values.distinct().join(maybe_repeated, values.columns, "left_anti")
     counts = [(F.col("field") == field).cast("bigint").alias(count) for field, count in COUNTED_FIELDS.items()]
     first_seen = batch.write(COUNTED_VALUES, unseen).select("customer_id", *counts)
     this_batch = F.struct(F.lit(batch.number).alias("number"), F.lit(batch.name).alias("name"))
     totals = (
-        store.lookup(CUSTOMER_TOTALS, valid.select("customer_id"))
-        .unionByName(country_totals(valid).withColumn("last_batch", this_batch), allowMissingColumns=True)
+        store.lookup(CUSTOMER_TOTALS, customers)
+        .unionByName(arrived.withColumn("last_batch", this_batch), allowMissingColumns=True)
         .unionByName(first_seen, allowMissingColumns=True)
         .groupBy("customer_id", "country")
         .agg(

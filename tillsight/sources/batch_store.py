@@ -81,6 +81,11 @@ class BatchStore:
             stored = stored.where(_among(wanted, table.clustered_by))
         return join_on_equal(stored, wanted, keys.columns, "left_semi")
 
+    def candidates(self, table: StoredTable, keys: DataFrame) -> DataFrame:
+        """A clustered table's rows that share its cluster column with ``keys``, and maybe more. Only a scan."""
+        stored = self.read(table)
+        return stored.where(_among(keys, table.clustered_by)) if self._folders(table) else stored
+
     @contextmanager
     def batch(self, name: str) -> Iterator["Batch"]:
         """Write a batch, which takes effect only if the ``with`` block ends without an error."""
