@@ -9,6 +9,7 @@ replayed batch is recognised by its name. One job at a time may write to a store
     <root>/<table>/<batch id>.full/
 """
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,14 +19,19 @@ from urllib.parse import quote, unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillsight.operators.joins import broadcast_if_small, join_on_equal
+from tillsight.operators.joins import broadcast_if_small, join_on_equal, screen
 from tillsight.operators.ranking import greatest_per_key
 from tillsight.schemas import Schema, ddl
+from tillsight.session import task_slots
 from tillsight.sources.files import create_marker, list_names
 
 _BATCH_NO = "_batch_no"
+_KEY_HASH = "_key_hash"
 # A lookup of more values than this is pushed into the scan as their range rather than their list.
 _MAX_LISTED_VALUES = 1_000
+# With more changed rows than this, it pays to find out first which of their keys are stored twice.
+_MAX_CONTESTED_ROWS = 1_000_000
+_KEYS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -118,11 +124,15 @@ class BatchStore:
         if not table.key or len(folders) < 2:
             return self._scan(table, folders)
         full, changes = self._scan(table, folders[:1]), self._scan(table, folders[1:])
-        untouched = join_on_equal(full, changes.select(*table.key), table.key, "left_anti")
         if table.precedence:
-            contested = join_on_equal(full, changes.select(*table.key), table.key, "left_semi")
-            changes = greatest_per_key(changes.unionByName(contested), table.key, table.precedence)
-        elif len(folders) > 2:
+            rows, contested = full.unionByName(changes), changes.select(_key_hash(table))
+            if (changed := changes.count()) > _MAX_CONTESTED_ROWS:
+                # A folder holds a key once, so there is nothing to reduce before this shuffle, and no hot key.
+                tasks = max(task_slots(self.spark), math.ceil((full.count() + changed) / _KEYS_PER_TASK))
+                contested = _repeated(rows.select(_key_hash(table)).repartition(tasks, _KEY_HASH))
+            return _winners(table, rows, contested)
+        untouched = join_on_equal(full, changes.select(*table.key), table.key, "left_anti")
+        if len(folders) > 2:
             newest = F.max(_BATCH_NO).over(Window.partitionBy(*table.key))
             changes = changes.withColumn("_newest", newest).where(F.col(_BATCH_NO) == F.col("_newest")).drop("_newest")
         return untouched.unionByName(changes)
@@ -138,9 +148,12 @@ class Batch:
         self.id = f"{number:08d}_{uuid.uuid4().hex[:8]}"
 
     def write(self, table: StoredTable, rows: DataFrame) -> DataFrame:
-        """Append or upsert ``rows``, once per table and batch, and return them as stored."""
+        """Append or upsert ``rows``, once per table and batch, and return them as stored.
+
+        For a table with a precedence, ``rows`` is read more than once.
+        """
         if table.precedence:
-            rows = greatest_per_key(rows.select(*table.schema), table.key, table.precedence)
+            rows = _winners(table, rows.select(*table.schema), _repeated(rows.select(_key_hash(table))))
         folder = self._save(table, rows, "changes")
         compacts = table.key or table.clustered_by
         if compacts and len(earlier := self._store._folders(table)) > self._store.max_change_folders:
@@ -159,6 +172,20 @@ class Batch:
         return folder
 
 
+def _key_hash(table: StoredTable) -> Column:
+    return F.xxhash64(*table.key).alias(_KEY_HASH)
+
+
+def _repeated(hashes: DataFrame) -> DataFrame:
+    return hashes.groupBy(_KEY_HASH).count().where(F.col("count") > 1).select(_KEY_HASH)
+
+
+def _winners(table: StoredTable, rows: DataFrame, contested: DataFrame) -> DataFrame:
+    """Each key's greatest row. ``contested`` has the hashes of all repeated keys; most other rows are not shuffled."""
+    rivals, alone = (part.drop(_KEY_HASH) for part in screen(rows.select("*", _key_hash(table)), contested))
+    return alone.unionByName(greatest_per_key(rivals, table.key, table.precedence))
+
+
 def _file_order(table: StoredTable) -> list[str]:
     """The further columns let a very frequent value of the first span several files."""
     return list(dict.fromkeys([table.clustered_by, *(table.key or table.schema)]))
