@@ -4,7 +4,9 @@ import json
 import re
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, at, dicts, frame, keyed, run_sql
 from tillsight.operators import replies
@@ -217,3 +219,11 @@ def test_actions_come_from_the_country_report_or_else_the_general_one(spark):
         ("2", "C", "UK", None, None, None),
         ("3", "A", None, "all", 1, "general a"),
     ]
+
+
+def test_a_large_batch_of_replies_is_never_parsed_as_a_whole(spark, monkeypatch):
+    arrow_udf, parsers = F.arrow_udf, []
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda parser: parsers.append(parser) or arrow_udf(parser, kind))
+    replies.parse_replies(reply_frame(spark, []))
+    sizes = [len(part) for part in parsers[0](iter([pa.array([TEXT] * 10_000)]))]
+    assert sum(sizes) == 10_000 and max(sizes) <= 500

@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +21,8 @@ OPENING_FENCE = "```json"
 CLOSING_FENCE = "```"
 
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
+# Parsed replies take many times the memory of their text, so only this many are held at once.
+_REPLIES_AT_ONCE = 256
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
@@ -35,8 +37,11 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     arrow_type = to_arrow_type(document_type)
 
     @F.arrow_udf(document_type)
-    def documents(texts: pa.Array) -> pa.Array:
-        return pa.array([_document(text) for text in texts.to_pylist()], arrow_type)
+    def documents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), _REPLIES_AT_ONCE):
+                texts = batch.slice(start, _REPLIES_AT_ONCE).to_pylist()
+                yield pa.array([_document(text) for text in texts], arrow_type)
 
     others = [column for column in replies.columns if column != "reply"]
     return replies.withColumn("_document", documents("reply")).select(*others, "_document.*")
