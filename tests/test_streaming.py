@@ -16,6 +16,7 @@ from tillsight.sources import batch_store
 from tillsight.sources.batch_store import BatchStore
 from tillsight.sources.tables import read_input
 from tillsight.streaming import alerts, customers, insights, lines, runner
+from tillsight.streaming.dedup import drop_nearby_copies
 
 
 class Feed:
@@ -141,3 +142,8 @@ def test_streamed_insights_equal_those_of_one_batch(spark, data):
         counts = {"scope": scope, "replies": len(documents), "fallbacks": len(documents) - len(parsed)}
         expected.append({name: newest.get(name) for name in insights.LATEST_INSIGHTS.schema} | counts)
     assert_same_rows(dicts(stream_latest_insights(spark, data)), expected)
+
+
+def test_nearby_copies_are_found_by_their_key_alone(spark):
+    rows = spark.range(5_000, numPartitions=1).selectExpr("nullif(id % 2500, 0) AS key", "string(id) AS text")
+    assert sorted(int(row.text) for row in drop_nearby_copies(rows, ["key"]).collect()) == list(range(2_500))

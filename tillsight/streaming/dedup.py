@@ -1,20 +1,27 @@
 """Stream de-duplication that stays balanced when one row is repeated very often."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+_ROWS_COPIED_AT_ONCE = 1_000
 
-def drop_nearby_copies(stream: DataFrame) -> DataFrame:
-    """Drop the rows that repeat another of the same Arrow batch, without a shuffle.
+
+def drop_nearby_copies(stream: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+    """Drop the rows that repeat another of the same Arrow batch in ``key``, or in all columns, without a shuffle.
 
     On a stream, ``dropDuplicates`` shuffles every copy of a key to one task. With this step before
     it, a hot key sends one row per Arrow batch instead of thousands.
     """
+    compared = list(key or stream.columns)
 
     def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+            numbered = pa.table(batch.select(compared)).append_column("_row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(compared, use_threads=False).aggregate([("_row", "min")])["_row_min"].to_numpy()
+            for start in range(0, len(firsts), _ROWS_COPIED_AT_ONCE):
+                yield batch.take(firsts[start : start + _ROWS_COPIED_AT_ONCE])
 
     return stream.mapInArrow(drop_copies, stream.schema)

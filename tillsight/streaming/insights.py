@@ -28,7 +28,7 @@ def latest_insights(replies: DataFrame, output: str) -> list[DataStreamWriter]:
     """Per scope: its distinct replies, how many fell back to plain text, and the newest parsed one."""
     report = F.when(F.col("parsed"), F.struct("received_at", "reply_id", "executive_summary", "churn_alert"))
     scopes = (
-        parse_replies(drop_nearby_copies(replies).dropDuplicates(["reply_id"]))
+        parse_replies(drop_nearby_copies(replies, ["reply_id"]).dropDuplicates(["reply_id"]))
         .groupBy("scope")
         .agg(
             F.count("*").alias("replies"),
