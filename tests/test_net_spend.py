@@ -1,7 +1,8 @@
 import math
 from decimal import ROUND_HALF_UP, Decimal
 
-from tests.helpers import frame, keyed
+from tests.helpers import frame, keyed, line, lines_frame, shuffled_rows
+from tillsight.operators import returns
 from tillsight.operators.kpis import net_spend_at_risk
 from tillsight.queries import churn, customers
 from tillsight.schemas import MONEY
@@ -45,3 +46,17 @@ def test_the_targets_are_the_greatest_products_of_forecast_and_net_spend(spark,
     expected = sorted(at_risk.items(), key=lambda item: (-item[1], item[0]))[:20]
     listed = churn.forecast_retention_targets(spark, tiny_data).orderBy("place").collect()
     assert [(row.customer_id, row.spend_at_risk) for row in listed] == expected
+
+
+def test_sales_that_are_never_returned_are_not_shuffled(spark, many_partitions, monkeypatch, tmp_path):
+    lines = [*[line(stock_code=str(number)) for number in range(500)], line(stock_code="7", quantity=-1)]
+    lines_frame(spark, lines).write.parquet(str(tmp_path / "lines"))
+    checkpoint, shuffled = returns.checkpoint, []
+
+    def measuring(rows):
+        shuffled.append(shuffled_rows(rows, "invoice_date"))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(returns, "checkpoint", measuring)
+    (traced,) = returns.trace_returns(spark.read.parquet(str(tmp_path / "lines"))).collect()
+    assert (traced.stock_code, traced.sale_value) == ("7", 1) and 0 < max(shuffled) < 10
