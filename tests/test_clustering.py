@@ -234,3 +234,14 @@ def test_the_job_writes_its_reports_and_needs_three_distinct_customers(spark, tm
     assert spark.read.parquet(str(tmp_path / "reports" / "segment_summary")).count() == 2
     with pytest.raises(ValueError, match="more than 2 customers"):
         segment_customers(frame(spark, MEASURES, rows[:3]), str(tmp_path))
+
+
+@pytest.mark.parametrize(("offset", "step"), [(0.0, 1.0), (3_000.0, 2.0**-20)])
+def test_ranking_centres_by_a_product_keeps_ties_and_tiny_gaps_exact(offset, step):
+    values = offset + step * np.random.default_rng(0).integers(0, 5, (500, 3))
+    centers = offset + step * np.array([[0, 0, 0], [2, 2, 2], [2, 2, 2], [4, 0, 2]])
+    nearest = distances(values, centers).argmin(axis=1)
+    gaps = [values[nearest == index] - center for index, center in enumerate(centers)]
+    terms = np.vstack([np.ones(len(values)), np.square(values).sum(axis=1), values.T])
+    expected = [[len(gap), np.square(gap).sum(), *gap.sum(axis=0)] for gap in gaps]
+    np.testing.assert_array_equal(kmeans._totals_by_center(terms, centers), expected)

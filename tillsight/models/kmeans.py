@@ -35,6 +35,8 @@ _RELATIVE_TOLERANCE = 1e-3
 
 # How many drawn points compete for each next seed.
 _CANDIDATES = 4
+# Far above the rounding error of |x|^2 - 2 x.c + |c|^2, as a share of the two squared lengths.
+_ROUNDING_MARGIN = 1e-12
 
 
 @dataclass(frozen=True)
@@ -208,18 +210,32 @@ def _member_totals(points: _Points, center_sets: dict[int, np.ndarray]) -> dict[
 
     def summarize(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
         values = as_matrix(batch, coordinates)
-        totals = {}
-        for fit, centers in center_sets.items():
-            distances = squared_distances(centers[:, None], values)
-            nearest = distances.argmin(axis=0)
-            amounts = [None, distances.min(axis=0), *(values.T - centers.T.take(nearest, axis=1))]
-            totals[fit] = np.stack([np.bincount(nearest, amount, len(centers)) for amount in amounts], axis=1)
-        return totals
+        terms = np.vstack([np.ones(len(values)), np.square(values).sum(axis=1), values.T])
+        return {fit: _totals_by_center(terms, centers) for fit, centers in center_sets.items()}
 
     nothing = {fit: np.zeros((len(centers), 2 + len(coordinates))) for fit, centers in center_sets.items()}
     return reduce_batches(points.frame, points.partitions, summarize, add_by_key) or nothing
 
 
+def _totals_by_center(terms: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """:func:`_member_totals` for points given as columns of 1, squared length and coordinates.
+
+    A matrix product ranks the centres. Where its rounding could matter, the distances themselves decide.
+    """
+    lengths, values, center_lengths = terms[1], terms[2:], np.square(centers).sum(axis=1)
+    ranks = np.column_stack([center_lengths, np.ones(len(centers)), -2 * centers]) @ terms
+    is_nearest = ranks <= ranks.min(axis=0) + _ROUNDING_MARGIN * (lengths + center_lengths.max())
+    if np.count_nonzero(is_nearest) > len(lengths):
+        unsure = np.flatnonzero(is_nearest.sum(axis=0) > 1)
+        nearest = squared_distances(centers[:, None], values.T[unsure]).argmin(axis=0)
+        is_nearest[:, unsure] = np.arange(len(centers))[:, None] == nearest
+    members = is_nearest.astype(float)
+    amounts = terms.copy()
+    amounts[2:] -= centers.T @ members
+    np.einsum("ij,ij->j", amounts[2:], amounts[2:], out=amounts[1])
+    return members @ amounts.T
+
+
 def _in_fixed_order(fit: Clustering) -> Clustering:
     """The fit with its centres sorted, so that equal fits from different starts are numbered alike."""
     order = np.lexsort(fit.centers.round(9).T[::-1])

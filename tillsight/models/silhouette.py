@@ -28,6 +28,8 @@ _MAX_REFINEMENTS = 10
 _COARSER_LEVELS = 4
 _BLOCK_POINTS = 100_000
 _NEIGHBOURHOOD_POINTS = 128
+# Few enough for their distances to a neighbourhood to stay in the processor's cache.
+_CELLS_AT_ONCE = 256
 
 
 class _Cells(NamedTuple):
@@ -152,22 +154,42 @@ def _neighbourhoods(values: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray
 
 def _seen_from(values: np.ndarray, levels: Sequence[_Cells], step: float) -> _Cells:
     """Cells that hold every member once: the largest that look small from the box around ``values``."""
-    chosen, is_opened = [], None
+    chosen, is_opened, low, high = [], None, values.min(axis=0), values.max(axis=0)
     for level in levels:
-        reached = np.ones(len(level.members), bool) if is_opened is None else is_opened[level.parents]
-        apart = squared_distances(level.means, level.means.clip(values.min(axis=0), values.max(axis=0)))
-        is_opened = reached & (level.variances > (step / 2) ** 2 * apart) & (level is not levels[-1])
-        chosen.append([field[reached & ~is_opened] for field in level])
+        reached = np.arange(len(level.members)) if is_opened is None else np.flatnonzero(is_opened[level.parents])
+        is_opened = np.zeros(len(level.members), bool)
+        if level is not levels[-1]:
+            means = level.means.take(reached, axis=0)
+            apart = squared_distances(means, means.clip(low, high))
+            is_opened[reached] = level.variances[reached] > (step / 2) ** 2 * apart
+        whole = reached[~is_opened[reached]]
+        chosen.append([field.take(whole, axis=0) for field in level])
     return _Cells(*map(np.concatenate, zip(*chosen)))
 
 
+def _squared_distances_from(means: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Squared distances by mean and value, as one matrix product around the first of the close-lying ``values``."""
+    far, near = means - values[0], values - values[0]
+    lengths = np.square(near).sum(axis=1)
+    left = np.column_stack([np.square(far).sum(axis=1), np.ones(len(far)), far])
+    squared = left @ np.vstack([np.ones(len(near)), lengths, -2 * near.T])
+    # The product loses the digits of a distance that is tiny beside the neighbourhood, such as 0.
+    cells, points = np.divmod(np.flatnonzero(squared < 1e-4 * lengths.max()), len(values))
+    squared[cells, points] = squared_distances(means[cells], values[points])
+    return squared
+
+
 def _silhouette_bounds(values: np.ndarray, own: np.ndarray, cells: _Cells) -> np.ndarray:
     """The least and the greatest silhouette that each point, of the cluster ``own``, can have."""
-    cells = _Cells(*(field[np.argsort(cells.clusters, kind="stable")] for field in cells))
-    sizes, first_cells = np.bincount(cells.clusters, cells.members), np.unique(cells.clusters, return_index=True)[1]
-    squared = squared_distances(values[:, None], np.asfortranarray(cells.means))
-    least = np.add.reduceat(np.sqrt(squared) * cells.members, first_cells, axis=1)
-    most = np.add.reduceat(np.sqrt(squared + cells.variances) * cells.members, first_cells, axis=1)
+    sizes = np.bincount(cells.clusters, cells.members)
+    weights = (cells.clusters[:, None] == np.arange(len(sizes))) * cells.members[:, None].astype(float)
+    least, most = np.zeros((2, len(values), len(sizes)))
+    for start in range(0, len(weights), _CELLS_AT_ONCE):
+        part = slice(start, start + _CELLS_AT_ONCE)
+        squared = _squared_distances_from(cells.means[part], values)
+        least += np.sqrt(squared).T @ weights[part]
+        squared += cells.variances[part, None]
+        most += np.sqrt(squared, out=squared).T @ weights[part]
     is_own, companions = own[:, None] == np.arange(len(sizes)), sizes[own] - 1
 
     def silhouette(own_totals: np.ndarray, other_totals: np.ndarray) -> np.ndarray:
