@@ -16,6 +16,7 @@ from tillsight.queries import insights as queries
 from tillsight.queries.inputs_sql import NAMED_CUSTOMERS
 from tillsight.queries.insights_sql import OVERALL_METRICS, SEGMENT_METRICS
 from tillsight.schemas import INSIGHT_DOCUMENT, REPLY, SCORED_CUSTOMER
+from tillsight.sources.tables import write_json
 
 DOCUMENT = {
     "executive_summary": "Atenção 📉",
@@ -227,3 +228,10 @@ def test_a_large_batch_of_replies_is_never_parsed_as_a_whole(spark, monkeypatch)
     replies.parse_replies(reply_frame(spark, []))
     sizes = [len(part) for part in parsers[0](iter([pa.array([TEXT] * 10_000)]))]
     assert sum(sizes) == 10_000 and max(sizes) <= 500
+
+
+def test_archived_documents_stay_with_their_replies_across_parsed_slices(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replies, "_REPLIES_AT_ONCE", 7)
+    rows = [(number, "all", "2024-01-01", json.dumps({"churn_alert": str(number)})) for number in range(100)]
+    archived = write_json(replies.parse_replies(reply_frame(spark, rows)), str(tmp_path / "documents"))
+    assert sorted((row.reply_id, row.churn_alert) for row in archived.collect()) == [(n, str(n)) for n in range(100)]
