@@ -114,3 +114,19 @@ def test_no_kpi_table_changes_unless_all_five_can_be_written(spark, tmp_path, mo
     with pytest.raises(ArithmeticException):
         warehouse.publish_kpis(frame(spark, SCORED_CUSTOMER, [customer("1"), customer("2")]), str(tmp_path))
     assert spark.table("kpi_overview").first().total_customers == spark.table(last).first().customers == 1
+
+
+def test_keys_are_audited_in_more_tasks_as_the_table_grows(spark, tmp_path, monkeypatch):
+    write_report, tasks = warehouse.write_report, []
+
+    def recording(*arguments):
+        tasks.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return write_report(*arguments)
+
+    monkeypatch.setattr(warehouse, "_KEYS_PER_TASK", 2)
+    monkeypatch.setattr(warehouse, "write_report", recording)
+    lines = lines_frame(spark, [line(invoice=str(number % 23)) for number in range(24)])
+    loaded = warehouse.load_transactions(lines, str(tmp_path), "audited_in_parts")
+    assert len(loaded.inputFiles()) == 12 and tasks[0] >= 12
+    (violation,) = spark.read.parquet(f"{tmp_path}/reports/transaction_key_violations").collect()
+    assert (violation.invoice, violation.n_lines) == ("0", 2)
