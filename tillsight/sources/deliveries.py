@@ -6,11 +6,15 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.session import temporary_folder
+from tillsight.session import temporary_folder, with_settings
 from tillsight.sources.files import list_names
 
 DELIVERIES = 3
 
+# With one open file, a task would first sort all its rows by folder. Each open file buffers a row group.
+_OPEN_FILES = 32
+_ROW_GROUP_BYTES = 8 * 2**20
+
 
 def delivery_no(table: DataFrame, arrival: str, count: int = DELIVERIES) -> Column:
     """Which of ``count`` equal spans of the non-null time or number ``arrival`` a row lies in, from 0."""
@@ -33,6 +37,7 @@ def deliveries(table: DataFrame, arrival: str, count: int = DELIVERIES) -> Itera
 def written_apart(table: DataFrame, column: str) -> Iterator[dict[str, str]]:
     """By value of ``column``, a folder with its rows. All are written in one pass and removed after the block."""
     with temporary_folder(table.sparkSession, "deliveries") as root:
-        table.write.partitionBy(column).parquet(root)
+        with with_settings(table.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES}):
+            table.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy(column).parquet(root)
         names = [name for name in list_names(table.sparkSession, root) if name.startswith(f"{column}=")]
         yield {name.partition("=")[2]: f"{root}/{name}" for name in names}
