@@ -11,8 +11,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, pairwise_auc
-from tillsight.models.boosting import BoostingSettings, fit_boosted_trees, fit_many
-from tillsight.models.passes import reduce_batches
+from tillsight.models.boosting import BoostingSettings, _is_unbeaten, fit_boosted_trees, fit_many
+from tillsight.models.histograms import derivatives
+from tillsight.models.passes import reduce_batches, streamed_partitions_for
 
 XYZ = ("x", "y", "z")
 LABELED = {"id": "bigint", **dict.fromkeys(XYZ, "double"), "churn": "int"}
@@ -187,3 +188,52 @@ def test_a_search_does_not_cache_a_number_per_row_and_model(spark, monkeypatch):
     monkeypatch.setattr("tillsight.models.histograms.reduce_batches", measuring)
     fit_many(labeled(spark, values, churn), XYZ, [F.lit(True)], trials)
     assert 0 < cached_bytes[-1] - cached_bytes[0] < 2 * len(trials) * len(churn)
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """Grows by an entry with every pass over the training rows."""
+    made = []
+
+    def counting(*arguments):
+        made.append(None)
+        return reduce_batches(*arguments)
+
+    monkeypatch.setattr("tillsight.models.histograms.reduce_batches", counting)
+    return made
+
+
+def test_sampled_trees_that_repeat_a_split_share_their_passes(spark, passes):
+    values, _ = noisy_problem(3_000)
+    settings = BoostingSettings(n_estimators=100, learning_rate=0.02, subsample=0.7)
+    model = fit_boosted_trees(labeled(spark, values, values[:, 0] > 3), XYZ, settings)
+    assert len(model.trees) == 100 and len(passes) == 3
+
+
+@pytest.mark.parametrize(("churners_are_above", "max_counts"), [(True, 2**15), (False, 8)])
+def test_trees_grown_from_tallies_equal_those_from_histograms(spark, monkeypatch, churners_are_above, max_counts):
+    values, _ = noisy_problem(400)
+    # A draw that misses the only row next to the border has to split further down.
+    values[0, 0] = 3.5
+    rows = labeled(spark, values, (values[:, 0] > 3.5) == churners_are_above)
+    trials = [
+        BoostingSettings(n_estimators=16, learning_rate=0.6, subsample=0.6),
+        BoostingSettings(n_estimators=12, max_depth=2, learning_rate=0.2, subsample=0.9, colsample=0.6),
+        BoostingSettings(n_estimators=12, max_depth=2, colsample=0.6),
+    ]
+    monkeypatch.setattr("tillsight.models.histograms._MAX_TALLY_COUNTS", max_counts)
+    models = fit_many(rows, XYZ, [F.lit(True)], trials)
+    monkeypatch.setattr("tillsight.models.boosting._MAX_LOOKAHEAD", 0)
+    assert fit_many(rows, XYZ, [F.lit(True)], trials) == models
+
+
+@pytest.mark.parametrize(("misjudged_log_odds", "is_best"), [(-2.0, True), (6.0, False)])
+def test_parting_the_classes_is_not_taken_for_the_best_split_unless_it_is(misjudged_log_odds, is_best):
+    churn = np.array([0, 0, 1])
+    per_row = derivatives(np.array([-3.0, misjudged_log_odds, 3.0]), churn, 1.0)
+    assert _is_unbeaten(per_row, np.array([500, 100, 500]), churn == 0, BoostingSettings()) == is_best
+
+
+def test_many_rows_are_spread_over_whole_waves_of_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert streamed_partitions_for(spark, cores * 5_000_000 + 1, 20) == 2 * cores
